@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,38 +57,40 @@ def _cause_minutes(name: str) -> Column:
     return F.coalesce(duration_minutes(name), F.lit(0.0)).cast("float")
 
 
+@cache
+def _flight_columns() -> list[Column]:
+    cancelled = holds(F.col("cancelled_flag") != "Not Cancelled")
+    return named(
+        aerolinea=F.trim("airline_name"),
+        ciudad_origen=F.trim("origin_city"),
+        ciudad_destino=F.trim("destination_city"),
+        desviado=holds(F.col("diverted_flag") == "Diverted"),
+        cancelado=cancelled,
+        codigo_cancelacion=F.when(cancelled, F.col("cancellation_code")),
+        fecha_vuelo="day",
+        salida_programada=clock_on_date("day", "scheduled_departure_time"),
+        salida_real=clock_on_date("day", "actual_departure_time"),
+        llegada_programada=clock_on_date("day", "scheduled_arrival_time"),
+        llegada_real=clock_on_date("day", "actual_arrival_time"),
+        retraso_salida=whole_number("departure_delay_minutes"),
+        retraso_llegada=whole_number("arrival_delay_minutes"),
+        tiempo_programado_vuelo=whole_number("scheduled_elapsed_time_minutes"),
+        tiempo_real_vuelo=whole_number("actual_elapsed_time_minutes"),
+        retraso_clima=_cause_minutes("weather_delay_hh_mm"),
+        retraso_nas=_cause_minutes("nas_delay_hh_mm"),
+        retraso_aerolinea=_cause_minutes("carrier_delay_hh_mm"),
+        retraso_aeronave_tardia=_cause_minutes("late_aircraft_delay_hh_mm"),
+        retraso_seguridad=_cause_minutes("security_delay_hh_mm"),
+    )
+
+
 def typed_flights(records: DataFrame) -> DataFrame:
     """Every record of the flight-level file in the columns of ``FLIGHT_HISTORY``.
 
     All four times are put on the flight date, also for flights that cross midnight. Missing or
     unreadable cause minutes count as 0.
     """
-    cancelled = holds(F.col("cancelled_flag") != "Not Cancelled")
-    return records.withColumn("day", strict_date("flight_date")).select(
-        *named(
-            aerolinea=F.trim("airline_name"),
-            ciudad_origen=F.trim("origin_city"),
-            ciudad_destino=F.trim("destination_city"),
-            desviado=holds(F.col("diverted_flag") == "Diverted"),
-            cancelado=cancelled,
-            codigo_cancelacion=F.when(cancelled, F.col("cancellation_code")),
-            fecha_vuelo="day",
-            salida_programada=clock_on_date("day", "scheduled_departure_time"),
-            salida_real=clock_on_date("day", "actual_departure_time"),
-            llegada_programada=clock_on_date("day", "scheduled_arrival_time"),
-            llegada_real=clock_on_date("day", "actual_arrival_time"),
-            retraso_salida=whole_number("departure_delay_minutes"),
-            retraso_llegada=whole_number("arrival_delay_minutes"),
-            tiempo_programado_vuelo=whole_number("scheduled_elapsed_time_minutes"),
-            tiempo_real_vuelo=whole_number("actual_elapsed_time_minutes"),
-            retraso_clima=_cause_minutes("weather_delay_hh_mm"),
-            retraso_nas=_cause_minutes("nas_delay_hh_mm"),
-            retraso_aerolinea=_cause_minutes("carrier_delay_hh_mm"),
-            retraso_aeronave_tardia=_cause_minutes("late_aircraft_delay_hh_mm"),
-            retraso_seguridad=_cause_minutes("security_delay_hh_mm"),
-        ),
-        "seq_no",
-    )
+    return records.withColumn("day", strict_date("flight_date")).select(*_flight_columns(), "seq_no")
 
 
 def dated_flights(records: DataFrame) -> DataFrame:

@@ -1,20 +1,25 @@
 """Decoding the two live topics. The same functions serve batches and streams.
 
 A decoder turns every message into at least one event and names its ``outcome``: ``accepted``,
-or why it cannot be stored. Exactly the accepted events have a full key.
+or why it cannot be stored. Exactly the accepted events have a full key. Every event also carries
+``message_bytes`` and ``message_accepted``, which says whether any event of its message was.
+Column lists are built once, since a stream decodes anew in every micro-batch.
 """
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyetl.functions import first_that_holds, named
+from skyetl.functions import ColumnLike, first_that_holds, holds, named
 from skyetl.functions.clock import from_epoch
 from skyetl.functions.documents import json_integer, json_number, json_object, json_text
 from skyetl.functions.parsing import whole_number
 from skyetl.operators.versions import latest_per_key
 from skyetl.runtime import spread
+from skyetl.schema import column_types
 from skyetl.sinks.spec import TableSpec, by_hour
 
 ACCEPTED = "accepted"
@@ -47,6 +52,39 @@ LIVE_REPORTS = TableSpec(
     newest_first="dt",
 )
 
+# Where a state vector keeps each stored field.
+_VECTOR_PLACES = {
+    "icao24": 0,
+    "callsign": 1,
+    "origin_country": 2,
+    "time_position": 3,
+    "longitude": 5,
+    "latitude": 6,
+    "baro_altitude": 7,
+    "on_ground": 8,
+    "velocity": 9,
+    "true_track": 10,
+    "geo_altitude": 13,
+}
+
+# Where a weather message keeps each stored field.
+_REPORT_PATHS = {
+    "lat": "$.coord.lat",
+    "lon": "$.coord.lon",
+    "dt": "$.dt",
+    "temp": "$.main.temp",
+    "humidity": "$.main.humidity",
+    "clouds": "$.clouds.all",
+    "visibility": "$.visibility",
+    "wind_speed": "$.wind.speed",
+    "wind_deg": "$.wind.deg",
+    "wind_gust": "$.wind.gust",
+    "rain_1h": "$.rain.1h",
+    "snow_1h": "$.snow.1h",
+    "weather_main": "$.weather[0].main",
+    "weather_description": "$.weather[0].description",
+}
+
 
 def with_document(messages: DataFrame) -> DataFrame:
     """Add ``document``, the parsed message; it is null unless ``value`` is a JSON object.
@@ -62,6 +100,30 @@ def _outcome(**faults: Column) -> Column:
     return F.coalesce(first_that_holds(faults), F.lit(ACCEPTED))
 
 
+def _vector_field(vector: ColumnLike, name: str) -> Column:
+    text, data_type = F.get(vector, _VECTOR_PLACES[name]), column_types(LIVE_POSITIONS.columns)[name]
+    return from_epoch(whole_number(text, "bigint")) if data_type == "timestamp" else text.try_cast(data_type)
+
+
+def _has_key(vector: Column) -> Column:
+    return _vector_field(vector, "icao24").isNotNull() & _vector_field(vector, "time_position").isNotNull()
+
+
+@cache
+def _aircraft_message_facts() -> list[Column]:
+    return named(
+        unreadable=F.col("document").isNull(),
+        message_bytes=F.octet_length("value"),
+        message_accepted=holds(F.exists("states", _has_key)),
+        bare_message=F.when(F.size("states") > 0, None).otherwise(F.col("value")),
+    )
+
+
+@cache
+def _position_fields() -> dict[str, Column]:
+    return {name: _vector_field("vector", name) for name in _VECTOR_PLACES}
+
+
 def aircraft_events(messages: DataFrame) -> DataFrame:
     """One event per state vector, in the columns of ``LIVE_POSITIONS``.
 
@@ -70,90 +132,67 @@ def aircraft_events(messages: DataFrame) -> DataFrame:
     """
     envelope = [name for name in messages.columns if name != "value"]
     states = F.try_variant_get("document", "$.states", "array<array<string>>")
-    listed = with_document(messages).select("*", F.explode_outer(F.array(states)).alias("states"))
-    vectors = listed.select(
-        *envelope,
-        "states",
-        *named(
-            unreadable=F.col("document").isNull(),
-            message_bytes=F.octet_length("value"),
-            bare_message=F.when(F.size("states") > 0, None).otherwise(F.col("value")),
-        ),
-    ).select("*", F.posexplode_outer("states").alias("place", "vector"))
-
-    def entry(index: int, data_type: str = "string") -> Column:
-        return F.get("vector", index).try_cast(data_type)
-
-    typed = vectors.withColumns(
-        {
-            "icao24": entry(0),
-            "callsign": entry(1),
-            "origin_country": entry(2),
-            "time_position": from_epoch(whole_number(entry(3), "bigint")),
-            "longitude": entry(5, "double"),
-            "latitude": entry(6, "double"),
-            "baro_altitude": entry(7, "double"),
-            "on_ground": entry(8, "boolean"),
-            "velocity": entry(9, "double"),
-            "true_track": entry(10, "double"),
-            "geo_altitude": entry(13, "double"),
-        }
-    )
     outcome = _outcome(
         unreadable=F.col("unreadable"),
         no_states=F.col("place").isNull(),
         no_icao24=F.col("icao24").isNull(),
         no_time=F.col("time_position").isNull(),
     )
-    return typed.select(
-        *envelope,
-        *LIVE_POSITIONS.names,
-        "message_bytes",
-        *named(
-            event_index=F.coalesce("place", F.lit(0)).cast("bigint"),
-            outcome=outcome,
-            payload=F.coalesce("bare_message", F.to_json("vector")),
-        ),
+    return (
+        with_document(messages)
+        .withColumn("states", F.explode_outer(F.array(states)))
+        .select(*envelope, "states", *_aircraft_message_facts())
+        .select("*", F.posexplode_outer("states").alias("place", "vector"))
+        .withColumns(_position_fields())
+        .select(
+            *envelope,
+            *LIVE_POSITIONS.names,
+            "message_bytes",
+            "message_accepted",
+            *named(
+                event_index=F.coalesce("place", F.lit(0)).cast("bigint"),
+                outcome=outcome,
+                payload=F.coalesce("bare_message", F.to_json("vector")),
+            ),
+        )
     )
 
 
+@cache
+def _report_fields() -> dict[str, Column]:
+    readers = {
+        "float": json_number,
+        "int": json_integer,
+        "string": json_text,
+        "timestamp": lambda document, path: from_epoch(json_integer(document, path, "bigint")),
+    }
+    types = column_types(LIVE_REPORTS.columns)
+    return {name: readers[types[name]]("document", path) for name, path in _REPORT_PATHS.items()}
+
+
 def weather_events(messages: DataFrame) -> DataFrame:
     """One event per message, in the columns of ``LIVE_REPORTS``. Wrongly typed fields are null."""
     envelope = [name for name in messages.columns if name != "value"]
-    document = F.col("document")
-    typed = with_document(messages).withColumns(
-        {
-            "lat": json_number(document, "$.coord.lat"),
-            "lon": json_number(document, "$.coord.lon"),
-            "dt": from_epoch(json_integer(document, "$.dt", "bigint")),
-            "temp": json_number(document, "$.main.temp"),
-            "humidity": json_integer(document, "$.main.humidity"),
-            "clouds": json_integer(document, "$.clouds.all"),
-            "visibility": json_integer(document, "$.visibility"),
-            "wind_speed": json_number(document, "$.wind.speed"),
-            "wind_deg": json_integer(document, "$.wind.deg"),
-            "wind_gust": json_number(document, "$.wind.gust"),
-            "rain_1h": json_number(document, "$.rain.1h"),
-            "snow_1h": json_number(document, "$.snow.1h"),
-            "weather_main": json_text(document, "$.weather[0].main"),
-            "weather_description": json_text(document, "$.weather[0].description"),
-        }
-    )
     outcome = _outcome(
-        unreadable=document.isNull(),
+        unreadable=F.col("document").isNull(),
         no_lat=F.col("lat").isNull(),
         no_lon=F.col("lon").isNull(),
         no_time=F.col("dt").isNull(),
     )
-    return typed.select(
-        *envelope,
-        *LIVE_REPORTS.names,
-        *named(
-            message_bytes=F.octet_length("value"),
-            event_index=F.lit(0).cast("bigint"),
-            outcome=outcome,
-            payload="value",
-        ),
+    return (
+        with_document(messages)
+        .withColumns(_report_fields())
+        .select(
+            *envelope,
+            *LIVE_REPORTS.names,
+            *named(
+                message_bytes=F.octet_length("value"),
+                message_accepted=outcome == ACCEPTED,
+                event_index=F.lit(0).cast("bigint"),
+                outcome=outcome,
+                payload="value",
+            ),
+        )
     )
 
 

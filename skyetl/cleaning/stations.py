@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyetl.functions import holds, named, present
@@ -30,39 +32,41 @@ STATION_HISTORY = TableSpec(
 )
 
 
+@cache
+def _report_columns() -> list[Column]:
+    return named(
+        estacion_m=F.trim("station"),
+        fecha_medicion=strict_wall_clock("date"),
+        nombre_estacion_m=F.trim("name"),
+        lat=reading("latitude"),
+        lon=reading("longitude"),
+        elev=reading("elevation"),
+        ajuste_barometrico=reading("hourly_altimeter_setting"),
+        temp_punto_rocio=reading("hourly_dew_point_temperature"),
+        temp_ambiente=reading("hourly_dry_bulb_temperature"),
+        precipitacion=reading("hourly_precipitation"),
+        tipo_condicion_climatica=weather_type_code("hourly_present_weather_type"),
+        cambio_presion_atmosferica=F.trim("hourly_pressure_change"),
+        tendencia_presion=reading("hourly_pressure_tendency"),
+        humedad_relativa=reading("hourly_relative_humidity"),
+        condiciones_cielo=F.trim("hourly_sky_conditions"),
+        presion_nivel_mar=reading("hourly_sea_level_pressure"),
+        visibilidad=reading("hourly_visibility"),
+        temperatura_bulbo_humedo=reading("hourly_wet_bulb_temperature"),
+        direccion_viento=reading("hourly_wind_direction"),
+        velocidad_rafaga_viento=reading("hourly_wind_gust_speed"),
+        velocidad_viento=reading("hourly_wind_speed"),
+        thunder=holds(F.col("hourly_present_weather_type").contains("TS")),
+    )
+
+
 def typed_reports(reports: DataFrame) -> DataFrame:
     """Every station report in the columns of ``STATION_HISTORY``.
 
     The weather type code files a thunderstorm with rain under rain, so ``thunder`` says
     separately whether one was reported.
     """
-    return reports.select(
-        *named(
-            estacion_m=F.trim("station"),
-            fecha_medicion=strict_wall_clock("date"),
-            nombre_estacion_m=F.trim("name"),
-            lat=reading("latitude"),
-            lon=reading("longitude"),
-            elev=reading("elevation"),
-            ajuste_barometrico=reading("hourly_altimeter_setting"),
-            temp_punto_rocio=reading("hourly_dew_point_temperature"),
-            temp_ambiente=reading("hourly_dry_bulb_temperature"),
-            precipitacion=reading("hourly_precipitation"),
-            tipo_condicion_climatica=weather_type_code("hourly_present_weather_type"),
-            cambio_presion_atmosferica=F.trim("hourly_pressure_change"),
-            tendencia_presion=reading("hourly_pressure_tendency"),
-            humedad_relativa=reading("hourly_relative_humidity"),
-            condiciones_cielo=F.trim("hourly_sky_conditions"),
-            presion_nivel_mar=reading("hourly_sea_level_pressure"),
-            visibilidad=reading("hourly_visibility"),
-            temperatura_bulbo_humedo=reading("hourly_wet_bulb_temperature"),
-            direccion_viento=reading("hourly_wind_direction"),
-            velocidad_rafaga_viento=reading("hourly_wind_gust_speed"),
-            velocidad_viento=reading("hourly_wind_speed"),
-            thunder=holds(F.col("hourly_present_weather_type").contains("TS")),
-        ),
-        "seq_no",
-    )
+    return reports.select(*_report_columns(), "seq_no")
 
 
 def keyed_reports(reports: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ CAUSE_COLUMNS = {
 }
 
 _DAY_MIN = 24 * 60
+_USUAL_ELAPSED_MIN = 180
 
 
 def is_delayed(minutes: ColumnLike = "arrival_delay_min", threshold: int = DELAYED_FROM_MIN) -> Column:
@@ -68,6 +69,16 @@ def clock_delay(scheduled: ColumnLike, actual: ColumnLike) -> Column:
     return minutes + days_crossed * _DAY_MIN
 
 
+def arrival_day_offset(departure: ColumnLike, arrival: ColumnLike, elapsed_min: ColumnLike) -> Column:
+    """How many days after its departure at ``HH:mm`` a flight arrives at ``HH:mm``.
+
+    The two clocks may be in different zones, so the day is the one that comes closest to the
+    elapsed time. Without an elapsed time, a flight is taken to last three hours.
+    """
+    expected = minute_of_day(departure) + F.coalesce(elapsed_min, F.lit(_USUAL_ELAPSED_MIN)).cast("bigint")
+    return F.floor((expected - minute_of_day(arrival)) / _DAY_MIN + 0.5).cast("int")
+
+
 def delay_tallies(minutes: str = "arrival_delay_min") -> list[Column]:
     """Aggregates that can be added up again, to shrink flights before they are joined."""
     return named(

@@ -63,19 +63,24 @@ def _risk(severe: Column, wet: Column, wind_ms: Column, visibility_km: Column) -
     return F.when(high, HIGH_RISK).when(medium, MEDIUM_RISK).otherwise(LOW_RISK)
 
 
-def daily_risk() -> Column:
-    """The risk of a daily weather row, as a number that can be compared. Nulls never raise it."""
-    conditions = standard_conditions("conditions")
+def risk_under(conditions: ColumnLike, wind_ms: ColumnLike, visibility_km: ColumnLike) -> Column:
+    """The risk under standard conditions, as a number that can be compared. Nulls never raise it."""
+    conditions = as_column(conditions)
     return _risk(
         severe=conditions.isin("STORM", "SNOW"),
         wet=conditions == "RAIN",
-        wind_ms=F.col("wind_speed_kt") * MS_PER_KNOT,
-        visibility_km=F.col("visibility_km"),
+        wind_ms=as_column(wind_ms),
+        visibility_km=as_column(visibility_km),
     )
 
 
+def daily_risk() -> Column:
+    """The risk of a daily weather row."""
+    return risk_under(standard_conditions("conditions"), F.col("wind_speed_kt") * MS_PER_KNOT, "visibility_km")
+
+
 def report_risk() -> Column:
-    """The risk of a live weather report, on the scale of ``daily_risk``."""
+    """The risk of a live weather report, on the same scale."""
     return _risk(
         severe=F.col("weather_main").isin("Thunderstorm", "Snow"),
         wet=F.col("weather_main") == "Rain",

@@ -41,6 +41,13 @@ def _split(labelled: DataFrame, name: str) -> DataFrame:
     return labelled.where(F.col("split") == name)
 
 
+def _training_summary(train: DataFrame, label: str) -> dict[str, float | None]:
+    summary = train.agg(*named(train_flights=F.count("*"), train_mean=F.avg(label))).first().asDict()
+    if not summary["train_flights"]:
+        log.warning("No flight lies before the cut-off; the model is its prior only.")
+    return summary
+
+
 def _report(scores: DataFrame, metrics: dict[str, float | None], folder: str) -> None:
     log.info("Test metrics: %s", metrics)
     store_whole(literal_frame(scores.sparkSession, metrics.items(), "metric string, value double"), f"{folder}/metrics")
@@ -52,19 +59,18 @@ def classify_weather_delays(labelled: DataFrame, folder: str) -> DataFrame:
     Writes ``model``, ``scores`` and ``metrics`` under ``folder``. The scores come from the
     model as reloaded, so they are what any later job would get.
     """
-    train = _split(labelled, "train")
+    train, label = _split(labelled, "train"), F.col("weather_delayed")
+    training = _training_summary(train, "weather_delayed")
     fit_classifier(train, FLIGHT_FEATURES, "weather_delayed").write().overwrite().save(f"{folder}/model")
     scored = with_probability(PipelineModel.load(f"{folder}/model"), _split(labelled, "test"))
     scores = store_whole(scored.select("flight_id", "weather_delayed", "probability"), f"{folder}/scores")
 
-    label, share = F.col("weather_delayed"), train.agg(F.avg("weather_delayed")).first()[0]
-    metrics = scores.agg(
-        *named(
-            test_flights=F.count("*"),
-            brier_score=F.avg((F.col("probability") - label) ** 2),
-            baseline_brier_score=F.avg((share - label) ** 2),
-        )
-    ).first().asDict()
+    errors = named(
+        test_flights=F.count("*"),
+        brier_score=F.avg((F.col("probability") - label) ** 2),
+        baseline_brier_score=F.avg((label - training["train_mean"]) ** 2),
+    )
+    metrics = training | scores.agg(*errors).first().asDict()
     if metrics["test_flights"]:
         evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="weather_delayed")
         metrics["area_under_roc"] = evaluator.evaluate(scores)
@@ -78,22 +84,19 @@ def predict_arrival_delays(labelled: DataFrame, folder: str) -> DataFrame:
     Writes ``model``, ``scores`` and ``metrics`` under ``folder``.
     """
     train, actual = _split(labelled, "train"), F.col("arrival_delay_min")
-    learner = LinearRegression(
-        labelCol="arrival_delay_min", predictionCol="predicted_delay_min", solver="normal", regParam=1.0
-    )
-    model = fit_model(train, FLIGHT_FEATURES, learner)
+    training = _training_summary(train, "arrival_delay_min")
+    learner = LinearRegression(predictionCol="predicted_delay_min", solver="normal", regParam=1.0)
+    model = fit_model(train, FLIGHT_FEATURES, "arrival_delay_min", learner)
     model.write().overwrite().save(f"{folder}/model")
-    baseline = F.lit(train.agg(F.avg(actual)).first()[0]).alias("baseline_delay_min")
+    baseline = F.lit(training["train_mean"]).cast("double").alias("baseline_delay_min")
     scored = model.transform(_split(labelled, "test")).select("flight_id", actual, baseline, "predicted_delay_min")
     scores = store_whole(scored, f"{folder}/scores")
 
-    metrics = scores.agg(
-        *named(
-            test_flights=F.count("*"),
-            rmse=F.sqrt(F.avg((F.col("predicted_delay_min") - actual) ** 2)),
-            baseline_rmse=F.sqrt(F.avg((F.col("baseline_delay_min") - actual) ** 2)),
-            correlation=correlation("predicted_delay_min", "arrival_delay_min"),
-        )
+    errors = named(
+        test_flights=F.count("*"),
+        rmse=F.sqrt(F.avg((F.col("predicted_delay_min") - actual) ** 2)),
+        baseline_rmse=F.sqrt(F.avg((F.col("baseline_delay_min") - actual) ** 2)),
+        correlation=correlation("predicted_delay_min", "arrival_delay_min"),
     )
-    _report(scores, metrics.first().asDict(), folder)
+    _report(scores, training | scores.agg(*errors).first().asDict(), folder)
     return scores

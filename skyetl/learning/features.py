@@ -4,35 +4,50 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from skyetl.runtime import staged
+from skyetl.schema import literal_frame
 
-class NoTrainingData(ValueError):
-    """There is no row to learn from."""
+# Jeffreys' prior: half a flight with label 0 and half a flight with label 1, on an ordinary day.
+_PRIOR = [(0.0, 0.5), (1.0, 0.5)]
 
 
-def fit_model(examples: DataFrame, features: Mapping[str, str], learner: Estimator) -> PipelineModel:
-    """Fit ``learner`` on ``features``, which are SQL expressions by name. Nulls count as 0."""
-    if examples.isEmpty():
-        raise NoTrainingData("No flights are left to train on.")
+def fit_model(
+    examples: DataFrame, features: Mapping[str, str], label: str, learner: LinearRegression | LogisticRegression
+) -> PipelineModel:
+    """Fit ``learner`` on ``features``, which are SQL expressions by name. Nulls count as 0.
+
+    Flights that share their weather have equal features, so examples are counted once and the
+    learner iterates over the weighted distinct ones. A weak prior keeps the fit defined when a
+    label never occurs.
+    """
     prepared = {f"x_{name}": f"CAST(coalesce({text}, 0) AS DOUBLE)" for name, text in features.items()}
     columns = ", ".join(f"{text} AS {name}" for name, text in prepared.items())
-    stages = [
-        SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
-        VectorAssembler(inputCols=list(prepared), outputCol="features"),
-        learner,
-    ]
-    return Pipeline(stages=stages).fit(examples)
+    preparation = SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")
+    assembly = VectorAssembler(inputCols=list(prepared), outputCol="features")
+
+    counted = (
+        preparation.transform(examples)
+        .groupBy(*prepared, F.col(label).cast("double").alias("label"))
+        .agg(F.count("*").cast("double").alias("weight"))
+    )
+    prior = literal_frame(examples.sparkSession, _PRIOR, "label double, weight double")
+    with staged(counted.unionByName(prior, allowMissingColumns=True).fillna(0.0)) as weighted:
+        fitted = learner.setWeightCol("weight").fit(assembly.transform(weighted))
+    return PipelineModel([preparation, assembly, fitted])
 
 
 def fit_classifier(examples: DataFrame, features: Mapping[str, str], label: str) -> PipelineModel:
     """A lightly regularised logistic regression for a label of 0 or 1."""
-    learner = LogisticRegression(labelCol=label, family="binomial", regParam=0.003, probabilityCol="chances")
-    return fit_model(examples, features, learner)
+    learner = LogisticRegression(family="binomial", regParam=0.003, probabilityCol="chances")
+    return fit_model(examples, features, label, learner)
 
 
 def with_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:

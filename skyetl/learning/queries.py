@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyetl.cleaning.zone import RawZone
 from skyetl.learning import airport_profiles, delay_models, live_scoring
 from skyetl.learning.training_sets import DEFAULT_CUT_OFF, labelled_flights, write_training_sets
-from skyetl.plans.stations import nearest_stations
+from skyetl.plans.stations import link_observations
 from skyetl.runtime import run_folder
 from skyetl.sinks.stores import Lake
 from skyetl.sources.raw import WEATHER_MESSAGES
@@ -20,7 +20,8 @@ from skyetl.streaming.runner import CATCH_UP, wait_for
 def delay_training_sets(spark: SparkSession, raw_folder: str, *, cut_off: date = DEFAULT_CUT_OFF) -> DataFrame:
     """Write training and test sets that are split by date."""
     zone = RawZone(spark, raw_folder)
-    return write_training_sets(labelled_flights(zone.flights, zone.weather, cut_off), run_folder(spark, "training-sets"))
+    labelled = labelled_flights(zone.flights, zone.weather, cut_off)
+    return write_training_sets(labelled, run_folder(spark, "training-sets"))
 
 
 def weather_delay_classifier(spark: SparkSession, raw_folder: str) -> DataFrame:
@@ -37,10 +38,11 @@ def live_delay_scoring(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Train on station history, then score the live weather stream."""
     zone, lake = RawZone(spark, raw_folder), Lake(spark, run_folder(spark, "live-scoring"))
     model_path = f"{lake.folder}/model"
-    links = nearest_stations(zone.airports, zone.observations)
-    live_scoring.train_hourly_model(zone.flights, zone.observations, links, model_path)
+    observations, links = link_observations(zone.observations, zone.airports)
+    live_scoring.train_hourly_model(zone.flights, observations, links, model_path)
     scoring = live_scoring.scoring_ingest(model_path, zone.airports)
-    wait_for(scoring.start(spark, FileTopic.replaying(WEATHER_MESSAGES, raw_folder), lake, f"{lake.folder}/_state", CATCH_UP))
+    reports = FileTopic.replaying(WEATHER_MESSAGES, raw_folder)
+    wait_for(scoring.start(spark, reports, lake, f"{lake.folder}/_state", CATCH_UP))
     return lake.table(scoring.table).read()
 
 

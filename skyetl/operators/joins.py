@@ -1,4 +1,4 @@
-"""Lookup, as-of and interval joins, all planned as equi-joins.
+"""Lookup, salted, as-of and interval joins, all planned as equi-joins.
 
 None of them forces a broadcast. Spark broadcasts a side whose estimated or measured size is
 under its threshold and shuffles otherwise. Times are microseconds.
@@ -29,6 +29,25 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFr
     return joined.drop("_digest")
 
 
+def salted_join(rows: DataFrame, partners: DataFrame, on: Sequence[str], rows_per_task: int) -> DataFrame:
+    """Inner join that counts the rows of each key first and deals hot keys out to several tasks.
+
+    Adaptive execution splits a key by the bytes going in. That is too late where a key has many
+    rows on both sides and yields far more pairs than it has rows. Only the partners of hot keys
+    are copied, once for every ``rows_per_task`` rows.
+    """
+    counted = rows.groupBy(*on).agg(F.ceil(F.count("*") / rows_per_task).alias("_salts"))
+    hot, salts = counted.where(F.col("_salts") > 1), F.coalesce("_salts", F.lit(1))
+    dealt = lookup_join(rows, hot, on).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
+    copied = lookup_join(partners, hot, on).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.drop("_salts").join(_shuffled(copied.drop("_salts")), [*on, "_salt"]).drop("_salt")
+
+
+def _shuffled(exploded: DataFrame) -> DataFrame:
+    """Rule out a broadcast: Spark's size estimate does not see that rows were multiplied."""
+    return exploded.hint("merge")
+
+
 def asof_join(
     left: DataFrame,
     right: DataFrame,
@@ -94,30 +113,18 @@ def interval_join(
     start: Column,
     end: Column,
     slot_width: int,
-    salts: int = 1,
+    points_per_task: int | None = None,
 ) -> DataFrame:
     """Pair each point with every interval of its key that holds its time, bounds included.
 
     Intervals are copied to the slots that they cover, so a point only meets the intervals of
-    its own slot. With ``salts``, the points of one key and slot are also dealt out to that many
-    tasks, which matters when a hot key yields far more pairs than it has rows.
+    its own slot. Where many intervals overlap, give ``points_per_task`` to salt crowded slots.
     """
-    slotted = points.withColumns(
-        {
-            "_at": time,
-            "_slot": slot_of(time, slot_width),
-            "_salt": F.pmod(F.hash(*points.columns), F.lit(salts)),
-        }
-    )
-    covering = (
-        intervals.withColumns({"_start": start, "_end": end})
-        .withColumn(
-            "_slot", F.explode(F.sequence(slot_of("_start", slot_width), slot_of("_end", slot_width)))
-        )
-        .withColumn("_salt", F.explode(F.lit(list(range(salts)))))
-    )
-    return (
-        slotted.join(covering, [*on, "_slot", "_salt"])
-        .where(F.col("_at").between(F.col("_start"), F.col("_end")))
-        .drop("_at", "_start", "_end", "_slot", "_salt")
-    )
+    slotted = points.where(present(*on)).withColumns({"_at": time, "_slot": slot_of(time, slot_width)})
+    covered = F.sequence(slot_of("_start", slot_width), slot_of("_end", slot_width))
+    covering = intervals.withColumns({"_start": start, "_end": end}).withColumn("_slot", F.explode(covered))
+    if points_per_task:
+        pairs = salted_join(slotted, covering, [*on, "_slot"], points_per_task)
+    else:
+        pairs = slotted.join(_shuffled(covering), [*on, "_slot"])
+    return pairs.where(F.col("_at").between(F.col("_start"), F.col("_end"))).drop("_at", "_start", "_end", "_slot")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyetl.functions.geo import EARTH_RADIUS_KM, cartesian_km, distance_km, on_globe
+from skyetl.operators.joins import lookup_join
 
 Coordinates = tuple[str, str]
 
@@ -81,8 +82,5 @@ def with_nearest_site(
         return F.struct(distance.alias("distance_km"), *[site[name].alias(name) for name in described])
 
     in_reach = F.filter(F.transform("_sites", measured), lambda site: site["distance_km"] <= radius_km)
-    return (
-        _with_cube(points, point_at, radius_km)
-        .join(cubes, "_cube", "left")
-        .select(*points.columns, F.inline_outer(F.array(F.array_min(in_reach))))
-    )
+    candidates = lookup_join(_with_cube(points, point_at, radius_km), cubes, ["_cube"])
+    return candidates.select(*points.columns, F.inline_outer(F.array(F.array_min(in_reach))))

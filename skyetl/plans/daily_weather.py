@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from skyetl.cleaning.flights import distinct_flights
 from skyetl.functions import ColumnLike, named, present
 from skyetl.functions.delays import PLAUSIBLE_DELAY_MIN, delay_tallies, mean_of_tallies, summed_tallies
-from skyetl.functions.weather import PLAUSIBLE_RANGES, plausible
+from skyetl.functions.weather import PLAUSIBLE_RANGES, daily_risk, plausible, risk_level
 from skyetl.operators.joins import lookup_join
 from skyetl.operators.statistics import correlation
 
@@ -109,6 +109,40 @@ def delay_by_condition(flights: DataFrame, weather: DataFrame) -> DataFrame:
     )
 
 
+def airline_weather_resilience(flights: DataFrame, weather: DataFrame) -> DataFrame:
+    """How each airline copes with each level of weather risk, measured against its competitors.
+
+    ``excess_delay`` is the mean of the minutes by which a flight arrived later than the other
+    airlines' flights from the same airport on the same day. That takes out the airline's luck
+    in where it flies. ``compared_flights`` are those that had such competitors.
+    """
+    airport_day = ("origin_airport", "flight_date")
+    days = (
+        flights.where(present("airline", *airport_day) & F.col("arrival_delay_min").between(*PLAUSIBLE_DELAY_MIN))
+        .groupBy("airline", *airport_day)
+        .agg(*delay_tallies())
+    )
+    others_sum, others_count = (
+        F.sum(name).over(Window.partitionBy(*airport_day)) - F.col(name) for name in ("delay_sum", "delay_count")
+    )
+    compared = F.coalesce(F.sum(F.when(present("excess"), F.col("flights"))), F.lit(0))
+    return (
+        with_weather(days, weather, risk_level(daily_risk()).alias("risk_level"))
+        .where(present("risk_level"))
+        .withColumn("excess", F.col("delay_sum") - F.col("flights") * F.try_divide(others_sum, others_count))
+        .groupBy("airline", "risk_level")
+        .agg(
+            *named(
+                flights=F.sum("flights"),
+                delay_rate=F.sum("delayed_flights") / F.sum("flights"),
+                avg_arrival_delay=F.sum("delay_sum") / F.sum("flights"),
+                compared_flights=compared,
+                excess_delay=F.try_divide(F.sum("excess"), compared),
+            )
+        )
+    )
+
+
 def delay_histogram_by_condition(flights: DataFrame, weather: DataFrame) -> DataFrame:
     """The distribution of arrival delays, in buckets of 15 minutes, under each condition."""
     delay = F.col("arrival_delay_min")

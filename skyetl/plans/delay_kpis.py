@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from skyetl.cleaning.flights import dated_flights, distinct_flights
 from skyetl.functions import holds, named, present
 from skyetl.functions.delays import (
+    arrival_day_offset,
     caused_by,
     clock_delay,
     delay_tallies,
@@ -20,7 +21,7 @@ from skyetl.functions.delays import (
     summed_tallies,
     time_band,
 )
-from skyetl.functions.parsing import whole_number
+from skyetl.functions.parsing import clock_on_date, strict_date, whole_number
 from skyetl.operators.statistics import exact_percentiles, sketched_percentiles
 
 _ROUTE = ("origin_airport", "dest_airport")
@@ -204,6 +205,32 @@ def flight_clock_delays(records: DataFrame) -> DataFrame:
     return delays.withColumn("disagrees", holds(at_departure | at_arrival))
 
 
+def flight_dated_times(records: DataFrame) -> DataFrame:
+    """The four clock times of each dated flight on the days on which they really fall.
+
+    The history table puts all four on the flight date, so there an overnight flight arrives
+    before it leaves. Each time stays on the clock of its own airport.
+    """
+    day, minute = strict_date("flight_date"), F.expr("INTERVAL 1 MINUTE")
+    days_later = arrival_day_offset(
+        "scheduled_departure_time", "scheduled_arrival_time", whole_number("scheduled_elapsed_time_minutes")
+    )
+    scheduled = records.withColumns(
+        {
+            "flight_date": day,
+            "scheduled_departure": clock_on_date(day, "scheduled_departure_time"),
+            "scheduled_arrival": clock_on_date(F.date_add(day, days_later), "scheduled_arrival_time"),
+        }
+    )
+
+    def actual(end: str) -> Column:
+        delay = clock_delay(f"scheduled_{end}_time", f"actual_{end}_time")
+        return (F.col(f"scheduled_{end}") + delay * minute).alias(f"actual_{end}")
+
+    times = ("scheduled_departure", actual("departure"), "scheduled_arrival", actual("arrival"))
+    return scheduled.where(present("flight_date")).select("seq_no", "flight_date", *times).distinct()
+
+
 def delay_percentiles_approx(records: DataFrame) -> DataFrame:
     """Sketched percentiles of arrival delay per origin city and month, per city, and overall."""
     fractions = {"p50": 0.5, "p90": 0.9, "p99": 0.99}

@@ -6,6 +6,7 @@ Each load parses its input once. Row counts are taken while the table is written
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -22,7 +23,7 @@ from skyetl.cleaning.flights import (
     typed_sample,
 )
 from skyetl.cleaning.monthly import MONTHLY_HISTORY, typed_months
-from skyetl.cleaning.stations import STATION_HISTORY, station_observations, typed_reports
+from skyetl.cleaning.stations import STATION_HISTORY, typed_reports
 from skyetl.functions import holds, named
 from skyetl.runtime import materialize, run_together
 from skyetl.schema import literal_frame
@@ -30,7 +31,7 @@ from skyetl.sinks.keyed import UpsertReport
 from skyetl.sinks.partitioned import PartitionedTable, store_whole
 from skyetl.sinks.spec import TableSpec
 from skyetl.sinks.stores import Lake, Store
-from skyetl.sources.csv_files import read_csv, read_csv_with_mixed_headers, require_input
+from skyetl.sources.csv_files import lacks_record_numbers, read_csv, read_csv_with_mixed_headers, require_input
 from skyetl.sources.raw import DELAY_MONTHLY, FLIGHT_RECORDS, FLIGHT_SAMPLE, STATION_HOURLY, RawDataset
 
 log = logging.getLogger(__name__)
@@ -40,6 +41,9 @@ _LOAD_REPORT = """
 """
 _STATION_KEY_FIELDS = ("station", "date")
 
+# Is told the table, the outcome and the seconds of each load, to keep metrics.
+LoadListener = Callable[[str, UpsertReport, float], None]
+
 
 @dataclass(frozen=True)
 class Load:
@@ -50,15 +54,20 @@ class Load:
     clean: Callable[[DataFrame], DataFrame]
     table: TableSpec
 
-    def upsert(self, records: DataFrame, store: Store) -> UpsertReport:
+    def upsert(self, records: DataFrame, store: Store, listener: LoadListener | None = None) -> UpsertReport:
         """Clean raw records and merge them into the table. Running it again changes nothing."""
+        started = time.monotonic()
         report = store.table(self.table).upsert(self.clean(records))
         log.info("%s: %d rows read, %d valid", self.table.name, report.rows_read, report.rows_valid)
+        if listener:
+            listener(self.table.name, report, time.monotonic() - started)
         return report
 
-    def account(self, records: DataFrame, store: Store) -> tuple[str, int, int, int, int]:
+    def account(
+        self, records: DataFrame, store: Store, listener: LoadListener | None = None
+    ) -> tuple[str, int, int, int, int]:
         """Upsert the records and return a row of the load report."""
-        report = self.upsert(records, store)
+        report = self.upsert(records, store, listener)
         stored = store.table(self.table).read().count()
         return self.table.name, report.rows_read, report.rows_rejected, report.rows_replaced, stored
 
@@ -70,7 +79,9 @@ STATION_LOAD = Load("LCD_*.csv", STATION_HOURLY, typed_reports, STATION_HISTORY)
 HISTORIC_LOADS = (FLIGHT_LOAD, MONTHLY_LOAD, SAMPLE_LOAD)
 
 
-def load_history(spark: SparkSession, input_folder: str, store: Store) -> DataFrame:
+def load_history(
+    spark: SparkSession, input_folder: str, store: Store, listener: LoadListener | None = None
+) -> DataFrame:
     """Load the three historic files side by side and account for every row, per table.
 
     All files and headers are checked before anything is written. A row is rejected for lack of
@@ -79,7 +90,7 @@ def load_history(spark: SparkSession, input_folder: str, store: Store) -> DataFr
     jobs = {}
     for load in HISTORIC_LOADS:
         records = read_csv(spark, f"{input_folder}/{load.file_name}", load.dataset)
-        jobs[load.table.name] = partial(load.account, records, store)
+        jobs[load.table.name] = partial(load.account, records, store, listener)
     return literal_frame(spark, run_together(spark, jobs).values(), _LOAD_REPORT)
 
 
@@ -119,9 +130,11 @@ def read_station_files(spark: SparkSession, folder: str, same_header: bool = Fal
     return read(spark, folder, STATION_HOURLY, _STATION_KEY_FIELDS, STATION_LOAD.file_name)
 
 
-def load_stations(spark: SparkSession, folder: str, store: Store, same_header: bool = False) -> DataFrame:
+def load_stations(
+    spark: SparkSession, folder: str, store: Store, same_header: bool = False, listener: LoadListener | None = None
+) -> DataFrame:
     """Load a folder of station-year files and return the load report."""
-    report = STATION_LOAD.account(read_station_files(spark, folder, same_header), store)
+    report = STATION_LOAD.account(read_station_files(spark, folder, same_header), store, listener)
     return literal_frame(spark, [report], _LOAD_REPORT)
 
 
@@ -132,12 +145,7 @@ def merge_station_delivery(reports: DataFrame, lake: Lake) -> DataFrame:
     values, and ``unchanged`` otherwise. Only the months of the delivery are compared and written.
     """
     table, key = lake.table(STATION_HISTORY), list(STATION_HISTORY.key)
-    table.recover()
     values = F.struct(*[name for name in STATION_HISTORY.names if name not in key])
-    delivered = materialize(station_observations(reports).select(*STATION_HISTORY.stored_names))
-    stored = table.read_versioned(table.partitions_of(delivered)).select(
-        *key, *named(stored_values=values, stored_seq_no="seq_no")
-    )
     is_new = F.col("stored_seq_no").isNull()
     changes = holds((F.col("seq_no") > F.col("stored_seq_no")) & ~values.eqNullSafe(F.col("stored_values")))
     fate = F.when(is_new, "inserted").when(changes, "updated").otherwise("unchanged")
@@ -145,9 +153,13 @@ def merge_station_delivery(reports: DataFrame, lake: Lake) -> DataFrame:
     def stored_keys(measure: str) -> DataFrame:
         return table.read().groupBy("estacion_m", F.lit(measure).alias("measure")).count()
 
-    fates = delivered.join(stored, key, "left").groupBy("estacion_m", fate.alias("measure")).count()
-    before = materialize(stored_keys("rows_before").unionByName(fates))
-    table.upsert(delivered)
+    with table.receive(typed_reports(reports)) as delivery:
+        stored = table.read_versioned(delivery.report.partitions).select(
+            *key, *named(stored_values=values, stored_seq_no="seq_no")
+        )
+        fates = delivery.rows.join(stored, key, "left").groupBy("estacion_m", fate.alias("measure")).count()
+        before = materialize(stored_keys("rows_before").unionByName(fates))
+        table.merge(delivery)
     return (
         before.unionByName(stored_keys("rows_after"))
         .groupBy("estacion_m")
@@ -157,13 +169,13 @@ def merge_station_delivery(reports: DataFrame, lake: Lake) -> DataFrame:
     )
 
 
-def land(records: DataFrame, dataset: RawDataset, raw_folder: str, renumber: bool = False) -> DataFrame:
+def land(records: DataFrame, dataset: RawDataset, raw_folder: str) -> DataFrame:
     """Replace a dataset of the raw zone with these records, as Parquet files of even size.
 
-    Files without a ``seq_no`` of their own need ``renumber``, which numbers their records in
-    the order of the lines; otherwise all records of a file would count as copies.
+    Records of files without a ``seq_no`` are numbered in the order of deliveries and lines;
+    otherwise all records of a file would count as copies.
     """
-    if renumber:
+    if lacks_record_numbers(records):
         in_order = records.withColumn("_line", F.monotonically_increasing_id()).orderBy("seq_no", "_line")
         landed = in_order.withColumn("seq_no", F.monotonically_increasing_id()).drop("_line")
     else:

@@ -159,6 +159,11 @@ def flight_clock_delays(spark: SparkSession, raw_folder: str) -> DataFrame:
     return delay_kpis.flight_clock_delays(RawZone(spark, raw_folder).flight_records)
 
 
+def flight_dated_times(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Scheduled and actual times on their true dates, also for flights that cross midnight."""
+    return delay_kpis.flight_dated_times(RawZone(spark, raw_folder).flight_records)
+
+
 def delay_percentiles_approx(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Sketched delay percentiles per origin city and month, with roll-ups."""
     return delay_kpis.delay_percentiles_approx(RawZone(spark, raw_folder).flight_records)
@@ -182,6 +187,12 @@ def delay_by_condition(spark: SparkSession, raw_folder: str) -> DataFrame:
     return daily_weather.delay_by_condition(zone.flights, zone.weather)
 
 
+def airline_weather_resilience(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Each airline's delay per weather risk, against competitors at the same airport and day."""
+    zone = RawZone(spark, raw_folder)
+    return daily_weather.airline_weather_resilience(zone.flights, zone.weather)
+
+
 def delay_histogram_by_condition(spark: SparkSession, raw_folder: str) -> DataFrame:
     """The distribution of delays under each weather condition."""
     zone = RawZone(spark, raw_folder)
@@ -213,20 +224,23 @@ def airport_nearest_station(spark: SparkSession, raw_folder: str) -> DataFrame:
 
 def airport_daily_weather_build(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Write daily airport weather from the hourly station reports."""
-    observations, links = RawZone(spark, raw_folder).observations, airport_nearest_station(spark, raw_folder)
+    zone = RawZone(spark, raw_folder)
+    observations, links = stations.link_observations(zone.observations, zone.airports)
     return store_whole(stations.airport_daily_weather(observations, links), run_folder(spark, "daily-weather"))
 
 
 def departure_weather_asof(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Every flight with the last observation known at its scheduled departure."""
-    zone, links = RawZone(spark, raw_folder), airport_nearest_station(spark, raw_folder)
-    return stations.departure_weather(zone.flights, zone.observations, links)
+    zone = RawZone(spark, raw_folder)
+    observations, links = stations.link_observations(zone.observations, zone.airports)
+    return stations.departure_weather(zone.flights, observations, links)
 
 
 def delay_by_hourly_weather(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Departure delays by the weather observed just before departure."""
-    zone, links = RawZone(spark, raw_folder), airport_nearest_station(spark, raw_folder)
-    return stations.delay_by_hourly_weather(zone.flights, zone.observations, links)
+    zone = RawZone(spark, raw_folder)
+    observations, links = stations.link_observations(zone.observations, zone.airports)
+    return stations.delay_by_hourly_weather(zone.flights, observations, links)
 
 
 def bad_weather_episodes(spark: SparkSession, raw_folder: str) -> DataFrame:
@@ -236,8 +250,9 @@ def bad_weather_episodes(spark: SparkSession, raw_folder: str) -> DataFrame:
 
 def episode_flight_impact(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Departure delays during and after each spell of bad weather."""
-    episodes, links = bad_weather_episodes(spark, raw_folder), airport_nearest_station(spark, raw_folder)
-    return stations.episode_flight_impact(RawZone(spark, raw_folder).flights, episodes, links)
+    zone = RawZone(spark, raw_folder)
+    observations, links = stations.link_observations(zone.observations, zone.airports)
+    return stations.episode_flight_impact(zone.flights, stations.bad_weather_episodes(observations), links)
 
 
 def station_climate_approx(spark: SparkSession, raw_folder: str) -> DataFrame:

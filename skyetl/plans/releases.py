@@ -38,29 +38,26 @@ AIRPORT_MONTHS = TableSpec(
 )
 
 
-def _upsert(records: DataFrame, release_no: int, lake: Lake) -> frozenset[int]:
-    numbered = keyed_months(records).withColumn("release_no", F.lit(release_no).cast("bigint"))
-    return lake.table(MONTHLY_FACTS).upsert(numbered).partitions
+def _numbered(records: DataFrame, release_no: int) -> DataFrame:
+    return keyed_months(records).withColumn("release_no", F.lit(release_no).cast("bigint"))
 
 
 def store_history(monthly: DataFrame, lake: Lake) -> frozenset[int]:
     """Store the monthly history with the ratios that it states; returns its months as yyyymm."""
-    return _upsert(monthly, 0, lake)
+    return lake.table(MONTHLY_FACTS).upsert(_numbered(monthly, 0)).partitions
 
 
 def apply_release(release: DataFrame, release_no: int, lake: Lake) -> frozenset[int]:
     """Derive a raw release's ratios and lay it over the history; returns the months touched."""
-    return _upsert(with_ratios(release), release_no, lake)
+    return lake.table(MONTHLY_FACTS).upsert(_numbered(with_ratios(release), release_no)).partitions
 
 
 def merge_release(release: DataFrame, release_no: int, lake: Lake) -> DataFrame:
     """Apply a release and return the stored rows with a ``status``: kept, restated or new."""
     table, key = lake.table(MONTHLY_FACTS), list(MONTHLY_KEY)
-    table.recover()
-    release = materialize(keyed_months(release))
-    known = table.read().join(release, key, "left_semi").select(*key, F.lit(True).alias("was_stored"))
-    known = materialize(known)
-    apply_release(release, release_no, lake)
+    with table.receive(_numbered(with_ratios(release), release_no)) as delivery:
+        known = materialize(table.read(delivery.report.partitions).select(*key, F.lit(True).alias("was_stored")))
+        table.merge(delivery)
     status = F.when(F.col("release_no") != release_no, "kept").when(F.col("was_stored"), "restated")
     return table.read().join(known, key, "left").select(
         *key,

@@ -66,8 +66,7 @@ def station_years(raw_reports: DataFrame) -> DataFrame:
 def nearest_stations(airports: DataFrame, observations: DataFrame) -> DataFrame:
     """Every airport with its nearest ``station`` within 50 km, or nulls.
 
-    A station stands where it last reported a valid position. The result is written, so that
-    joins know how small it is.
+    A station stands where it last reported a valid position.
     """
     located = observations.where(on_globe("lat", "lon"))
     stations = latest_per_key(located, ["estacion_m"], ["fecha_medicion"]).select(
@@ -80,7 +79,17 @@ def nearest_stations(airports: DataFrame, observations: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("distance_km", "station")).alias("nearest"))
     )
     linked = register.join(nearest, "airport_code", "left")
-    return materialize(linked.select("airport_code", "nearest.station", "nearest.distance_km"))
+    return linked.select("airport_code", "nearest.station", "nearest.distance_km")
+
+
+def link_observations(observations: DataFrame, airports: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``observations`` and ``links`` that the airport reports below take, as written tables.
+
+    The links follow from the observations, so writing those first cleans the raw reports only
+    once. Writing the links lets the joins know how small they are.
+    """
+    cleaned = materialize(observations.select("estacion_m", "fecha_medicion", "lat", "lon", "thunder", *_READINGS))
+    return cleaned, materialize(nearest_stations(airports, cleaned).where(present("station")))
 
 
 def airport_daily_weather(observations: DataFrame, links: DataFrame) -> DataFrame:
@@ -111,8 +120,7 @@ def airport_daily_weather(observations: DataFrame, links: DataFrame) -> DataFram
 
 
 def _with_station(departures: DataFrame, links: DataFrame) -> DataFrame:
-    stations = links.where(present("station")).select(*named(origin_airport="airport_code"), "station")
-    return departures.join(stations, "origin_airport", "left")
+    return departures.join(links.select(*named(origin_airport="airport_code"), "station"), "origin_airport", "left")
 
 
 def with_departure_weather(departures: DataFrame, observations: DataFrame, links: DataFrame) -> DataFrame:

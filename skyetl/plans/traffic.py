@@ -29,7 +29,7 @@ REPORT_VALID_FOR = HOUR
 MAX_EARLY = HOUR
 MAX_LATE = 6 * HOUR
 
-_PAIRING_SALTS = 8
+_PAIRED_POSITIONS_PER_TASK = 10_000
 _AIRPORT_HOUR = ("airport_code", "window_start")
 
 
@@ -100,7 +100,7 @@ def position_weather_pairs(positions: DataFrame, reports: DataFrame) -> DataFram
         start=F.unix_micros("dt") - WEATHER_PAIRING,
         end=F.unix_micros("dt") + WEATHER_PAIRING,
         slot_width=WEATHER_PAIRING,
-        salts=_PAIRING_SALTS,
+        points_per_task=_PAIRED_POSITIONS_PER_TASK,
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,9 @@ from skyetl.streaming.monitoring import MONITOR_TABLES
 from skyetl.streaming.publishing import KPI_TOPIC
 from skyetl.streaming.serving import BATCH_VIEW, SPEED_VIEW
 from skyetl.streaming.speed_layer import EVENT_COUNTS, LOCATED_POSITIONS, LOCATED_REPORTS
+from skyetl.streaming.unified_kpi import UNIFIED_TABLES
 from skyetl.streaming.views import LIVE_VIEWS
+from skyetl.streaming.watermarked import TRAFFIC_WINDOWS, WEATHER_EXPOSURE
 
 _ENTRY = """
     dataset string, column_name string, ordinal int, data_type string, description string,
@@ -51,35 +54,50 @@ _OUTPUTS = {
     ),
     ("batch layer", "daily"): (BATCH_VIEW, FLIGHTS_ALL, WEATHER_ALL),
     ("topic monitoring", "continuous"): MONITOR_TABLES,
-    ("log replay", "continuous"): (*KAPPA_TABLES, NAMED_FLIGHT_EVENTS),
+    ("log replay", "continuous"): (*KAPPA_TABLES, *UNIFIED_TABLES, NAMED_FLIGHT_EVENTS),
+    ("watermarked streams", "continuous"): (WEATHER_EXPOSURE, TRAFFIC_WINDOWS),
     ("live scoring", "continuous"): (LIVE_SCORES,),
 }
 
+STORED_TABLES = {spec.name: spec for specs in _OUTPUTS.values() for spec in specs}
+
 _ANALYTICS_PREFIXES = ("analytics_", "agg_", "dim_", "fact_")
 
 
-def _output_entries(name: str, about: str, types: Mapping[str, str], source: str, frequency: str) -> Iterator[tuple]:
-    layer = "analytics" if name.startswith(_ANALYTICS_PREFIXES) or "kpi" in name else "curated"
-    for ordinal, (column, data_type) in enumerate(types.items(), start=1):
-        yield name, column, ordinal, data_type, describe_column(column, about), source, frequency, layer
+@dataclass(frozen=True)
+class _Dataset:
+    name: str
+    description: str
+    types: Mapping[str, str]
+    source: str
+    frequency: str
+
+    @property
+    def layer(self) -> str:
+        if self.name.startswith("raw_"):
+            return "raw"
+        return "analytics" if self.name.startswith(_ANALYTICS_PREFIXES) or "kpi" in self.name else "curated"
+
+    def entries(self) -> Iterator[tuple]:
+        for ordinal, (column, data_type) in enumerate(self.types.items(), start=1):
+            description = describe_column(column, self.description)
+            yield self.name, column, ordinal, data_type, description, self.source, self.frequency, self.layer
 
 
-def _entries(spark: SparkSession) -> Iterator[tuple]:
-    for dataset in RAW_DATASETS:
-        for ordinal, (column, data_type) in enumerate(dataset.types.items(), start=1):
-            description = describe_column(column, dataset.description)
-            yield f"raw_{dataset.name}", column, ordinal, data_type, description, dataset.source, dataset.update_frequency, "raw"
+def _datasets(spark: SparkSession) -> Iterator[_Dataset]:
+    for raw in RAW_DATASETS:
+        yield _Dataset(f"raw_{raw.name}", raw.description, raw.types, raw.source, raw.update_frequency)
     for (source, frequency), specs in _OUTPUTS.items():
         for spec in specs:
-            yield from _output_entries(spec.name, spec.description, column_types(spec.columns), source, frequency)
+            yield _Dataset(spec.name, spec.description, column_types(spec.columns), source, frequency)
 
     monthly, sample = empty_frame(spark, DELAY_MONTHLY.columns), empty_frame(spark, FLIGHT_SAMPLE.columns)
     for name, table in star_tables(monthly, monthly, sample).items():
-        yield from _output_entries(name, "A table of the reporting schema", dict(table.dtypes), "schema build", "monthly")
+        yield _Dataset(name, "A table of the reporting schema", dict(table.dtypes), "schema build", "monthly")
     for name, build in EXPORTS.items():
-        yield from _output_entries(name, "A CSV export for the dashboard", dict(build(monthly).dtypes), "KPI export", "monthly")
-    topic = column_types(KEYED_MESSAGE_COLUMNS)
-    yield from _output_entries(KPI_TOPIC, "The topic of live airport KPIs", topic, "speed layer", "continuous")
+        yield _Dataset(name, "A CSV export for the dashboard", dict(build(monthly).dtypes), "KPI export", "monthly")
+    message_types = column_types(KEYED_MESSAGE_COLUMNS)
+    yield _Dataset(KPI_TOPIC, "The topic of live airport KPIs", message_types, "speed layer", "continuous")
 
 
 def _completeness(name: str, rows: DataFrame) -> DataFrame:
@@ -94,8 +112,9 @@ def build_catalog(spark: SparkSession, raw_folder: str) -> DataFrame:
     The raw zone is scanned once for ``row_count`` and ``null_count``; other layers have nulls.
     """
     counts = [_completeness(dataset.name, dataset.read(spark, raw_folder)) for dataset in RAW_DATASETS]
+    entries = [entry for dataset in _datasets(spark) for entry in dataset.entries()]
     return (
-        literal_frame(spark, _entries(spark), _ENTRY)
+        literal_frame(spark, entries, _ENTRY)
         .join(reduce(DataFrame.unionByName, counts), ["dataset", "column_name"], "left")
         .select(
             "dataset",

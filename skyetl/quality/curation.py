@@ -7,7 +7,7 @@ delivery again replaces its own files and leaves those of other deliveries alone
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -24,7 +24,7 @@ from skyetl.sinks.partitioned import store_whole
 from skyetl.sinks.spec import TableSpec, by_month
 from skyetl.sinks.stores import Lake
 from skyetl.sources.csv_files import read_csv
-from skyetl.sources.raw import WEATHER_DAILY
+from skyetl.sources.raw import FLIGHT_SAMPLE, WEATHER_DAILY
 
 log = logging.getLogger(__name__)
 
@@ -80,7 +80,7 @@ def quarantine(rows: DataFrame, faults: Faults, folder: str, dataset: str, deliv
     return store_whole(rejected.hint("rebalance"), f"{folder}/quarantine_{dataset}/delivery={delivery}")
 
 
-def _curate(accepted: DataFrame, spec: TableSpec, lake: Lake, set_aside: partial[DataFrame]) -> Curated:
+def _curate(accepted: DataFrame, spec: TableSpec, lake: Lake, set_aside: Callable[[], DataFrame]) -> Curated:
     table = lake.table(spec)
     counts = run_together(
         lake.spark, {"accepted": lambda: table.upsert(accepted).rows_read, "rejected": lambda: set_aside().count()}
@@ -97,7 +97,8 @@ def curate_daily_weather(path: str, lake: Lake, delivery: str) -> Curated:
     rated = passing(raw, faults).withColumns(
         {"conditions": standard_conditions("conditions"), "risk_level": risk_level(daily_risk())}
     )
-    return _curate(rated, CURATED_WEATHER, lake, partial(quarantine, raw, faults, lake.folder, "weather_daily", delivery))
+    set_aside = partial(quarantine, raw, faults, lake.folder, WEATHER_DAILY.name, delivery)
+    return _curate(rated, CURATED_WEATHER, lake, set_aside)
 
 
 def curate_flight_sample(sample: DataFrame, airports: DataFrame, lake: Lake, delivery: str) -> Curated:
@@ -111,7 +112,8 @@ def curate_flight_sample(sample: DataFrame, airports: DataFrame, lake: Lake, del
         .join(destinations, "dest_airport", "left")
         .withColumn("departure_utc", to_instant("scheduled_departure", "utc_offset_min"))
     )
-    return _curate(enriched, CURATED_SAMPLE, lake, partial(quarantine, sample, faults, lake.folder, "flight_sample", delivery))
+    set_aside = partial(quarantine, sample, faults, lake.folder, FLIGHT_SAMPLE.name, delivery)
+    return _curate(enriched, CURATED_SAMPLE, lake, set_aside)
 
 
 def _quarantine_keyless(dataset: str, records: DataFrame, folder: str, delivery: str) -> DataFrame:

@@ -53,7 +53,8 @@ def cause_minutes_audit(records: DataFrame) -> DataFrame:
         *[F.col(f"{column}_hh_mm").alias(cause) for cause, column in CAUSE_COLUMNS.items()],
     ).distinct()
     # Few texts occur, so they are counted first and parsed once each.
-    counted = texts.unpivot("airline_name", list(CAUSE_COLUMNS), "cause", "text").groupBy("airline_name", "cause", "text").count()
+    by_cause = texts.unpivot("airline_name", list(CAUSE_COLUMNS), "cause", "text")
+    counted = by_cause.groupBy("airline_name", "cause", "text").count()
     minutes, missing = F.col("minutes"), ~holds(F.col("text") != "-")
     kinds = {
         "nonzero_values": minutes != 0,
@@ -90,7 +91,8 @@ def reporting_gaps(reports: DataFrame) -> DataFrame:
 
 def weather_coverage(monthly: DataFrame, daily: DataFrame, years: Sequence[int] = COVERED_YEARS) -> DataFrame:
     """For each airport of the delay history and year, the days that the daily weather lacks."""
-    wanted = monthly.where(present("airport")).select("airport").distinct().withColumn("year", F.explode(F.lit(list(years))))
+    airports = monthly.where(present("airport")).select("airport").distinct()
+    wanted = airports.withColumn("year", F.explode(F.lit(list(years))))
     # A set holds the days of one year, so never more than 366.
     seen = (
         daily.where(F.year("date").isin(*years))
@@ -100,7 +102,8 @@ def weather_coverage(monthly: DataFrame, daily: DataFrame, years: Sequence[int]
     length = F.dayofyear(F.make_date("year", F.lit(12), F.lit(31)))
     days = F.coalesce(F.sort_array("days"), F.array().cast("array<int>"))
     missing = F.array_except(F.sequence(F.lit(1), length), days)
-    runs = F.zip_with(F.array_prepend(days, 0), F.array_append(days, length + 1), lambda day, following: following - day - 1)
+    before, after = F.array_prepend(days, 0), F.array_append(days, length + 1)
+    runs = F.zip_with(before, after, lambda day, following: following - day - 1)
     return wanted.join(seen, ["airport", "year"], "left").select(
         "airport",
         "year",

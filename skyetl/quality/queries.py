@@ -83,11 +83,14 @@ def platform_run_metrics(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Run the flight and station loads and both streams, and return the metrics that they leave."""
     lake = Lake(spark, run_folder(spark, "platform"))
     metrics = RunMetrics(spark, lake.folder)
+    topics = [FileTopic.replaying(messages, raw_folder) for messages in (AIRCRAFT_MESSAGES, WEATHER_MESSAGES)]
+
+    def catch_up() -> None:
+        wait_for(*start_live_ingest(spark, *topics, lake, f"{lake.folder}/_state", CATCH_UP, metrics.record_batch))
+
     loads = {
-        load.table.name: partial(metrics.run_load, load, load.dataset.read(spark, raw_folder), lake)
+        load.table.name: partial(load.upsert, load.dataset.read(spark, raw_folder), lake, metrics.record_load)
         for load in (FLIGHT_LOAD, STATION_LOAD)
     }
-    run_together(spark, loads)
-    topics = [FileTopic.replaying(messages, raw_folder) for messages in (AIRCRAFT_MESSAGES, WEATHER_MESSAGES)]
-    wait_for(*start_live_ingest(spark, *topics, lake, f"{lake.folder}/_state", CATCH_UP, metrics.record_batch))
+    run_together(spark, {**loads, "streams": catch_up})
     return metrics.table.read()

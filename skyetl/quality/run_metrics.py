@@ -9,12 +9,11 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyetl.plans.loads import Load
+from skyetl.functions import named
 from skyetl.schema import literal_frame
 from skyetl.sinks.keyed import UpsertReport
 from skyetl.sinks.partitioned import PartitionedTable
 from skyetl.sinks.spec import TableSpec, by_day
-from skyetl.sinks.stores import Store
 from skyetl.streaming.ingest import StoredBatch
 
 RUN_METRICS = TableSpec(
@@ -38,12 +37,9 @@ class RunMetrics:
         self.table = PartitionedTable(spark, folder, RUN_METRICS)
         self._one_writer = Lock()
 
-    def run_load(self, load: Load, records: DataFrame, store: Store) -> UpsertReport:
-        """Run a batch load and record it."""
-        started = time.monotonic()
-        report = load.upsert(records, store)
-        self._record(report, time.monotonic() - started, job=load.table.name, kind="batch")
-        return report
+    def record_load(self, table: str, report: UpsertReport, seconds: float) -> None:
+        """A listener for the batch loads."""
+        self._record(report, seconds, job=table, kind="batch")
 
     def record_batch(self, batch: StoredBatch) -> None:
         """A listener for the live ingest.
@@ -51,11 +47,8 @@ class RunMetrics:
         ``lag_messages`` are those already in the topic behind the batch, and ``lag_seconds`` is
         the age of the batch's newest message.
         """
-        partitions = (
-            batch.messages.groupBy("topic_partition")
-            .agg(F.count("*").alias("size"), F.max("msg_offset").alias("end"), F.max(F.unix_millis("received_at")).alias("newest"))
-            .collect()
-        )
+        extent = named(size=F.count("*"), end=F.max("msg_offset"), newest=F.max(F.unix_millis("received_at")))
+        partitions = batch.messages.groupBy("topic_partition").agg(*extent).collect()
         offsets = {row.topic_partition: row.end for row in partitions}
         self._record(
             batch.report,

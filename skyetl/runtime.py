@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -18,11 +17,39 @@ from skyetl.functions import named
 
 Result = TypeVar("Result")
 
+# None of these changes a result, so the library also runs in a session that lacks them.
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A micro-batch compiles more classes than the default cache holds; all streams share them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Even a small batch then writes its partitions side by side.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    # Unlike the default INT96, such instants have statistics by which scans skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+_SCRATCH_SETTING = "skyetl.scratch.dir"
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session for a command-line job. Master, memory and parallelism come from the submit."""
+    """A session with ``SESSION_DEFAULTS`` and ``settings``; all else comes from the submit."""
     builder = SparkSession.builder.appName(f"skyetl-{name}")
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+
+
+def local_settings(cores: int) -> dict[str, str]:
+    """Further settings for a session that runs on this machine alone."""
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.ui.showConsoleProgress": "false",
+        # A local disk needs no checksum files, and lists folders faster than a Spark job starts.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    }
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,7 +61,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="skyetl-"))
     return context.getCheckpointDir()
@@ -42,7 +69,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 def run_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/skyetl/{label}-{uuid.uuid4().hex}"
+    scratch = spark.conf.get(_SCRATCH_SETTING, None) or f"{shared_folder(spark)}/skyetl"
+    return f"{scratch}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def own_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put every ``run_folder`` of the block into one new folder, and remove that afterwards.
+
+    Results are lazy and may read those folders, so they must be used up within the block.
+    """
+    with work_folder(spark, shared_folder(spark)) as folder:
+        spark.conf.set(_SCRATCH_SETTING, folder)
+        try:
+            yield
+        finally:
+            spark.conf.unset(_SCRATCH_SETTING)
 
 
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:

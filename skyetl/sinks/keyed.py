@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -11,11 +12,12 @@ from pyspark.sql import functions as F
 from skyetl import files
 from skyetl.functions import present
 from skyetl.operators.versions import latest_per_key
-from skyetl.runtime import materialize, measured
+from skyetl.runtime import measured, staged
 from skyetl.sinks.partitioned import PartitionedTable
 from skyetl.sinks.spec import TableSpec
 
 Fold = Callable[[str], Column]
+PartitionListener = Callable[[frozenset[int]], None]
 
 
 @dataclass(frozen=True)
@@ -38,6 +40,14 @@ class UpsertReport:
         return self.rows_valid - self.keys
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """The last write of each full key among some rows, set aside to be merged into a table."""
+
+    rows: DataFrame
+    report: UpsertReport
+
+
 def last_writes(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """One row per key, the highest version, with the number of ``_rows`` that it stands for.
 
@@ -101,49 +111,67 @@ class _MergedTable(PartitionedTable):
         self.replace(self.spark.read.schema(self.spec.stored_columns).parquet(f"{folder}/merged"), partitions)
         self._note_pending("")
 
-    def _swap_in(self, merged: DataFrame, partitions: frozenset[int], folder: str) -> None:
-        merged.select(*self.spec.stored_names).write.parquet(f"{folder}/merged")
-        files.write_numbers(self.spark, f"{folder}/partitions", partitions)
-        self._note_pending(folder)
+    def compact(self, partitions: Collection[int] | None = None) -> None:
+        """Rewrite partitions, by default all, into few sorted files without changing a row."""
         self.recover()
+        partitions = self.partitions_of(self.read()) if partitions is None else partitions
+        self._swap_in(self.read_versioned(partitions), partitions)
+
+    def _swap_in(self, merged: DataFrame, partitions: Collection[int]) -> None:
+        if not partitions:
+            return
+        with files.work_folder(self.spark, self._merge_area) as folder:
+            merged.select(*self.spec.stored_names).write.parquet(f"{folder}/merged")
+            files.write_numbers(self.spark, f"{folder}/partitions", partitions)
+            self._note_pending(folder)
+            self.recover()
 
 
 class KeyedTable(_MergedTable):
     """One row per key; the highest version wins, in whatever order the writes come."""
 
-    def upsert(
-        self, rows: DataFrame, before_change: Callable[[frozenset[int]], None] | None = None
-    ) -> UpsertReport:
-        """Merge ``rows`` into the table, rewriting only the partitions that they touch.
+    def upsert(self, rows: DataFrame, before_change: PartitionListener | None = None) -> UpsertReport:
+        """Merge ``rows`` into the table, reading them once.
 
-        The rows are read once. Those without a full key are counted and left out.
-        ``before_change`` is told the touched partitions before any stored row changes.
+        Those without a full key are counted and left out. ``before_change`` is told the touched
+        partitions before any stored row changes.
         """
         self.recover()
-        writes = last_writes(rows, self.spec)
-        if not self.exists():
-            accepted, report = keep_full_keys(self._balanced(writes), self.spec)
-            self._replace_filled(accepted)
-            return report()
-
-        with files.work_folder(self.spark, self._merge_area) as folder:
-            accepted, report = keep_full_keys(writes, self.spec)
-            incoming = materialize(accepted.select(*self.spec.stored_names), f"{folder}/incoming")
-            touched = report().partitions | self._former_partitions(incoming)
-            if before_change:
-                before_change(touched)
-            if self.holds_any(touched):
-                both = self.read_versioned(touched).unionByName(incoming)
-                self._swap_in(latest_per_key(both, self.spec.key, self.spec.version), touched, folder)
-            else:
-                self.replace(incoming, touched)
-        return replace(report(), partitions=touched)
-
-    def _former_partitions(self, incoming: DataFrame) -> set[int]:
-        """Where the incoming keys are stored now. Only key and partition columns are scanned."""
-        if not self.spec.keys_move:
-            return set()
-        return self.partitions_of(self.read().join(incoming, list(self.spec.key), "left_semi"))
+        if self.exists():
+            with self.receive(rows) as delivery:
+                return self.merge(delivery, before_change)
+        accepted, report = keep_full_keys(self._balanced(last_writes(rows, self.spec)), self.spec)
+        self._replace_filled(accepted)
+        return report()
+
+    @contextmanager
+    def receive(self, rows: DataFrame) -> Iterator[Delivery]:
+        """The first half of an upsert, for jobs that compare rows with the table before ``merge``."""
+        self.recover()
+        accepted, report = keep_full_keys(last_writes(rows, self.spec), self.spec)
+        with staged(accepted.select(*self.spec.stored_names)) as incoming:
+            yield Delivery(incoming, report())
+
+    def merge(self, delivery: Delivery, before_change: PartitionListener | None = None) -> UpsertReport:
+        """Rewrite the partitions that hold a delivered key, and only append to the others."""
+        rewritten = self._contested(delivery)
+        touched = delivery.report.partitions | rewritten
+        if before_change:
+            before_change(touched)
+        if rewritten:
+            both = self.read_versioned(rewritten).unionByName(self.within(delivery.rows, rewritten))
+            self._swap_in(latest_per_key(both, self.spec.key, self.spec.version), rewritten)
+        if extended := touched - rewritten:
+            self.append(self.within(delivery.rows, extended))
+        return replace(delivery.report, partitions=touched)
+
+    def _contested(self, delivery: Delivery) -> frozenset[int]:
+        """The partitions in which versions have to be compared. Only key columns are scanned."""
+        targets, keys_move = delivery.report.partitions, self.spec.keys_move
+        stored = self.read(None if keys_move else targets)
+        holders = frozenset(self.partitions_of(stored.join(delivery.rows, list(self.spec.key), "left_semi")))
+        # A row that moves must leave one partition and enter the other in the same swap.
+        return holders | targets if keys_move and holders else holders
 
 
 class RunningTotals(_MergedTable):
@@ -162,13 +190,10 @@ class RunningTotals(_MergedTable):
             self._replace_filled(self._balanced(stamped))
             return
 
-        with files.work_folder(self.spark, self._merge_area) as folder:
-            stamped, measures = measured(stamped, partitions=F.collect_set(self.spec.partitioning.number()))
-            incoming = materialize(stamped.select(*self.spec.stored_names), f"{folder}/incoming")
-            touched = frozenset(measures()["partitions"])
+        folded = [folds.get(name, F.sum)(name).alias(name) for name in self.spec.stored_names if name not in key]
+        stamped, measures = measured(stamped, partitions=F.collect_set(self.spec.partitioning.number()))
+        with staged(stamped.select(*self.spec.stored_names)) as incoming:
+            touched = measures()["partitions"]
             stored = self.read_versioned(touched)
             fresh = incoming.join(stored.where(F.col("batch_id") >= batch_id), key, "left_anti")
-            folded = [
-                folds.get(name, F.sum)(name).alias(name) for name in self.spec.stored_names if name not in key
-            ]
-            self._swap_in(stored.unionByName(fresh).groupBy(*key).agg(*folded), touched, folder)
+            self._swap_in(stored.unionByName(fresh).groupBy(*key).agg(*folded), touched)

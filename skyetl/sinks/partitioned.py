@@ -6,6 +6,7 @@ time, and a reader that runs into a partition while it is being swapped has to t
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,7 +54,7 @@ class PartitionedTable:
         return bool(partitions) and files.matches_any(self.spark, self._pattern(partitions))
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
-        """The partitions that the rows belong to."""
+        """The partitions that the rows belong to: one number per month, day or hour."""
         return {row[0] for row in rows.select(self.spec.partitioning.number()).distinct().collect()}
 
     def within(self, rows: DataFrame, partitions: Collection[int]) -> DataFrame:
@@ -80,7 +81,9 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows as new files."""
-        self._save(self._balanced(rows), "append")
+        # Appends that share an attempt number would also commit the files of one that was killed.
+        attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbelow(2**31))}
+        self._save(self._balanced(rows), "append", **attempt)
 
     def append_new(self, rows: DataFrame) -> None:
         """Append the rows whose key and version are not stored yet.

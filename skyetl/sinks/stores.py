@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyetl.sinks.keyed import KeyedTable, UpsertReport, keep_full_keys, last_writes
 from skyetl.sinks.spec import TableSpec
@@ -78,3 +79,9 @@ class ConnectorTable:
     def read(self) -> DataFrame:
         """All stored rows."""
         return self.spark.read.format(self.format).options(**self.options).load().select(*self.spec.names)
+
+
+def newest_rows(rows: DataFrame, spec: TableSpec, count: int) -> DataFrame:
+    """A look at a table: the newest rows of a time series, and else the first by key."""
+    by_time = [F.desc(spec.newest_first)] if spec.newest_first else []
+    return rows.orderBy(*by_time, *(spec.key or spec.names[:1])).limit(count)

@@ -29,6 +29,7 @@ CSV_DIALECT = {"header": "true", "escape": '"'}
 
 _NOT_PART_OF_A_NAME = "[^a-z0-9]"
 _DELIVERY_COLUMNS = ("seq_no", "delivered_on")
+_STAND_IN = "from_file_time"
 
 
 class MissingInput(FileNotFoundError):
@@ -65,12 +66,22 @@ def _lines(spark: SparkSession, path: str, dataset: RawDataset, file_names: str
 def _typed(dataset: RawDataset, fields: Mapping[str, Column], modified: Column) -> list[Column]:
     """The dataset's columns from the text ``fields`` that the file has."""
     stand_ins = dict(zip(_DELIVERY_COLUMNS, (F.unix_micros(modified), utc_date(modified)), strict=True))
-    columns = {}
+    columns = []
     for name, data_type in dataset.types.items():
         text = fields.get(name, F.lit(None).cast("string"))
         value = whole_number(text) if data_type == "int" else text.try_cast(data_type)
-        columns[name] = F.coalesce(value, stand_ins[name]) if name in stand_ins else value
-    return named(**columns)
+        if name not in stand_ins:
+            columns.append(value.alias(name))
+        elif name in fields:
+            columns.append(F.coalesce(value, stand_ins[name]).alias(name))
+        else:
+            columns.append(stand_ins[name].alias(name, metadata={_STAND_IN: True}))
+    return columns
+
+
+def lacks_record_numbers(records: DataFrame) -> bool:
+    """Whether the files had no ``seq_no``, so that all records of a file share one."""
+    return "seq_no" in records.columns and _STAND_IN in records.schema["seq_no"].metadata
 
 
 def read_csv(

@@ -25,10 +25,15 @@ KEYED_MESSAGE_COLUMNS = f"{MESSAGE_COLUMNS}, key string"
 
 
 class Topic(Protocol):
-    """A log of messages that can be followed, read whole and added to."""
+    """A log of messages that can be followed, read whole and added to.
 
-    def stream(self, spark: SparkSession, state_folder: str) -> DataFrame:
-        """Follow the topic. ``state_folder`` belongs to this consumer and outlives restarts."""
+    ``start`` says where a consumer begins that has no checkpoint yet.
+    """
+
+    start: Start
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """Follow the topic."""
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic holds."""
@@ -57,28 +62,16 @@ class FileTopic:
         """A table of the raw zone, replayed from its first row."""
         return cls(dataset.path(raw_folder), columns=dataset.columns)
 
-    def stream(self, spark: SparkSession, state_folder: str) -> DataFrame:
-        """Follow the folder. With ``start="latest"`` the first run skips what is already there."""
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """Follow the folder from its first segment; it is ``runner.follow`` that skips a backlog."""
         path = self.path
         if files.is_file(spark, path):
             # The file source refuses a plain file but takes a pattern that matches only it.
             folder, slash, name = path.rpartition("/")
             path = f"{folder}{slash}{{{name}}}"
         messages = spark.readStream.schema(self.columns).options(**self.options).parquet(path)
-        if self.start == "latest" and (skipped := self._backlog_end(spark, state_folder)) is not None:
-            messages = messages.where(F.col("msg_offset") > skipped)
         return messages.withColumn("topic_partition", F.lit(0))
 
-    def _backlog_end(self, spark: SparkSession, state_folder: str) -> int | None:
-        """The last offset that lay in the topic at the consumer's first start, if any did."""
-        note = f"{state_folder}/backlog_end"
-        text = files.read_text(spark, note)
-        if not text:
-            last = self.read(spark).agg(F.max("msg_offset")).first()[0]
-            text = "none" if last is None else str(last)
-            files.write_text(spark, note, text)
-        return None if text == "none" else int(text)
-
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages in the folder; none if nothing has been published yet."""
         if files.exists(spark, self.path):
@@ -122,7 +115,7 @@ class KafkaTopic:
     def _settings(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
-    def stream(self, spark: SparkSession, state_folder: str) -> DataFrame:
+    def stream(self, spark: SparkSession) -> DataFrame:
         """Follow the topic. Kafka applies ``start`` only while there is no checkpoint."""
         reader = spark.readStream.format("kafka").options(**self._settings())
         return from_kafka_records(reader.load(subscribe=self.name, startingOffsets=self.start))
@@ -146,11 +139,13 @@ class KafkaTopic:
         writer.save(topic=self.name)
 
 
-def topic_at(address: str, start: Start = "earliest", columns: str = MESSAGE_COLUMNS) -> Topic:
+def topic_at(
+    address: str, start: Start = "earliest", columns: str = MESSAGE_COLUMNS, options: Mapping[str, str] | None = None
+) -> Topic:
     """The topic at ``kafka://servers/name``, or else in the folder ``address``."""
     if address.startswith("kafka://"):
         servers, _, name = address.removeprefix("kafka://").partition("/")
         if not servers or not name:
             raise ValueError(f"Expected kafka://servers/topic, got {address}")
-        return KafkaTopic(servers, name, start)
-    return FileTopic(address, start, columns)
+        return KafkaTopic(servers, name, start, options or {})
+    return FileTopic(address, start, columns, options or {})

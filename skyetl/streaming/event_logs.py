@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyetl.cleaning.messages import LIVE_POSITIONS
+from skyetl.cleaning.zone import RawZone
 from skyetl.functions import named, present
 from skyetl.functions.clock import to_instant, utc_date
 from skyetl.functions.weather import MS_PER_KNOT, report_in_common_units, standard_conditions
@@ -71,6 +72,7 @@ def _payload(names: list[str]) -> Column:
 def flight_events(flights: DataFrame, positions: DataFrame, airports: DataFrame) -> DataFrame:
     """Events of ``FLIGHTS_ALL``. A flight happens at its scheduled departure, in UTC."""
     offsets = airports.select(F.col("airport_code").alias("origin_airport"), "utc_offset_min")
+    in_envelope = ("seq_no", "flight_id", "origin_airport")
     historic = flights.where(present("scheduled_departure")).join(offsets, "origin_airport").select(
         *named(
             source=F.lit("historic"),
@@ -78,7 +80,7 @@ def flight_events(flights: DataFrame, positions: DataFrame, airports: DataFrame)
             entity_id="flight_id",
             event_time=to_instant("scheduled_departure", "utc_offset_min"),
             airport="origin_airport",
-            payload=_payload([name for name in flights.columns if name not in ("seq_no", "flight_id", "origin_airport")]),
+            payload=_payload([name for name in flights.columns if name not in in_envelope]),
             revision="seq_no",
         )
     )
@@ -130,24 +132,36 @@ def weather_log_events(weather: DataFrame, reports: DataFrame, airports: DataFra
     return historic.unionByName(live).replace(_CONDITION_SYNONYMS, subset="conditions")
 
 
-def append_to_log(events: DataFrame, log: TableSpec, folder: str) -> DataFrame:
-    """Append the events that the log does not hold yet, and return the whole log."""
+def _extend(log: TableSpec, events: DataFrame, folder: str) -> DataFrame:
     table = PartitionedTable(events.sparkSession, folder, log)
     table.append_new(events)
     return table.read()
 
 
+def extend_flight_log(zone: RawZone, folder: str) -> DataFrame:
+    """Append the flights and positions that ``flights_all`` does not hold yet; returns the log."""
+    return _extend(FLIGHTS_ALL, flight_events(zone.flights, zone.positions, zone.airports), folder)
+
+
+def extend_weather_log(zone: RawZone, folder: str) -> DataFrame:
+    """Append the days and reports that ``weather_all`` does not hold yet; returns the log."""
+    return _extend(WEATHER_ALL, weather_log_events(zone.weather, zone.live_reports, zone.airports), folder)
+
+
 def log_topic(folder: str, log: TableSpec) -> FileTopic:
     """A stored log as a topic that starts at its first event."""
-    return FileTopic(f"{folder}/{log.name}/{log.partitioning.column}=*", columns=log.stored_columns)
+    return FileTopic(f"{folder}/{log.name}", columns=log.stored_columns, options={"recursiveFileLookup": "true"})
 
 
 def with_names(events: DataFrame, airports: DataFrame, airlines: DataFrame) -> DataFrame:
     """Add names from the two dimensions to flight events, which may be a stream."""
+    carriers = airlines.select(*named(airline="carrier_code", airline_name="carrier_name"))
+    origins = airports.select(*named(origin_airport="airport_code", origin_name="airport_name"))
+    destinations = airports.select(*named(dest_airport="airport_code", dest_name="airport_name"))
     return (
-        events.join(airlines.select(*named(airline="carrier_code", airline_name="carrier_name")), "airline", "left")
-        .join(airports.select(*named(origin_airport="airport_code", origin_name="airport_name")), "origin_airport", "left")
-        .join(airports.select(*named(dest_airport="airport_code", dest_name="airport_name")), "dest_airport", "left")
+        events.join(carriers, "airline", "left")
+        .join(origins, "origin_airport", "left")
+        .join(destinations, "dest_airport", "left")
     )
 
 

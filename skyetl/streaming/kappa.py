@@ -22,7 +22,7 @@ from skyetl.functions import named, present
 from skyetl.functions.delays import delay_tallies, is_delayed, mean_of_tallies, summed_tallies
 from skyetl.plans.daily_weather import with_weather
 from skyetl.runtime import run_together
-from skyetl.sinks.keyed import KeyedTable
+from skyetl.sinks.keyed import KeyedTable, UpsertReport
 from skyetl.sinks.partitioned import PartitionedTable
 from skyetl.sinks.spec import TableSpec, by_month
 from skyetl.sources.topics import Topic
@@ -72,12 +72,22 @@ AIRPORT_DELAY_MONTHS = TableSpec(
 KAPPA_TABLES = (REPLAYED_FLIGHTS, REPLAYED_WEATHER, ROUTE_WEATHER_MONTHS, AIRPORT_DELAY_MONTHS)
 
 
+@dataclass(frozen=True)
+class LogState:
+    """The keyed table in which a replay keeps one log, and the way from the log's rows into it."""
+
+    table: TableSpec
+    decode: Callable[[DataFrame], DataFrame] = lambda records: records
+
+
 @dataclass(frozen=True)
 class MonthlyKpi:
     """A table whose months are each a function of that month's flights and weather."""
 
     table: TableSpec
     build: Callable[[DataFrame, DataFrame], DataFrame]
+    flights: LogState = LogState(REPLAYED_FLIGHTS)
+    weather: LogState = LogState(REPLAYED_WEATHER)
 
 
 def _route_weather_months(flights: DataFrame, weather: DataFrame) -> DataFrame:
@@ -115,13 +125,13 @@ class Replay:
 
     def __init__(self, spark: SparkSession, folder: str, kpi: MonthlyKpi) -> None:
         self.spark, self.kpi = spark, kpi
-        self.flights = KeyedTable(spark, folder, REPLAYED_FLIGHTS)
-        self.weather = KeyedTable(spark, folder, REPLAYED_WEATHER)
+        self.flights = KeyedTable(spark, folder, kpi.flights.table)
+        self.weather = KeyedTable(spark, folder, kpi.weather.table)
         self.table = PartitionedTable(spark, folder, kpi.table)
         self._state = f"{folder}/_replay"
 
     def start(self, flights: Topic, weather: Topic | None = None, pace: Pace = CATCH_UP) -> StreamingQuery:
-        """Start or resume on logs of sample flight and daily weather records."""
+        """Start or resume on the logs that the KPI is made for."""
         topics = {"flights": flights, **({"weather": weather} if weather else {})}
         return follow(self.spark, topics, partial(self._apply, topics), self._state, pace)
 
@@ -130,11 +140,14 @@ class Replay:
         return self.table.read()
 
     def _apply(self, topics: Collection[str], batch: DataFrame, _batch_id: int) -> None:
-        upserts = {
-            "flights": partial(self.flights.upsert, before_change=self._mark_stale),
-            "weather": self.weather.upsert,
-        }
-        stored = run_together(self.spark, {name: partial(upserts[name], of_topic(batch, name)) for name in topics})
+        def store_flights() -> UpsertReport:
+            return self.flights.upsert(self.kpi.flights.decode(of_topic(batch, "flights")), self._mark_stale)
+
+        def store_weather() -> UpsertReport:
+            return self.weather.upsert(self.kpi.weather.decode(of_topic(batch, "weather")))
+
+        upserts = {"flights": store_flights, "weather": store_weather}
+        stored = run_together(self.spark, {name: upserts[name] for name in topics})
         months = self._stale_months().union(*[report.partitions for report in stored.values()])
         self.table.replace(self.kpi.build(self.flights.read(months), self.weather.read(months)), months)
         files.write_numbers(self.spark, f"{self._state}/stale_months", ())

@@ -135,19 +135,17 @@ class ThroughputMonitor:
         self.totals = RunningTotals(spark, folder, THROUGHPUT)
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
-        """Count per message first, to see which messages gave no event."""
-        message = ("topic", "topic_partition", "msg_offset", "received_at", "message_bytes")
+        """One aggregation does it, since each message is counted at its first event."""
+        first = F.col("event_index") == 0
         minutes = (
-            _events(batch, *message, "outcome")
-            .groupBy(*message)
-            .agg(F.count_if(F.col("outcome") == ACCEPTED).alias("events"))
+            _events(batch, "topic", "received_at", "event_index", "outcome", "message_bytes", "message_accepted")
             .groupBy("topic", floor_instant("received_at", MINUTE).alias("minute_start"))
             .agg(
                 *named(
-                    messages=F.count("*"),
-                    events=F.sum("events"),
-                    empty_messages=F.count_if(F.col("events") == 0),
-                    payload_bytes=F.sum(F.coalesce("message_bytes", F.lit(0))),
+                    messages=F.count_if(first),
+                    events=F.count_if(F.col("outcome") == ACCEPTED),
+                    empty_messages=F.count_if(first & ~F.col("message_accepted")),
+                    payload_bytes=F.coalesce(F.sum(F.when(first, F.col("message_bytes"))), F.lit(0)),
                 )
             )
         )

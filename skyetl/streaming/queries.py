@@ -17,7 +17,7 @@ from skyetl.runtime import materialize, run_folder
 from skyetl.sinks.stores import Lake
 from skyetl.sources.raw import AIRCRAFT_MESSAGES, FLIGHT_SAMPLE, WEATHER_DAILY, WEATHER_MESSAGES, RawDataset
 from skyetl.sources.topics import KEYED_MESSAGE_COLUMNS, FileTopic
-from skyetl.streaming import event_logs, ingest, kappa, monitoring, publishing, serving, views
+from skyetl.streaming import event_logs, ingest, kappa, monitoring, publishing, serving, unified_kpi, views, watermarked
 from skyetl.streaming.runner import CATCH_UP, wait_for
 from skyetl.streaming.speed_layer import ChangeListener, SpeedLayer
 
@@ -140,6 +140,22 @@ def lambda_serving(
     return serving.served_departures(spark, folder, cut_off)
 
 
+def live_weather_exposure(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Aircraft joined with their airport's weather risks per half hour, under watermarks."""
+    folder = run_folder(spark, "exposure")
+    aircraft, weather = (FileTopic.replaying(messages, raw_folder) for messages in _MESSAGES.values())
+    wait_for(watermarked.start_weather_exposure(aircraft, weather, RawZone(spark, raw_folder).airports, folder))
+    return watermarked.read_weather_exposure(spark, folder)
+
+
+def airport_traffic_windows(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Aircraft in the air and on the ground per airport over sliding hours, under a watermark."""
+    lake, airports = Lake(spark, run_folder(spark, "traffic")), RawZone(spark, raw_folder).airports
+    aircraft = FileTopic.replaying(AIRCRAFT_MESSAGES, raw_folder)
+    wait_for(watermarked.start_traffic_windows(aircraft, airports, lake, f"{lake.folder}/_state"))
+    return lake.table(watermarked.TRAFFIC_WINDOWS).read()
+
+
 def stream_rejects(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Accepted and rejected events of both topics, by reason."""
     return _monitored(spark, raw_folder, monitoring.RejectMonitor, "aircraft", "weather")
@@ -171,16 +187,17 @@ def stream_enrich_names(spark: SparkSession, raw_folder: str) -> DataFrame:
 
 def flights_all_log(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Write historic flights and live positions into one event log."""
-    zone = RawZone(spark, raw_folder)
-    events = event_logs.flight_events(zone.flights, zone.positions, zone.airports)
-    return event_logs.append_to_log(events, event_logs.FLIGHTS_ALL, run_folder(spark, "logs"))
+    return event_logs.extend_flight_log(RawZone(spark, raw_folder), run_folder(spark, "logs"))
 
 
 def weather_all_log(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Write daily and live weather into one event log."""
-    zone = RawZone(spark, raw_folder)
-    events = event_logs.weather_log_events(zone.weather, zone.live_reports, zone.airports)
-    return event_logs.append_to_log(events, event_logs.WEATHER_ALL, run_folder(spark, "logs")).drop("entity_id")
+    return event_logs.extend_weather_log(RawZone(spark, raw_folder), run_folder(spark, "logs")).drop("entity_id")
+
+
+def unified_log_kpi(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Write both unified logs and replay them into one daily KPI per airport."""
+    return unified_kpi.refresh_airport_days(RawZone(spark, raw_folder), run_folder(spark, "logs"))
 
 
 def kappa_replay(

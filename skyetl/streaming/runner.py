@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from skyetl import files
 from skyetl.sources.topics import Topic
 
 log = logging.getLogger(__name__)
@@ -58,24 +59,44 @@ def with_retries(handle: BatchHandler, pace: Pace) -> BatchHandler:
     return guarded
 
 
+def _with_cached_batches(handle: BatchHandler) -> BatchHandler:
+    def cached(batch: DataFrame, batch_id: int) -> None:
+        try:
+            handle(batch.persist(), batch_id)
+        finally:
+            batch.unpersist()
+
+    return cached
+
+
 def follow(
     spark: SparkSession, topics: Mapping[str, Topic], handle: BatchHandler, state_folder: str, pace: Pace
 ) -> StreamingQuery:
     """Start one stream over the topics, with their name in the column ``topic``.
 
     Progress is kept under ``state_folder``, and a restart resumes there. A batch can be
-    delivered twice, so ``handle`` must be safe to repeat.
+    delivered twice, so ``handle`` must be safe to repeat. If the topics start at ``latest``,
+    the first start enters their backlog in the checkpoint as done, without reading it.
     """
-    streams = [
-        topic.stream(spark, f"{state_folder}/{name}").withColumn("topic", F.lit(name))
-        for name, topic in sorted(topics.items())
-    ]
+    starts = {topic.start for topic in topics.values()}
+    if len(starts) != 1:
+        raise ValueError("A stream needs topics that all start at the same end.")
+    streams = [topic.stream(spark).withColumn("topic", F.lit(name)) for name, topic in sorted(topics.items())]
     merged = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), streams)
-    return (
-        merged.writeStream.foreachBatch(with_retries(handle, pace))
-        .trigger(**pace.trigger())
-        .start(checkpointLocation=f"{state_folder}/progress")
-    )
+
+    def run(handler: BatchHandler, at: Pace) -> StreamingQuery:
+        writer = merged.writeStream.foreachBatch(handler).trigger(**at.trigger())
+        return writer.start(checkpointLocation=f"{state_folder}/progress")
+
+    if not files.exists(spark, f"{state_folder}/started"):
+        if starts == {"latest"}:
+            wait_for(run(lambda _batch, _batch_id: None, CATCH_UP))
+        files.write_text(spark, f"{state_folder}/started", "")
+    # Each topic's job scans the whole batch. A live batch is worth caching for that; one that
+    # catches up may be the entire log.
+    if len(topics) > 1 and pace.every_seconds is not None:
+        handle = _with_cached_batches(handle)
+    return run(with_retries(handle, pace), pace)
 
 
 def of_topic(batch: DataFrame, name: str) -> DataFrame:

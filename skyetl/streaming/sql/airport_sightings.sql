@@ -1,0 +1,10 @@
+-- Every version of every position near an airport, unless its clock ran over an hour ahead.
+SELECT airport_code, icao24, epoch(time_position) AS seconds, on_ground,
+    12742 * asin(least(1, sqrt(sin(radians(lat - latitude) / 2) ^ 2
+        + cos(radians(lat)) * cos(radians(latitude)) * sin(radians(lon - longitude) / 2) ^ 2))) AS km
+FROM ${state_vectors}
+JOIN aircraft_messages USING (msg_offset)
+JOIN airports ON lat BETWEEN latitude - 0.1 AND latitude + 0.1
+WHERE icao24 IS NOT NULL AND seconds <= epoch(received_at) + 3600
+    AND abs(latitude) <= 90 AND abs(longitude) <= 180 AND km <= 10
+QUALIFY row_number() OVER (PARTITION BY msg_offset, place ORDER BY km, airport_code) = 1

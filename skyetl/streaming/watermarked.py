@@ -1,0 +1,155 @@
+"""Low-latency jobs on Spark's own stateful operators.
+
+The speed layer is exact, but rebuilds whole hours. These jobs only work on the events of a batch
+and forget a window once the watermark has passed it. In return they cannot take back a corrected
+event, and they ignore one that trails the newest by more than the allowed lateness. The functions
+also accept static frames, and then nothing is late.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from skyetl.cleaning.messages import accepted, aircraft_events, weather_events
+from skyetl.functions import named, present
+from skyetl.functions.clock import HOUR
+from skyetl.functions.weather import report_risk, risk_level
+from skyetl.plans.traffic import locate_positions, locate_reports
+from skyetl.sinks.spec import TableSpec, by_day
+from skyetl.sinks.stores import Store
+from skyetl.sources.topics import Topic
+from skyetl.streaming.runner import CATCH_UP, Pace, with_retries
+
+# A single event from a clock that runs further ahead would move the watermark past all others.
+_MAX_CLOCK_LEAD = HOUR
+# Stream joins are not planned adaptively, so every airport's state is spread from the start.
+_SALTS = 8
+
+WEATHER_EXPOSURE = TableSpec(
+    name="analytics_weather_exposure",
+    description="Aircraft near an airport with each weather risk reported there in the same window",
+    columns="airport_code string, window_start timestamp, window_end timestamp, icao24 string, risk_level string",
+    partitioning=by_day("window_start"),
+)
+
+TRAFFIC_WINDOWS = TableSpec(
+    name="analytics_traffic_windows",
+    description="Distinct aircraft seen in the air and on the ground per airport and window",
+    columns="airport_code string, window_start timestamp, window_end timestamp, airborne bigint, on_ground bigint",
+    partitioning=by_day("window_start"),
+    key=("airport_code", "window_start"),
+    version=("batch_id",),
+)
+
+
+@dataclass(frozen=True)
+class Windows:
+    """Event-time windows, which tumble unless they ``slide``, and how long they wait for events."""
+
+    length: str = "30 minutes"
+    slide: str | None = None
+    lateness: str = "6 hours"
+
+
+HALF_HOURS = Windows()
+SLIDING_HOURS = Windows("60 minutes", slide="15 minutes")
+
+
+def _at_airports(events: DataFrame, time: str, windows: Windows) -> DataFrame:
+    credible = F.unix_micros(time) <= F.unix_micros("received_at") + _MAX_CLOCK_LEAD
+    return (
+        events.where(present("airport_code") & credible)
+        .withWatermark(time, windows.lateness)
+        .withColumn("window", F.window(time, windows.length, windows.slide))
+    )
+
+
+def _sightings(aircraft: DataFrame, airports: DataFrame, windows: Windows) -> DataFrame:
+    return _at_airports(locate_positions(accepted(aircraft_events(aircraft)), airports), "time_position", windows)
+
+
+def _bounds() -> list[Column]:
+    return named(window_start="window.start", window_end="window.end")
+
+
+def weather_exposure(
+    aircraft: DataFrame, weather: DataFrame, airports: DataFrame, windows: Windows = HALF_HOURS
+) -> DataFrame:
+    """Join aircraft and weather messages by airport and window, as soon as both have been seen.
+
+    Both sides are reduced to distinct rows per window first, so an aircraft meets at most the
+    three risk levels, however many reports and positions there are.
+    """
+    reports = _at_airports(locate_reports(accepted(weather_events(weather)), airports), "dt", windows)
+    risks = reports.select("airport_code", "window", risk_level(report_risk()).alias("risk_level")).distinct()
+    nearby = _sightings(aircraft, airports, windows).select("airport_code", "window", "icao24").distinct()
+    dealt = nearby.withColumn("salt", F.pmod(F.hash("icao24"), F.lit(_SALTS)))
+    copied = risks.withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
+    joined = dealt.join(copied, ["airport_code", "window", "salt"])
+    return joined.select("airport_code", *_bounds(), "icao24", "risk_level")
+
+
+def traffic_windows(aircraft: DataFrame, airports: DataFrame, windows: Windows = SLIDING_HOURS) -> DataFrame:
+    """Distinct aircraft per airport and window; one that lands or takes off counts on both sides."""
+    grounded = F.col("on_ground")
+    return (
+        _sightings(aircraft, airports, windows)
+        .where(grounded.isNotNull())
+        .select("airport_code", "window", "icao24", grounded)
+        .distinct()
+        .groupBy("airport_code", "window")
+        .agg(*named(airborne=F.count_if(~grounded), on_ground=F.count_if(grounded)))
+        .select("airport_code", *_bounds(), "airborne", "on_ground")
+    )
+
+
+def start_weather_exposure(
+    aircraft: Topic,
+    weather: Topic,
+    airports: DataFrame,
+    folder: str,
+    windows: Windows = HALF_HOURS,
+    pace: Pace = CATCH_UP,
+) -> StreamingQuery:
+    """Append ``weather_exposure`` under ``folder``, each row once, through Spark's file sink."""
+    spark, layout = airports.sparkSession, WEATHER_EXPOSURE.partitioning
+    return (
+        weather_exposure(aircraft.stream(spark), weather.stream(spark), airports, windows)
+        .withColumn(layout.column, layout.number())
+        .writeStream.format("parquet")
+        .partitionBy(layout.column)
+        .trigger(**pace.trigger())
+        .start(f"{folder}/{WEATHER_EXPOSURE.name}", checkpointLocation=f"{folder}/_weather_exposure")
+    )
+
+
+def read_weather_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of all batches that ``start_weather_exposure`` has committed."""
+    stored = spark.read.schema(WEATHER_EXPOSURE.columns).parquet(f"{folder}/{WEATHER_EXPOSURE.name}")
+    return stored.select(*WEATHER_EXPOSURE.names)
+
+
+def start_traffic_windows(
+    aircraft: Topic,
+    airports: DataFrame,
+    store: Store,
+    state_folder: str,
+    windows: Windows = SLIDING_HOURS,
+    pace: Pace = CATCH_UP,
+) -> StreamingQuery:
+    """Upsert ``traffic_windows`` whenever a count changes, so that open windows can be read too."""
+
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        store.table(TRAFFIC_WINDOWS).upsert(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+
+    return (
+        traffic_windows(aircraft.stream(airports.sparkSession), airports, windows)
+        .writeStream.outputMode("update")
+        .foreachBatch(with_retries(upsert, pace))
+        .trigger(**pace.trigger())
+        .start(checkpointLocation=f"{state_folder}/{TRAFFIC_WINDOWS.name}")
+    )
