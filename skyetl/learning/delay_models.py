@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyetl.functions import named
-from skyetl.learning.features import fit_classifier, fit_model, with_probability
+from skyetl.learning.features import fit_classifier, fit_model, ramp, with_probability
 from skyetl.operators.statistics import correlation
 from skyetl.schema import literal_frame
 from skyetl.sinks.partitioned import store_whole
@@ -25,24 +25,26 @@ log = logging.getLogger(__name__)
 # Each feature is 0 on an ordinary day, which is also what an unknown value counts as.
 FLIGHT_FEATURES = {
     "storm": "int(storm_flag = 1)",
-    "wet": "int(precip_mm > 0)",
-    "rainfall": "log1p(precip_mm)",
-    "snowfall": "int(precip_mm > 0 AND temperature_c < 1)",
-    "wind": "wind_speed_kt - 8",
-    "gale": "greatest(wind_speed_kt - 16, 0)",
-    "haze": "greatest(10 - visibility_km, 0)",
-    "fog": "greatest(3 - visibility_km, 0)",
+    "rain": ramp("precip_mm", 0, 100),
+    "snow": f"int(temperature_c < 1) * {ramp('precip_mm', 0, 20)}",
+    "wind": ramp("wind_speed_kt", 10, 40),
+    "haze": ramp("visibility_km", 15, 0),
+    "fog": ramp("visibility_km", 8, 0),
     "no_weather": "int(coalesce(wind_speed_kt, visibility_km, precip_mm) IS NULL)",
-    "hour": "departure_hour - 12",
+    "late_in_the_day": ramp("departure_hour", 5, 22),
 }
 
+# The regression starts as if this many flights had shown each feature to have no effect.
+_SCEPTICISM_IN_FLIGHTS = 30
+
 
 def _split(labelled: DataFrame, name: str) -> DataFrame:
     return labelled.where(F.col("split") == name)
 
 
 def _training_summary(train: DataFrame, label: str) -> dict[str, float | None]:
-    summary = train.agg(*named(train_flights=F.count("*"), train_mean=F.avg(label))).first().asDict()
+    measures = named(train_flights=F.count("*"), train_mean=F.avg(label), train_stddev=F.stddev_pop(label))
+    summary = train.agg(*measures).first().asDict()
     if not summary["train_flights"]:
         log.warning("No flight lies before the cut-off; the model is its prior only.")
     return summary
@@ -85,8 +87,10 @@ def predict_arrival_delays(labelled: DataFrame, folder: str) -> DataFrame:
     """
     train, actual = _split(labelled, "train"), F.col("arrival_delay_min")
     training = _training_summary(train, "arrival_delay_min")
-    learner = LinearRegression(predictionCol="predicted_delay_min", solver="normal", regParam=1.0)
-    model = fit_model(train, FLIGHT_FEATURES, "arrival_delay_min", learner)
+    learner = LinearRegression(predictionCol="predicted_delay_min", solver="normal")
+    # MLlib divides a regression's penalty by the label's standard deviation.
+    penalty = _SCEPTICISM_IN_FLIGHTS * (training["train_stddev"] or 1.0)
+    model = fit_model(train, FLIGHT_FEATURES, "arrival_delay_min", learner, penalty)
     model.write().overwrite().save(f"{folder}/model")
     baseline = F.lit(training["train_mean"]).cast("double").alias("baseline_delay_min")
     scored = model.transform(_split(labelled, "test")).select("flight_id", actual, baseline, "predicted_delay_min")

@@ -12,21 +12,35 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyetl.runtime import staged
+from skyetl.runtime import measured, staged
 from skyetl.schema import literal_frame
 
 # Jeffreys' prior: half a flight with label 0 and half a flight with label 1, on an ordinary day.
 _PRIOR = [(0.0, 0.5), (1.0, 0.5)]
 
 
+def ramp(column: str, harmless: float, severe: float) -> str:
+    """A feature that rises evenly from 0 at ``harmless`` to 1 at ``severe``, and no further.
+
+    The bound keeps a wild reading from steering a fit, and a slope that was learned on a few
+    mild days from being carried far beyond them.
+    """
+    return f"least(greatest((double({column}) - {harmless}) / {severe - harmless}, 0), 1)"
+
+
 def fit_model(
-    examples: DataFrame, features: Mapping[str, str], label: str, learner: LinearRegression | LogisticRegression
+    examples: DataFrame,
+    features: Mapping[str, str],
+    label: str,
+    learner: LinearRegression | LogisticRegression,
+    penalty: float,
 ) -> PipelineModel:
-    """Fit ``learner`` on ``features``, which are SQL expressions by name. Nulls count as 0.
+    """Fit ``learner`` on ``features``, SQL expressions by name that lie from 0 to 1; nulls count as 0.
 
     Flights that share their weather have equal features, so examples are counted once and the
-    learner iterates over the weighted distinct ones. A weak prior keeps the fit defined when a
-    label never occurs.
+    learner iterates over the weighted distinct ones. The ridge ``penalty`` is shared out over
+    all examples: it holds back the effect of rare weather and fades as evidence grows. A weak
+    prior keeps the fit defined when a label never occurs.
     """
     prepared = {f"x_{name}": f"CAST(coalesce({text}, 0) AS DOUBLE)" for name, text in features.items()}
     columns = ", ".join(f"{text} AS {name}" for name, text in prepared.items())
@@ -39,15 +53,17 @@ def fit_model(
         .agg(F.count("*").cast("double").alias("weight"))
     )
     prior = literal_frame(examples.sparkSession, _PRIOR, "label double, weight double")
-    with staged(counted.unionByName(prior, allowMissingColumns=True).fillna(0.0)) as weighted:
-        fitted = learner.setWeightCol("weight").fit(assembly.transform(weighted))
+    weighted, totals = measured(counted.unionByName(prior, allowMissingColumns=True).fillna(0.0), size=F.sum("weight"))
+    with staged(weighted) as stored:
+        learner.setParams(weightCol="weight", standardization=False, regParam=penalty / totals()["size"])
+        fitted = learner.fit(assembly.transform(stored))
     return PipelineModel([preparation, assembly, fitted])
 
 
 def fit_classifier(examples: DataFrame, features: Mapping[str, str], label: str) -> PipelineModel:
-    """A lightly regularised logistic regression for a label of 0 or 1."""
-    learner = LogisticRegression(family="binomial", regParam=0.003, probabilityCol="chances")
-    return fit_model(examples, features, label, learner)
+    """A logistic regression for a label of 0 or 1, with a unit normal prior on each log-odds."""
+    learner = LogisticRegression(family="binomial", probabilityCol="chances")
+    return fit_model(examples, features, label, learner, penalty=1.0)
 
 
 def with_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:

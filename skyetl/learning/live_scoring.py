@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from skyetl.cleaning.messages import LIVE_REPORTS, accepted, weather_events
 from skyetl.functions import named, present
 from skyetl.functions.delays import weather_delayed
-from skyetl.functions.weather import report_in_common_units
-from skyetl.learning.features import fit_classifier, with_probability
+from skyetl.functions.weather import POOR_VISIBILITY_KM, report_in_common_units
+from skyetl.learning.features import fit_classifier, ramp, with_probability
 from skyetl.plans.stations import with_departure_weather
 from skyetl.plans.traffic import locate_reports
 from skyetl.runtime import staged
@@ -24,15 +24,14 @@ LIVE_SCORES = replace(
     columns="lat float, lon float, dt timestamp, airport_code string, probability double",
 )
 
-# Visibility only counts below 10 km, where the live feed's scale ends. All features are bounded,
-# so that a wild reading cannot steer the fit or a score.
+# Visibility only counts below 10 km, where the live feed's scale ends.
 HOURLY_FEATURES = {
     "wet": "int(precip_mm > 0)",
-    "rainfall": "log1p(least(greatest(precip_mm, 0), 100))",
-    "snowfall": "int(precip_mm > 0 AND temperature_c BETWEEN -60 AND 1)",
-    "wind": "least(greatest(wind_speed_ms - 4, 0), 40)",
-    "haze": "least(greatest(10 - visibility_km, 0), 10)",
-    "fog": "int(visibility_km < 1.6)",
+    "rain": ramp("precip_mm", 0, 10),
+    "snow": "int(precip_mm > 0 AND temperature_c BETWEEN -60 AND 1)",
+    "wind": ramp("wind_speed_ms", 5, 20),
+    "haze": ramp("visibility_km", 10, 0),
+    "fog": f"int(visibility_km < {POOR_VISIBILITY_KM})",
 }
 
 

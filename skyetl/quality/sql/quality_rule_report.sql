@@ -15,12 +15,14 @@ WITH faults (dataset, lacking, outside, contradicts) AS (
             OR least(carrier_delay, weather_delay, nas_delay, security_delay, late_aircraft_delay) < 0,
         arr_del15 > arr_flights
     FROM delay_monthly
-)
-SELECT dataset, rule_name, count(*) FILTER (fails IS NOT TRUE) AS valid_rows,
-    count(*) FILTER (fails) AS invalid_rows, 100 * valid_rows / count(*) AS valid_pct
-FROM (
-    SELECT dataset, unnest(['required', 'range', 'consistency', 'all']) AS rule_name,
+), verdicts AS (
+    SELECT dataset, faults.dataset IS NOT NULL AS is_row,
+        unnest(['required', 'range', 'consistency', 'all']) AS rule_name,
         unnest([lacking, outside, contradicts, lacking OR outside OR contradicts]) AS fails
-    FROM faults
+    FROM (VALUES ('flight_sample'), ('weather_daily'), ('delay_monthly')) t (dataset)
+    LEFT JOIN faults USING (dataset)
 )
+SELECT dataset, rule_name, count(*) FILTER (is_row AND fails IS NOT TRUE) AS valid_rows,
+    count(*) FILTER (fails) AS invalid_rows, 100 * valid_rows / nullif(valid_rows + invalid_rows, 0) AS valid_pct
+FROM verdicts
 GROUP BY 1, 2

@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,7 +99,12 @@ def read_csv(
     With the pattern ``file_names``, only such files are read, at any depth under ``path``.
     """
     require_input(spark, path, dataset.source)
-    text = _reader(spark, file_names).option("enforceSchema", False).csv(path)
+    try:
+        text = _reader(spark, file_names).option("enforceSchema", False).csv(path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        raise MissingInput(f"No {file_names or dataset.source} found at {path}") from error
     header = {_plain(name): F.col(f"`{name.replace('`', '``')}`") for name in text.columns}
     fields = {name: header[_plain(name)] for name in dataset.types if _plain(name) in header}
     if required is None:

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import logging
-import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,7 +54,7 @@ def with_retries(handle: BatchHandler, pace: Pace) -> BatchHandler:
                 if not attempts_left:
                     raise
                 log.warning("Batch %d failed, %d attempts left", batch_id, attempts_left, exc_info=True)
-                time.sleep(pace.pause_seconds)
+                sleep(pace.pause_seconds)
 
     return guarded
 

@@ -3,22 +3,25 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from skyetl import crosscheck
 from skyetl.sources.raw import RAW_DATASETS
 
 
 def run_sql(raw_folder: str, statement: str) -> pa.Table:
-    """The result of a statement over the raw tables in a folder."""
+    """The result of a statement, in which ``${name}`` is a cross-check, over a raw zone."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for dataset in RAW_DATASETS:
             connection.execute(f"CREATE VIEW {dataset.name} AS FROM '{dataset.path(raw_folder)}'")
-        return pa.table(connection.sql(statement))
+        return pa.table(connection.sql(crosscheck.expand(statement)))
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
@@ -27,6 +30,13 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in table.columns], strict=True))
 
 
+def values_of(result: DataFrame, *columns: str) -> set[tuple]:
+    """Some columns of a result in which they never repeat."""
+    rows = rows_of(result.select(*columns))
+    assert len(set(rows)) == len(rows), f"repeated rows in {rows}"
+    return set(rows)
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [(index, value) for index, value in enumerate(row) if not isinstance(value, float | None)]
     return exact, [(index, round(value, 4)) for index, value in enumerate(row) if isinstance(value, float)]
@@ -50,9 +60,25 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, "instant" if getattr(field.type, "tz", None) else str(field.type)) for field in table.schema]
 
 
-def assert_matches_sql(result: DataFrame, raw_folder: str, statement: str) -> int:
+def assert_matches_sql(result: DataFrame | pa.Table, raw_folder: str, statement: str) -> int:
     """The result has the statement's columns, types and rows; returns how many rows."""
-    actual, expected = result.toArrow(), run_sql(raw_folder, statement)
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = run_sql(raw_folder, statement)
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert_same_rows(rows_of(actual), rows_of(expected))
     return actual.num_rows
+
+
+def assert_matches(result: DataFrame | pa.Table, raw_folder: str, name: str) -> int:
+    """Like ``assert_matches_sql``, for the cross-check of that name."""
+    return assert_matches_sql(result, raw_folder, crosscheck.statement(name))
+
+
+@contextmanager
+def computed_ahead(cases: Iterable[Hashable], compute: Callable) -> Iterator[dict[Hashable, Future]]:
+    """Work through the cases four at a time; tiny Spark jobs spend most of their time waiting."""
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {case: pool.submit(compute, case) for case in cases}
+    finally:
+        pool.shutdown(cancel_futures=True)

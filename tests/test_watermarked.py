@@ -1,0 +1,40 @@
+"""The low-latency streams: state across batches and restarts, and what the watermark lets go."""
+
+import pytest
+
+from skyetl.cleaning.zone import RawZone
+from skyetl.streaming import watermarked
+from skyetl.streaming.runner import wait_for
+from tests.support.comparison import values_of
+from tests.support.feeds import Feed, aircraft_message, instant, vector, weather_message
+
+WINDOWS = watermarked.Windows("30 minutes", lateness="1 hour")
+
+
+@pytest.fixture
+def airports(spark, zones):
+    return RawZone(spark, zones["odd"]).airports
+
+
+def test_weather_that_comes_after_a_restart_still_meets_its_aircraft_once(spark, airports, lake, tmp_path):
+    aircraft, weather = Feed(tmp_path / "aircraft"), Feed(tmp_path / "weather")
+    aircraft.send(aircraft_message(vector("abc", 5), vector("abc", 10), vector("def", 30)))
+    weather.send(weather_message(0, sky="Rain"))
+    wait_for(watermarked.start_weather_exposure(aircraft.topic, weather.topic, airports, lake.folder, WINDOWS))
+    weather.send(weather_message(20, sky="Rain"), weather_message(29, sky="Snow"))
+    wait_for(watermarked.start_weather_exposure(aircraft.topic, weather.topic, airports, lake.folder, WINDOWS))
+    exposure = watermarked.read_weather_exposure(spark, lake.folder)
+    assert values_of(exposure, "icao24", "risk_level") == {("abc", "medium"), ("abc", "high")}
+
+
+def test_open_windows_are_updated_and_a_wild_clock_closes_none(airports, lake, tmp_path):
+    feed = Feed(tmp_path / "aircraft")
+    batches = (
+        [vector("early", 0), vector("recent", 180), vector("wild clock", 90_000)],
+        [vector("too late", 1), vector("recent", 181), vector("landed", 182, on_ground=True)],
+    )
+    for vectors in batches:
+        feed.send(aircraft_message(*vectors), minutes=185)
+        wait_for(watermarked.start_traffic_windows(feed.topic, airports, lake, str(tmp_path / "state"), WINDOWS))
+    counts = lake.table(watermarked.TRAFFIC_WINDOWS).read()
+    assert values_of(counts, "window_start", "airborne", "on_ground") == {(instant(0), 1, 0), (instant(180), 1, 1)}
