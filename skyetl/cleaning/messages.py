@@ -8,6 +8,7 @@ Column lists are built once, since a stream decodes anew in every micro-batch.
 
 from __future__ import annotations
 
+import math
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from skyetl.functions import ColumnLike, first_that_holds, holds, named
 from skyetl.functions.clock import from_epoch
-from skyetl.functions.documents import json_integer, json_number, json_object, json_text
+from skyetl.functions.documents import json_object, json_text, salvaged_list
 from skyetl.functions.parsing import whole_number
 from skyetl.operators.versions import latest_per_key
 from skyetl.runtime import spread
@@ -67,33 +68,30 @@ _VECTOR_PLACES = {
     "geo_altitude": 13,
 }
 
-# Where a weather message keeps each stored field.
-_REPORT_PATHS = {
-    "lat": "$.coord.lat",
-    "lon": "$.coord.lon",
-    "dt": "$.dt",
-    "temp": "$.main.temp",
-    "humidity": "$.main.humidity",
-    "clouds": "$.clouds.all",
-    "visibility": "$.visibility",
-    "wind_speed": "$.wind.speed",
-    "wind_deg": "$.wind.deg",
-    "wind_gust": "$.wind.gust",
-    "rain_1h": "$.rain.1h",
-    "snow_1h": "$.snow.1h",
-    "weather_main": "$.weather[0].main",
-    "weather_description": "$.weather[0].description",
-}
+# How the JSON reader spells a large number with a fraction when it turns it into text.
+_RESPELLED_NUMBER = r"\A-?[0-9]\.[0-9]+E[0-9]+\z"
+
+_WEATHER_MESSAGE = """
+    coord: struct<lat: float, lon: float>,
+    dt: bigint,
+    main: struct<temp: float, humidity: int>,
+    clouds: struct<all: int>,
+    visibility: int,
+    wind: struct<speed: float, deg: int, gust: float>,
+    rain: struct<`1h`: float>,
+    snow: struct<`1h`: float>,
+    weather: variant
+"""
 
 
-def with_document(messages: DataFrame) -> DataFrame:
-    """Add ``document``, the parsed message; it is null unless ``value`` is a JSON object.
+def _once(value: Column) -> Column:
+    """The value from a one-row generator; Spark would copy a plain column into every later filter."""
+    return F.explode_outer(F.array(value))
 
-    The document comes out of a one-row generator. As a plain column, Spark would copy the parse
-    into every later filter and repeat it there.
-    """
-    parsed = F.explode_outer(F.array(json_object("value")))
-    return spread(messages, "msg_offset").withColumn("document", parsed)
+
+def with_document(messages: DataFrame, fields: str) -> DataFrame:
+    """Add ``document``, a struct of the message's ``fields``; null unless ``value`` is a JSON object."""
+    return spread(messages, "msg_offset").withColumn("document", _once(json_object("value", fields)))
 
 
 def _outcome(**faults: Column) -> Column:
@@ -102,7 +100,10 @@ def _outcome(**faults: Column) -> Column:
 
 def _vector_field(vector: ColumnLike, name: str) -> Column:
     text, data_type = F.get(vector, _VECTOR_PLACES[name]), column_types(LIVE_POSITIONS.columns)[name]
-    return from_epoch(whole_number(text, "bigint")) if data_type == "timestamp" else text.try_cast(data_type)
+    if data_type != "timestamp":
+        return text.try_cast(data_type)
+    respelled = F.when(text.rlike(_RESPELLED_NUMBER), text.try_cast("double").try_cast("bigint"))
+    return from_epoch(F.coalesce(whole_number(text, "bigint"), respelled))
 
 
 def _has_key(vector: Column) -> Column:
@@ -131,7 +132,7 @@ def aircraft_events(messages: DataFrame) -> DataFrame:
     event of index 0. ``payload`` is the vector, or else the message, for a quarantine.
     """
     envelope = [name for name in messages.columns if name != "value"]
-    states = F.try_variant_get("document", "$.states", "array<array<string>>")
+    salvaged = F.when(F.col("document").isNotNull(), salvaged_list("value", "states", "array<string>"))
     outcome = _outcome(
         unreadable=F.col("unreadable"),
         no_states=F.col("place").isNull(),
@@ -139,8 +140,8 @@ def aircraft_events(messages: DataFrame) -> DataFrame:
         no_time=F.col("time_position").isNull(),
     )
     return (
-        with_document(messages)
-        .withColumn("states", F.explode_outer(F.array(states)))
+        with_document(messages, "states: array<array<string>>")
+        .withColumn("states", _once(F.coalesce("document.states", salvaged)))
         .select(*envelope, "states", *_aircraft_message_facts())
         .select("*", F.posexplode_outer("states").alias("place", "vector"))
         .withColumns(_position_fields())
@@ -160,14 +161,27 @@ def aircraft_events(messages: DataFrame) -> DataFrame:
 
 @cache
 def _report_fields() -> dict[str, Column]:
-    readers = {
-        "float": json_number,
-        "int": json_integer,
-        "string": json_text,
-        "timestamp": lambda document, path: from_epoch(json_integer(document, path, "bigint")),
+    def number(path: str) -> Column:
+        # The reader takes the texts "NaN" and "Infinity" for numbers.
+        value = F.col(f"document.{path}")
+        return F.when(F.abs(value) < math.inf, value)
+
+    return {
+        "lat": number("coord.lat"),
+        "lon": number("coord.lon"),
+        "dt": from_epoch("document.dt"),
+        "temp": number("main.temp"),
+        "humidity": F.col("document.main.humidity"),
+        "clouds": F.col("document.clouds.all"),
+        "visibility": F.col("document.visibility"),
+        "wind_speed": number("wind.speed"),
+        "wind_deg": F.col("document.wind.deg"),
+        "wind_gust": number("wind.gust"),
+        "rain_1h": number("rain.1h"),
+        "snow_1h": number("snow.1h"),
+        "weather_main": json_text("document.weather", "$[0].main"),
+        "weather_description": json_text("document.weather", "$[0].description"),
     }
-    types = column_types(LIVE_REPORTS.columns)
-    return {name: readers[types[name]]("document", path) for name, path in _REPORT_PATHS.items()}
 
 
 def weather_events(messages: DataFrame) -> DataFrame:
@@ -180,7 +194,7 @@ def weather_events(messages: DataFrame) -> DataFrame:
         no_time=F.col("dt").isNull(),
     )
     return (
-        with_document(messages)
+        with_document(messages, _WEATHER_MESSAGE)
         .withColumns(_report_fields())
         .select(
             *envelope,

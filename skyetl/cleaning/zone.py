@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,10 @@ class RawZone:
     timetable = _raw_table(raw.TIMETABLE)
     airports = _raw_table(raw.AIRPORTS)
 
+    def tables(self, names: Collection[str]) -> dict[str, DataFrame]:
+        """Some of the raw tables, by name."""
+        return {each.name: each.read(self.spark, self.folder) for each in raw.RAW_DATASETS if each.name in names}
+
     @property
     def flights(self) -> DataFrame:
         """The last version of each sample flight."""

@@ -6,6 +6,8 @@ import argparse
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from skyetl.cli import batch, live
 from skyetl.cli.arguments import SPARK_SETTINGS
 from skyetl.runtime import build_session, own_scratch
@@ -35,7 +37,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         spark = build_session(args.command, dict(args.conf))
         with own_scratch(spark):
             args.job(spark, args)
-    except (MissingInput, MissingColumns) as problem:
+    except (MissingInput, MissingColumns, AnalysisException) as problem:
         log.error("%s", problem)
         return 1
     except Exception:

@@ -5,9 +5,11 @@ from __future__ import annotations
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from skyetl.sinks.csv_export import CSV_WRITE_OPTIONS
 from skyetl.sinks.stores import Connector, Lake, Store
+from skyetl.sources.csv_files import require_input
 
 Argument = Callable[[ArgumentParser], object]
 Job = Callable[[SparkSession, Namespace], None]
@@ -57,6 +59,20 @@ STORE = (
     argument("--store-format", "keep keyed tables in a database through this Spark connector", metavar="FORMAT"),
     pairs("--store-option", "an option of that connector"),
 )
+RESULT = (
+    argument("--output", "folder to replace with the result", metavar="PATH"),
+    argument("--format", "Spark data source to write with, such as csv or jdbc; parquet by default"),
+    pairs("--option", "an option of that data source"),
+)
+
+
+def hand_out(rows: DataFrame, args: Namespace) -> None:
+    """Write the rows where the ``RESULT`` arguments say; without any, print the first ones."""
+    if args.output or args.format:
+        options = (CSV_WRITE_OPTIONS if args.format == "csv" else {}) | dict(args.option)
+        rows.write.options(**options).save(args.output, args.format or "parquet", "overwrite")
+    else:
+        rows.show(truncate=False)
 
 
 def store_of(spark: SparkSession, args: Namespace) -> Store:
@@ -64,3 +80,9 @@ def store_of(spark: SparkSession, args: Namespace) -> Store:
     if args.store_format:
         return Connector(spark, args.store_format, dict(args.store_option))
     return Lake(spark, args.lake)
+
+
+def existing_lake(spark: SparkSession, args: Namespace) -> Lake:
+    """The lake for a job that only reads it, to which a mistyped path would look like empty tables."""
+    require_input(spark, args.lake, "lake")
+    return Lake(spark, args.lake)

@@ -8,16 +8,28 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from skyetl.cleaning.zone import RawZone
-from skyetl.cli.arguments import LAKE, OUTPUT, RAW, STORE, Commands, argument, pairs, path, store_of
+from skyetl.cli.arguments import (
+    LAKE,
+    OUTPUT,
+    RAW,
+    RESULT,
+    STORE,
+    Commands,
+    argument,
+    existing_lake,
+    hand_out,
+    path,
+    store_of,
+)
 from skyetl.learning import delay_models, live_scoring
 from skyetl.learning.training_sets import DEFAULT_CUT_OFF, labelled_flights, write_training_sets
 from skyetl.plans import dashboard, loads, releases, star_schema
 from skyetl.plans.stations import link_observations
 from skyetl.quality import curation
 from skyetl.quality.catalog import STORED_TABLES, build_catalog
+from skyetl.quality.rules import KEY_RULES
 from skyetl.quality.run_metrics import RunMetrics
 from skyetl.reports import REPORTS
-from skyetl.sinks.csv_export import CSV_WRITE_OPTIONS
 from skyetl.sinks.partitioned import store_whole
 from skyetl.sinks.stores import Lake, newest_rows
 from skyetl.sources.csv_files import read_csv
@@ -118,6 +130,14 @@ def curate_flights(spark: SparkSession, args: Namespace) -> None:
     curation.curate_flight_sample(sample, airports, Lake(spark, args.lake), args.delivery)
 
 
+@commands.add(RAW, LAKE, _DELIVERY)
+def quarantine(spark: SparkSession, args: Namespace) -> None:
+    """Set aside, with a reason, the raw records that the loads drop for lack of a key."""
+    datasets = RawZone(spark, args.raw).tables(KEY_RULES)
+    rejects = curation.quarantine_keyless_records(datasets, Lake(spark, args.lake), args.delivery)
+    _print(rejects.groupBy("dataset", "reason").count())
+
+
 @commands.add(_CSV_FILE, OUTPUT)
 def export_kpis(spark: SparkSession, args: Namespace) -> None:
     """Turn the monthly file into the dashboard's three CSV folders."""
@@ -164,18 +184,11 @@ def train_hourly(spark: SparkSession, args: Namespace) -> None:
 @commands.add(
     argument("name", f"one of: {', '.join(sorted(REPORTS))}", choices=REPORTS, metavar="NAME"),
     RAW,
-    argument("--output", "folder to replace with the result", metavar="PATH"),
-    argument("--format", "Spark data source to write with, such as csv or jdbc; parquet by default"),
-    pairs("--option", "an option of that data source"),
+    *RESULT,
 )
 def report(spark: SparkSession, args: Namespace) -> None:
     """Run a report over the raw zone, and write it or print its first rows."""
-    rows = REPORTS[args.name](spark, args.raw)
-    if args.output or args.format:
-        options = (CSV_WRITE_OPTIONS if args.format == "csv" else {}) | dict(args.option)
-        rows.write.options(**options).save(args.output, args.format or "parquet", "overwrite")
-    else:
-        _print(rows)
+    hand_out(REPORTS[args.name](spark, args.raw), args)
 
 
 @commands.add(
@@ -187,7 +200,8 @@ def report(spark: SparkSession, args: Namespace) -> None:
 def show(spark: SparkSession, args: Namespace) -> None:
     """Count a stored table and print its newest rows."""
     spec = STORED_TABLES[args.table]
-    rows = store_of(spark, args).table(spec).read().where(args.where)
+    store = store_of(spark, args) if args.store_format else existing_lake(spark, args)
+    rows = store.table(spec).read().where(args.where)
     print(f"{spec.name}: {rows.count()} rows")
     _print(newest_rows(rows, spec, args.rows), args.rows)
 
@@ -199,4 +213,4 @@ def show(spark: SparkSession, args: Namespace) -> None:
 )
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the small files that upserts have appended. The table's writer must be stopped."""
-    Lake(spark, args.lake).table(_COMPACTED[args.table]).compact(args.partitions)
+    existing_lake(spark, args).table(_COMPACTED[args.table]).compact(args.partitions)

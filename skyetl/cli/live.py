@@ -8,18 +8,36 @@ from datetime import datetime, timezone
 from pyspark.sql import SparkSession
 
 from skyetl.cleaning.zone import RawZone
-from skyetl.cli.arguments import LAKE, OUTPUT, RAW, STORE, Commands, argument, pairs, path, store_of
+from skyetl.cli.arguments import (
+    LAKE,
+    RAW,
+    RESULT,
+    STORE,
+    Commands,
+    argument,
+    existing_lake,
+    hand_out,
+    pairs,
+    path,
+    store_of,
+)
 from skyetl.functions.delays import DELAYED_FROM_MIN
 from skyetl.learning.live_scoring import scoring_ingest
 from skyetl.plans.star_schema import dim_airlines, dim_airports
+from skyetl.plans.traffic import join_tracks
 from skyetl.quality.run_metrics import RunMetrics
 from skyetl.runtime import materialize
-from skyetl.sinks.partitioned import store_whole
 from skyetl.sinks.stores import Lake
 from skyetl.sources.raw import FLIGHT_SAMPLE, WEATHER_DAILY
 from skyetl.sources.topics import KEYED_MESSAGE_COLUMNS, FileTopic, Topic, topic_at
 from skyetl.streaming import event_logs, kappa, monitoring, serving, views, watermarked
-from skyetl.streaming.ingest import AIRCRAFT_INGEST, CURRENT_WEATHER_INGEST, WEATHER_INGEST
+from skyetl.streaming.ingest import (
+    AIRCRAFT_INGEST,
+    CURRENT_WEATHER_INGEST,
+    WEATHER_INGEST,
+    aircraft_coverage,
+    live_table_status,
+)
 from skyetl.streaming.publishing import KpiPublisher
 from skyetl.streaming.runner import CATCH_UP, Pace, wait_for
 from skyetl.streaming.speed_layer import SpeedLayer
@@ -30,6 +48,14 @@ commands = Commands()
 _VIEWS = {view.table.name: view for view in (*views.LIVE_VIEWS, serving.SPEED_VIEW)}
 _EVERY_MINUTE = Pace(every_seconds=60)
 
+_SUMMARIES = {
+    "tables": live_table_status,
+    "aircraft": aircraft_coverage,
+    "tracks": lambda lake: join_tracks(lake.table(views.TRACK_PIECES.table).read()),
+    "latency": lambda lake: monitoring.LatencyMonitor(lake.spark, lake.folder).read(),
+    "density": lambda lake: monitoring.DensityMonitor(lake.spark, lake.folder).read(),
+}
+
 _ADDRESS = "topic: kafka://servers/name, or a folder of Parquet segments"
 _AIRCRAFT = argument("--aircraft", f"aircraft {_ADDRESS}", required=True, metavar="TOPIC")
 _WEATHER = argument("--weather", f"weather {_ADDRESS}", required=True, metavar="TOPIC")
@@ -169,9 +195,15 @@ def unify(spark: SparkSession, args: Namespace) -> None:
     refresh_airport_days(RawZone(spark, args.raw), args.lake)
 
 
-@commands.add(RAW, LAKE, OUTPUT, argument("--cut-off", "ISO instant, UTC by default", type=_instant, required=True))
+@commands.add(RAW, LAKE, *RESULT, argument("--cut-off", "ISO instant, UTC by default", type=_instant, required=True))
 def merge_views(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the batch view up to a cut-off and write it merged with the speed layer's view."""
+    """Rebuild the batch view up to a cut-off and merge it with the speed layer's view."""
     zone = RawZone(spark, args.raw)
     serving.write_batch_view(zone.flights, zone.airports, args.lake, args.cut_off)
-    store_whole(serving.served_departures(spark, args.lake, args.cut_off), args.output)
+    hand_out(serving.served_departures(spark, args.lake, args.cut_off), args)
+
+
+@commands.add(argument("summary", "what to put together", choices=_SUMMARIES), LAKE, *RESULT)
+def summarise(spark: SparkSession, args: Namespace) -> None:
+    """Read a result that is put together from the live tables at the time of asking."""
+    hand_out(_SUMMARIES[args.summary](existing_lake(spark, args)), args)

@@ -63,7 +63,7 @@ def time_band(wall_clock: ColumnLike) -> Column:
 
 
 def clock_delay(scheduled: ColumnLike, actual: ColumnLike) -> Column:
-    """Minutes from one ``HH:mm`` to another by the shorter way round the clock."""
+    """Minutes from one ``HH:mm`` to another by the shorter way around the clock."""
     minutes = minute_of_day(actual) - minute_of_day(scheduled)
     days_crossed = (minutes < -_DAY_MIN // 2).cast("int") - (minutes > _DAY_MIN // 2).cast("int")
     return minutes + days_crossed * _DAY_MIN

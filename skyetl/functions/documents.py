@@ -1,8 +1,8 @@
-"""Strict access to JSON messages.
+"""Strict decoding of JSON messages.
 
-Messages are parsed into variants, which keep the JSON type of every value. That tells ``71``
-from ``71.0`` and ``"71"``, lets one wrongly typed field fail alone, and gives nothing at all
-for a message that was cut off.
+Messages are decoded with a fixed schema. Variants keep the JSON type of every value, but cost
+twice as much, so they only settle what the schema cannot: whether a message with a fault is
+still JSON, and whether a text was written as one.
 """
 
 from __future__ import annotations
@@ -10,35 +10,37 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skyetl.functions import ColumnLike, as_column
+from skyetl.functions import ColumnLike
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
-def json_object(text: ColumnLike) -> Column:
-    """The text as a variant if it is one complete JSON object, else null."""
-    text = as_column(text)
-    # The parser stops at the end of the first value; enclosing it exposes trailing text.
-    enclosed = F.try_parse_json(F.concat(F.lit('{"body":'), text, F.lit("}")))
-    return F.when(text.rlike(r"\A\s*\{"), F.try_variant_get(enclosed, "$.body", "variant"))
 
+def _enclosed(text: ColumnLike) -> Column:
+    """The parsers stop at the end of the first value; enclosing it exposes trailing text."""
+    return F.concat(F.lit('{"body":'), text, F.lit("}"))
 
-def _json_type(document: ColumnLike, path: str) -> Column:
-    value = F.try_variant_get(document, path, "variant")
-    return F.substring_index(F.schema_of_variant(value), "(", 1)
 
+def json_object(text: ColumnLike, fields: str) -> Column:
+    """The text as a struct of ``fields`` if it is one complete JSON object, else null.
 
-def json_number(document: ColumnLike, path: str, data_type: str = "float") -> Column:
-    """The value at ``path`` if it is a JSON number."""
-    is_number = _json_type(document, path).isin("BIGINT", "DECIMAL", "DOUBLE")
-    return F.when(is_number, F.try_variant_get(document, path, data_type))
+    A wrongly typed field, such as ``71.0`` for an integer, is null while the others survive.
+    """
 
+    def body(parsed: Column) -> Column:
+        is_json = parsed["fault"].isNull() | F.try_parse_json(_enclosed(text)).isNotNull()
+        return F.when(is_json, parsed["body"])
 
-def json_integer(document: ColumnLike, path: str, data_type: str = "int") -> Column:
-    """The value at ``path`` if it is a JSON number without fraction or exponent."""
-    is_integer = _json_type(document, path) == "BIGINT"
-    return F.when(is_integer, F.try_variant_get(document, path, data_type))
+    # As the argument of a lambda, the parse is evaluated once for both of its uses.
+    parsed = F.from_json(_enclosed(text), f"body struct<{fields}>, fault string", _STRICT)
+    return F.transform(F.array(parsed), body)[0]
 
 
-def json_text(document: ColumnLike, path: str) -> Column:
+def salvaged_list(text: ColumnLike, field: str, element_type: str) -> Column:
+    """A top-level list with null for each wrongly typed element, where a schema loses them all."""
+    return F.try_variant_get(F.try_parse_json(text), f"$.{field}", f"array<{element_type}>")
+
+
+def json_text(variant: ColumnLike, path: str) -> Column:
     """The value at ``path`` if it is a JSON string."""
-    is_text = _json_type(document, path) == "STRING"
-    return F.when(is_text, F.try_variant_get(document, path, "string"))
+    is_text = F.schema_of_variant(F.try_variant_get(variant, path, "variant")) == "STRING"
+    return F.when(is_text, F.try_variant_get(variant, path, "string"))

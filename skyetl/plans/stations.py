@@ -231,14 +231,15 @@ def episode_flight_impact(flights: DataFrame, episodes: DataFrame, links: DataFr
 
 def station_climate(observations: DataFrame) -> DataFrame:
     """The sketched usual range of temperature, wind and visibility per station and calendar month."""
-    variables = ["temp_ambiente", "velocidad_viento", "visibilidad"]
+    variables, fractions = ["temp_ambiente", "velocidad_viento", "visibilidad"], {"p05": 0.05, "p50": 0.5, "p95": 0.95}
+    summaries = [
+        F.struct(F.count(name).alias("readings"), *sketched_percentiles(F.col(name), fractions)).alias(name)
+        for name in variables
+    ]
     return (
-        observations.withColumn("month", F.month("fecha_medicion"))
-        .unpivot(["estacion_m", "month"], variables, "variable", "value")
-        .where(present("value"))
-        .groupBy("estacion_m", "month", "variable")
-        .agg(
-            F.count("*").alias("readings"),
-            *sketched_percentiles(F.col("value"), {"p05": 0.05, "p50": 0.5, "p95": 0.95}),
-        )
+        observations.groupBy("estacion_m", F.month("fecha_medicion").alias("month"))
+        .agg(*summaries)
+        .unpivot(["estacion_m", "month"], variables, "variable", "summary")
+        .select("estacion_m", "month", "variable", "summary.*")
+        .where(F.col("readings") > 0)
     )

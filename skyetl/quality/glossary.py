@@ -1,4 +1,4 @@
-"""What the columns of the input datasets mean, for the catalog."""
+"""What the columns of the input datasets and of the history and live tables mean, for the catalog."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from skyetl.functions.delays import CAUSE_COLUMNS
 
 _CAUSES = {column: cause.lower().replace("_", " ") for cause, column in CAUSE_COLUMNS.items()}
 
-GLOSSARY = {
+_INPUT_COLUMNS = {
     "seq_no": "Order of arrival; equal numbers are copies",
     "delivered_on": "Day on which the record's file came",
     "station": "Weather station id",
@@ -92,6 +92,93 @@ GLOSSARY = {
     "utc_offset_min": "Minutes that local time is ahead of UTC",
 }
 
+_HISTORY_COLUMNS = {
+    "id_vuelo": "Flight id",
+    "aerolinea": "Airline",
+    "codigo_aerolinea": "Carrier code",
+    "aeropuerto": "Airport name",
+    "codigo_aeropuerto": "Airport code",
+    "codigo_aeropuerto_origen": "Origin airport code",
+    "codigo_aeropuerto_destino": "Destination airport code",
+    "ciudad_origen": "Origin city",
+    "ciudad_destino": "Destination city",
+    "desviado": "Whether the flight was diverted",
+    "cancelado": "Whether the flight was cancelled",
+    "codigo_cancelacion": "Cause of a cancellation: A carrier, B weather, C air system, D security",
+    "fecha": "First day of the month",
+    "fecha_vuelo": "Flight date",
+    "salida_programada": "Scheduled departure, local time",
+    "salida_real": "Actual departure, local time",
+    "llegada_programada": "Scheduled arrival, local time",
+    "llegada_real": "Actual arrival, local time",
+    "retraso_salida": "Departure delay in minutes",
+    "retraso_llegada": "Arrival delay in minutes",
+    "causa_retraso": "Cause of the delay",
+    "tiempo_programado_vuelo": "Scheduled elapsed minutes",
+    "tiempo_real_vuelo": "Actual elapsed minutes",
+    **{
+        f"{prefix}_{suffix}": f"Minutes of delay caused by {cause}"
+        for prefix in ("retraso", "retrasos")
+        for suffix, cause in (
+            ("clima", "the weather"),
+            ("nas", "the air system"),
+            ("aerolinea", "the carrier"),
+            ("aeronave_tardia", "a late aircraft"),
+            ("seguridad", "security"),
+        )
+    },
+    "vuelos_llegados": "Arrivals",
+    "vuelos_retraso_15min": "Arrivals at least 15 minutes late",
+    "vuelos_desviados": "Diverted flights",
+    "vuelos_cancelados": "Cancelled flights",
+    "total_retrasos": "Minutes of delay from all causes",
+    "retraso_promedio_llegada": "Minutes of delay per flight",
+    "pct_vuelos_retraso_15min": "Percentage of arrivals that were late",
+    "estacion_m": "Weather station id",
+    "nombre_estacion_m": "Station name",
+    "fecha_medicion": "Local time of the observation",
+    "elev": "Station elevation in m",
+    "ajuste_barometrico": "Altimeter setting in hPa",
+    "temp_punto_rocio": "Dew point in Celsius",
+    "temp_ambiente": "Air temperature in Celsius",
+    "temperatura_bulbo_humedo": "Wet-bulb temperature in Celsius",
+    "precipitacion": "Precipitation of the past hour in mm; 0.001 is a trace",
+    "tipo_condicion_climatica": "Weather type: 1 rain, 2 snow, 3 fog, 4 mist, 5 thunderstorm, else 0",
+    "cambio_presion_atmosferica": "Signed change of pressure",
+    "tendencia_presion": "Pressure tendency code, 0 to 8",
+    "presion_nivel_mar": "Sea-level pressure in hPa",
+    "humedad_relativa": "Relative humidity in percent",
+    "condiciones_cielo": "Cloud layers",
+    "visibilidad": "Visibility in km",
+    "direccion_viento": "Wind direction in degrees",
+    "velocidad_viento": "Wind speed in m/s",
+    "velocidad_rafaga_viento": "Gust speed in m/s",
+}
+
+_LIVE_COLUMNS = {
+    "icao24": "Transponder address of the aircraft",
+    "time_position": "Instant of the position",
+    "origin_country": "Country in which the aircraft is registered",
+    "baro_altitude": "Barometric altitude in m",
+    "geo_altitude": "Geometric altitude in m",
+    "velocity": "Speed over ground in m/s",
+    "true_track": "Course in degrees",
+    "dt": "Instant of the report",
+    "temp": "Temperature in Kelvin",
+    "humidity": "Relative humidity in percent",
+    "clouds": "Cloud cover in percent",
+    "visibility": "Visibility in m",
+    "wind_speed": "Wind speed in m/s",
+    "wind_deg": "Wind direction in degrees",
+    "wind_gust": "Gust speed in m/s",
+    "rain_1h": "Rain of the past hour in mm",
+    "snow_1h": "Snow of the past hour in mm",
+    "weather_main": "Kind of weather, such as Rain or Fog",
+    "weather_description": "The weather in words",
+}
+
+GLOSSARY = _INPUT_COLUMNS | _HISTORY_COLUMNS | _LIVE_COLUMNS
+
 
 def describe_column(column: str, dataset_description: str) -> str:
     """The dataset's description, followed by the column's meaning if the glossary has it."""

@@ -14,7 +14,7 @@ from skyetl.quality.run_metrics import RunMetrics
 from skyetl.runtime import run_folder, run_together
 from skyetl.sinks.partitioned import store_whole
 from skyetl.sinks.stores import Lake
-from skyetl.sources.raw import AIRCRAFT_MESSAGES, RAW_DATASETS, WEATHER_MESSAGES
+from skyetl.sources.raw import AIRCRAFT_MESSAGES, WEATHER_MESSAGES
 from skyetl.sources.topics import FileTopic
 from skyetl.streaming.ingest import start_live_ingest
 from skyetl.streaming.runner import CATCH_UP, wait_for
@@ -30,13 +30,13 @@ def flight_sample_curate(spark: SparkSession, raw_folder: str) -> DataFrame:
 
 def historic_rejects(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Quarantine and list the records that the loads drop for lack of a key."""
-    datasets = {each.name: each.read(spark, raw_folder) for each in RAW_DATASETS if each.name in rules.KEY_RULES}
+    datasets = RawZone(spark, raw_folder).tables(rules.KEY_RULES)
     return curation.quarantine_keyless_records(datasets, Lake(spark, run_folder(spark, "rejects")), _WHOLE_HISTORY)
 
 
 def quality_rule_report(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Write valid and invalid counts per dataset and rule."""
-    datasets = {each.name: each.read(spark, raw_folder) for each in RAW_DATASETS if each.name in rules.QUALITY_RULES}
+    datasets = RawZone(spark, raw_folder).tables(rules.QUALITY_RULES)
     return store_whole(rules.rule_report(datasets), run_folder(spark, "quality-report"))
 
 

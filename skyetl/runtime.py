@@ -52,6 +52,27 @@ def local_settings(cores: int) -> dict[str, str]:
     }
 
 
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session runs without a cluster."""
+    return spark.sparkContext.master.startswith("local")
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for a block. A stream keeps those with which it started."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -61,7 +82,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not on_one_machine(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="skyetl-"))
     return context.getCheckpointDir()
@@ -79,12 +100,8 @@ def own_scratch(spark: SparkSession) -> Iterator[None]:
 
     Results are lazy and may read those folders, so they must be used up within the block.
     """
-    with work_folder(spark, shared_folder(spark)) as folder:
-        spark.conf.set(_SCRATCH_SETTING, folder)
-        try:
-            yield
-        finally:
-            spark.conf.unset(_SCRATCH_SETTING)
+    with work_folder(spark, shared_folder(spark)) as folder, session_settings(spark, {_SCRATCH_SETTING: folder}):
+        yield
 
 
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:

@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyetl import files
-from skyetl.functions import present
-from skyetl.operators.versions import latest_per_key
+from skyetl.functions import named, present
 from skyetl.runtime import measured, staged
 from skyetl.sinks.partitioned import PartitionedTable
 from skyetl.sinks.spec import TableSpec
@@ -153,25 +152,36 @@ class KeyedTable(_MergedTable):
             yield Delivery(incoming, report())
 
     def merge(self, delivery: Delivery, before_change: PartitionListener | None = None) -> UpsertReport:
-        """Rewrite the partitions that hold a delivered key, and only append to the others."""
-        rewritten = self._contested(delivery)
-        touched = delivery.report.partitions | rewritten
-        if before_change:
-            before_change(touched)
-        if rewritten:
-            both = self.read_versioned(rewritten).unionByName(self.within(delivery.rows, rewritten))
-            self._swap_in(latest_per_key(both, self.spec.key, self.spec.version), rewritten)
-        if extended := touched - rewritten:
-            self.append(self.within(delivery.rows, extended))
-        return replace(delivery.report, partitions=touched)
-
-    def _contested(self, delivery: Delivery) -> frozenset[int]:
-        """The partitions in which versions have to be compared. Only key columns are scanned."""
-        targets, keys_move = delivery.report.partitions, self.spec.keys_move
-        stored = self.read(None if keys_move else targets)
-        holders = frozenset(self.partitions_of(stored.join(delivery.rows, list(self.spec.key), "left_semi")))
-        # A row that moves must leave one partition and enter the other in the same swap.
-        return holders | targets if keys_move and holders else holders
+        """Rewrite the partitions in which a stored row is superseded, and only append to the others.
+
+        Keys on both sides are written down first. They are usually few, and then neither stored
+        nor delivered rows have to be shuffled to sort out the losers.
+        """
+        key, targets, superseded = list(self.spec.key), delivery.report.partitions, F.col("_superseded")
+        clashes, found = measured(self._clashes(delivery), outdated=F.collect_set(F.when(superseded, F.col("_holder"))))
+        with staged(clashes) as clashes:
+            rewritten = frozenset(found()["outdated"])
+            if rewritten and self.spec.keys_move:
+                # A row that moves must leave one partition and enter the other in the same swap.
+                rewritten |= targets
+            if before_change:
+                before_change(targets | rewritten)
+            kept = self.read_versioned(rewritten).join(clashes.where(superseded), key, "left_anti")
+            winners = delivery.rows.join(clashes.where(~superseded), key, "left_anti")
+            self._swap_in(kept.unionByName(self.within(winners, rewritten)), rewritten)
+            if extended := targets - rewritten:
+                self.append(self.within(winners, extended))
+        return replace(delivery.report, partitions=targets | rewritten)
+
+    def _clashes(self, delivery: Delivery) -> DataFrame:
+        """The delivered keys that are stored already. Only keys and versions are scanned."""
+        spec, version = self.spec, F.struct(*self.spec.version)
+        stored = self.read_versioned(None if spec.keys_move else delivery.report.partitions)
+        return (
+            stored.select(*spec.key, *named(_stored=version, _holder=spec.partitioning.number()))
+            .join(delivery.rows.select(*spec.key, *named(_delivered=version)), list(spec.key))
+            .select(*spec.key, "_holder", *named(_superseded=F.col("_delivered") > F.col("_stored")))
+        )
 
 
 class RunningTotals(_MergedTable):

@@ -13,13 +13,15 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from skyetl import files
-from skyetl.functions import named
+from skyetl.functions import holds, named
 from skyetl.functions.clock import utc_date
 from skyetl.functions.parsing import whole_number
 from skyetl.runtime import materialize_measured, run_folder
@@ -51,6 +53,10 @@ def _plain(name: str) -> str:
     return re.sub(_NOT_PART_OF_A_NAME, "", name.lower())
 
 
+def _plain_title(title: Column) -> Column:
+    return F.regexp_replace(F.lower(title), _NOT_PART_OF_A_NAME, "")
+
+
 def _reader(spark: SparkSession, file_names: str | None) -> DataFrameReader:
     reader = spark.read.options(**CSV_DIALECT)
     return reader.options(pathGlobFilter=file_names, recursiveFileLookup=True) if file_names else reader
@@ -126,7 +132,7 @@ def _file_layouts(lines: DataFrame, names: Sequence[str], keyword: str) -> DataF
         .agg(F.min_by("value", "line").alias("header"))
     )
     titles = F.regexp_extract_all(F.concat("header", F.lit(",")), F.lit('((?:"[^"]*"|[^,"]+)*+),'))
-    plain = F.transform(titles, lambda title: F.regexp_replace(F.lower(title), _NOT_PART_OF_A_NAME, ""))
+    plain = F.transform(titles, _plain_title)
     places = F.array(*[F.array_position("titles", _plain(name)).cast("int") for name in names])
     return headers.withColumn("titles", plain).select("file", *named(width=F.size("titles"), places=places))
 
@@ -166,12 +172,14 @@ def read_csv_with_mixed_headers(
     headless = F.raise_error(F.concat("file", F.lit(complaint)))
     fields[required[0]] = F.when(F.col("places").isNull(), headless).otherwise(fields[required[0]])
 
+    # Headers are dropped here, because Spark would warn about each one that it skips itself.
+    is_header = reduce(and_, [holds(_plain_title(fields[name]) == _plain(name)) for name in required])
     by_position = ", ".join(f"field_{place} string" for place in range(1, found["width"] + 1))
     return (
         _reader(spark, file_names)
-        .schema(by_position)
-        .csv(path)
+        .csv(path, by_position, header=False)
         .select("*", *named(file="_metadata.file_path", modified="_metadata.file_modification_time"))
         .join(layouts, "file", "left")
+        .where(~is_header)
         .select(*_typed(dataset, fields, F.col("modified")))
     )

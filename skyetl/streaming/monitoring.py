@@ -17,7 +17,6 @@ from pyspark.sql.streaming import StreamingQuery
 from skyetl.cleaning.messages import ACCEPTED, accepted, aircraft_events, weather_events, with_document
 from skyetl.functions import named, present
 from skyetl.functions.clock import HOUR, MINUTE, SECOND, floor_instant
-from skyetl.functions.documents import json_integer
 from skyetl.functions.geo import on_globe
 from skyetl.operators.timeline import with_earlier_max
 from skyetl.runtime import run_together, staged
@@ -165,10 +164,9 @@ class LatencyMonitor:
     def add(self, batch: DataFrame, batch_id: int) -> None:
         """Compare each message with the newest event before it, in this batch or an earlier one."""
         log = ["topic", "topic_partition"]
-        event_time = F.when(F.col("topic") == "aircraft", json_integer("document", "$.time", "bigint")).otherwise(
-            json_integer("document", "$.dt", "bigint")
-        )
-        timed = with_document(batch).select(*log, "msg_offset", "received_at", event_time.alias("event_time"))
+        event_time = F.when(F.col("topic") == "aircraft", F.col("document.time")).otherwise(F.col("document.dt"))
+        decoded = with_document(batch, "time: bigint, dt: bigint")
+        timed = decoded.select(*log, "msg_offset", "received_at", event_time.alias("event_time"))
         self.totals.recover()
         earlier_batches = (
             self.totals.read_versioned()

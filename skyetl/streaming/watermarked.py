@@ -12,13 +12,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skyetl.cleaning.messages import accepted, aircraft_events, weather_events
 from skyetl.functions import named, present
 from skyetl.functions.clock import HOUR
 from skyetl.functions.weather import report_risk, risk_level
 from skyetl.plans.traffic import locate_positions, locate_reports
+from skyetl.runtime import on_one_machine, session_settings
 from skyetl.sinks.spec import TableSpec, by_day
 from skyetl.sinks.stores import Store
 from skyetl.sources.topics import Topic
@@ -107,6 +108,13 @@ def traffic_windows(aircraft: DataFrame, airports: DataFrame, windows: Windows =
     )
 
 
+def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, pace: Pace) -> StreamingQuery:
+    """Every shuffle partition commits its own state in every batch, so one machine gets one per core."""
+    per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with session_settings(spark, per_core if on_one_machine(spark) else {}):
+        return writer.trigger(**pace.trigger()).start(checkpointLocation=checkpoint)
+
+
 def start_weather_exposure(
     aircraft: Topic,
     weather: Topic,
@@ -117,14 +125,14 @@ def start_weather_exposure(
 ) -> StreamingQuery:
     """Append ``weather_exposure`` under ``folder``, each row once, through Spark's file sink."""
     spark, layout = airports.sparkSession, WEATHER_EXPOSURE.partitioning
-    return (
+    writer = (
         weather_exposure(aircraft.stream(spark), weather.stream(spark), airports, windows)
         .withColumn(layout.column, layout.number())
         .writeStream.format("parquet")
         .partitionBy(layout.column)
-        .trigger(**pace.trigger())
-        .start(f"{folder}/{WEATHER_EXPOSURE.name}", checkpointLocation=f"{folder}/_weather_exposure")
+        .option("path", f"{folder}/{WEATHER_EXPOSURE.name}")
     )
+    return _start(spark, writer, f"{folder}/_weather_exposure", pace)
 
 
 def read_weather_exposure(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,10 +154,7 @@ def start_traffic_windows(
     def upsert(changed: DataFrame, batch_id: int) -> None:
         store.table(TRAFFIC_WINDOWS).upsert(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
-    return (
-        traffic_windows(aircraft.stream(airports.sparkSession), airports, windows)
-        .writeStream.outputMode("update")
-        .foreachBatch(with_retries(upsert, pace))
-        .trigger(**pace.trigger())
-        .start(checkpointLocation=f"{state_folder}/{TRAFFIC_WINDOWS.name}")
-    )
+    spark = airports.sparkSession
+    counts = traffic_windows(aircraft.stream(spark), airports, windows)
+    writer = counts.writeStream.outputMode("update").foreachBatch(with_retries(upsert, pace))
+    return _start(spark, writer, f"{state_folder}/{TRAFFIC_WINDOWS.name}", pace)

@@ -1,10 +1,9 @@
-"""Building small inputs: frames, raw zones, CSV files and session settings."""
+"""Building small inputs: frames, raw zones and CSV files."""
 
 from __future__ import annotations
 
 import csv
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import pyarrow as pa
@@ -78,16 +77,3 @@ def deliver_csv(dataset: RawDataset, raw_folder: str, path: Path) -> str:
 def data_files(table_folder: str, partition: str = "*") -> set[Path]:
     """The Parquet files of a stored table, whose names change whenever they are rewritten."""
     return set(Path(table_folder).glob(f"part_*={partition}/*.parquet"))
-
-
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings of the session for a block."""
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)

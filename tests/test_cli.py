@@ -27,7 +27,7 @@ ONE_OF_EACH = {
     "flight_sample": numbered(
         [ROUTE | DELAYS | {"flight_id": "F1", "flight_date": DAY, "scheduled_departure": datetime(2023, 1, 9, 10)}]
     ),
-    "station_hourly": numbered([STATION | {"date": "2023-01-09T09:00:00"}]),
+    "station_hourly": numbered([STATION | {"date": "2023-01-09T09:00:00"}, STATION | {"date": "noon"}]),
     "weather_daily": numbered([{"airport_code": "HUB", "date": DAY, "storm_flag": 1}]),
     "aircraft_messages": [(0, instant(30), TAKEOFF)],
     "weather_messages": [(0, instant(30), weather_message(30, sky="Snow"))],
@@ -107,6 +107,8 @@ def test_curation(run, stored):
     run("curate-flights --input {csv}/delays_history_sample.csv --raw {raw} --lake {out} --delivery first")
     assert stored("curated_weather_daily", "risk_level") == {("low",)}
     assert stored("curated_flight_sample", "dest_name") == {("Hubton Town",)}
+    run("quarantine --raw {raw} --lake {out} --delivery first")
+    assert stored("quarantine_station_hourly_keys", "date", "reason") == {("noon", "bad_date")}
 
 
 def test_exports_and_reports(run, stored, tmp_path, capsys):
@@ -157,6 +159,8 @@ def test_windows_and_monitors(run, stored):
     assert stored("analytics_traffic_windows", "airborne", "on_ground") == {(0, 1), (1, 0)}
     run(f"monitor {TOPICS} --lake {{out}} {ALL_SO_FAR}")
     assert stored("analytics_throughput", "topic", "events") == {("aircraft", 2), ("weather", 1)}
+    run("summarise latency --lake {out} --output {out}/latency")
+    assert stored("latency", "topic", "over_goal") == {("aircraft", 1), ("weather", 0)}
 
 
 def test_logs_and_replays(run, stored):

@@ -6,11 +6,12 @@ from datetime import datetime
 import pytest
 
 from skyetl.plans import loads
+from skyetl.runtime import session_settings
 from skyetl.sinks.csv_export import export_csv
 from skyetl.sources.csv_files import MissingColumns, MissingInput, read_csv
 from skyetl.sources.raw import FLIGHT_SAMPLE
 from tests.support.comparison import rows_of, values_of
-from tests.support.frames import frame, session_settings, write_csv
+from tests.support.frames import frame, write_csv
 
 SAMPLE_HEADER = [name for name in FLIGHT_SAMPLE.types if name != "seq_no"]
 REPORT = {

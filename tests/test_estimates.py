@@ -8,8 +8,8 @@ import pytest
 from skyetl.cleaning.zone import RawZone
 from skyetl.learning.airport_profiles import cause_clusters
 from skyetl.reports import REPORTS
+from skyetl.runtime import session_settings
 from tests.support.comparison import assert_same_rows, rows_of, run_sql
-from tests.support.frames import session_settings
 
 
 @pytest.fixture(params=["odd", "medium"])

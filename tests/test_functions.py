@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyetl.functions import clock, delays, documents, geo, parsing, weather
+from skyetl.runtime import session_settings
 from tests.support.comparison import rows_of
-from tests.support.frames import frame, session_settings
+from tests.support.frames import frame
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])
@@ -76,7 +77,7 @@ def test_local_times_follow_the_offset_and_not_the_session(check):
     check(clock.local_date, ["timestamp", "int"], {(in_utc, 179): date(2023, 3, 11), (in_utc, 180): date(2023, 3, 12)})
 
 
-def test_clock_delay_takes_the_shorter_way_round(check):
+def test_clock_delay_takes_the_shorter_way(check):
     expected = {
         ("23:50", "00:10"): 20,
         ("00:10", "23:50"): -20,
@@ -128,8 +129,9 @@ def test_distance_across_longitude_180_and_to_the_antipode(check):
     check(geo.distance_km, ["double"] * 4, expected)
 
 
-def test_json_integers_need_a_whole_object_and_the_right_type(check):
+def test_a_json_object_must_be_complete_and_a_field_of_the_right_type(check):
     # The broken documents are made up for the test.
-    refused = ['{"n": 71.0}', '{"n": "71"}', '{"n": 7e1}', '{"n": 9999999999}', '{"n": 71', '{"n": 71} x', "[71]", None]
-    expected = {' {"n": 71} ': 71} | dict.fromkeys(refused)
-    check(lambda text: documents.json_integer(documents.json_object(F.col(text)), "$.n"), ["string"], expected)
+    mistyped = ['{"n": 71.0}', '{"n": "71"}', '{"n": 7e1}', '{"n": 9999999999}', '{"n": [1]}', '{"n": ""}', "{}"]
+    broken = ['{"n": 71', '{"n": 71} x', '{"n": 71, "o": {"m": x}}', '{"n": 71, "p": NaN}', "{'n': 71}", "[71]", ""]
+    expected = {' {"o": 5, "n": 71} ': '{"n":71}'} | dict.fromkeys(mistyped, "{}") | dict.fromkeys([*broken, None])
+    check(lambda text: F.to_json(documents.json_object(text, "n: int, o: struct<m: int>")), ["string"], expected)

@@ -22,6 +22,11 @@ def test_vector_entries_may_be_quoted_unreadable_or_missing(spark):
     ]
 
 
+def test_the_fraction_of_an_unquoted_time_is_dropped(spark):
+    events = aircraft_events(messages(spark, aircraft_message(vector("abc", 0.0125), vector("def", 1.0))))
+    assert values_of(events, "icao24", "time_position") == {("abc", instant(0)), ("def", instant(1))}
+
+
 def test_a_bad_vector_does_not_cost_its_neighbours(spark):
     message = aircraft_message(None, "n/a", vector(None, 0), ["abc"], ["abc", "", "", "1.7e9"], vector("abc", 0))
     outcomes = ["no_icao24", "no_icao24", "no_icao24", "no_time", "no_time", "accepted"]
@@ -55,7 +60,8 @@ def test_a_wrongly_typed_weather_field_is_null_and_the_others_survive(spark):
         main={"temp": 280, "humidity": 71.0},
         wind="n/a",
         rain={"1h": 0.25},
-        weather=[{"main": "Rain", "description": 5}, {"main": "Mist", "description": "mist"}],
+        snow={"1h": "NaN"},
+        weather=[{"main": "Rain", "description": 5}, {"main": "Mist", "description": "mist"}, "n/a"],
     )
     assert rows_of(weather_events(messages(spark, message)).select(*LIVE_REPORTS.names)) == [
         (40.0, -100.0, instant(0), 280.0, None, None, 10000, None, None, None, 0.25, None, "Rain", None)

@@ -15,8 +15,9 @@ from skyetl.operators.spatial import with_nearest_site, within_distance
 from skyetl.operators.statistics import exact_percentiles, least_squares
 from skyetl.operators.timeline import number_sessions, with_earlier_max, with_previous
 from skyetl.operators.versions import latest_per_key
+from skyetl.runtime import session_settings
 from tests.support.comparison import assert_same_rows, rows_of, values_of
-from tests.support.frames import frame, session_settings
+from tests.support.frames import frame
 
 KEYS = ["hot"] * 4 + ["a", "b", None]
 

@@ -7,7 +7,7 @@ import pytest
 from skyetl.cleaning.zone import RawZone
 from skyetl.plans import daily_weather, dashboard, delay_kpis, star_schema, stations, traffic
 from skyetl.quality import profiles
-from tests.support.frames import session_settings
+from skyetl.runtime import session_settings
 
 # Operators that compare all pairs, run Python per row, or send a table to every executor.
 DOES_NOT_SCALE = "CartesianProduct|NestedLoopJoin|EvalPython|BroadcastExchange|Exchange SinglePartition"
@@ -72,4 +72,4 @@ def test_old_versions_are_dropped_before_the_shuffle_and_null_keys_in_the_scan(z
 
 @pytest.mark.parametrize("decoded", ["positions", "live_reports"])
 def test_a_message_is_parsed_once(zone, plan_of, decoded):
-    assert plan_of(getattr(zone, decoded)).count("parseJson") == 1
+    assert plan_of(getattr(zone, decoded)).count("from_json(") == 1

@@ -39,7 +39,7 @@ def test_the_highest_version_wins_in_any_order_and_every_row_is_counted(lake, ro
     assert contents(table) == {("a", JAN, 1), ("b", JAN, None)}
 
 
-def test_only_partitions_with_a_delivered_key_are_rewritten(lake, rows):
+def test_only_partitions_with_a_superseded_row_are_rewritten(lake, rows):
     table = lake.table(DAILY)
     table.upsert(rows(("a", JAN, 1, 1), ("a", FEB, 2, 2), ("a", MAR, 3, 3)))
     before = {month: data_files(table.path, month) for month in ("202301", "202302", "202303")}
@@ -62,12 +62,13 @@ def test_a_correction_can_move_a_key_and_leave_a_partition_empty(lake, rows):
     assert 202301 in report.partitions
 
 
-def test_an_upsert_without_a_full_key_changes_nothing(lake, rows):
+def test_an_upsert_without_news_touches_no_file(lake, rows):
     table = lake.table(DAILY)
     table.upsert(rows(("a", JAN, 1, 1)))
     before = data_files(table.path)
     assert table.upsert(rows(("a", None, 2, 2))).rows_rejected == 1
     assert table.upsert(rows()).rows_read == 0
+    assert table.upsert(rows(("a", JAN, 1, 1))).partitions == {202301}
     assert data_files(table.path) == before
 
 
