@@ -71,6 +71,7 @@ _VECTOR_PLACES = {
 # How the JSON reader spells a large number with a fraction when it turns it into text.
 _RESPELLED_NUMBER = r"\A-?[0-9]\.[0-9]+E[0-9]+\z"
 
+# The stored parts of a weather message. Its list of sky conditions may hold entries of any type.
 _WEATHER_MESSAGE = """
     coord: struct<lat: float, lon: float>,
     dt: bigint,

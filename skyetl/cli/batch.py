@@ -42,15 +42,15 @@ from skyetl.sources.raw import (
     STATION_HOURLY,
     TIMETABLE,
 )
-from skyetl.streaming.event_logs import FLIGHTS_ALL, WEATHER_ALL
+from skyetl.streaming.event_logs import FLIGHTS_ALL, NAMED_FLIGHT_EVENTS, WEATHER_ALL
+from skyetl.streaming.watermarked import WEATHER_EXPOSURE
 
 commands = Commands()
 
 _LANDED = {dataset.name: dataset for dataset in (*FILE_DATASETS, TIMETABLE, AIRPORTS)}
-# The unified logs are left out: streams that follow them would take rewritten files for new ones.
-_COMPACTED = {
-    name: spec for name, spec in STORED_TABLES.items() if spec.version and spec not in (FLIGHTS_ALL, WEATHER_ALL)
-}
+# The files of these tables are known by name, to streams that follow them or to Spark's file sink.
+_FIXED_FILES = (FLIGHTS_ALL, WEATHER_ALL, NAMED_FLIGHT_EVENTS, WEATHER_EXPOSURE)
+_COMPACTED = {name: spec for name, spec in STORED_TABLES.items() if spec not in _FIXED_FILES}
 
 _CSV_FILE = path("--input", "CSV file, folder or glob")
 _STATION_FOLDER = path("--input", "folder with the station files")
@@ -207,10 +207,10 @@ def show(spark: SparkSession, args: Namespace) -> None:
 
 
 @commands.add(
-    argument("table", "name of a table that is kept by upserts", choices=_COMPACTED, metavar="TABLE"),
+    argument("table", "name of a stored table other than an event log", choices=_COMPACTED, metavar="TABLE"),
     LAKE,
     argument("--partitions", "numbers of the partitions; all by default", type=int, nargs="+"),
 )
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the small files that upserts have appended. The table's writer must be stopped."""
+    """Merge the small files that have been appended to a table. Its writers must be stopped."""
     existing_lake(spark, args).table(_COMPACTED[args.table]).compact(args.partitions)

@@ -28,7 +28,7 @@ from skyetl.plans.traffic import join_tracks
 from skyetl.quality.run_metrics import RunMetrics
 from skyetl.runtime import materialize
 from skyetl.sinks.stores import Lake
-from skyetl.sources.raw import FLIGHT_SAMPLE, WEATHER_DAILY
+from skyetl.sources.raw import AIRCRAFT_MESSAGES, FLIGHT_SAMPLE, WEATHER_DAILY, WEATHER_MESSAGES
 from skyetl.sources.topics import KEYED_MESSAGE_COLUMNS, FileTopic, Topic, topic_at
 from skyetl.streaming import event_logs, kappa, monitoring, serving, views, watermarked
 from skyetl.streaming.ingest import (
@@ -37,6 +37,7 @@ from skyetl.streaming.ingest import (
     WEATHER_INGEST,
     aircraft_coverage,
     live_table_status,
+    start_archive,
 )
 from skyetl.streaming.publishing import KpiPublisher
 from skyetl.streaming.runner import CATCH_UP, Pace, wait_for
@@ -59,9 +60,10 @@ _SUMMARIES = {
 _ADDRESS = "topic: kafka://servers/name, or a folder of Parquet segments"
 _AIRCRAFT = argument("--aircraft", f"aircraft {_ADDRESS}", required=True, metavar="TOPIC")
 _WEATHER = argument("--weather", f"weather {_ADDRESS}", required=True, metavar="TOPIC")
+_SOURCE_OPTIONS = pairs("--source-option", "an option of the Kafka or file source")
 _SOURCE = (
     argument("--start", "where the very first run begins", choices=("latest", "earliest"), default="latest"),
-    pairs("--source-option", "an option of the Kafka or file source"),
+    _SOURCE_OPTIONS,
 )
 _PACE = (
     argument("--every", "seconds between micro-batches", type=float, metavar="SECONDS"),
@@ -78,6 +80,10 @@ def _topic(address: str, args: Namespace) -> Topic:
     return topic_at(address, args.start, options=dict(args.source_option))
 
 
+def _whole_topic(address: str, args: Namespace) -> Topic:
+    return topic_at(address, "earliest", options=dict(args.source_option))
+
+
 def _pace(args: Namespace, usual: Pace = _EVERY_MINUTE) -> Pace:
     if args.once:
         return CATCH_UP
@@ -107,6 +113,13 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+@commands.add(_AIRCRAFT, _WEATHER, RAW, _SOURCE_OPTIONS, *_PACE)
+def archive(spark: SparkSession, args: Namespace) -> None:
+    """Land the messages of both topics unchanged in the raw zone."""
+    topics = {AIRCRAFT_MESSAGES: _whole_topic(args.aircraft, args), WEATHER_MESSAGES: _whole_topic(args.weather, args)}
+    wait_for(*[start_archive(spark, topic, dataset, args.raw, _pace(args)) for dataset, topic in topics.items()])
+
+
 @commands.add(_WEATHER, LAKE, *_SOURCE, *_PACE)
 def current_weather(spark: SparkSession, args: Namespace) -> None:
     """Keep the newest weather report of every place."""
@@ -130,15 +143,14 @@ def speed_layer(spark: SparkSession, args: Namespace) -> None:
     if args.publish:
         listeners[views.AIRPORT_KPI] = KpiPublisher(topic_at(args.publish, columns=KEYED_MESSAGE_COLUMNS))
     kept = [view for name, view in _VIEWS.items() if name in args.views or view in listeners]
-    zone = RawZone(spark, args.raw)
-    layer = SpeedLayer(spark, args.lake, kept, zone.airports, zone.timetable, listeners)
+    layer = SpeedLayer(spark, args.lake, kept, RawZone(spark, args.raw), listeners)
     wait_for(layer.start(_topic(args.aircraft, args), _topic(args.weather, args), _pace(args)))
 
 
-@commands.add(_AIRCRAFT, _WEATHER, RAW, *STORE, *_WINDOWS, pairs("--source-option", "an option of the source"), *_PACE)
+@commands.add(_AIRCRAFT, _WEATHER, RAW, *STORE, *_WINDOWS, _SOURCE_OPTIONS, *_PACE)
 def windows(spark: SparkSession, args: Namespace) -> None:
     """Keep the low-latency traffic counts and weather exposure, which forget after a watermark."""
-    aircraft, weather = (topic_at(topic, options=dict(args.source_option)) for topic in (args.aircraft, args.weather))
+    aircraft, weather = _whole_topic(args.aircraft, args), _whole_topic(args.weather, args)
     airports, pace = RawZone(spark, args.raw).airports, _pace(args, AIRCRAFT_INGEST.pace)
     spans = watermarked.Windows(args.window, args.slide, args.lateness)
     store, state = store_of(spark, args), f"{args.lake}/_state"

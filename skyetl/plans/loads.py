@@ -72,6 +72,7 @@ class Load:
         return self.table.name, report.rows_read, report.rows_rejected, report.rows_replaced, stored
 
 
+# The four loads, with the names under which their files are delivered.
 FLIGHT_LOAD = Load("flights_delay.csv", FLIGHT_RECORDS, typed_flights, FLIGHT_HISTORY)
 MONTHLY_LOAD = Load("delays_history_agg.csv", DELAY_MONTHLY, typed_months, MONTHLY_HISTORY)
 SAMPLE_LOAD = Load("delays_history_sample.csv", FLIGHT_SAMPLE, typed_sample, SAMPLE_HISTORY)

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 import time
 from datetime import datetime, timedelta, timezone
-from threading import Lock
+from zlib import crc32
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from skyetl.functions import named
 from skyetl.schema import literal_frame
 from skyetl.sinks.keyed import UpsertReport
 from skyetl.sinks.partitioned import PartitionedTable
-from skyetl.sinks.spec import TableSpec, by_day
+from skyetl.sinks.spec import Partitioning, TableSpec
 from skyetl.streaming.ingest import StoredBatch
 
 RUN_METRICS = TableSpec(
@@ -25,17 +25,16 @@ RUN_METRICS = TableSpec(
         messages bigint, last_offset bigint, lag_messages bigint, lag_seconds double,
         checkpoint string
     """,
-    partitioning=by_day("started_at"),
+    partitioning=Partitioning("part_job", lambda: F.crc32("job")),
 )
 
 
 class RunMetrics:
-    """Appends to the metrics table under ``folder``; jobs that run together may share it."""
+    """Appends to the metrics table under ``folder``. Each job has a partition of its own."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.table = PartitionedTable(spark, folder, RUN_METRICS)
-        self._one_writer = Lock()
 
     def record_load(self, table: str, report: UpsertReport, seconds: float) -> None:
         """A listener for the batch loads."""
@@ -63,8 +62,9 @@ class RunMetrics:
             checkpoint=batch.checkpoint,
         )
 
-    def _record(self, report: UpsertReport, seconds: float, **details: object) -> None:
+    def _record(self, report: UpsertReport, seconds: float, job: str, **details: object) -> None:
         values = {
+            "job": job,
             "started_at": (datetime.now(timezone.utc) - timedelta(seconds=seconds)).isoformat(),
             "duration_seconds": seconds,
             "rows_read": report.rows_read,
@@ -74,5 +74,4 @@ class RunMetrics:
             **details,
         }
         row = [values.get(name) for name in RUN_METRICS.names]
-        with self._one_writer:
-            self.table.append(literal_frame(self.spark, [row], RUN_METRICS.columns))
+        self.table.append_to(crc32(job.encode()), literal_frame(self.spark, [row], RUN_METRICS.columns))

@@ -24,6 +24,11 @@ def store_whole(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _own_attempt() -> dict[str, str]:
+    """Appends that share an attempt number would also commit the files of one that was killed."""
+    return {"mapreduce.job.application.attempt.id": str(secrets.randbelow(2**31))}
+
+
 class PartitionedTable:
     """The table ``spec`` in its own folder under ``folder``."""
 
@@ -75,15 +80,18 @@ class PartitionedTable:
         balanced, measures = measured(self._balanced(inside), filled=F.collect_set(self._partition))
         self._replace_filled(balanced)
         for number in set(partitions) - set(measures()["filled"]):
-            folder = f"{self.path}/{self._partition}={number}"
+            folder = self._folder_of(number)
             if files.exists(self.spark, folder):
                 empty_frame(self.spark, self.spec.stored_columns).write.mode("overwrite").parquet(folder)
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows as new files."""
-        # Appends that share an attempt number would also commit the files of one that was killed.
-        attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbelow(2**31))}
-        self._save(self._balanced(rows), "append", **attempt)
+        self._save(self._balanced(rows), "append", **_own_attempt())
+
+    def append_to(self, partition: int, rows: DataFrame) -> None:
+        """Add a few rows to one partition; other writers may add to other partitions meanwhile."""
+        writer = rows.select(*self.spec.stored_names).write.options(**_own_attempt())
+        writer.mode("append").parquet(self._folder_of(partition))
 
     def append_new(self, rows: DataFrame) -> None:
         """Append the rows whose key and version are not stored yet.
@@ -98,6 +106,9 @@ class PartitionedTable:
             stored = self.read_versioned(self.partitions_of(offered))
             self.append(offered.join(stored, [*self.spec.key, *self.spec.version], "left_anti"))
 
+    def _folder_of(self, partition: int) -> str:
+        return f"{self.path}/{self._partition}={partition}"
+
     def _pattern(self, partitions: Collection[int]) -> str:
         return f"{self.path}/{self._partition}={{{','.join(map(str, sorted(partitions)))}}}"
 

@@ -18,6 +18,7 @@ from skyetl.cleaning.messages import LIVE_POSITIONS, LIVE_REPORTS, accepted, air
 from skyetl.sinks.keyed import UpsertReport
 from skyetl.sinks.spec import Partitioning, TableSpec
 from skyetl.sinks.stores import Store
+from skyetl.sources.raw import RawDataset
 from skyetl.sources.topics import Topic
 from skyetl.streaming.runner import Pace, follow
 
@@ -106,6 +107,14 @@ def start_live_ingest(
     ]
 
 
+def start_archive(
+    spark: SparkSession, topic: Topic, dataset: RawDataset, raw_folder: str, pace: Pace
+) -> StreamingQuery:
+    """Append a topic's messages unchanged, each once, to the raw zone, where they outlive the topic."""
+    writer = topic.stream(spark).select(*dataset.types).writeStream.format("parquet").trigger(**pace.trigger())
+    return writer.start(dataset.path(raw_folder), checkpointLocation=f"{raw_folder}/_archive/{dataset.name}")
+
+
 def live_table_status(store: Store) -> DataFrame:
     """Rows, distinct aircraft or places, and the span of time in both live tables."""
 

@@ -15,7 +15,7 @@ from skyetl.plans.star_schema import dim_airlines, dim_airports
 from skyetl.plans.traffic import join_tracks
 from skyetl.runtime import materialize, run_folder
 from skyetl.sinks.stores import Lake
-from skyetl.sources.raw import AIRCRAFT_MESSAGES, FLIGHT_SAMPLE, WEATHER_DAILY, WEATHER_MESSAGES, RawDataset
+from skyetl.sources.raw import AIRCRAFT_MESSAGES, FLIGHT_SAMPLE, WEATHER_MESSAGES, RawDataset
 from skyetl.sources.topics import KEYED_MESSAGE_COLUMNS, FileTopic
 from skyetl.streaming import event_logs, ingest, kappa, monitoring, publishing, serving, unified_kpi, views, watermarked
 from skyetl.streaming.runner import CATCH_UP, wait_for
@@ -35,15 +35,8 @@ def _ingested(spark: SparkSession, raw_folder: str, job: ingest.Ingest, messages
 def _caught_up(
     spark: SparkSession, raw_folder: str, view: views.LiveView, listener: ChangeListener | None = None
 ) -> SpeedLayer:
-    zone = RawZone(spark, raw_folder)
-    layer = SpeedLayer(
-        spark,
-        run_folder(spark, "speed-layer"),
-        [view],
-        airports=None if view is views.TRACK_PIECES else zone.airports,
-        timetable=zone.timetable if "timetable" in view.inputs else None,
-        listeners={view: listener} if listener else None,
-    )
+    zone = None if view is views.TRACK_PIECES else RawZone(spark, raw_folder)
+    layer = SpeedLayer(spark, run_folder(spark, "speed-layer"), [view], zone, {view: listener} if listener else None)
     aircraft = FileTopic.replaying(AIRCRAFT_MESSAGES, raw_folder) if "positions" in view.inputs else None
     weather = FileTopic.replaying(WEATHER_MESSAGES, raw_folder) if "reports" in view.inputs else None
     wait_for(layer.start(aircraft, weather))
@@ -79,7 +72,7 @@ def place_current_weather(spark: SparkSession, raw_folder: str) -> DataFrame:
 
 def position_airport(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Give every live position its nearest airport."""
-    layer = SpeedLayer(spark, run_folder(spark, "speed-layer"), [], RawZone(spark, raw_folder).airports)
+    layer = SpeedLayer(spark, run_folder(spark, "speed-layer"), [], RawZone(spark, raw_folder))
     wait_for(layer.start(aircraft=FileTopic.replaying(AIRCRAFT_MESSAGES, raw_folder)))
     return layer.positions.read().select("icao24", "time_position", "airport_code", "airport_name", "distance_km")
 

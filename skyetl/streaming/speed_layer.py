@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyetl.cleaning.messages import LIVE_POSITIONS, LIVE_REPORTS, aircraft_events, weather_events
+from skyetl.cleaning.zone import RawZone
 from skyetl.functions.clock import HOUR
 from skyetl.plans.traffic import MAX_EARLY, MAX_LATE, locate_positions, locate_reports
 from skyetl.runtime import run_together, staged
@@ -64,22 +65,23 @@ EVENT_COUNTS = TableSpec(
 
 
 class SpeedLayer:
-    """Keeps ``views`` under ``folder``. Without ``airports``, nothing is given an airport."""
+    """Keeps ``views`` under ``folder``.
+
+    Every batch reads the airports and the timetable anew from ``zone``, so a running stream
+    picks up their updates. Without a zone, nothing is given an airport.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
         views: Sequence[LiveView],
-        airports: DataFrame | None = None,
-        timetable: DataFrame | None = None,
+        zone: RawZone | None = None,
         listeners: Mapping[LiveView, ChangeListener] | None = None,
     ) -> None:
-        if timetable is None and any("timetable" in view.inputs for view in views):
-            raise ValueError("Delays can only be estimated with a timetable.")
-        self.spark, self.folder, self.views = spark, folder, views
-        self.airports = empty_frame(spark, AIRPORTS.columns) if airports is None else airports
-        self.timetable = timetable
+        if zone is None and any("timetable" in view.inputs for view in views):
+            raise ValueError("Delays can only be estimated with the timetable of a raw zone.")
+        self.spark, self.folder, self.views, self.zone = spark, folder, views, zone
         self.listeners = listeners or {}
         self.positions = KeyedTable(spark, folder, LOCATED_POSITIONS)
         self.reports = KeyedTable(spark, folder, LOCATED_REPORTS)
@@ -109,11 +111,14 @@ class SpeedLayer:
         jobs = {view.table.name: partial(self._refresh, view, changed, batch_id) for view in self.views}
         run_together(self.spark, {**jobs, EVENT_COUNTS.name: partial(self._count, stored, batch_id)})
 
+    def _airports(self) -> DataFrame:
+        return self.zone.airports if self.zone else empty_frame(self.spark, AIRPORTS.columns)
+
     def _store_positions(self, messages: DataFrame) -> UpsertReport:
-        return self.positions.upsert(locate_positions(aircraft_events(messages), self.airports, "airport_name"))
+        return self.positions.upsert(locate_positions(aircraft_events(messages), self._airports(), "airport_name"))
 
     def _store_reports(self, messages: DataFrame) -> UpsertReport:
-        return self.reports.upsert(locate_reports(weather_events(messages), self.airports))
+        return self.reports.upsert(locate_reports(weather_events(messages), self._airports()))
 
     def _count(self, stored: Mapping[str, UpsertReport], batch_id: int) -> None:
         counts = [(topic, report.rows_valid, report.rows_rejected) for topic, report in stored.items()]
@@ -126,7 +131,7 @@ class SpeedLayer:
         departs, arrives = (
             F.col(name).between(earliest, latest) for name in ("scheduled_departure", "scheduled_arrival")
         )
-        return self.timetable.where(departs | arrives)
+        return self.zone.timetable.where(departs | arrives)
 
     def _refresh(self, view: LiveView, changed: Mapping[str, Collection[int]], batch_id: int) -> None:
         hours = view.hours_affected_by([hour for name in view.inputs for hour in changed.get(name, ())])

@@ -76,6 +76,7 @@ def test_a_failing_job_says_why_and_ends_with_status_1(run, caplog):
     run("load-stations --input {out}/nowhere --lake {out}", status=1)
     assert "No folder of station files found at" in caplog.text
     run("ingest --lake {out}", status=1)
+    run("show weather_rt --lake {out}/mistyped", status=1)
 
 
 def test_land(spark, run, inputs, tmp_path):
@@ -134,6 +135,14 @@ def test_training_and_scoring(run, stored):
     assert stored("analytics_live_delay_scores", "airport_code") == {("HUB",)}
 
 
+def test_archived_topics_feed_the_reports(run, stored):
+    for _ in range(2):
+        run(f"archive {TOPICS} --raw {{out}} --once")
+    assert stored("aircraft_messages.parquet", "value") == {(TAKEOFF,)}
+    run("report place_current_weather --raw {out} --output {out}/current")
+    assert stored("current", "weather_main") == {("Snow",)}
+
+
 def test_ingest_show_and_compact(run, stored, capsys):
     run(f"ingest {TOPICS} --lake {{out}} {ALL_SO_FAR}")
     run(f"current-weather {WEATHER} --lake {{out}} {ALL_SO_FAR}")

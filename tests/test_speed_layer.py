@@ -5,16 +5,17 @@ import json
 import pytest
 
 from skyetl.cleaning.zone import RawZone
+from skyetl.plans.loads import land
 from skyetl.plans.traffic import join_tracks
-from skyetl.sources.raw import AIRCRAFT_MESSAGES, WEATHER_MESSAGES
+from skyetl.sources.raw import AIRCRAFT_MESSAGES, AIRPORTS, TIMETABLE, WEATHER_MESSAGES
 from skyetl.sources.topics import KEYED_MESSAGE_COLUMNS, FileTopic
 from skyetl.streaming import views
 from skyetl.streaming.publishing import KpiPublisher, consume_kpis
-from skyetl.streaming.runner import wait_for
+from skyetl.streaming.runner import Pace, wait_for
 from skyetl.streaming.speed_layer import SpeedLayer
 from tests.support.comparison import assert_matches, assert_matches_sql, values_of
 from tests.support.feeds import MIDNIGHT, Feed, aircraft_message, forget_last_commit, halves, instant, vector
-from tests.support.frames import data_files
+from tests.support.frames import data_files, frame
 
 CROSS_CHECKS = {
     "airport_risk_levels": views.AIRPORT_RISKS,
@@ -30,7 +31,7 @@ CROSS_CHECKS = {
 def publishing_layer(zone, folder, kept):
     topic = FileTopic(str(folder / "kpis"), columns=KEYED_MESSAGE_COLUMNS)
     listeners = {views.AIRPORT_KPI: KpiPublisher(topic)}
-    return SpeedLayer(zone.spark, str(folder / "lake"), kept, zone.airports, zone.timetable, listeners)
+    return SpeedLayer(zone.spark, str(folder / "lake"), kept, zone, listeners)
 
 
 def consumed(layer):
@@ -91,3 +92,22 @@ def test_a_correction_withdraws_a_takeoff_and_leaves_distant_hours_alone(spark,
     for kpis in (consumed(layer), layer.read(views.AIRPORT_KPI)):
         assert values_of(kpis, "window_start", "movements") == {(instant(0), 1)}
     assert first_hour and data_files(table, str(MIDNIGHT // 3600)) == first_hour
+
+
+def test_a_running_stream_picks_up_a_new_timetable(spark, zones, tmp_path):
+    zone = RawZone(spark, str(tmp_path / "raw"))
+    land(AIRPORTS.read(spark, zones["odd"]), AIRPORTS, zone.folder)
+    layer = SpeedLayer(spark, str(tmp_path / "lake"), [views.DELAY_ESTIMATES], zone)
+    aircraft, weather = Feed(tmp_path / "aircraft"), Feed(tmp_path / "weather")
+    stream = layer.start(aircraft.topic, weather.topic, Pace(every_seconds=0.5, attempts=1))
+    try:
+        for leg_id, due in ((1, 0), (2, 1440)):
+            leg = (leg_id, "ZZZ1", "HUB", "TWN", instant(due), None)
+            land(frame(spark, TIMETABLE.columns, [leg]), TIMETABLE, zone.folder)
+            aircraft.send(aircraft_message(vector("abc", due, on_ground=True), vector("abc", due + 5)))
+            # The first call may return for a look at the topic that began before the message came.
+            stream.processAllAvailable()
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert values_of(layer.read(views.DELAY_ESTIMATES), "leg_id", "delay_seconds") == {(1, 300), (2, 300)}
