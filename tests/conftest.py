@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future
 
 import pytest
 from pyspark.sql import SparkSession
@@ -12,6 +13,7 @@ from skyetl.runtime import build_session, local_settings
 from skyetl.sinks.stores import Lake
 from tests.support.frames import write_zone
 from tests.support.odd_zone import odd_tables
+from tests.support.reports import Case, Result, started
 
 
 @pytest.fixture(scope="session")
@@ -44,6 +46,21 @@ def zones(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     }
 
 
+@pytest.fixture(scope="session", autouse=True)
+def running_queries(request, spark: SparkSession, zones: dict[str, str]) -> Iterator[dict[Case, Future]]:
+    """Starts, before the first test, the queries whose ``result`` the selected tests ask for."""
+    items = [item for item in request.session.items if "result" in item.fixturenames]
+    with started(spark, zones, [item.callspec.params["result"] for item in items]) as futures:
+        yield futures
+
+
+@pytest.fixture
+def result(request, running_queries: dict[Case, Future], zones: dict[str, str]) -> Result:
+    """One case of a test that is marked with ``results_of``."""
+    zone, query = request.param
+    return Result(query.__name__, zone, zones[zone], running_queries[zone, query].result())
+
+
 @pytest.fixture
 def lake(spark: SparkSession, tmp_path) -> Lake:
     """An empty lake."""

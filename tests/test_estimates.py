@@ -7,14 +7,12 @@ import pytest
 
 from skyetl.cleaning.zone import RawZone
 from skyetl.learning.airport_profiles import cause_clusters
-from skyetl.reports import REPORTS
+from skyetl.learning.queries import airport_cause_clusters, weather_effect_fit
+from skyetl.plans.queries import delay_percentiles_approx, delay_spread_rank, station_climate_approx
 from skyetl.runtime import session_settings
+from skyetl.streaming.queries import distinct_aircraft_approx
 from tests.support.comparison import assert_same_rows, rows_of, run_sql
-
-
-@pytest.fixture(params=["odd", "medium"])
-def raw(request, zones):
-    return zones[request.param]
+from tests.support.reports import results_of
 
 
 def assert_within_rank_error(estimates, exact, fractions):
@@ -31,69 +29,75 @@ def assert_within_rank_error(estimates, exact, fractions):
             assert (values < estimate).mean() - 0.01 <= fraction <= (values <= estimate).mean() + 0.01
 
 
-def test_delay_percentiles_are_within_one_percent_in_rank(spark, raw):
+@results_of([delay_percentiles_approx], "odd", "medium")
+def test_delay_percentiles_are_within_one_percent_in_rank(result):
     exact = """
         SELECT ciudad_origen, date_trunc('month', fecha_vuelo)::DATE AS month_start, list(retraso_llegada)
         FROM ${dated_flights} WHERE retraso_llegada IS NOT NULL GROUP BY ROLLUP (ciudad_origen, month_start)
     """
-    assert_within_rank_error(REPORTS["delay_percentiles_approx"](spark, raw), run_sql(raw, exact), (0.5, 0.9, 0.99))
+    assert_within_rank_error(result.table, run_sql(result.raw, exact), (0.5, 0.9, 0.99))
 
 
-def test_station_climate_is_within_one_percent_in_rank(spark, raw):
+@results_of([station_climate_approx], "odd", "medium")
+def test_station_climate_is_within_one_percent_in_rank(result):
     exact = """
         SELECT estacion_m, month(fecha_medicion), measure, list(amount)
         FROM ${station_observations} UNPIVOT (amount FOR measure IN (temp_ambiente, velocidad_viento, visibilidad))
         GROUP BY ALL
     """
-    assert_within_rank_error(REPORTS["station_climate_approx"](spark, raw), run_sql(raw, exact), (0.05, 0.5, 0.95))
+    assert_within_rank_error(result.table, run_sql(result.raw, exact), (0.05, 0.5, 0.95))
 
 
-def test_distinct_aircraft_are_within_a_tenth(spark, raw):
-    exact = {row[:4]: row[4] for row in rows_of(run_sql(raw, "FROM ${exact_traffic_density}"))}
-    estimated = {row[:4]: row[4] for row in rows_of(REPORTS["distinct_aircraft_approx"](spark, raw))}
+@results_of([distinct_aircraft_approx], "odd", "medium")
+def test_distinct_aircraft_are_within_a_tenth(result):
+    exact = {row[:4]: row[4] for row in rows_of(run_sql(result.raw, "FROM ${exact_traffic_density}"))}
+    estimated = {row[:4]: row[4] for row in rows_of(result.table)}
     assert estimated == pytest.approx(exact, rel=0.1, abs=2)
 
 
-def test_delay_spread_rank_is_the_fixed_point_of_page_rank(spark, raw):
+@results_of([delay_spread_rank], "odd", "medium")
+def test_delay_spread_rank_is_the_fixed_point_of_page_rank(result):
     late = """
         SELECT origin_airport, dest_airport FROM ${current_flights}
         WHERE arrival_delay_min >= 15 AND origin_airport <> dest_airport
     """
-    flights = rows_of(run_sql(raw, late))
+    flights = rows_of(run_sql(result.raw, late))
     sent, received = (Counter(ends) for ends in zip(*flights, strict=True))
     airports, routes = sorted(sent | received), Counter(flights)
     size = len(airports)
     passed = [[routes[to, of] / received[of] if received[of] else 1 / size for of in airports] for to in airports]
     scores = np.linalg.solve(np.eye(size) - 0.85 * np.array(passed), np.full(size, 0.15 / size))
     assert_same_rows(
-        rows_of(REPORTS["delay_spread_rank"](spark, raw)),
+        rows_of(result.table),
         [(airport, sent[airport], received[airport], score) for airport, score in zip(airports, scores, strict=True)],
     )
 
 
-def test_weather_effects_are_the_least_squares_fit(spark, raw):
+@results_of([weather_effect_fit], "odd", "medium")
+def test_weather_effects_are_the_least_squares_fit(result):
     observed = """
         SELECT origin_airport, list([1, precip_mm, wind_speed_kt, visibility_km, arrival_delay_min])
         FROM ${flights_with_plausible_weather}
         WHERE precip_mm + wind_speed_kt + visibility_km IS NOT NULL
         GROUP BY 1 HAVING count(*) >= 30
     """
-    matrices = {airport: np.array(rows) for airport, rows in rows_of(run_sql(raw, observed))}
+    matrices = {airport: np.array(rows) for airport, rows in rows_of(run_sql(result.raw, observed))}
     assert matrices
     assert_same_rows(
-        rows_of(REPORTS["weather_effect_fit"](spark, raw)),
+        rows_of(result.table),
         [(airport, len(rows), *np.linalg.lstsq(rows[:, :-1], rows[:, -1])[0]) for airport, rows in matrices.items()],
     )
 
 
-def test_cause_clusters_are_a_repeatable_local_optimum(spark, raw):
-    rows = sorted(rows_of(REPORTS["airport_cause_clusters"](spark, raw)))
+@results_of([airport_cause_clusters], "odd", "medium")
+def test_cause_clusters_are_a_repeatable_local_optimum(spark, result):
+    rows = sorted(rows_of(result.table))
     minutes = """
         SELECT airport, sum(greatest(carrier_delay, 0)), sum(greatest(weather_delay, 0)), sum(greatest(nas_delay, 0)),
             sum(greatest(security_delay, 0)), sum(greatest(late_aircraft_delay, 0))
         FROM ${monthly_facts} GROUP BY 1
     """
-    totals = {airport: np.array(causes) for airport, *causes in rows_of(run_sql(raw, minutes)) if any(causes)}
+    totals = {airport: np.array(causes) for airport, *causes in rows_of(run_sql(result.raw, minutes)) if any(causes)}
     assert_same_rows([row[:-1] for row in rows], [(airport, *each / each.sum()) for airport, each in totals.items()])
 
     shares, clusters = np.array([row[1:-1] for row in rows]), np.array([row[-1] for row in rows])
@@ -102,4 +106,4 @@ def test_cause_clusters_are_a_repeatable_local_optimum(spark, raw):
     distances = np.linalg.norm(shares[:, None] - means, axis=2)
     assert (distances[np.arange(len(rows)), clusters] <= distances.min(axis=1) + 0.01).all()
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        assert_same_rows(rows_of(cause_clusters(RawZone(spark, raw).facts.repartition(7))), rows)
+        assert_same_rows(rows_of(cause_clusters(RawZone(spark, result.raw).facts.repartition(7))), rows)

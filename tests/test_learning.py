@@ -11,6 +11,7 @@ from skyetl.cleaning.zone import RawZone
 from skyetl.learning import delay_models, queries
 from skyetl.learning.training_sets import labelled_flights, write_training_sets
 from tests.support.comparison import assert_matches_sql, assert_same_rows, rows_of, run_sql
+from tests.support.reports import results_of
 
 
 @pytest.fixture(scope="module")
@@ -65,9 +66,9 @@ def test_a_history_without_weather_delays_still_gives_probabilities(spark, zones
     assert len(chances) and ((chances >= 0) & (chances < 0.1)).all()
 
 
-def test_live_scores_cover_the_reports_from_airports_and_rise_in_fog(spark, zones):
-    raw = zones["medium"]
-    scores = queries.live_delay_scoring(spark, raw).toArrow()
+@results_of([queries.live_delay_scoring], "medium")
+def test_live_scores_cover_the_reports_from_airports_and_rise_in_fog(result):
+    raw, scores = result.raw, result.table
     at_airports = "SELECT lat, lon, dt, airport_code FROM ${located_reports} WHERE airport_code IS NOT NULL"
     assert_matches_sql(scores.drop_columns("probability"), raw, at_airports)
     chances = {row[:3]: row[-1] for row in rows_of(scores)}

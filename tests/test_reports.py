@@ -1,32 +1,23 @@
 """Every report that SQL can state gives the rows of that SQL, on sample, odd and empty tables."""
 
-import pytest
-
 from skyetl import crosscheck
 from skyetl.reports import REPORTS
-from tests.support.comparison import assert_matches, computed_ahead
+from tests.support.comparison import assert_matches
+from tests.support.reports import results_of
 
-CASES = [(zone, name) for zone in ("odd", "small", "empty") for name in REPORTS if crosscheck.has_statement(name)]
-CASES += [("empty", name) for name in REPORTS if not crosscheck.has_statement(name)]
+STATED = [report for name, report in REPORTS.items() if crosscheck.has_statement(name)]
+OTHERS = [report for report in REPORTS.values() if report not in STATED]
 
 # These describe the tables or the run, so they have rows even where the tables have none.
 ALWAYS_FILLED = ("data_catalog", "platform_run_metrics")
 
 
-@pytest.fixture(scope="module")
-def results(request, spark, zones):
-    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
-    with computed_ahead(selected, lambda case: REPORTS[case[1]](spark, zones[case[0]]).toArrow()) as futures:
-        yield futures
+@results_of(STATED, "odd", "small", "empty")
+def test_report_matches_its_sql(result):
+    rows = assert_matches(result.table, result.raw, result.name)
+    assert rows or result.zone != "odd", "the odd tables must give every report something to work on"
 
 
-@pytest.mark.parametrize("case", CASES, ids="-".join)
-def test_report(results, zones, case):
-    zone, name = case
-    result = results[case].result()
-    if crosscheck.has_statement(name):
-        assert_matches(result, zones[zone], name)
-    else:
-        assert bool(result.num_rows) == (name in ALWAYS_FILLED)
-    if zone == "odd":
-        assert result.num_rows, "the odd tables must give every report something to work on"
+@results_of(OTHERS, "empty")
+def test_report_copes_with_empty_tables(result):
+    assert bool(result.table.num_rows) == (result.name in ALWAYS_FILLED)

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from skyetl.sinks.keyed import KeyedTable, RunningTotals
+from skyetl.sinks.keyed import RunningTotals
 from skyetl.sinks.partitioned import PartitionedTable
 from skyetl.sinks.spec import TableSpec, by_month
 from skyetl.sinks.stores import Connector
@@ -76,12 +76,12 @@ def test_a_merge_that_dies_while_swapping_loses_no_stored_row(lake, rows, monkey
     table = lake.table(DAILY)
     table.upsert(rows(("kept", JAN, 1, 1), ("fixed", JAN, 2, 2)))
 
-    def die_after_dropping_the_old_files(self, _balanced):
-        shutil.rmtree(Path(self.path, "part_month=202301"))
+    def die_after_dropping_the_old_files(_balanced):
+        shutil.rmtree(Path(table.path, "part_month=202301"))
         raise OSError("the job was killed")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="killed"):
-        patch.setattr(KeyedTable, "_replace_filled", die_after_dropping_the_old_files)
+        patch.setattr(table, "_replace_filled", die_after_dropping_the_old_files)
         table.upsert(rows(("fixed", JAN, 3, 3), ("new", FEB, 4, 4)))
     table.upsert(rows(("fixed", JAN, 3, 3), ("new", FEB, 4, 4)))
     assert contents(table) == {("kept", JAN, 1), ("fixed", JAN, 3), ("new", FEB, 4)}
