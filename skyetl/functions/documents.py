@@ -16,8 +16,8 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "col
 
 
 def _enclosed(text: ColumnLike) -> Column:
-    """The parsers stop at the end of the first value; enclosing it exposes trailing text."""
-    return F.concat(F.lit('{"body":'), text, F.lit("}"))
+    """The parsers ignore what follows the first value. As a list entry, the text must end with it."""
+    return F.concat(F.lit('{"entries":['), text, F.lit('],"ended":true}'))
 
 
 def json_object(text: ColumnLike, fields: str) -> Column:
@@ -26,13 +26,14 @@ def json_object(text: ColumnLike, fields: str) -> Column:
     A wrongly typed field, such as ``71.0`` for an integer, is null while the others survive.
     """
 
-    def body(parsed: Column) -> Column:
+    def only_entry(parsed: Column) -> Column:
         is_json = parsed["fault"].isNull() | F.try_parse_json(_enclosed(text)).isNotNull()
-        return F.when(is_json, parsed["body"])
+        is_alone = parsed["ended"] & (F.size(parsed["entries"]) == 1)
+        return F.when(is_alone & is_json, F.get(parsed["entries"], 0))
 
-    # As the argument of a lambda, the parse is evaluated once for both of its uses.
-    parsed = F.from_json(_enclosed(text), f"body struct<{fields}>, fault string", _STRICT)
-    return F.transform(F.array(parsed), body)[0]
+    # As the argument of a lambda, the parse is evaluated once for all its uses.
+    parsed = F.from_json(_enclosed(text), f"entries array<struct<{fields}>>, ended boolean, fault string", _STRICT)
+    return F.transform(F.array(parsed), only_entry)[0]
 
 
 def salvaged_list(text: ColumnLike, field: str, element_type: str) -> Column:

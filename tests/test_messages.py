@@ -1,5 +1,7 @@
 """Decoding the live feeds. The damaged messages are made up for the tests."""
 
+import json
+
 import pytest
 
 from skyetl.cleaning.messages import LIVE_POSITIONS, LIVE_REPORTS, aircraft_events, final_positions, weather_events
@@ -79,6 +81,29 @@ def test_weather_outcomes_name_the_first_missing_key_part(spark):
     assert values_of(weather_events(messages(spark, *outcomes)), "payload", "outcome") == set(outcomes.items())
 
 
+def is_json_object(text):
+    try:
+        return isinstance(json.loads(text), dict)
+    except ValueError:
+        return False
+
+
+@pytest.mark.parametrize(
+    ("decode", "whole"),
+    [(aircraft_events, aircraft_message(vector("abc", 0), vector("def", 0))), (weather_events, weather_message(0))],
+    ids=["aircraft", "weather"],
+)
+def test_exactly_the_damaged_messages_that_are_no_json_object_are_unreadable(spark, decode, whole):
+    places = range(len(whole) + 1)
+    damaged = [whole[:place] for place in places]
+    damaged += [whole[:place] + noise + whole[place + 1 :] for place in places for noise in ("", *'x",:[]{}')]
+    damaged += [whole * 2, f"{whole},{whole}", f'{whole},"more":1', whole + "]}"]
+    unreadable = decode(messages(spark, *damaged)).where("outcome = 'unreadable'")
+    assert {text for (text,) in rows_of(unreadable.select("payload"))} == {
+        text for text in damaged if not is_json_object(text)
+    }
+
+
 def test_kafka_records_decode_like_landed_messages(spark):
     columns = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
     kafka = frame(spark, columns, [(None, aircraft_message(vector("äbc", 0)).encode(), 2, 41, instant(1))])
