@@ -26,6 +26,21 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its file system, which means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def new_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder that must not exist yet, and return its ``qualified`` path."""
+    system, location = _locate(spark, path)
+    if system.exists(location):
+        raise FileExistsError(f"{path} exists already.")
+    system.mkdirs(location)
+    return qualified(spark, path)
+
+
 def matches_any(spark: SparkSession, pattern: str) -> bool:
     """Whether a glob pattern matches at least one file or folder."""
     system, location = _locate(spark, pattern)
