@@ -6,9 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyetl.functions import named
-from skyetl.llm import decontamination, mixing, recipe, sharding, simhash, substrings, url_rules
+from skyetl.llm import (
+    decontamination,
+    main_text,
+    mixing,
+    neighbours,
+    recipe,
+    sharding,
+    simhash,
+    substrings,
+    toxicity,
+    url_rules,
+    warc_files,
+    warc_records,
+)
 from skyetl.llm.columns import utf8
 from skyetl.llm.recipe import read_table
+from skyetl.runtime import run_folder
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,6 +53,37 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", *items, "contaminated")
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each page as plain text."""
+    return main_text.extract_main_text(read_table(spark, folder, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive the pages as whole-file gzip streams, normalise those, and read every page back by the index."""
+    work = run_folder(spark, "warc")
+    records = warc_records.page_records(read_table(spark, folder, "pages"), recipe.REVISIT_FROM_BYTES)
+    warc_records.write_whole_file_archives(records, f"{work}/whole")
+    warc_files.normalise_archives(spark, f"{work}/whole", f"{work}/normalised")
+    return warc_records.archived_pages(warc_files.fetch_records(warc_files.read_index(spark, f"{work}/normalised")))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, by a model that has not seen the held-out labels."""
+    docs = read_table(spark, folder, "documents")
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, recipe.training_labels(spark, folder)))
+    predicted = (F.col("score") >= recipe.TOXIC_FROM).cast("int")
+    return scored.select(
+        "doc_id", *named(held_out=recipe.held_out(), score="score", predicted=predicted, n_passages=F.size("passages"))
+    )
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest other embeddings of every hundredth one."""
+    embeddings = read_table(spark, folder, "embeddings")
+    asked = embeddings.where(F.col("vec_id") % recipe.QUERY_EVERY == 0)
+    return neighbours.nearest_neighbours(neighbours.build_index(embeddings), asked, recipe.NEIGHBOURS)
+
+
 def shard_layout(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shard and slot, with its stored size and checksum. Shards are equal in rows."""
     records = read_table(spark, folder, "documents").select(

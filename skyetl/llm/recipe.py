@@ -24,6 +24,7 @@ URL_RULES = {
     "com/de/": BLOCK,
 }
 
+REVISIT_FROM_BYTES = 100
 BENCHMARK_WINDOW = 10
 PASSAGE_WORDS = 50
 TOXIC_FROM = 0.3
@@ -43,3 +44,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def held_out() -> Column:
     """Whether a ``doc_id`` is in the quarter whose labels no model may learn from."""
     return holds(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2)
+
+
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels that are not ``held_out``."""
+    return read_table(spark, folder, "labels").where(~held_out())

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from skyetl.functions import named
 from skyetl.llm.columns import Worksheet, all_columns, utf8
+from skyetl.llm.words import shingles
 from skyetl.operators.graph import connected_components
 from skyetl.runtime import materialize
 
@@ -33,10 +34,7 @@ LARGEST_DISTANCE = 3
 
 
 def _fingerprint(text: bytes, shingle_words: int, seed: int) -> int:
-    words = text.lower().split()
-    width = min(shingle_words, len(words))
-    shingles = map(b" ".join, zip(*[words[offset:] for offset in range(width)], strict=False))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(seed)), "<u8")
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles(text, shingle_words), repeat(seed)), "<u8")
     votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
     return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes(), "little", signed=True)
 

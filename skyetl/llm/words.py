@@ -48,6 +48,12 @@ def split_words(texts: Sequence[bytes]) -> Words:
     return Words(encoded.dictionary, encoded.indices.to_numpy(), bounds, starts, lengths)
 
 
+def shingles(text: bytes, width: int) -> Iterator[bytes]:
+    """Every run of ``width`` words between ASCII white space, with A-Z lower-cased; of fewer words, the one run."""
+    words = text.lower().split()
+    return map(b" ".join, zip(*[words[offset:] for offset in range(min(width, len(words)))], strict=False))
+
+
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where pieces of these lengths start when laid end to end, and where the last ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)

@@ -9,7 +9,7 @@ from skyetl.llm.statements import statement
 from tests.llm.conftest import SCHEMAS
 from tests.support.comparison import assert_same_rows, rows_of
 
-STATED = [queries.url_verdicts, queries.benchmark_overlap, queries.repeated_passages]
+STATED = [queries.url_verdicts, queries.benchmark_overlap, queries.warc_round_trip, queries.repeated_passages]
 
 
 @pytest.mark.parametrize("query", STATED)
