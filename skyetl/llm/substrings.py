@@ -8,7 +8,7 @@ about every fifth word, and still every repeated window holds an anchor that its
 Shared anchors are then extended to both sides, to the windows that contain them, and a window is
 removed if an earlier document has it. Extensions meet by their 128-bit hash and not pair by pair,
 so a passage in a million documents costs a million rows, and a task sends each hash on only once
-per portion of texts.
+per portion of texts. Of equal texts only the earliest is searched; the others lose all their windows.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from skyetl.functions import named
 from skyetl.llm.columns import utf8
 from skyetl.llm.words import in_portions, merge_spans, offsets_of
+from skyetl.runtime import materialize
 
 # Odd multipliers of the rolling hash, one for each half of a word's 128-bit hash.
 _MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4D)
@@ -95,9 +97,19 @@ class _Portion:
         return pa.record_batch(columns).take(np.argsort(starts))
 
 
+def _with_copies_marked(texts: DataFrame) -> DataFrame:
+    """Add ``is_copy``: whether a smaller id has the same text."""
+    digests = materialize(texts.select(*_ROW, F.unhex(F.sha2("text", 256)).alias("digest")))
+    earliest = digests.groupBy("digest").agg(*named(earliest=F.min("doc_id"), latest=F.max("doc_id")))
+    copies = digests.join(materialize(earliest.where("earliest < latest")), "digest").where("earliest < doc_id")
+    copies = materialize(copies.select(*_ROW, F.lit(True).alias("is_copy")).distinct())
+    return texts.join(copies, _ROW, "left").fillna({"is_copy": False})
+
+
 def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, _Portion]]:
+    """The documents that are no copies and have an id and, once they are joined with them, marks."""
     for batch in batches:
-        batch = batch.drop_null()
+        batch = batch.filter(pc.invert(batch["is_copy"])).drop_null()
         for rows, texts in in_portions(batch["text"], _PORTION_BYTES):
             yield batch[rows], _Portion(batch[rows], texts)
 
@@ -157,9 +169,9 @@ def _marks(texts: DataFrame, sight: Callable, hashes: list[str], chosen: Column)
     )
 
 
-def _without_windows(text: bytes, marks: pa.ListScalar, window: int) -> dict:
+def _without_windows(text: bytes, is_copy: bool, marks: pa.ListScalar, window: int) -> dict:
     words = text.split()
-    starts = _positions(marks) if marks.is_valid else np.empty(0, np.int64)
+    starts = _positions(marks) if marks.is_valid else np.arange(len(words) - window + 1 if is_copy else 0)
     spans, count = merge_spans(starts, starts + window), len(words)
     for start, end in reversed(spans):
         del words[start:end]
@@ -182,11 +194,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, cover: Differenc
     if cover.period > window:
         raise ValueError(f"A window of {window} words needs a cover with a period of at most {window}.")
     texts = docs.select(*named(doc_id=F.col("doc_id").cast("long"), version=F.hash(utf8("text")), text=utf8("text")))
+    texts = _with_copies_marked(texts)
 
     @F.arrow_udf(from_arrow_type(_RESULT))
-    def cut_out(texts: pa.Array, marks: pa.Array) -> pa.Array:
-        rows = zip(texts, marks, strict=True)
-        return pa.array([_without_windows(text.as_py(), marked, window) for text, marked in rows], _RESULT)
+    def cut_out(texts: pa.Array, copies: pa.Array, marks: pa.Array) -> pa.Array:
+        rows = zip(texts, copies.to_pylist(), marks, strict=True)
+        return pa.array([_without_windows(text.as_py(), *found, window) for text, *found in rows], _RESULT)
 
     # Both joins keep all texts, so that they read one and the same shuffle of them.
     earlier, later = F.col("has_earlier"), F.col("has_later")
@@ -194,7 +207,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, cover: Differenc
     repeated = _marks(texts.join(shared, _ROW, "left"), partial(_extensions, cover, window), ["high", "low"], earlier)
     return (
         texts.join(repeated, _ROW, "left")
-        .select("doc_id", cut_out("text", "marks").alias("result"))
+        .select("doc_id", cut_out("text", "is_copy", "marks").alias("result"))
         .select("doc_id", "result.*")
         .withColumn("kept_text", F.col("kept_text").cast("string"))
     )
