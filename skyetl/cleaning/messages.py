@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from skyetl.functions import ColumnLike, first_that_holds, holds, named
 from skyetl.functions.clock import from_epoch
-from skyetl.functions.documents import json_object, json_text, salvaged_list
-from skyetl.functions.parsing import whole_number
+from skyetl.functions.documents import json_object, json_text, plain_spelling, salvaged_list
+from skyetl.functions.parsing import finite_number, truth_value, whole_number
 from skyetl.operators.versions import latest_per_key
 from skyetl.runtime import spread
 from skyetl.schema import column_types
@@ -35,7 +35,7 @@ LIVE_POSITIONS = TableSpec(
     """,
     partitioning=by_hour("time_position"),
     key=("icao24", "time_position"),
-    version=("msg_offset", "event_index"),
+    version=("log_order", "msg_offset", "event_index"),
     newest_first="time_position",
 )
 
@@ -49,7 +49,7 @@ LIVE_REPORTS = TableSpec(
     """,
     partitioning=by_hour("dt"),
     key=("lat", "lon", "dt"),
-    version=("msg_offset",),
+    version=("log_order", "msg_offset"),
     newest_first="dt",
 )
 
@@ -68,8 +68,12 @@ _VECTOR_PLACES = {
     "geo_altitude": 13,
 }
 
-# How the JSON reader spells a large number with a fraction when it turns it into text.
-_RESPELLED_NUMBER = r"\A-?[0-9]\.[0-9]+E[0-9]+\z"
+_ENTRY_PARSERS = {
+    "string": lambda text: text,
+    "double": finite_number,
+    "boolean": truth_value,
+    "timestamp": lambda text: from_epoch(whole_number(text, "bigint")),
+}
 
 # The stored parts of a weather message. Its list of sky conditions may hold entries of any type.
 _WEATHER_MESSAGE = """
@@ -95,16 +99,40 @@ def with_document(messages: DataFrame, fields: str) -> DataFrame:
     return spread(messages, "msg_offset").withColumn("document", _once(json_object("value", fields)))
 
 
+def _with_log_order(messages: DataFrame) -> DataFrame:
+    """Add ``log_order``, which ranks messages before their offset does.
+
+    Offsets of different topic partitions say nothing about each other. In a partitioned topic the
+    message that was received later wins, and within a millisecond the higher partition. A topic
+    without partitions is ordered by its offsets alone.
+    """
+    partition = F.col("topic_partition") if "topic_partition" in messages.columns else F.lit(None)
+    return messages.withColumn("log_order", F.coalesce(F.unix_millis("received_at") * 2**20 + partition, F.lit(0)))
+
+
 def _outcome(**faults: Column) -> Column:
     return F.coalesce(first_that_holds(faults), F.lit(ACCEPTED))
 
 
 def _vector_field(vector: ColumnLike, name: str) -> Column:
-    text, data_type = F.get(vector, _VECTOR_PLACES[name]), column_types(LIVE_POSITIONS.columns)[name]
-    if data_type != "timestamp":
-        return text.try_cast(data_type)
-    respelled = F.when(text.rlike(_RESPELLED_NUMBER), text.try_cast("double").try_cast("bigint"))
-    return from_epoch(F.coalesce(whole_number(text, "bigint"), respelled))
+    return _ENTRY_PARSERS[column_types(LIVE_POSITIONS.columns)[name]](F.get(vector, _VECTOR_PLACES[name]))
+
+
+@cache
+def _states_with_times_as_written() -> Column:
+    """The JSON reader respells numbers that are no integers, so ``1.7e9`` looks like ``1700000000.0``.
+
+    The few messages with such a time are parsed again, in a way that tells the two apart.
+    """
+    place = _VECTOR_PLACES["time_position"]
+
+    def restored(vector: Column, original: Column) -> Column:
+        time = plain_spelling(original, f"$[{place}]")
+        return F.transform(vector, lambda entry, index: F.when(index == place, time).otherwise(entry))
+
+    in_doubt = F.exists("states", lambda vector: F.get(vector, place).contains("."))
+    originals = salvaged_list("value", "states", "variant")
+    return F.when(in_doubt, F.zip_with("states", originals, restored)).otherwise(F.col("states"))
 
 
 def _has_key(vector: Column) -> Column:
@@ -132,6 +160,7 @@ def aircraft_events(messages: DataFrame) -> DataFrame:
     ``event_index`` is the vector's place in its message. A message without vectors gives one
     event of index 0. ``payload`` is the vector, or else the message, for a quarantine.
     """
+    messages = _with_log_order(messages)
     envelope = [name for name in messages.columns if name != "value"]
     salvaged = F.when(F.col("document").isNotNull(), salvaged_list("value", "states", "array<string>"))
     outcome = _outcome(
@@ -143,6 +172,7 @@ def aircraft_events(messages: DataFrame) -> DataFrame:
     return (
         with_document(messages, "states: array<array<string>>")
         .withColumn("states", _once(F.coalesce("document.states", salvaged)))
+        .withColumn("states", _once(_states_with_times_as_written()))
         .select(*envelope, "states", *_aircraft_message_facts())
         .select("*", F.posexplode_outer("states").alias("place", "vector"))
         .withColumns(_position_fields())
@@ -187,6 +217,7 @@ def _report_fields() -> dict[str, Column]:
 
 def weather_events(messages: DataFrame) -> DataFrame:
     """One event per message, in the columns of ``LIVE_REPORTS``. Wrongly typed fields are null."""
+    messages = _with_log_order(messages)
     envelope = [name for name in messages.columns if name != "value"]
     outcome = _outcome(
         unreadable=F.col("document").isNull(),

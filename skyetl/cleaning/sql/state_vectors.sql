@@ -11,13 +11,13 @@ SELECT
         AS time_position,
     v ->> '$[1]' AS callsign,
     v ->> '$[2]' AS origin_country,
-    TRY_CAST(v ->> '$[5]' AS DOUBLE) AS longitude,
-    TRY_CAST(v ->> '$[6]' AS DOUBLE) AS latitude,
-    TRY_CAST(v ->> '$[7]' AS DOUBLE) AS baro_altitude,
-    TRY_CAST(v ->> '$[8]' AS BOOLEAN) AS on_ground,
-    TRY_CAST(v ->> '$[9]' AS DOUBLE) AS velocity,
-    TRY_CAST(v ->> '$[10]' AS DOUBLE) AS true_track,
-    TRY_CAST(v ->> '$[13]' AS DOUBLE) AS geo_altitude,
+    TRY_CAST(regexp_extract(v ->> '$[5]', '^[ 0-9.eE+-]+$') AS DOUBLE) AS longitude,
+    TRY_CAST(regexp_extract(v ->> '$[6]', '^[ 0-9.eE+-]+$') AS DOUBLE) AS latitude,
+    TRY_CAST(regexp_extract(v ->> '$[7]', '^[ 0-9.eE+-]+$') AS DOUBLE) AS baro_altitude,
+    CASE lower(trim(v ->> '$[8]')) WHEN 'true' THEN true WHEN 'false' THEN false END AS on_ground,
+    TRY_CAST(regexp_extract(v ->> '$[9]', '^[ 0-9.eE+-]+$') AS DOUBLE) AS velocity,
+    TRY_CAST(regexp_extract(v ->> '$[10]', '^[ 0-9.eE+-]+$') AS DOUBLE) AS true_track,
+    TRY_CAST(regexp_extract(v ->> '$[13]', '^[ 0-9.eE+-]+$') AS DOUBLE) AS geo_altitude,
     msg_offset,
     place
 FROM vectors

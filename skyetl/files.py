@@ -47,6 +47,18 @@ def matches_any(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(location))
 
 
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the files and folders that a glob pattern matches."""
+    system, location = _locate(spark, pattern)
+    return [status.getPath().getName() for status in system.globStatus(location) or ()]
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The contents of a small text file, or None if there is none."""
     system, location = _locate(spark, path)

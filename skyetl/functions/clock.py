@@ -18,8 +18,8 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-# The epoch seconds of the years 1 to 9999.
-_EPOCH_SECONDS = (-62_135_596_800, 253_402_300_799)
+# A timestamp holds 292,000 years either way. This leaves a year of them for windows around an event.
+_MAX_EPOCH_SECONDS = (2**63 - 366 * DAY) // SECOND
 
 
 def wall_micros(wall_clock: ColumnLike) -> Column:
@@ -28,6 +28,11 @@ def wall_micros(wall_clock: ColumnLike) -> Column:
     return F.call_function("div", elapsed, F.expr("INTERVAL '0.000001' SECOND"))
 
 
+def wall_clock_at(micros: ColumnLike) -> Column:
+    """The wall clock of ``wall_micros``."""
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + as_column(micros) * F.expr("INTERVAL '0.000001' SECOND")
+
+
 def slot_of(micros: ColumnLike, width: int) -> Column:
     """The number of the slot of length ``width`` that holds the time; slot 0 starts in 1970."""
     micros = as_column(micros)
@@ -41,9 +46,9 @@ def floor_instant(instant: ColumnLike, width: int) -> Column:
 
 
 def from_epoch(seconds: ColumnLike) -> Column:
-    """The instant of epoch seconds; null outside the years 1 to 9999."""
+    """The instant of epoch seconds; null if no timestamp can hold it."""
     seconds = as_column(seconds)
-    return F.timestamp_seconds(F.when(seconds.between(*_EPOCH_SECONDS), seconds))
+    return F.timestamp_seconds(F.when(seconds.between(-_MAX_EPOCH_SECONDS, _MAX_EPOCH_SECONDS), seconds))
 
 
 def to_instant(wall_clock: ColumnLike, utc_offset_min: ColumnLike) -> Column:

@@ -45,3 +45,10 @@ def json_text(variant: ColumnLike, path: str) -> Column:
     """The value at ``path`` if it is a JSON string."""
     is_text = F.schema_of_variant(F.try_variant_get(variant, path, "variant")) == "STRING"
     return F.when(is_text, F.try_variant_get(variant, path, "string"))
+
+
+def plain_spelling(variant: ColumnLike, path: str) -> Column:
+    """The string at ``path``, or the whole part of a number there that was written without an exponent."""
+    kind = F.schema_of_variant(F.try_variant_get(variant, path, "variant"))
+    whole_part = F.try_variant_get(variant, path, "bigint").cast("string")
+    return F.when((kind == "BIGINT") | kind.startswith("DECIMAL"), whole_part).otherwise(json_text(variant, path))

@@ -6,6 +6,8 @@ rules allow, and a failing cast costs an exception per value.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,6 +37,17 @@ def whole_number(text: ColumnLike, data_type: str = "int") -> Column:
     return F.when(plain, whole_part.try_cast("double").try_cast(data_type))
 
 
+def finite_number(text: ColumnLike) -> Column:
+    """A decimal, optionally signed, padded or with an exponent. ``12f``, ``NaN`` and ``1e999`` give null."""
+    number = as_column(text).try_cast("double")
+    return F.when(_shaped(text, _PADDED_NUMBER) & (F.abs(number) < math.inf), number)
+
+
+def truth_value(text: ColumnLike) -> Column:
+    """``true`` or ``false`` in any case, optionally padded. ``y`` and ``1`` give null."""
+    return F.when(_shaped(text, " *(?i:true|false) *"), as_column(text).try_cast("boolean"))
+
+
 def is_reading(text: ColumnLike) -> Column:
     """Whether the text is digits with an optional dot and leading minus, and nothing else."""
     return _shaped(text, rf"-?{_UNSIGNED}")

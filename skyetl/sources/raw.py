@@ -1,7 +1,8 @@
 """The raw zone: a folder with one Parquet table, ``<name>.parquet``, per input dataset.
 
 Records of delivered files carry ``seq_no``, their order of arrival. A higher number is a later
-write, and rows with the same number are copies. Messages carry ``msg_offset`` likewise.
+write, and rows with the same number are copies. Messages carry ``msg_offset`` likewise, and
+``topic_partition`` if their topic has partitions. A table may hold each delivery in a folder of its own.
 ``timestamp_ntz`` values are local wall clocks; ``timestamp`` values are instants.
 """
 
@@ -23,22 +24,25 @@ class RawDataset:
     source: str
     update_frequency: str
     columns: str
+    optional_columns: tuple[str, ...] = ()
 
     @property
     def types(self) -> dict[str, str]:
         """The column types by name."""
         return column_types(self.columns)
 
-    def path(self, raw_folder: str) -> str:
-        """Where the dataset lies in a raw zone."""
-        return f"{raw_folder.rstrip('/')}/{self.name}.parquet"
+    def path(self, raw_folder: str, delivery: str | None = None) -> str:
+        """Where the dataset, or one delivery of it, lies in a raw zone."""
+        return f"{raw_folder.rstrip('/')}/{self.name}.parquet" + (f"/delivery={delivery}" if delivery else "")
 
-    def read(self, spark: SparkSession, raw_folder: str) -> DataFrame:
-        """The whole dataset. The fixed schema saves the job that would infer one."""
-        return spark.read.schema(self.columns).parquet(self.path(raw_folder))
+    def read(self, spark: SparkSession, raw_folder: str, delivery: str | None = None) -> DataFrame:
+        """The whole dataset, or one delivery. The fixed schema saves the job that would infer one."""
+        reader = spark.read.schema(", ".join([self.columns, *self.optional_columns]))
+        return reader.parquet(self.path(raw_folder, delivery), recursiveFileLookup=True)
 
 
 MESSAGE_COLUMNS = "msg_offset bigint, received_at timestamp, value string"
+TOPIC_PARTITION = "topic_partition int"
 
 STATION_HOURLY = RawDataset(
     name="station_hourly",
@@ -127,6 +131,7 @@ AIRCRAFT_MESSAGES = RawDataset(
     source="aircraft topic",
     update_frequency="continuous",
     columns=MESSAGE_COLUMNS,
+    optional_columns=(TOPIC_PARTITION,),
 )
 
 WEATHER_MESSAGES = RawDataset(
@@ -135,6 +140,7 @@ WEATHER_MESSAGES = RawDataset(
     source="weather topic",
     update_frequency="continuous",
     columns=MESSAGE_COLUMNS,
+    optional_columns=(TOPIC_PARTITION,),
 )
 
 TIMETABLE = RawDataset(

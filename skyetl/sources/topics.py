@@ -1,14 +1,14 @@
 """Message topics. Each yields ``msg_offset``, ``received_at``, ``value`` and ``topic_partition``.
 
-Offsets order the messages of one topic partition, and the higher offset wins when two messages
-report on the same key. Producers must therefore keep a feed or place within one partition.
+Offsets order the messages of one topic partition; the partition is null in a topic without any.
+A stream that has fallen behind reads everything, but in batches of bounded size.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Literal, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +17,16 @@ from pyspark.sql import functions as F
 from skyetl import files
 from skyetl.functions import named
 from skyetl.schema import empty_frame
-from skyetl.sources.raw import MESSAGE_COLUMNS, RawDataset
+from skyetl.sources.raw import MESSAGE_COLUMNS, TOPIC_PARTITION, RawDataset
 
 Start = Literal["earliest", "latest"]
 
 KEYED_MESSAGE_COLUMNS = f"{MESSAGE_COLUMNS}, key string"
 
+# The largest micro-batch, unless a topic's options say otherwise.
+BATCH_BYTES = 16 << 30
+BATCH_MESSAGES = 20_000_000
+
 
 class Topic(Protocol):
     """A log of messages that can be followed, read whole and added to.
@@ -62,6 +66,15 @@ class FileTopic:
         """A table of the raw zone, replayed from its first row."""
         return cls(dataset.path(raw_folder), columns=dataset.columns)
 
+    def in_batches_of(self, size: int) -> FileTopic:
+        """The topic with batches of whole files that have at most ``size`` bytes, or of one larger file."""
+        return replace(self, options={**self.options, "maxBytesPerTrigger": str(size)})
+
+    def _settings(self) -> dict[str, str]:
+        is_sized = any(name.lower() in ("maxfilespertrigger", "maxbytespertrigger") for name in self.options)
+        usual_size = {} if is_sized else {"maxBytesPerTrigger": str(BATCH_BYTES)}
+        return {"recursiveFileLookup": "true", **usual_size, **self.options}
+
     def stream(self, spark: SparkSession) -> DataFrame:
         """Follow the folder from its first segment; it is ``runner.follow`` that skips a backlog."""
         path = self.path
@@ -69,20 +82,20 @@ class FileTopic:
             # The file source refuses a plain file but takes a pattern that matches only it.
             folder, slash, name = path.rpartition("/")
             path = f"{folder}{slash}{{{name}}}"
-        messages = spark.readStream.schema(self.columns).options(**self.options).parquet(path)
-        return messages.withColumn("topic_partition", F.lit(0))
+        return spark.readStream.schema(f"{self.columns}, {TOPIC_PARTITION}").options(**self._settings()).parquet(path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages in the folder; none if nothing has been published yet."""
-        if files.exists(spark, self.path):
-            messages = spark.read.schema(self.columns).parquet(self.path)
-        else:
-            messages = empty_frame(spark, self.columns)
-        return messages.withColumn("topic_partition", F.lit(0))
+        columns = f"{self.columns}, {TOPIC_PARTITION}"
+        if not files.exists(spark, self.path):
+            return empty_frame(spark, columns)
+        return spark.read.schema(columns).parquet(self.path, recursiveFileLookup=True)
 
     def count_after(self, spark: SparkSession, offsets: Mapping[int, int]) -> int:
         """Count the later messages; Parquet statistics skip the segments before them."""
-        return self.read(spark).where(F.col("msg_offset") > offsets[0]).count()
+        reached = [F.when(F.col("topic_partition").eqNullSafe(number), offset) for number, offset in offsets.items()]
+        recent = self.read(spark).where(F.col("msg_offset") > min(offsets.values()))
+        return recent.where(F.col("msg_offset") > F.coalesce(*reached)).count()
 
     def publish(self, messages: DataFrame, sequence: int) -> None:
         """Append a segment. Its messages share ``sequence`` as offset, so keys must differ."""
@@ -117,7 +130,7 @@ class KafkaTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """Follow the topic. Kafka applies ``start`` only while there is no checkpoint."""
-        reader = spark.readStream.format("kafka").options(**self._settings())
+        reader = spark.readStream.format("kafka").option("maxOffsetsPerTrigger", BATCH_MESSAGES).options(**self._settings())
         return from_kafka_records(reader.load(subscribe=self.name, startingOffsets=self.start))
 
     def read(self, spark: SparkSession) -> DataFrame:

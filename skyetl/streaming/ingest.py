@@ -30,7 +30,7 @@ CURRENT_WEATHER = replace(
     description="The newest weather report of every place",
     partitioning=Partitioning("part_band", lambda: F.width_bucket("lat", F.lit(-90), F.lit(90), 18)),
     key=("lat", "lon"),
-    version=("dt", "msg_offset"),
+    version=("dt", *LIVE_REPORTS.version),
 )
 
 
@@ -111,7 +111,8 @@ def start_archive(
     spark: SparkSession, topic: Topic, dataset: RawDataset, raw_folder: str, pace: Pace
 ) -> StreamingQuery:
     """Append a topic's messages unchanged, each once, to the raw zone, where they outlive the topic."""
-    writer = topic.stream(spark).select(*dataset.types).writeStream.format("parquet").trigger(**pace.trigger())
+    messages = topic.stream(spark).select(*dataset.types, "topic_partition")
+    writer = messages.writeStream.format("parquet").trigger(**pace.trigger())
     return writer.start(dataset.path(raw_folder), checkpointLocation=f"{raw_folder}/_archive/{dataset.name}")
 
 

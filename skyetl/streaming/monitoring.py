@@ -167,6 +167,7 @@ class LatencyMonitor:
         event_time = F.when(F.col("topic") == "aircraft", F.col("document.time")).otherwise(F.col("document.dt"))
         decoded = with_document(batch, "time: bigint, dt: bigint")
         timed = decoded.select(*log, "msg_offset", "received_at", event_time.alias("event_time"))
+        timed = timed.fillna({"topic_partition": 0})
         self.totals.recover()
         earlier_batches = (
             self.totals.read_versioned()

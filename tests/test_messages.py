@@ -29,6 +29,45 @@ def test_the_fraction_of_an_unquoted_time_is_dropped(spark):
     assert values_of(events, "icao24", "time_position") == {("abc", instant(0)), ("def", instant(1))}
 
 
+def test_a_time_is_a_plain_decimal_however_the_reader_respells_it(spark):
+    seconds = {
+        '"1.7E9"': None,
+        "1.7e9": None,
+        "1e3": None,
+        "true": None,
+        "1700000000.0": 1_700_000_000,
+        "1704067200.999999999": MIDNIGHT,
+        '"1000.5"': 1000,
+        "-0.5": 0,
+        "1704067200000": 1_704_067_200_000,
+        "99999999999999": None,
+    }
+    alone = [f'{{"states": [["abc", "", "", {token}]]}}' for token in seconds]
+    together = '{"states": [' + "".join(f'["abc", "", "", {token}], ' for token in seconds) + '"n/a", null]}'
+    events = aircraft_events(messages(spark, *alone, together)).orderBy("msg_offset", "event_index")
+    expected = [(time, "no_time" if time is None else "accepted") for time in seconds.values()]
+    found = rows_of(events.selectExpr("unix_seconds(time_position)", "outcome"))
+    assert found == expected * 2 + [(None, "no_icao24")] * 2
+
+
+@pytest.mark.parametrize("entry", ["NaN", "Infinity", "12f", "0x1p3", "1e999", "y", ""])
+def test_what_only_a_cast_would_accept_is_unreadable(spark, entry):
+    events = aircraft_events(messages(spark, aircraft_message(vector("abc", 0, on_ground=entry, altitude=entry))))
+    assert rows_of(events.select("baro_altitude", "on_ground", "outcome")) == [(None, None, "accepted")]
+
+
+def test_a_weather_time_in_milliseconds_is_kept(spark):
+    events = weather_events(messages(spark, weather_message(0, dt=MIDNIGHT * 1000)))
+    assert rows_of(events.selectExpr("unix_seconds(dt)", "outcome")) == [(MIDNIGHT * 1000, "accepted")]
+
+
+def test_across_topic_partitions_the_later_message_wins_whatever_its_offset(spark):
+    first, correction = (aircraft_message(vector("abc", 0, altitude=altitude)) for altitude in (1, 2))
+    sent = [(900, instant(0), first, 1), (5, instant(1), correction, 0)]
+    positions = final_positions(frame(spark, f"{MESSAGE_COLUMNS}, topic_partition int", sent))
+    assert values_of(positions, "baro_altitude") == {(2.0,)}
+
+
 def test_a_bad_vector_does_not_cost_its_neighbours(spark):
     message = aircraft_message(None, "n/a", vector(None, 0), ["abc"], ["abc", "", "", "1.7e9"], vector("abc", 0))
     outcomes = ["no_icao24", "no_icao24", "no_icao24", "no_time", "no_time", "accepted"]
