@@ -12,6 +12,8 @@ from skyetl.functions import holds, named, present
 from skyetl.functions.parsing import clock_on_date, duration_minutes, strict_date, whole_number
 from skyetl.operators.versions import latest_per_key
 from skyetl.sinks.spec import TableSpec, by_month
+from skyetl.sources.csv_files import order_columns
+from skyetl.sources.raw import FLIGHT_SAMPLE
 
 FLIGHT_HISTORY = TableSpec(
     name="hist_retraso_vuelos",
@@ -28,6 +30,7 @@ FLIGHT_HISTORY = TableSpec(
     partitioning=by_month("fecha_vuelo"),
     key=("fecha_vuelo", "ciudad_origen", "aerolinea"),
     version=("seq_no",),
+    delivered_at="file_time",
 )
 
 EVERY_FLIGHT = replace(
@@ -49,9 +52,26 @@ SAMPLE_HISTORY = TableSpec(
     partitioning=by_month("fecha_vuelo"),
     key=("id_vuelo",),
     version=("seq_no",),
+    delivered_at="file_time",
     keys_move=True,
 )
 
+# The field of the sample file behind each column of its table.
+_SAMPLE_FIELDS = {
+    "id_vuelo": "flight_id",
+    "codigo_aeropuerto_origen": "origin_airport",
+    "codigo_aeropuerto_destino": "dest_airport",
+    "aerolinea": "airline",
+    "fecha_vuelo": "flight_date",
+    "salida_programada": "scheduled_departure",
+    "salida_real": "actual_departure",
+    "llegada_programada": "scheduled_arrival",
+    "llegada_real": "actual_arrival",
+    "retraso_salida": "departure_delay_min",
+    "retraso_llegada": "arrival_delay_min",
+    "causa_retraso": "delay_cause",
+}
+
 
 def _cause_minutes(name: str) -> Column:
     return F.coalesce(duration_minutes(name), F.lit(0.0)).cast("float")
@@ -90,7 +110,7 @@ def typed_flights(records: DataFrame) -> DataFrame:
     All four times are put on the flight date, also for flights that cross midnight. Missing or
     unreadable cause minutes count as 0.
     """
-    return records.withColumn("day", strict_date("flight_date")).select(*_flight_columns(), "seq_no")
+    return records.withColumn("day", strict_date("flight_date")).select(*_flight_columns(), *order_columns(records))
 
 
 def dated_flights(records: DataFrame) -> DataFrame:
@@ -105,23 +125,12 @@ def distinct_flights(records: DataFrame, *columns: str) -> DataFrame:
 
 def typed_sample(sample: DataFrame) -> DataFrame:
     """Every record of the flight sample in the columns of ``SAMPLE_HISTORY``."""
-    return sample.select(
-        *named(
-            id_vuelo="flight_id",
-            codigo_aeropuerto_origen="origin_airport",
-            codigo_aeropuerto_destino="dest_airport",
-            aerolinea="airline",
-            fecha_vuelo="flight_date",
-            salida_programada="scheduled_departure",
-            salida_real="actual_departure",
-            llegada_programada="scheduled_arrival",
-            llegada_real="actual_arrival",
-            retraso_salida="departure_delay_min",
-            retraso_llegada="arrival_delay_min",
-            causa_retraso="delay_cause",
-        ),
-        "seq_no",
-    )
+    return sample.select(*named(**_SAMPLE_FIELDS), *order_columns(sample))
+
+
+def loaded_flights(history: DataFrame) -> DataFrame:
+    """The versioned rows of ``SAMPLE_HISTORY`` as ``current_flights``."""
+    return history.withColumnsRenamed(_SAMPLE_FIELDS).select(*FLIGHT_SAMPLE.types)
 
 
 def current_flights(sample: DataFrame) -> DataFrame:

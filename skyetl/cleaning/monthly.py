@@ -9,9 +9,14 @@ from skyetl.functions import named, present
 from skyetl.functions.clock import month_start
 from skyetl.operators.versions import latest_per_key
 from skyetl.sinks.spec import TableSpec, by_month
+from skyetl.sources.csv_files import order_columns
+from skyetl.sources.raw import DELAY_MONTHLY
 
 MONTHLY_KEY = ("year", "month", "airport", "carrier")
 
+# The history table rounds its figures to 32 bits, so its files also keep the record as delivered.
+_DELIVERED = {name: data_type for name, data_type in DELAY_MONTHLY.types.items() if name != "seq_no"}
+
 MONTHLY_HISTORY = TableSpec(
     name="hist_retraso_mes",
     description="Arrivals and delay minutes by cause per month, airport and carrier",
@@ -25,6 +30,8 @@ MONTHLY_HISTORY = TableSpec(
     partitioning=by_month("fecha"),
     key=("fecha", "codigo_aeropuerto", "codigo_aerolinea"),
     version=("seq_no",),
+    delivered_at="file_time",
+    hidden=", ".join(f"{name} {data_type}" for name, data_type in _DELIVERED.items()),
 )
 
 
@@ -56,7 +63,8 @@ def typed_months(monthly: DataFrame) -> DataFrame:
             retraso_promedio_llegada=F.col("avg_arr_delay_min").cast("float"),
             pct_vuelos_retraso_15min=(F.col("pct_arr_del15") * 100).cast("float"),
         ),
-        "seq_no",
+        *order_columns(monthly),
+        *_DELIVERED,
     )
 
 

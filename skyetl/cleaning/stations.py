@@ -12,6 +12,7 @@ from skyetl.functions.parsing import reading, strict_wall_clock
 from skyetl.functions.weather import weather_type_code
 from skyetl.operators.versions import latest_per_key
 from skyetl.sinks.spec import TableSpec, by_month
+from skyetl.sources.csv_files import order_columns
 
 STATION_HISTORY = TableSpec(
     name="hist_estaciones_m",
@@ -28,6 +29,8 @@ STATION_HISTORY = TableSpec(
     partitioning=by_month("fecha_medicion"),
     key=("estacion_m", "fecha_medicion"),
     version=("seq_no",),
+    delivered_at="file_time",
+    hidden="thunder boolean",
     newest_first="fecha_medicion",
 )
 
@@ -66,7 +69,7 @@ def typed_reports(reports: DataFrame) -> DataFrame:
     The weather type code files a thunderstorm with rain under rain, so ``thunder`` says
     separately whether one was reported.
     """
-    return reports.select(*_report_columns(), "seq_no")
+    return reports.select(*_report_columns(), *order_columns(reports))
 
 
 def keyed_reports(reports: DataFrame) -> DataFrame:

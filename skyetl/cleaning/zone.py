@@ -8,10 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from skyetl.cleaning.daily_weather import current_weather
-from skyetl.cleaning.flights import current_flights
-from skyetl.cleaning.messages import final_positions, final_reports
-from skyetl.cleaning.monthly import monthly_facts
-from skyetl.cleaning.stations import keyed_reports, station_observations
+from skyetl.cleaning.flights import SAMPLE_HISTORY, current_flights, loaded_flights
+from skyetl.cleaning.messages import LIVE_POSITIONS, LIVE_REPORTS, final_positions, final_reports
+from skyetl.cleaning.monthly import MONTHLY_HISTORY, monthly_facts
+from skyetl.cleaning.stations import STATION_HISTORY, keyed_reports, station_observations
+from skyetl.sinks.partitioned import PartitionedTable
+from skyetl.sinks.spec import TableSpec
+from skyetl.sinks.stores import Lake
 from skyetl.sources import raw
 
 
@@ -21,10 +24,15 @@ def _raw_table(dataset: raw.RawDataset) -> property:
 
 @dataclass(frozen=True)
 class RawZone:
-    """Lazy frames over the raw zone in ``folder``; nothing is read until a job needs it."""
+    """Lazy frames over the raw zone in ``folder``; nothing is read until a job needs it.
+
+    With a ``lake``, cleaned rows come from its history and live tables, as far as those have been
+    loaded, and the raw text is not cleaned again.
+    """
 
     spark: SparkSession
     folder: str
+    lake: str | None = None
 
     station_hourly = _raw_table(raw.STATION_HOURLY)
     flight_records = _raw_table(raw.FLIGHT_RECORDS)
@@ -41,15 +49,22 @@ class RawZone:
         """Some of the raw tables, by name."""
         return {each.name: each.read(self.spark, self.folder) for each in raw.RAW_DATASETS if each.name in names}
 
+    def loaded(self, spec: TableSpec) -> PartitionedTable | None:
+        """The lake's table of that spec, if it has been loaded."""
+        table = Lake(self.spark, self.lake).table(spec) if self.lake else None
+        return table if table and table.exists() else None
+
     @property
     def flights(self) -> DataFrame:
         """The last version of each sample flight."""
-        return current_flights(self.flight_sample)
+        table = self.loaded(SAMPLE_HISTORY)
+        return loaded_flights(table.read_versioned()) if table else current_flights(self.flight_sample)
 
     @property
     def facts(self) -> DataFrame:
-        """The last version of each month, airport and carrier."""
-        return monthly_facts(self.delay_monthly)
+        """The last version of each month, airport and carrier. The load rejects years without four digits."""
+        table = self.loaded(MONTHLY_HISTORY)
+        return table.read_versioned().select(*raw.DELAY_MONTHLY.types) if table else monthly_facts(self.delay_monthly)
 
     @property
     def weather(self) -> DataFrame:
@@ -58,20 +73,33 @@ class RawZone:
 
     @property
     def station_reports(self) -> DataFrame:
-        """Typed station reports in all their versions."""
-        return keyed_reports(self.station_hourly)
+        """Typed station reports, with their older versions where those are still there."""
+        table = self.loaded(STATION_HISTORY)
+        return table.read_versioned() if table else keyed_reports(self.station_hourly)
 
     @property
     def observations(self) -> DataFrame:
         """The last version of each station report."""
-        return station_observations(self.station_hourly)
+        table = self.loaded(STATION_HISTORY)
+        return table.read_versioned() if table else station_observations(self.station_hourly)
 
     @property
     def positions(self) -> DataFrame:
         """The last version of each aircraft position."""
-        return final_positions(self.aircraft_messages)
+        table = self.loaded(LIVE_POSITIONS)
+        return table.read_versioned() if table else final_positions(self.aircraft_messages)
 
     @property
     def live_reports(self) -> DataFrame:
         """The last version of each live weather report."""
-        return final_reports(self.weather_messages)
+        table = self.loaded(LIVE_REPORTS)
+        return table.read_versioned() if table else final_reports(self.weather_messages)
+
+
+# What a report reads: the folder of a raw zone, or a zone, which may have a lake.
+Source = str | RawZone
+
+
+def zone_of(spark: SparkSession, source: Source) -> RawZone:
+    """The zone itself, or that in the folder."""
+    return source if isinstance(source, RawZone) else RawZone(spark, source)

@@ -24,7 +24,7 @@ from skyetl.cli.arguments import (
 from skyetl.learning import delay_models, live_scoring
 from skyetl.learning.training_sets import DEFAULT_CUT_OFF, labelled_flights, write_training_sets
 from skyetl.plans import dashboard, loads, releases, star_schema
-from skyetl.plans.stations import link_observations
+from skyetl.plans.stations import departure_observations
 from skyetl.quality import curation
 from skyetl.quality.catalog import STORED_TABLES, build_catalog
 from skyetl.quality.rules import KEY_RULES
@@ -177,7 +177,7 @@ def train(spark: SparkSession, args: Namespace) -> None:
 def train_hourly(spark: SparkSession, args: Namespace) -> None:
     """Train and save the model that scores live weather, from the station history."""
     zone = RawZone(spark, args.raw)
-    observations, links = link_observations(zone.observations, zone.airports)
+    observations, links = departure_observations(zone)
     live_scoring.train_hourly_model(zone.flights, observations, links, args.output)
 
 

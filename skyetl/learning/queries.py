@@ -1,4 +1,4 @@
-"""The learning jobs, each as a function of a session and the folder of the raw zone."""
+"""The learning jobs, each as a function of a session and a raw zone or its folder."""
 
 from __future__ import annotations
 
@@ -6,52 +6,59 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyetl.cleaning.zone import RawZone
-from skyetl.learning import airport_profiles, delay_models, live_scoring
+from skyetl.cleaning.zone import Source, zone_of
+from skyetl.learning import airport_profiles, delay_models, live_scoring, track_records
 from skyetl.learning.training_sets import DEFAULT_CUT_OFF, labelled_flights, write_training_sets
-from skyetl.plans.stations import link_observations
+from skyetl.plans.stations import departure_observations
 from skyetl.runtime import run_folder
+from skyetl.sinks.partitioned import store_whole
 from skyetl.sinks.stores import Lake
 from skyetl.sources.raw import WEATHER_MESSAGES
 from skyetl.sources.topics import FileTopic
 from skyetl.streaming.runner import CATCH_UP, wait_for
 
 
-def delay_training_sets(spark: SparkSession, raw_folder: str, *, cut_off: date = DEFAULT_CUT_OFF) -> DataFrame:
+def delay_training_sets(spark: SparkSession, source: Source, *, cut_off: date = DEFAULT_CUT_OFF) -> DataFrame:
     """Write training and test sets that are split by date."""
-    zone = RawZone(spark, raw_folder)
+    zone = zone_of(spark, source)
     labelled = labelled_flights(zone.flights, zone.weather, cut_off)
     return write_training_sets(labelled, run_folder(spark, "training-sets"))
 
 
-def weather_delay_classifier(spark: SparkSession, raw_folder: str) -> DataFrame:
+def predeparture_features(spark: SparkSession, source: Source) -> DataFrame:
+    """Write the recent delay record of each flight's origin, airline and route, as known two hours before it."""
+    zone = zone_of(spark, source)
+    return store_whole(track_records.recent_records(zone.flights, zone.airports), run_folder(spark, "features"))
+
+
+def weather_delay_classifier(spark: SparkSession, source: Source) -> DataFrame:
     """The predicted chance of a weather delay for each held-out flight."""
-    return delay_models.classify_weather_delays(delay_training_sets(spark, raw_folder), run_folder(spark, "classifier"))
+    return delay_models.classify_weather_delays(delay_training_sets(spark, source), run_folder(spark, "classifier"))
 
 
-def arrival_delay_regression(spark: SparkSession, raw_folder: str) -> DataFrame:
+def arrival_delay_regression(spark: SparkSession, source: Source) -> DataFrame:
     """The predicted minutes of delay for each held-out flight."""
-    return delay_models.predict_arrival_delays(delay_training_sets(spark, raw_folder), run_folder(spark, "regression"))
+    return delay_models.predict_arrival_delays(delay_training_sets(spark, source), run_folder(spark, "regression"))
 
 
-def live_delay_scoring(spark: SparkSession, raw_folder: str) -> DataFrame:
+def live_delay_scoring(spark: SparkSession, source: Source) -> DataFrame:
     """Train on station history, then score the live weather stream."""
-    zone, lake = RawZone(spark, raw_folder), Lake(spark, run_folder(spark, "live-scoring"))
+    zone, lake = zone_of(spark, source), Lake(spark, run_folder(spark, "live-scoring"))
     model_path = f"{lake.folder}/model"
-    observations, links = link_observations(zone.observations, zone.airports)
+    observations, links = departure_observations(zone)
     live_scoring.train_hourly_model(zone.flights, observations, links, model_path)
     scoring = live_scoring.scoring_ingest(model_path, zone.airports)
-    reports = FileTopic.replaying(WEATHER_MESSAGES, raw_folder)
+    reports = FileTopic.replaying(WEATHER_MESSAGES, zone.folder)
     wait_for(scoring.start(spark, reports, lake, f"{lake.folder}/_state", CATCH_UP))
     return lake.table(scoring.table).read()
 
 
-def weather_effect_fit(spark: SparkSession, raw_folder: str) -> DataFrame:
+def weather_effect_fit(spark: SparkSession, source: Source) -> DataFrame:
     """Minutes of delay per unit of rain, wind and visibility at each airport."""
-    zone = RawZone(spark, raw_folder)
+    zone = zone_of(spark, source)
     return airport_profiles.weather_effects(zone.flights, zone.weather)
 
 
-def airport_cause_clusters(spark: SparkSession, raw_folder: str) -> DataFrame:
+def airport_cause_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Four peer groups of airports by their mix of delay causes."""
-    return airport_profiles.cause_clusters(RawZone(spark, raw_folder).facts)
+    return airport_profiles.cause_clusters(zone_of(spark, source).facts)

@@ -88,3 +88,18 @@ def with_earlier_max(
         .withColumn(output, F.greatest(output, carried))
         .drop(block, carried)
     )
+
+
+def running_sums(rows: DataFrame, key: Sequence[str], time: str, values: Sequence[str], slot_width: int) -> DataFrame:
+    """One row per key and time, with the ``values`` added up over that and all earlier times.
+
+    Each slot is summed on its own and starts from the totals of the key's earlier slots. Keys must not be null.
+    """
+    sums = [F.sum(name).alias(name) for name in values]
+    steps = rows.groupBy(*key, time).agg(*sums).withColumn("_slot", slot_of(time, slot_width))
+    earlier_slots = Window.partitionBy(*key).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.struct(*[F.coalesce(F.sum(name).over(earlier_slots), F.lit(0)).alias(name) for name in values])
+    starts = steps.groupBy(*key, "_slot").agg(*sums).select(*key, "_slot", carried.alias("_carried"))
+    so_far = Window.partitionBy(*key, "_slot").orderBy(time).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = [(F.sum(name).over(so_far) + F.col("_carried")[name]).alias(name) for name in values]
+    return steps.join(starts, [*key, "_slot"]).select(*key, time, *totals)

@@ -14,6 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyetl import files
 from skyetl.cleaning.flights import (
     EVERY_FLIGHT,
     FLIGHT_HISTORY,
@@ -31,7 +32,13 @@ from skyetl.sinks.keyed import UpsertReport
 from skyetl.sinks.partitioned import PartitionedTable, store_whole
 from skyetl.sinks.spec import TableSpec
 from skyetl.sinks.stores import Lake, Store
-from skyetl.sources.csv_files import lacks_record_numbers, read_csv, read_csv_with_mixed_headers, require_input
+from skyetl.sources.csv_files import (
+    MissingInput,
+    lacks_record_numbers,
+    read_csv,
+    read_csv_with_mixed_headers,
+    require_input,
+)
 from skyetl.sources.raw import DELAY_MONTHLY, FLIGHT_RECORDS, FLIGHT_SAMPLE, STATION_HOURLY, RawDataset
 
 log = logging.getLogger(__name__)
@@ -40,6 +47,7 @@ _LOAD_REPORT = """
     table_name string, rows_read bigint, rows_rejected bigint, rows_replaced bigint, rows_stored bigint
 """
 _STATION_KEY_FIELDS = ("station", "date")
+_LANDED = "_landed"
 
 # Is told the table, the outcome and the seconds of each load, to keep metrics.
 LoadListener = Callable[[str, UpsertReport, float], None]
@@ -112,19 +120,20 @@ def load_every_flight(spark: SparkSession, path: str, folder: str) -> DataFrame:
     return table.read()
 
 
-def load_flights_counting_merges(records: DataFrame, store: Store) -> DataFrame:
+def load_flights_counting_merges(records: DataFrame, lake: Lake) -> DataFrame:
     """Upsert the flight history and show in ``rows_merged`` how many records each key absorbed."""
-    FLIGHT_LOAD.upsert(records, store)
-    key = list(FLIGHT_HISTORY.key)
-    absorbed = typed_flights(records).groupBy(*key).agg(F.count("*").alias("rows_merged"))
-    return store.table(FLIGHT_HISTORY).read().join(absorbed, key).select(*FLIGHT_HISTORY.names, "rows_merged")
+    table, key = lake.table(FLIGHT_HISTORY), list(FLIGHT_HISTORY.key)
+    with table.receive(typed_flights(records)) as delivery:
+        table.merge(delivery)
+        absorbed = materialize(delivery.rows.select(*key, F.col("_rows").alias("rows_merged")))
+    return table.read().join(absorbed, key).select(*FLIGHT_HISTORY.names, "rows_merged")
 
 
 def read_station_files(spark: SparkSession, folder: str, same_header: bool = False) -> DataFrame:
     """The raw reports of all station-year files under a folder; other files are ignored.
 
-    Headers may differ from file to file. ``same_header`` skips the pass that compares them,
-    and fails if they do differ.
+    Headers may differ from file to file. ``same_header`` skips the look at each file's first
+    line, and fails if they do differ.
     """
     require_input(spark, folder, "folder of station files")
     read = read_csv if same_header else read_csv_with_mixed_headers
@@ -170,15 +179,51 @@ def merge_station_delivery(reports: DataFrame, lake: Lake) -> DataFrame:
     )
 
 
-def land(records: DataFrame, dataset: RawDataset, raw_folder: str) -> DataFrame:
-    """Replace a dataset of the raw zone with these records, as Parquet files of even size.
+def land(records: DataFrame, dataset: RawDataset, raw_folder: str, delivery: str | None = None) -> DataFrame:
+    """Put records into the raw zone as Parquet files of even size, and return them as landed.
 
-    Records of files without a ``seq_no`` are numbered in the order of deliveries and lines;
-    otherwise all records of a file would count as copies.
+    With a ``delivery`` label they are added to the dataset, unless that delivery is there already.
+    Without one they replace it.
+
+    Records of files without a ``seq_no`` are numbered after all stored ones, in the order of files
+    and lines. The numbers of later deliveries are raised above those, so that a correction still
+    wins. A stray record without a number among numbered ones counts as older than all.
     """
+    spark, path = records.sparkSession, dataset.path(raw_folder, delivery)
+    if delivery and files.exists(spark, f"{path}/{_LANDED}"):
+        return dataset.read(spark, raw_folder, delivery)
+    note = f"{dataset.path(raw_folder)}/_numbers_raised_by"
+    has_earlier = bool(delivery) and files.exists(spark, dataset.path(raw_folder))
+
     if lacks_record_numbers(records):
-        in_order = records.withColumn("_line", F.monotonically_increasing_id()).orderBy("seq_no", "_line")
-        landed = in_order.withColumn("seq_no", F.monotonically_increasing_id()).drop("_line")
+        first = _next_number(dataset.read(spark, raw_folder)) if has_earlier else 0
+        in_order = records.withColumn("_line", F.monotonically_increasing_id()).orderBy("file_time", "_line")
+        numbered = in_order.withColumn("seq_no", first + F.monotonically_increasing_id())
+        landed = store_whole(numbered.select(*dataset.types), path)
+        files.write_text(spark, note, str(max(first, _next_number(landed))))
     else:
-        landed = records.hint("rebalance")
-    return store_whole(landed, dataset.path(raw_folder))
+        if "seq_no" in dataset.types:
+            raised_by = int(files.read_text(spark, note) or 0) if has_earlier else 0
+            oldest = -1 - F.monotonically_increasing_id()
+            records = records.withColumn("seq_no", F.coalesce(F.col("seq_no") + raised_by, oldest))
+        landed = store_whole(records.drop("file_time").hint("rebalance"), path)
+    files.write_text(spark, f"{path}/{_LANDED}", "")
+    return landed
+
+
+def _next_number(records: DataFrame) -> int:
+    return (records.agg(F.max("seq_no")).first()[0] or 0) + 1
+
+
+def load_delivery(
+    spark: SparkSession, raw_folder: str, delivery: str, store: Store, listener: LoadListener | None = None
+) -> dict[str, UpsertReport]:
+    """Clean what one delivery has landed, and nothing earlier, into the history tables; reports by table."""
+    jobs = {
+        load.table.name: partial(load.upsert, load.dataset.read(spark, raw_folder, delivery), store, listener)
+        for load in (*HISTORIC_LOADS, STATION_LOAD)
+        if files.exists(spark, f"{load.dataset.path(raw_folder, delivery)}/{_LANDED}")
+    }
+    if not jobs:
+        raise MissingInput(f"No delivery {delivery} has landed in {raw_folder}")
+    return run_together(spark, jobs)

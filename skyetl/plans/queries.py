@@ -1,4 +1,4 @@
-"""The batch reports, each as a function of a session and the folder of the raw zone.
+"""The batch reports, each as a function of a session and a raw zone or its folder.
 
 Reports that keep tables write them to a new folder in the shared folder. The ``sql`` folder
 states the same results in plain SQL, as a cross-check.
@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyetl.cleaning.zone import RawZone
+from skyetl.cleaning.zone import Source, zone_of
 from skyetl.plans import (
     daily_weather,
     dashboard,
@@ -30,260 +30,265 @@ from skyetl.sinks.stores import Lake
 NEW_DELIVERIES_FROM = date(2024, 1, 1)
 
 
-def airport_kpi(spark: SparkSession, raw_folder: str) -> DataFrame:
+def airport_kpi(spark: SparkSession, source: Source) -> DataFrame:
     """Flights, delays and weather minutes per airport and month."""
-    return dashboard.airport_kpi(RawZone(spark, raw_folder).delay_monthly)
+    return dashboard.airport_kpi(zone_of(spark, source).delay_monthly)
 
 
-def carrier_kpi(spark: SparkSession, raw_folder: str) -> DataFrame:
+def carrier_kpi(spark: SparkSession, source: Source) -> DataFrame:
     """Flights and delays per carrier."""
-    return dashboard.carrier_kpi(RawZone(spark, raw_folder).delay_monthly)
+    return dashboard.carrier_kpi(zone_of(spark, source).delay_monthly)
 
 
-def weather_kpi(spark: SparkSession, raw_folder: str) -> DataFrame:
+def weather_kpi(spark: SparkSession, source: Source) -> DataFrame:
     """Weather minutes beside all delay minutes per airport."""
-    return dashboard.weather_kpi(RawZone(spark, raw_folder).delay_monthly)
+    return dashboard.weather_kpi(zone_of(spark, source).delay_monthly)
 
 
-def flight_history_upsert(spark: SparkSession, raw_folder: str) -> DataFrame:
+def flight_history_upsert(spark: SparkSession, source: Source) -> DataFrame:
     """The flight history under its coarse key, with the number of records that each key absorbs."""
     lake = Lake(spark, run_folder(spark, "flight-history"))
-    return loads.load_flights_counting_merges(RawZone(spark, raw_folder).flight_records, lake)
+    return loads.load_flights_counting_merges(zone_of(spark, source).flight_records, lake)
 
 
 def station_increment_merge(
-    spark: SparkSession, raw_folder: str, *, new_from: date = NEW_DELIVERIES_FROM
+    spark: SparkSession, source: Source, *, new_from: date = NEW_DELIVERIES_FROM
 ) -> DataFrame:
     """Store the earlier station deliveries, merge the new ones in and count what changed."""
-    reports, lake = RawZone(spark, raw_folder).station_hourly, Lake(spark, run_folder(spark, "stations"))
+    reports, lake = zone_of(spark, source).station_hourly, Lake(spark, run_folder(spark, "stations"))
     is_new = F.col("delivered_on") >= new_from
     loads.STATION_LOAD.upsert(reports.where(~is_new), lake)
     return loads.merge_station_delivery(reports.where(is_new), lake)
 
 
-def airport_month_refresh(spark: SparkSession, raw_folder: str) -> DataFrame:
+def airport_month_refresh(spark: SparkSession, source: Source) -> DataFrame:
     """Airport totals per month after the newest release, which rewrites only its own months."""
-    zone, lake = RawZone(spark, raw_folder), Lake(spark, run_folder(spark, "airport-months"))
+    zone, lake = zone_of(spark, source), Lake(spark, run_folder(spark, "airport-months"))
     releases.refresh_airport_months(releases.store_history(zone.delay_monthly, lake), lake)
     return releases.refresh_airport_months(releases.apply_release(zone.cause_release, 1, lake), lake)
 
 
-def star_schema_build(spark: SparkSession, raw_folder: str) -> DataFrame:
+def star_schema_build(spark: SparkSession, source: Source) -> DataFrame:
     """Write and verify the nine tables of the reporting schema."""
-    zone = RawZone(spark, raw_folder)
+    zone = zone_of(spark, source)
     return star_schema.build_star_schema(zone.delay_monthly, zone.flight_sample, run_folder(spark, "star-schema"))
 
 
-def fact_flight_delays(spark: SparkSession, raw_folder: str) -> DataFrame:
+def fact_flight_delays(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly facts per airport and carrier."""
-    return star_schema.fact_flight_delays(RawZone(spark, raw_folder).facts)
+    return star_schema.fact_flight_delays(zone_of(spark, source).facts)
 
 
-def dim_airports(spark: SparkSession, raw_folder: str) -> DataFrame:
+def dim_airports(spark: SparkSession, source: Source) -> DataFrame:
     """The current name of every airport code."""
-    return star_schema.dim_airports(RawZone(spark, raw_folder).delay_monthly)
+    return star_schema.dim_airports(zone_of(spark, source).delay_monthly)
 
 
-def dim_airlines(spark: SparkSession, raw_folder: str) -> DataFrame:
+def dim_airlines(spark: SparkSession, source: Source) -> DataFrame:
     """The current name of every carrier code."""
-    return star_schema.dim_airlines(RawZone(spark, raw_folder).delay_monthly)
+    return star_schema.dim_airlines(zone_of(spark, source).delay_monthly)
 
 
-def agg_airport_performance(spark: SparkSession, raw_folder: str) -> DataFrame:
+def agg_airport_performance(spark: SparkSession, source: Source) -> DataFrame:
     """Totals and weather impact per airport."""
-    return star_schema.agg_airport_performance(RawZone(spark, raw_folder).facts)
+    return star_schema.agg_airport_performance(zone_of(spark, source).facts)
 
 
-def agg_airline_performance(spark: SparkSession, raw_folder: str) -> DataFrame:
+def agg_airline_performance(spark: SparkSession, source: Source) -> DataFrame:
     """Totals, punctuality and reliability per carrier."""
-    return star_schema.agg_airline_performance(RawZone(spark, raw_folder).facts)
+    return star_schema.agg_airline_performance(zone_of(spark, source).facts)
 
 
-def agg_monthly_trends(spark: SparkSession, raw_folder: str) -> DataFrame:
+def agg_monthly_trends(spark: SparkSession, source: Source) -> DataFrame:
     """Network-wide flights and delay minutes per month."""
-    return star_schema.agg_monthly_trends(RawZone(spark, raw_folder).facts)
+    return star_schema.agg_monthly_trends(zone_of(spark, source).facts)
 
 
-def agg_delay_causes(spark: SparkSession, raw_folder: str) -> DataFrame:
+def agg_delay_causes(spark: SparkSession, source: Source) -> DataFrame:
     """Minutes and share of the five delay causes."""
-    return star_schema.agg_delay_causes(RawZone(spark, raw_folder).facts)
+    return star_schema.agg_delay_causes(zone_of(spark, source).facts)
 
 
-def agg_route_analysis(spark: SparkSession, raw_folder: str) -> DataFrame:
+def agg_route_analysis(spark: SparkSession, source: Source) -> DataFrame:
     """Delays and causes per route and airline."""
-    return star_schema.agg_route_analysis(RawZone(spark, raw_folder).flights)
+    return star_schema.agg_route_analysis(zone_of(spark, source).flights)
 
 
-def fact_flight_samples(spark: SparkSession, raw_folder: str) -> DataFrame:
+def fact_flight_samples(spark: SparkSession, source: Source) -> DataFrame:
     """Sample flights with a delay flag and a severity class."""
-    return star_schema.fact_flight_samples(RawZone(spark, raw_folder).flight_sample)
+    return star_schema.fact_flight_samples(zone_of(spark, source).flight_sample)
 
 
-def delay_distribution(spark: SparkSession, raw_folder: str) -> DataFrame:
+def delay_distribution(spark: SparkSession, source: Source) -> DataFrame:
     """Exact delay percentiles per airport, airline and route."""
-    return delay_kpis.delay_distribution(RawZone(spark, raw_folder).flights)
+    return delay_kpis.delay_distribution(zone_of(spark, source).flights)
 
 
-def kpi_time_band(spark: SparkSession, raw_folder: str) -> DataFrame:
+def kpi_time_band(spark: SparkSession, source: Source) -> DataFrame:
     """Delay KPIs per airport and time of day."""
-    return delay_kpis.kpi_time_band(RawZone(spark, raw_folder).flights)
+    return delay_kpis.kpi_time_band(zone_of(spark, source).flights)
 
 
-def kpi_levels(spark: SparkSession, raw_folder: str) -> DataFrame:
+def kpi_levels(spark: SparkSession, source: Source) -> DataFrame:
     """Delay KPIs for the network, airports, airlines and routes."""
-    return delay_kpis.kpi_levels(RawZone(spark, raw_folder).flights)
+    return delay_kpis.kpi_levels(zone_of(spark, source).flights)
 
 
-def airport_rolling_delay(spark: SparkSession, raw_folder: str) -> DataFrame:
+def airport_rolling_delay(spark: SparkSession, source: Source) -> DataFrame:
     """Daily and seven-day delay figures per airport."""
-    return delay_kpis.airport_rolling_delay(RawZone(spark, raw_folder).flights)
+    return delay_kpis.airport_rolling_delay(zone_of(spark, source).flights)
 
 
-def route_airline_ranking(spark: SparkSession, raw_folder: str) -> DataFrame:
+def route_airline_ranking(spark: SparkSession, source: Source) -> DataFrame:
     """The airlines of each route, ranked by punctuality."""
-    return delay_kpis.route_airline_ranking(RawZone(spark, raw_folder).flights)
+    return delay_kpis.route_airline_ranking(zone_of(spark, source).flights)
 
 
-def airport_year_over_year(spark: SparkSession, raw_folder: str) -> DataFrame:
+def airport_year_over_year(spark: SparkSession, source: Source) -> DataFrame:
     """Each airport's monthly delay rank beside that of a year earlier."""
-    return delay_kpis.airport_year_over_year(RawZone(spark, raw_folder).facts)
+    return delay_kpis.airport_year_over_year(zone_of(spark, source).facts)
 
 
-def flights_monthly_rollup(spark: SparkSession, raw_folder: str) -> DataFrame:
+def flights_monthly_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly arrival statistics built from the flight-level file."""
-    return delay_kpis.flights_monthly_rollup(RawZone(spark, raw_folder).flight_records)
+    return delay_kpis.flights_monthly_rollup(zone_of(spark, source).flight_records)
 
 
-def flight_clock_delays(spark: SparkSession, raw_folder: str) -> DataFrame:
+def flight_clock_delays(spark: SparkSession, source: Source) -> DataFrame:
     """Delays derived from clock times beside the reported ones."""
-    return delay_kpis.flight_clock_delays(RawZone(spark, raw_folder).flight_records)
+    return delay_kpis.flight_clock_delays(zone_of(spark, source).flight_records)
 
 
-def flight_dated_times(spark: SparkSession, raw_folder: str) -> DataFrame:
+def flight_dated_times(spark: SparkSession, source: Source) -> DataFrame:
     """Scheduled and actual times on their true dates, also for flights that cross midnight."""
-    return delay_kpis.flight_dated_times(RawZone(spark, raw_folder).flight_records)
+    return delay_kpis.flight_dated_times(zone_of(spark, source).flight_records)
 
 
-def delay_percentiles_approx(spark: SparkSession, raw_folder: str) -> DataFrame:
+def delay_percentiles_approx(spark: SparkSession, source: Source) -> DataFrame:
     """Sketched delay percentiles per origin city and month, with roll-ups."""
-    return delay_kpis.delay_percentiles_approx(RawZone(spark, raw_folder).flight_records)
+    return delay_kpis.delay_percentiles_approx(zone_of(spark, source).flight_records)
 
 
-def flight_weather_join(spark: SparkSession, raw_folder: str) -> DataFrame:
+def flight_weather_join(spark: SparkSession, source: Source) -> DataFrame:
     """Every sample flight with its origin's weather of the day."""
-    zone = RawZone(spark, raw_folder)
+    zone = zone_of(spark, source)
     return daily_weather.flight_weather_join(zone.flights, zone.weather)
 
 
-def route_weather_kpi(spark: SparkSession, raw_folder: str) -> DataFrame:
+def route_weather_kpi(spark: SparkSession, source: Source) -> DataFrame:
     """Delays per route by where it stormed."""
-    zone = RawZone(spark, raw_folder)
+    zone = zone_of(spark, source)
     return daily_weather.route_weather_kpi(zone.flights, zone.weather)
 
 
-def delay_by_condition(spark: SparkSession, raw_folder: str) -> DataFrame:
+def delay_by_condition(spark: SparkSession, source: Source) -> DataFrame:
     """Delays per weather condition beside the same airports' clear days."""
-    zone = RawZone(spark, raw_folder)
+    zone = zone_of(spark, source)
     return daily_weather.delay_by_condition(zone.flights, zone.weather)
 
 
-def airline_weather_resilience(spark: SparkSession, raw_folder: str) -> DataFrame:
+def airline_weather_resilience(spark: SparkSession, source: Source) -> DataFrame:
     """Each airline's delay per weather risk, against competitors at the same airport and day."""
-    zone = RawZone(spark, raw_folder)
+    zone = zone_of(spark, source)
     return daily_weather.airline_weather_resilience(zone.flights, zone.weather)
 
 
-def delay_histogram_by_condition(spark: SparkSession, raw_folder: str) -> DataFrame:
+def delay_histogram_by_condition(spark: SparkSession, source: Source) -> DataFrame:
     """The distribution of delays under each weather condition."""
-    zone = RawZone(spark, raw_folder)
+    zone = zone_of(spark, source)
     return daily_weather.delay_histogram_by_condition(zone.flights, zone.weather)
 
 
-def delay_weather_correlation(spark: SparkSession, raw_folder: str) -> DataFrame:
+def delay_weather_correlation(spark: SparkSession, source: Source) -> DataFrame:
     """The correlation of delay with each weather variable."""
-    zone = RawZone(spark, raw_folder)
+    zone = zone_of(spark, source)
     return daily_weather.delay_weather_correlation(zone.flights, zone.weather)
 
 
-def cancellations_by_weather(spark: SparkSession, raw_folder: str) -> DataFrame:
+def cancellations_by_weather(spark: SparkSession, source: Source) -> DataFrame:
     """Cancellations and diversions per city on stormy, wet and dry days."""
-    zone = RawZone(spark, raw_folder)
+    zone = zone_of(spark, source)
     return daily_weather.cancellations_by_weather(zone.flight_records, zone.weather, zone.airports)
 
 
-def station_latest_observation(spark: SparkSession, raw_folder: str) -> DataFrame:
+def station_latest_observation(spark: SparkSession, source: Source) -> DataFrame:
     """Each station's newest observation and how far it lags."""
-    return stations.latest_observations(RawZone(spark, raw_folder).station_reports)
+    return stations.latest_observations(zone_of(spark, source).station_reports)
 
 
-def airport_nearest_station(spark: SparkSession, raw_folder: str) -> DataFrame:
+def airport_nearest_station(spark: SparkSession, source: Source) -> DataFrame:
     """The nearest weather station of every airport."""
-    zone = RawZone(spark, raw_folder)
+    zone = zone_of(spark, source)
     return stations.nearest_stations(zone.airports, zone.observations)
 
 
-def airport_daily_weather_build(spark: SparkSession, raw_folder: str) -> DataFrame:
+def airport_daily_weather_build(spark: SparkSession, source: Source) -> DataFrame:
     """Write daily airport weather from the hourly station reports."""
-    zone = RawZone(spark, raw_folder)
-    observations, links = stations.link_observations(zone.observations, zone.airports)
+    zone = zone_of(spark, source)
+    observations, links = stations.link_observations(zone)
     return store_whole(stations.airport_daily_weather(observations, links), run_folder(spark, "daily-weather"))
 
 
-def departure_weather_asof(spark: SparkSession, raw_folder: str) -> DataFrame:
+def departure_weather_asof(spark: SparkSession, source: Source) -> DataFrame:
     """Every flight with the last observation known at its scheduled departure."""
-    zone = RawZone(spark, raw_folder)
-    observations, links = stations.link_observations(zone.observations, zone.airports)
+    zone = zone_of(spark, source)
+    observations, links = stations.departure_observations(zone)
     return stations.departure_weather(zone.flights, observations, links)
 
 
-def delay_by_hourly_weather(spark: SparkSession, raw_folder: str) -> DataFrame:
+def delay_by_hourly_weather(spark: SparkSession, source: Source) -> DataFrame:
     """Departure delays by the weather observed just before departure."""
-    zone = RawZone(spark, raw_folder)
-    observations, links = stations.link_observations(zone.observations, zone.airports)
+    zone = zone_of(spark, source)
+    observations, links = stations.departure_observations(zone)
     return stations.delay_by_hourly_weather(zone.flights, observations, links)
 
 
-def bad_weather_episodes(spark: SparkSession, raw_folder: str) -> DataFrame:
+def bad_weather_episodes(spark: SparkSession, source: Source) -> DataFrame:
     """The spells of weather that hinders flying at each station."""
-    return stations.bad_weather_episodes(RawZone(spark, raw_folder).observations)
+    return stations.bad_weather_episodes(zone_of(spark, source).observations)
 
 
-def episode_flight_impact(spark: SparkSession, raw_folder: str) -> DataFrame:
+def episode_flight_impact(spark: SparkSession, source: Source) -> DataFrame:
     """Departure delays during and after each spell of bad weather."""
-    zone = RawZone(spark, raw_folder)
-    observations, links = stations.link_observations(zone.observations, zone.airports)
+    zone = zone_of(spark, source)
+    observations, links = stations.link_observations(zone)
     return stations.episode_flight_impact(zone.flights, stations.bad_weather_episodes(observations), links)
 
 
-def station_climate_approx(spark: SparkSession, raw_folder: str) -> DataFrame:
+def station_hourly_series(spark: SparkSession, source: Source) -> DataFrame:
+    """Write each station's temperature, wind and visibility per hour, with short gaps filled."""
+    return store_whole(stations.hourly_series(zone_of(spark, source).observations), run_folder(spark, "station-hours"))
+
+
+def station_climate_approx(spark: SparkSession, source: Source) -> DataFrame:
     """The usual range of three measurements per station and calendar month."""
-    return stations.station_climate(RawZone(spark, raw_folder).observations)
+    return stations.station_climate(zone_of(spark, source).observations)
 
 
-def delay_spread_rank(spark: SparkSession, raw_folder: str) -> DataFrame:
+def delay_spread_rank(spark: SparkSession, source: Source) -> DataFrame:
     """Airports ranked by the delay that they send through the network."""
-    return network.delay_spread_rank(RawZone(spark, raw_folder).flights)
+    return network.delay_spread_rank(zone_of(spark, source).flights)
 
 
-def storm_systems(spark: SparkSession, raw_folder: str) -> DataFrame:
+def storm_systems(spark: SparkSession, source: Source) -> DataFrame:
     """Storm systems across airports and days, with the flights that they met."""
-    zone = RawZone(spark, raw_folder)
+    zone = zone_of(spark, source)
     return network.storm_systems(zone.weather, zone.airports, zone.flights)
 
 
-def aircraft_last_positions(spark: SparkSession, raw_folder: str) -> DataFrame:
+def aircraft_last_positions(spark: SparkSession, source: Source) -> DataFrame:
     """The five newest positions of every aircraft."""
-    return traffic.last_positions(RawZone(spark, raw_folder).positions)
+    return traffic.last_positions(zone_of(spark, source).positions)
 
 
-def knock_on_delay_chains(spark: SparkSession, raw_folder: str) -> DataFrame:
+def knock_on_delay_chains(spark: SparkSession, source: Source) -> DataFrame:
     """Runs of late takeoffs in which one aircraft carries a delay from leg to leg."""
-    zone = RawZone(spark, raw_folder)
+    zone = zone_of(spark, source)
     return traffic.knock_on_chains(traffic.locate_positions(zone.positions, zone.airports), zone.timetable)
 
 
-def airport_dashboard(spark: SparkSession, raw_folder: str) -> DataFrame:
+def airport_dashboard(spark: SparkSession, source: Source) -> DataFrame:
     """Write one serving row per airport with historic delay and its live state."""
-    zone = RawZone(spark, raw_folder)
+    zone = zone_of(spark, source)
     rows = traffic.airport_dashboard(zone.facts, zone.positions, zone.live_reports, zone.airports)
     return store_whole(rows, run_folder(spark, "airport-dashboard"))

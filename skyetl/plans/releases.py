@@ -6,12 +6,14 @@ initial history is release 0. Only the months that a release touches are rewritt
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyetl.cleaning.monthly import MONTHLY_KEY, keyed_months, with_ratios
 from skyetl.functions import named
-from skyetl.runtime import materialize
+from skyetl.runtime import staged
 from skyetl.sinks.partitioned import PartitionedTable
 from skyetl.sinks.spec import TableSpec, by_year_and_month
 from skyetl.sinks.stores import Lake
@@ -20,10 +22,10 @@ from skyetl.sources.raw import DELAY_MONTHLY
 MONTHLY_FACTS = TableSpec(
     name="curated_delay_monthly",
     description="The current version of every month, airport and carrier over all releases",
-    columns=f"release_no bigint, {DELAY_MONTHLY.columns}",
+    columns=f"release_no bigint, first_release_no bigint, {DELAY_MONTHLY.columns}",
     partitioning=by_year_and_month(),
     key=MONTHLY_KEY,
-    version=("release_no", "seq_no"),
+    version=("release_no", "seq_no", "file_time"),
 )
 
 AIRPORT_MONTHS = TableSpec(
@@ -38,29 +40,39 @@ AIRPORT_MONTHS = TableSpec(
 )
 
 
-def _numbered(records: DataFrame, release_no: int) -> DataFrame:
-    return keyed_months(records).withColumn("release_no", F.lit(release_no).cast("bigint"))
+def _store(records: DataFrame, release_no: int, lake: Lake) -> frozenset[int]:
+    """Upsert a release. A key that it restates keeps the number of the release in which it first appeared."""
+    table, key, number = lake.table(MONTHLY_FACTS), list(MONTHLY_KEY), F.lit(release_no).cast("bigint")
+    rows = keyed_months(records).withColumns({"release_no": number, "first_release_no": number})
+    # A corrected file of one release wins by its time, unless its records are numbered.
+    file_time = F.when(F.col("seq_no").isNull(), F.col("file_time")) if "file_time" in rows.columns else F.lit(None)
+    rows = rows.withColumn("file_time", file_time.cast("bigint"))
+    table.recover()
+    if not table.exists():
+        return table.upsert(rows).partitions
+    with table.receive(rows) as delivery:
+        known = table.read(delivery.report.partitions).select(*key, F.col("first_release_no").alias("known_since"))
+        dated = delivery.rows.join(known, key, "left").withColumn("first_release_no", F.least("known_since", number))
+        with staged(dated) as rows:
+            return table.merge(replace(delivery, rows=rows)).partitions
 
 
 def store_history(monthly: DataFrame, lake: Lake) -> frozenset[int]:
     """Store the monthly history with the ratios that it states; returns its months as yyyymm."""
-    return lake.table(MONTHLY_FACTS).upsert(_numbered(monthly, 0)).partitions
+    return _store(monthly, 0, lake)
 
 
 def apply_release(release: DataFrame, release_no: int, lake: Lake) -> frozenset[int]:
     """Derive a raw release's ratios and lay it over the history; returns the months touched."""
-    return lake.table(MONTHLY_FACTS).upsert(_numbered(with_ratios(release), release_no)).partitions
+    return _store(with_ratios(release), release_no, lake)
 
 
 def merge_release(release: DataFrame, release_no: int, lake: Lake) -> DataFrame:
     """Apply a release and return the stored rows with a ``status``: kept, restated or new."""
-    table, key = lake.table(MONTHLY_FACTS), list(MONTHLY_KEY)
-    with table.receive(_numbered(with_ratios(release), release_no)) as delivery:
-        known = materialize(table.read(delivery.report.partitions).select(*key, F.lit(True).alias("was_stored")))
-        table.merge(delivery)
-    status = F.when(F.col("release_no") != release_no, "kept").when(F.col("was_stored"), "restated")
-    return table.read().join(known, key, "left").select(
-        *key,
+    apply_release(release, release_no, lake)
+    status = F.when(F.col("release_no") != release_no, "kept").when(F.col("first_release_no") < release_no, "restated")
+    return lake.table(MONTHLY_FACTS).read().select(
+        *MONTHLY_KEY,
         status.otherwise("new").alias("status"),
         "arr_flights",
         "arr_del15",

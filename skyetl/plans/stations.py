@@ -6,12 +6,15 @@ Station and flight times are local wall clocks and are compared directly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyetl.cleaning.stations import keyed_reports
+from skyetl.cleaning.stations import STATION_HISTORY, keyed_reports
+from skyetl.cleaning.zone import RawZone
 from skyetl.functions import named, present
-from skyetl.functions.clock import HOUR, MINUTE, slot_of, wall_micros
+from skyetl.functions.clock import HOUR, MINUTE, slot_of, wall_clock_at, wall_micros
 from skyetl.functions.delays import caused_by, delay_tallies, mean_of_tallies, summed_tallies
 from skyetl.functions.geo import on_globe
 from skyetl.functions.weather import (
@@ -25,7 +28,7 @@ from skyetl.functions.weather import (
 from skyetl.operators.joins import asof_join, interval_join
 from skyetl.operators.spatial import within_distance
 from skyetl.operators.statistics import sketched_percentiles
-from skyetl.operators.timeline import number_sessions
+from skyetl.operators.timeline import number_sessions, with_previous
 from skyetl.operators.versions import latest_per_key
 from skyetl.runtime import materialize
 
@@ -33,6 +36,15 @@ STATION_REACH_KM = 50
 OBSERVATION_VALID_FOR = 3 * HOUR
 EPISODE_GAP = 2 * HOUR
 RECOVERY_TIME = 3 * HOUR
+LONGEST_FILL_HOURS = 6
+
+# The measures of the hourly series, each with its reading and that reading's plausible range.
+_SERIES_MEASURES = {
+    "temperature_c": ("temp_ambiente", (-60, 60)),
+    "wind_speed_ms": ("velocidad_viento", (0, 77)),
+    "visibility_km": ("visibilidad", (0, 100)),
+}
+_ROUNDING_NOISE = 1e-6
 
 _READINGS = ("temp_ambiente", "precipitacion", "visibilidad", "velocidad_viento", "tipo_condicion_climatica")
 _HINDERING_TYPES = [WEATHER_TYPE_CODES[letters] for letters in ("SN", "FG", "TS")]
@@ -82,14 +94,58 @@ def nearest_stations(airports: DataFrame, observations: DataFrame) -> DataFrame:
     return linked.select("airport_code", "nearest.station", "nearest.distance_km")
 
 
-def link_observations(observations: DataFrame, airports: DataFrame) -> tuple[DataFrame, DataFrame]:
+def link_observations(zone: RawZone) -> tuple[DataFrame, DataFrame]:
     """The ``observations`` and ``links`` that the airport reports below take, as written tables.
 
-    The links follow from the observations, so writing those first cleans the raw reports only
-    once. Writing the links lets the joins know how small they are.
+    The links follow from the observations, so unless those have been loaded they are written first,
+    which cleans the raw reports only once. Writing the links lets the joins know how small they are.
     """
-    cleaned = materialize(observations.select("estacion_m", "fecha_medicion", "lat", "lon", "thunder", *_READINGS))
-    return cleaned, materialize(nearest_stations(airports, cleaned).where(present("station")))
+    cleaned = zone.observations.select("estacion_m", "fecha_medicion", "lat", "lon", "thunder", *_READINGS)
+    cleaned = cleaned if zone.loaded(STATION_HISTORY) else materialize(cleaned)
+    return cleaned, materialize(nearest_stations(zone.airports, cleaned).where(present("station")))
+
+
+def departure_observations(zone: RawZone) -> tuple[DataFrame, DataFrame]:
+    """Like ``link_observations``; of a loaded table, only the months that the zone's departures can see."""
+    observations, links = link_observations(zone)
+    if table := zone.loaded(STATION_HISTORY):
+        due = F.col("scheduled_departure")
+        ends = F.array(due - F.lit(timedelta(microseconds=OBSERVATION_VALID_FOR)), due)
+        observations = table.read(table.partitions_of(zone.flights.select(F.explode(ends).alias("fecha_medicion"))))
+    return observations, links
+
+
+def hourly_series(observations: DataFrame) -> DataFrame:
+    """Mean temperature, wind and visibility per station and wall-clock hour, from plausible readings.
+
+    Each measure is interpolated between measured hours that are at most six apart, also into hours
+    without ``observations``. ``filled_values`` says how many of the three are.
+    """
+    means = {
+        name: F.avg(F.when(F.col(reading).between(*bounds), F.col(reading)))
+        for name, (reading, bounds) in _SERIES_MEASURES.items()
+    }
+    key, hour, value = ["estacion_m", "hour"], F.col("hour"), F.col("value")
+    hours = observations.withColumn("hour", slot_of(wall_micros("fecha_medicion"), HOUR)).groupBy(*key)
+    hours = materialize(hours.agg(*named(observations=F.count("*"), **means)))
+
+    measured = hours.unpivot(key, list(means), "measure", "value").where(present("value"))
+    steps = with_previous(measured, ["estacion_m", "measure"], hour, ["hour", "value"], within=LONGEST_FILL_HOURS)
+    start, from_value = F.col("previous.hour"), F.col("previous.value")
+    between = from_value + (value - from_value) * (F.col("gap") - start) / (hour - start)
+    filled = (
+        steps.where(hour - start > 1)
+        .withColumn("gap", F.explode(F.sequence(start + 1, hour - 1)))
+        .withColumns({name: F.when(F.col("measure") == name, between) for name in means})
+        .select("estacion_m", F.col("gap").alias("hour"), *means)
+    )
+    values = {name: F.when(F.abs(F.max(name)) <= _ROUNDING_NOISE, 0.0).otherwise(F.max(name)) for name in means}
+    fills = F.count_if(F.col("observations").isNull()).cast("int")
+    return (
+        hours.unionByName(filled, allowMissingColumns=True)
+        .groupBy("estacion_m", wall_clock_at(hour * HOUR).alias("hour_start"))
+        .agg(*named(observations=F.coalesce(F.sum("observations"), F.lit(0)), **values, filled_values=fills))
+    )
 
 
 def airport_daily_weather(observations: DataFrame, links: DataFrame) -> DataFrame:
@@ -170,15 +226,19 @@ def delay_by_hourly_weather(flights: DataFrame, observations: DataFrame, links:
     )
 
 
-def bad_weather_episodes(observations: DataFrame) -> DataFrame:
-    """Spells of snow, fog, thunder, strong wind or poor visibility without a pause of over two hours."""
-    bad = (
+def is_bad_weather() -> Column:
+    """Whether an observation reports snow, fog, thunder, strong wind or poor visibility."""
+    return (
         F.col("tipo_condicion_climatica").isin(_HINDERING_TYPES)
         | (F.col("velocidad_viento") >= STRONG_WIND_MS)
         | (F.col("visibilidad") < F.lit(POOR_VISIBILITY_KM).cast("float"))
     )
+
+
+def bad_weather_episodes(observations: DataFrame) -> DataFrame:
+    """Spells of bad weather without a pause of over two hours."""
     pieces = (
-        observations.where(bad)
+        observations.where(is_bad_weather())
         .groupBy("estacion_m", slot_of(wall_micros("fecha_medicion"), EPISODE_GAP))
         .agg(
             *named(

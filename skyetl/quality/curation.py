@@ -39,6 +39,7 @@ CURATED_WEATHER = TableSpec(
     partitioning=by_month("date"),
     key=DAILY_KEY,
     version=("seq_no",),
+    delivered_at="file_time",
 )
 
 CURATED_SAMPLE = TableSpec(
@@ -52,6 +53,7 @@ CURATED_SAMPLE = TableSpec(
     partitioning=by_month("flight_date"),
     key=("flight_id",),
     version=("seq_no",),
+    delivered_at="file_time",
     keys_move=True,
 )
 

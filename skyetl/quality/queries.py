@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyetl.cleaning.zone import RawZone
+from skyetl.cleaning.zone import Source, zone_of
 from skyetl.plans.loads import FLIGHT_LOAD, STATION_LOAD
 from skyetl.quality import catalog, curation, profiles, rules
 from skyetl.quality.run_metrics import RunMetrics
@@ -22,74 +22,74 @@ from skyetl.streaming.runner import CATCH_UP, wait_for
 _WHOLE_HISTORY = "history"
 
 
-def flight_sample_curate(spark: SparkSession, raw_folder: str) -> DataFrame:
+def flight_sample_curate(spark: SparkSession, source: Source) -> DataFrame:
     """Quarantine invalid sample flights and store the others with names and UTC times."""
-    zone, lake = RawZone(spark, raw_folder), Lake(spark, run_folder(spark, "curated"))
+    zone, lake = zone_of(spark, source), Lake(spark, run_folder(spark, "curated"))
     return curation.curate_flight_sample(zone.flight_sample, zone.airports, lake, _WHOLE_HISTORY).table
 
 
-def historic_rejects(spark: SparkSession, raw_folder: str) -> DataFrame:
+def historic_rejects(spark: SparkSession, source: Source) -> DataFrame:
     """Quarantine and list the records that the loads drop for lack of a key."""
-    datasets = RawZone(spark, raw_folder).tables(rules.KEY_RULES)
+    datasets = zone_of(spark, source).tables(rules.KEY_RULES)
     return curation.quarantine_keyless_records(datasets, Lake(spark, run_folder(spark, "rejects")), _WHOLE_HISTORY)
 
 
-def quality_rule_report(spark: SparkSession, raw_folder: str) -> DataFrame:
+def quality_rule_report(spark: SparkSession, source: Source) -> DataFrame:
     """Write valid and invalid counts per dataset and rule."""
-    datasets = RawZone(spark, raw_folder).tables(rules.QUALITY_RULES)
+    datasets = zone_of(spark, source).tables(rules.QUALITY_RULES)
     return store_whole(rules.rule_report(datasets), run_folder(spark, "quality-report"))
 
 
-def station_value_profile(spark: SparkSession, raw_folder: str) -> DataFrame:
+def station_value_profile(spark: SparkSession, source: Source) -> DataFrame:
     """What number cleaning keeps and loses, per station and measurement."""
-    return profiles.station_value_profile(RawZone(spark, raw_folder).station_hourly)
+    return profiles.station_value_profile(zone_of(spark, source).station_hourly)
 
 
-def cause_minutes_audit(spark: SparkSession, raw_folder: str) -> DataFrame:
+def cause_minutes_audit(spark: SparkSession, source: Source) -> DataFrame:
     """True zeros against missing and unreadable cause minutes, per airline."""
-    return profiles.cause_minutes_audit(RawZone(spark, raw_folder).flight_records)
+    return profiles.cause_minutes_audit(zone_of(spark, source).flight_records)
 
 
-def station_reporting_gaps(spark: SparkSession, raw_folder: str) -> DataFrame:
+def station_reporting_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """Periods in which a station was silent for more than three hours."""
-    return profiles.reporting_gaps(RawZone(spark, raw_folder).station_reports)
+    return profiles.reporting_gaps(zone_of(spark, source).station_reports)
 
 
-def weather_coverage(spark: SparkSession, raw_folder: str) -> DataFrame:
+def weather_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Days without daily weather per airport and year."""
-    zone = RawZone(spark, raw_folder)
+    zone = zone_of(spark, source)
     return profiles.weather_coverage(zone.delay_monthly, zone.weather_daily)
 
 
-def orphan_codes(spark: SparkSession, raw_folder: str) -> DataFrame:
+def orphan_codes(spark: SparkSession, source: Source) -> DataFrame:
     """Codes in the flight facts that their dimensions lack."""
-    zone = RawZone(spark, raw_folder)
+    zone = zone_of(spark, source)
     return profiles.orphan_codes(zone.flights, zone.delay_monthly)
 
 
-def live_weather_validation(spark: SparkSession, raw_folder: str) -> DataFrame:
+def live_weather_validation(spark: SparkSession, source: Source) -> DataFrame:
     """The live weather feed checked against the daily history."""
-    zone = RawZone(spark, raw_folder)
+    zone = zone_of(spark, source)
     return profiles.validate_live_weather(zone.live_reports, zone.weather, zone.airports)
 
 
-def data_catalog(spark: SparkSession, raw_folder: str) -> DataFrame:
+def data_catalog(spark: SparkSession, source: Source) -> DataFrame:
     """Write the catalog of all layers and return its entries for the raw zone."""
-    stored = store_whole(catalog.build_catalog(spark, raw_folder), run_folder(spark, "catalog"))
+    stored = store_whole(catalog.build_catalog(spark, zone_of(spark, source).folder), run_folder(spark, "catalog"))
     return stored.where(F.col("layer") == "raw").drop("layer")
 
 
-def platform_run_metrics(spark: SparkSession, raw_folder: str) -> DataFrame:
+def platform_run_metrics(spark: SparkSession, source: Source) -> DataFrame:
     """Run the flight and station loads and both streams, and return the metrics that they leave."""
     lake = Lake(spark, run_folder(spark, "platform"))
     metrics = RunMetrics(spark, lake.folder)
-    topics = [FileTopic.replaying(messages, raw_folder) for messages in (AIRCRAFT_MESSAGES, WEATHER_MESSAGES)]
+    topics = [FileTopic.replaying(messages, zone_of(spark, source).folder) for messages in (AIRCRAFT_MESSAGES, WEATHER_MESSAGES)]
 
     def catch_up() -> None:
         wait_for(*start_live_ingest(spark, *topics, lake, f"{lake.folder}/_state", CATCH_UP, metrics.record_batch))
 
     loads = {
-        load.table.name: partial(load.upsert, load.dataset.read(spark, raw_folder), lake, metrics.record_load)
+        load.table.name: partial(load.upsert, load.dataset.read(spark, zone_of(spark, source).folder), lake, metrics.record_load)
         for load in (FLIGHT_LOAD, STATION_LOAD)
     }
     run_together(spark, {**loads, "streams": catch_up})

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyetl import files
-from skyetl.functions import named, present
+from skyetl.functions import holds, named, present
 from skyetl.runtime import measured, staged
 from skyetl.sinks.partitioned import PartitionedTable
 from skyetl.sinks.spec import TableSpec
@@ -41,12 +41,21 @@ class UpsertReport:
 
 @dataclass(frozen=True)
 class Delivery:
-    """The last write of each full key among some rows, set aside to be merged into a table."""
+    """The ``last_writes`` of the full keys among some rows, set aside to be merged into a table."""
 
     rows: DataFrame
     report: UpsertReport
 
 
+def _supersedes(write: Column, other: Column, spec: TableSpec) -> Column:
+    """Whether one write, a struct, replaces another: by version if both have one, and else by delivery."""
+    first, second = (F.struct(*[each[name].alias(name) for name in spec.version]) for each in (write, other))
+    if not spec.delivered_at:
+        return first > second
+    numbered = write[spec.version[0]].isNotNull() & other[spec.version[0]].isNotNull()
+    return F.when(numbered, first > second).otherwise(holds(write[spec.delivered_at] > other[spec.delivered_at]))
+
+
 def last_writes(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """One row per key, the highest version, with the number of ``_rows`` that it stands for.
 
@@ -54,10 +63,16 @@ def last_writes(rows: DataFrame, spec: TableSpec) -> DataFrame:
     are reduced like the others, so that they can still be counted.
     """
     values = F.struct(*[name for name in spec.stored_names if name not in spec.key])
+    last = F.max_by(values, F.struct(*spec.version, "_arrival"))
+    if spec.delivered_at:
+        if spec.delivered_at not in rows.columns:
+            rows = rows.withColumn(spec.delivered_at, F.unix_micros(F.current_timestamp()))
+        unnumbered = F.max_by(values, F.when(~present(*spec.version), F.struct(spec.delivered_at, "_arrival")))
+        last = F.when(_supersedes(unnumbered, last, spec), unnumbered).otherwise(last)
     return (
         rows.withColumn("_arrival", F.monotonically_increasing_id())
         .groupBy(*spec.key)
-        .agg(F.max_by(values, F.struct(*spec.version, "_arrival")).alias("_last"), F.count("*").alias("_rows"))
+        .agg(last.alias("_last"), F.count("*").alias("_rows"))
         .select(*spec.key, "_last.*", "_rows")
     )
 
@@ -148,7 +163,7 @@ class KeyedTable(_MergedTable):
         """The first half of an upsert, for jobs that compare rows with the table before ``merge``."""
         self.recover()
         accepted, report = keep_full_keys(last_writes(rows, self.spec), self.spec)
-        with staged(accepted.select(*self.spec.stored_names)) as incoming:
+        with staged(accepted.select(*self.spec.stored_names, "_rows")) as incoming:
             yield Delivery(incoming, report())
 
     def merge(self, delivery: Delivery, before_change: PartitionListener | None = None) -> UpsertReport:
@@ -167,7 +182,7 @@ class KeyedTable(_MergedTable):
             if before_change:
                 before_change(targets | rewritten)
             kept = self.read_versioned(rewritten).join(clashes.where(superseded), key, "left_anti")
-            winners = delivery.rows.join(clashes.where(~superseded), key, "left_anti")
+            winners = delivery.rows.select(*self.spec.stored_names).join(clashes.where(~superseded), key, "left_anti")
             self._swap_in(kept.unionByName(self.within(winners, rewritten)), rewritten)
             if extended := targets - rewritten:
                 self.append(self.within(winners, extended))
@@ -175,12 +190,12 @@ class KeyedTable(_MergedTable):
 
     def _clashes(self, delivery: Delivery) -> DataFrame:
         """The delivered keys that are stored already. Only keys and versions are scanned."""
-        spec, version = self.spec, F.struct(*self.spec.version)
+        spec, version = self.spec, F.struct(*filter(None, [*self.spec.version, self.spec.delivered_at]))
         stored = self.read_versioned(None if spec.keys_move else delivery.report.partitions)
         return (
             stored.select(*spec.key, *named(_stored=version, _holder=spec.partitioning.number()))
             .join(delivery.rows.select(*spec.key, *named(_delivered=version)), list(spec.key))
-            .select(*spec.key, "_holder", *named(_superseded=F.col("_delivered") > F.col("_stored")))
+            .select(*spec.key, "_holder", *named(_superseded=_supersedes(F.col("_delivered"), F.col("_stored"), spec)))
         )
 
 

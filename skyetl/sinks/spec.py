@@ -59,9 +59,10 @@ class TableSpec:
     """A table's schema, key and layout.
 
     ``version`` orders the writes of one key. Version columns that are not among ``columns`` are
-    stored beside them as bigints. ``newest_first`` names a key column that files are sorted by
-    in descending order. ``keys_move`` says that the partition does not follow from the key, so
-    that a correction can move a row to another partition.
+    stored beside them as bigints, and so is ``delivered_at``, which orders two writes of which one
+    has a null version. ``hidden`` are further columns that only the files have. ``newest_first``
+    names a key column that files are sorted by in descending order. ``keys_move`` says that the
+    partition does not follow from the key, so that a correction can move a row to another partition.
     """
 
     name: str
@@ -70,6 +71,8 @@ class TableSpec:
     partitioning: Partitioning
     key: tuple[str, ...] = ()
     version: tuple[str, ...] = ()
+    delivered_at: str | None = None
+    hidden: str | None = None
     newest_first: str | None = None
     keys_move: bool = False
 
@@ -80,9 +83,9 @@ class TableSpec:
 
     @property
     def stored_columns(self) -> str:
-        """The DDL of the files: the visible columns and the version."""
-        hidden = [f"{name} bigint" for name in self.version if name not in self.names]
-        return ", ".join([self.columns, *hidden])
+        """The DDL of the files: the visible columns, those that order writes, and the hidden ones."""
+        order = [f"{name} bigint" for name in (*self.version, self.delivered_at) if name and name not in self.names]
+        return ", ".join(filter(None, [self.columns, *order, self.hidden]))
 
     @property
     def stored_names(self) -> list[str]:

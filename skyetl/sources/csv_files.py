@@ -4,9 +4,9 @@ Files are read as text and cast explicitly, so there is no pass to infer types,
 cannot be read becomes null. Header names match whatever their case and punctuation:
 ``HourlyWindSpeed`` is ``hourly_wind_speed``.
 
-A file need not have ``seq_no`` or ``delivered_on``. Its records then take both from the file's
-modification time, so that a later delivery wins in a keyed table. Within a delivery the last
-line of a key wins.
+A file need not have ``seq_no`` or ``delivered_on``. Every record also gets ``file_time``, its file's
+modification time in microseconds. That stands in for ``delivered_on``, and in a keyed table it
+orders two records of which one has no number. Within a file the last line of a key wins.
 """
 
 from __future__ import annotations
@@ -26,13 +26,14 @@ from skyetl.functions.clock import utc_date
 from skyetl.functions.parsing import whole_number
 from skyetl.runtime import materialize_measured, run_folder
 from skyetl.sources.raw import RawDataset
+from skyetl.task_files import with_first_lines
 
 # Quotes inside a quoted field are doubled, as RFC 4180 has it.
 CSV_DIALECT = {"header": "true", "escape": '"'}
 
 _NOT_PART_OF_A_NAME = "[^a-z0-9]"
 _DELIVERY_COLUMNS = ("seq_no", "delivered_on")
-_STAND_IN = "from_file_time"
+_ABSENT = "absent"
 
 
 class MissingInput(FileNotFoundError):
@@ -62,33 +63,25 @@ def _reader(spark: SparkSession, file_names: str | None) -> DataFrameReader:
     return reader.options(pathGlobFilter=file_names, recursiveFileLookup=True) if file_names else reader
 
 
-def _lines(spark: SparkSession, path: str, dataset: RawDataset, file_names: str | None) -> DataFrame:
-    require_input(spark, path, dataset.source)
-    lines = _reader(spark, file_names).text(path)
-    if lines.isEmpty():
-        raise MissingInput(f"No {file_names or dataset.source} with a header found at {path}")
-    return lines
-
-
 def _typed(dataset: RawDataset, fields: Mapping[str, Column], modified: Column) -> list[Column]:
-    """The dataset's columns from the text ``fields`` that the file has."""
-    stand_ins = dict(zip(_DELIVERY_COLUMNS, (F.unix_micros(modified), utc_date(modified)), strict=True))
+    """The dataset's columns from the text ``fields`` that the file has, and ``file_time``."""
     columns = []
     for name, data_type in dataset.types.items():
         text = fields.get(name, F.lit(None).cast("string"))
         value = whole_number(text) if data_type == "int" else text.try_cast(data_type)
-        if name not in stand_ins:
-            columns.append(value.alias(name))
-        elif name in fields:
-            columns.append(F.coalesce(value, stand_ins[name]).alias(name))
-        else:
-            columns.append(stand_ins[name].alias(name, metadata={_STAND_IN: True}))
-    return columns
+        value = F.coalesce(value, utc_date(modified)) if name == "delivered_on" else value
+        columns.append(value.alias(name, metadata={} if name in fields else {_ABSENT: True}))
+    return [*columns, F.unix_micros(modified).alias("file_time")]
 
 
 def lacks_record_numbers(records: DataFrame) -> bool:
-    """Whether the files had no ``seq_no``, so that all records of a file share one."""
-    return "seq_no" in records.columns and _STAND_IN in records.schema["seq_no"].metadata
+    """Whether the files had no ``seq_no`` at all."""
+    return "seq_no" in records.columns and _ABSENT in records.schema["seq_no"].metadata
+
+
+def order_columns(records: DataFrame) -> list[str]:
+    """The columns that order these records: ``seq_no`` and, if they come from files, ``file_time``."""
+    return [name for name in ("seq_no", "file_time") if name in records.columns]
 
 
 def read_csv(
@@ -120,18 +113,14 @@ def read_csv(
     return text.select(*_typed(dataset, fields, F.col("_metadata.file_modification_time")))
 
 
-def _file_layouts(lines: DataFrame, names: Sequence[str], keyword: str) -> DataFrame:
-    """Per ``file``, the ``places`` of ``names`` in its header, from 1; 0 where one is absent.
-
-    The header is the first line with the ``keyword``, which nearly no other line has.
-    """
+def _file_layouts(listing: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Per ``file`` that is not blank, the ``places`` of ``names`` in its header, from 1; 0 where one is absent."""
     headers = (
-        lines.where(F.lower("value").contains(keyword) & (F.col("_metadata.file_block_start") == 0))
-        .select("value", *named(file="_metadata.file_path", line=F.monotonically_increasing_id()))
-        .groupBy("file")
-        .agg(F.min_by("value", "line").alias("header"))
+        listing.select("path", F.col("_metadata.file_path").alias("file"))
+        .mapInArrow(with_first_lines, "path string, file string, first_line string")
+        .dropna()
     )
-    titles = F.regexp_extract_all(F.concat("header", F.lit(",")), F.lit('((?:"[^"]*"|[^,"]+)*+),'))
+    titles = F.regexp_extract_all(F.concat("first_line", F.lit(",")), F.lit('((?:"[^"]*"|[^,"]+)*+),'))
     plain = F.transform(titles, _plain_title)
     places = F.array(*[F.array_position("titles", _plain(name)).cast("int") for name in names])
     return headers.withColumn("titles", plain).select("file", *named(width=F.size("titles"), places=places))
@@ -146,22 +135,24 @@ def read_csv_with_mixed_headers(
 ) -> DataFrame:
     """Like ``read_csv``, for files whose headers differ in order and width.
 
-    A first pass over the bare lines finds where each file keeps each column. All files are then
+    Tasks read one line of each file to find where it keeps each column. All files are then
     parsed by position in one scan, however many layouts there are, and joined to their layout.
     Only the positions that some file uses for a wanted column are parsed.
     """
+    require_input(spark, path, dataset.source)
     names = list(dataset.types)
-    complaint = f" needs a header with {', '.join(required)}"
     lacks_required = F.array_contains(F.array(*[F.col("places")[names.index(name)] for name in required]), 0)
     layouts, found = materialize_measured(
-        _file_layouts(_lines(spark, path, dataset, file_names), names, keyword=required[0].split("_")[0]),
+        _file_layouts(_reader(spark, file_names).load(path, "binaryFile"), names),
         run_folder(spark, "csv-layouts"),
         width=F.max("width"),
         layouts=F.collect_set("places"),
         faulty_file=F.min(F.when(lacks_required, F.col("file"))),
     )
-    if found["faulty_file"] or not found["layouts"]:
-        raise MissingColumns((found["faulty_file"] or path) + complaint)
+    if not found["layouts"]:
+        raise MissingInput(f"No {file_names or dataset.source} with a header found at {path}")
+    if found["faulty_file"]:
+        raise MissingColumns(f"{found['faulty_file']} needs a header with {', '.join(required)}")
 
     fields = {}
     for index, name in enumerate(names):
@@ -169,8 +160,6 @@ def read_csv_with_mixed_headers(
         choices = [F.when(F.col("places")[index] == place, F.col(f"field_{place}")) for place in places]
         if choices:
             fields[name] = F.coalesce(*choices)
-    headless = F.raise_error(F.concat("file", F.lit(complaint)))
-    fields[required[0]] = F.when(F.col("places").isNull(), headless).otherwise(fields[required[0]])
 
     # Headers are dropped here, because Spark would warn about each one that it skips itself.
     is_header = reduce(and_, [holds(_plain_title(fields[name]) == _plain(name)) for name in required])

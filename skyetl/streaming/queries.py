@@ -9,7 +9,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyetl.cleaning.zone import RawZone
+from skyetl.cleaning.zone import Source, zone_of
 from skyetl.functions.delays import DELAYED_FROM_MIN
 from skyetl.plans.star_schema import dim_airlines, dim_airports
 from skyetl.plans.traffic import join_tracks
@@ -26,178 +26,178 @@ REVISED_DELAYED_FROM_MIN = 30
 _MESSAGES = {"aircraft": AIRCRAFT_MESSAGES, "weather": WEATHER_MESSAGES}
 
 
-def _ingested(spark: SparkSession, raw_folder: str, job: ingest.Ingest, messages: RawDataset) -> DataFrame:
+def _ingested(spark: SparkSession, source: Source, job: ingest.Ingest, messages: RawDataset) -> DataFrame:
     lake = Lake(spark, run_folder(spark, job.table.name))
-    wait_for(job.start(spark, FileTopic.replaying(messages, raw_folder), lake, f"{lake.folder}/_state", CATCH_UP))
+    wait_for(job.start(spark, FileTopic.replaying(messages, zone_of(spark, source).folder), lake, f"{lake.folder}/_state", CATCH_UP))
     return lake.table(job.table).read()
 
 
 def _caught_up(
-    spark: SparkSession, raw_folder: str, view: views.LiveView, listener: ChangeListener | None = None
+    spark: SparkSession, source: Source, view: views.LiveView, listener: ChangeListener | None = None
 ) -> SpeedLayer:
-    zone = None if view is views.TRACK_PIECES else RawZone(spark, raw_folder)
+    zone = None if view is views.TRACK_PIECES else zone_of(spark, source)
     layer = SpeedLayer(spark, run_folder(spark, "speed-layer"), [view], zone, {view: listener} if listener else None)
-    aircraft = FileTopic.replaying(AIRCRAFT_MESSAGES, raw_folder) if "positions" in view.inputs else None
-    weather = FileTopic.replaying(WEATHER_MESSAGES, raw_folder) if "reports" in view.inputs else None
+    aircraft = FileTopic.replaying(AIRCRAFT_MESSAGES, zone_of(spark, source).folder) if "positions" in view.inputs else None
+    weather = FileTopic.replaying(WEATHER_MESSAGES, zone_of(spark, source).folder) if "reports" in view.inputs else None
     wait_for(layer.start(aircraft, weather))
     return layer
 
 
-def _final(spark: SparkSession, raw_folder: str, view: views.LiveView) -> DataFrame:
-    return _caught_up(spark, raw_folder, view).read(view)
+def _final(spark: SparkSession, source: Source, view: views.LiveView) -> DataFrame:
+    return _caught_up(spark, source, view).read(view)
 
 
-def _monitored(spark: SparkSession, raw_folder: str, kind: type[monitoring.Monitor], *topics: str) -> DataFrame:
+def _monitored(spark: SparkSession, source: Source, kind: type[monitoring.Monitor], *topics: str) -> DataFrame:
     folder = run_folder(spark, "monitoring")
     monitor = kind(spark, folder)
-    sources = {name: FileTopic.replaying(_MESSAGES[name], raw_folder) for name in topics}
+    sources = {name: FileTopic.replaying(_MESSAGES[name], zone_of(spark, source).folder) for name in topics}
     wait_for(monitoring.start_monitors(spark, sources, [monitor], f"{folder}/_state"))
     return monitor.read()
 
 
-def aircraft_stream_ingest(spark: SparkSession, raw_folder: str) -> DataFrame:
+def aircraft_stream_ingest(spark: SparkSession, source: Source) -> DataFrame:
     """Stream the aircraft messages into a table keyed by aircraft and time."""
-    return _ingested(spark, raw_folder, ingest.AIRCRAFT_INGEST, AIRCRAFT_MESSAGES)
+    return _ingested(spark, source, ingest.AIRCRAFT_INGEST, AIRCRAFT_MESSAGES)
 
 
-def weather_stream_ingest(spark: SparkSession, raw_folder: str) -> DataFrame:
+def weather_stream_ingest(spark: SparkSession, source: Source) -> DataFrame:
     """Stream the weather messages into a table keyed by place and time."""
-    return _ingested(spark, raw_folder, ingest.WEATHER_INGEST, WEATHER_MESSAGES)
+    return _ingested(spark, source, ingest.WEATHER_INGEST, WEATHER_MESSAGES)
 
 
-def place_current_weather(spark: SparkSession, raw_folder: str) -> DataFrame:
+def place_current_weather(spark: SparkSession, source: Source) -> DataFrame:
     """Keep the newest weather report of every place."""
-    return _ingested(spark, raw_folder, ingest.CURRENT_WEATHER_INGEST, WEATHER_MESSAGES)
+    return _ingested(spark, source, ingest.CURRENT_WEATHER_INGEST, WEATHER_MESSAGES)
 
 
-def position_airport(spark: SparkSession, raw_folder: str) -> DataFrame:
+def position_airport(spark: SparkSession, source: Source) -> DataFrame:
     """Give every live position its nearest airport."""
-    layer = SpeedLayer(spark, run_folder(spark, "speed-layer"), [], RawZone(spark, raw_folder))
-    wait_for(layer.start(aircraft=FileTopic.replaying(AIRCRAFT_MESSAGES, raw_folder)))
+    layer = SpeedLayer(spark, run_folder(spark, "speed-layer"), [], zone_of(spark, source))
+    wait_for(layer.start(aircraft=FileTopic.replaying(AIRCRAFT_MESSAGES, zone_of(spark, source).folder)))
     return layer.positions.read().select("icao24", "time_position", "airport_code", "airport_name", "distance_km")
 
 
-def airport_risk_levels(spark: SparkSession, raw_folder: str) -> DataFrame:
+def airport_risk_levels(spark: SparkSession, source: Source) -> DataFrame:
     """Weather risk per airport and hour."""
-    return _final(spark, raw_folder, views.AIRPORT_RISKS)
+    return _final(spark, source, views.AIRPORT_RISKS)
 
 
-def stream_flight_weather_join(spark: SparkSession, raw_folder: str) -> DataFrame:
+def stream_flight_weather_join(spark: SparkSession, source: Source) -> DataFrame:
     """Live positions joined with live weather by airport and time."""
-    return _final(spark, raw_folder, views.POSITION_WEATHER)
+    return _final(spark, source, views.POSITION_WEATHER)
 
 
-def flights_at_risk(spark: SparkSession, raw_folder: str) -> DataFrame:
+def flights_at_risk(spark: SparkSession, source: Source) -> DataFrame:
     """Aircraft per airport and hour by the weather risk that they met."""
-    return _final(spark, raw_folder, views.AIRCRAFT_AT_RISK)
+    return _final(spark, source, views.AIRCRAFT_AT_RISK)
 
 
-def takeoffs_and_landings(spark: SparkSession, raw_folder: str) -> DataFrame:
+def takeoffs_and_landings(spark: SparkSession, source: Source) -> DataFrame:
     """Takeoffs and landings seen in the aircraft stream."""
-    return _final(spark, raw_folder, views.MOVEMENTS)
+    return _final(spark, source, views.MOVEMENTS)
 
 
-def live_delay_estimates(spark: SparkSession, raw_folder: str) -> DataFrame:
+def live_delay_estimates(spark: SparkSession, source: Source) -> DataFrame:
     """Takeoffs and landings matched with the timetable."""
-    return _final(spark, raw_folder, views.DELAY_ESTIMATES)
+    return _final(spark, source, views.DELAY_ESTIMATES)
 
 
-def live_airport_kpi(spark: SparkSession, raw_folder: str) -> DataFrame:
+def live_airport_kpi(spark: SparkSession, source: Source) -> DataFrame:
     """Movements, estimated delay and weather risk per airport and hour."""
-    return _final(spark, raw_folder, views.AIRPORT_KPI)
+    return _final(spark, source, views.AIRPORT_KPI)
 
 
-def recent_delay(spark: SparkSession, raw_folder: str) -> DataFrame:
+def recent_delay(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated delay over the last hour, every 15 minutes."""
-    return _final(spark, raw_folder, views.RECENT_DELAYS)
+    return _final(spark, source, views.RECENT_DELAYS)
 
 
-def aircraft_track_sessions(spark: SparkSession, raw_folder: str) -> DataFrame:
+def aircraft_track_sessions(spark: SparkSession, source: Source) -> DataFrame:
     """Each aircraft's continuous tracks with their length and highest altitude."""
-    return join_tracks(_final(spark, raw_folder, views.TRACK_PIECES))
+    return join_tracks(_final(spark, source, views.TRACK_PIECES))
 
 
-def live_kpi_publish(spark: SparkSession, raw_folder: str) -> DataFrame:
+def live_kpi_publish(spark: SparkSession, source: Source) -> DataFrame:
     """Publish the live KPIs as messages and read them back as a consumer would."""
     topic = FileTopic(run_folder(spark, publishing.KPI_TOPIC), columns=KEYED_MESSAGE_COLUMNS)
-    _caught_up(spark, raw_folder, views.AIRPORT_KPI, publishing.KpiPublisher(topic))
+    _caught_up(spark, source, views.AIRPORT_KPI, publishing.KpiPublisher(topic))
     return publishing.consume_kpis(topic.read(spark))
 
 
 def lambda_serving(
-    spark: SparkSession, raw_folder: str, *, cut_off: datetime = serving.DEFAULT_CUT_OFF
+    spark: SparkSession, source: Source, *, cut_off: datetime = serving.DEFAULT_CUT_OFF
 ) -> DataFrame:
     """Departure delays per airport from a batch view before the cut-off and a live view after."""
-    zone, folder = RawZone(spark, raw_folder), _caught_up(spark, raw_folder, serving.SPEED_VIEW).folder
+    zone, folder = zone_of(spark, source), _caught_up(spark, source, serving.SPEED_VIEW).folder
     serving.write_batch_view(zone.flights, zone.airports, folder, cut_off)
     return serving.served_departures(spark, folder, cut_off)
 
 
-def live_weather_exposure(spark: SparkSession, raw_folder: str) -> DataFrame:
+def live_weather_exposure(spark: SparkSession, source: Source) -> DataFrame:
     """Aircraft joined with their airport's weather risks per half hour, under watermarks."""
     folder = run_folder(spark, "exposure")
-    aircraft, weather = (FileTopic.replaying(messages, raw_folder) for messages in _MESSAGES.values())
-    wait_for(watermarked.start_weather_exposure(aircraft, weather, RawZone(spark, raw_folder).airports, folder))
+    aircraft, weather = (FileTopic.replaying(messages, zone_of(spark, source).folder) for messages in _MESSAGES.values())
+    wait_for(watermarked.start_weather_exposure(aircraft, weather, zone_of(spark, source).airports, folder))
     return watermarked.read_weather_exposure(spark, folder)
 
 
-def airport_traffic_windows(spark: SparkSession, raw_folder: str) -> DataFrame:
+def airport_traffic_windows(spark: SparkSession, source: Source) -> DataFrame:
     """Aircraft in the air and on the ground per airport over sliding hours, under a watermark."""
-    lake, airports = Lake(spark, run_folder(spark, "traffic")), RawZone(spark, raw_folder).airports
-    aircraft = FileTopic.replaying(AIRCRAFT_MESSAGES, raw_folder)
+    lake, airports = Lake(spark, run_folder(spark, "traffic")), zone_of(spark, source).airports
+    aircraft = FileTopic.replaying(AIRCRAFT_MESSAGES, zone_of(spark, source).folder)
     wait_for(watermarked.start_traffic_windows(aircraft, airports, lake, f"{lake.folder}/_state"))
     return lake.table(watermarked.TRAFFIC_WINDOWS).read()
 
 
-def stream_rejects(spark: SparkSession, raw_folder: str) -> DataFrame:
+def stream_rejects(spark: SparkSession, source: Source) -> DataFrame:
     """Accepted and rejected events of both topics, by reason."""
-    return _monitored(spark, raw_folder, monitoring.RejectMonitor, "aircraft", "weather")
+    return _monitored(spark, source, monitoring.RejectMonitor, "aircraft", "weather")
 
 
-def events_per_minute(spark: SparkSession, raw_folder: str) -> DataFrame:
+def events_per_minute(spark: SparkSession, source: Source) -> DataFrame:
     """Messages, events and bytes per topic and minute."""
-    return _monitored(spark, raw_folder, monitoring.ThroughputMonitor, "aircraft", "weather")
+    return _monitored(spark, source, monitoring.ThroughputMonitor, "aircraft", "weather")
 
 
-def stream_latency_sla(spark: SparkSession, raw_folder: str) -> DataFrame:
+def stream_latency_sla(spark: SparkSession, source: Source) -> DataFrame:
     """Lag and disorder of messages per topic and hour, against the latency goal."""
-    return _monitored(spark, raw_folder, monitoring.LatencyMonitor, "aircraft", "weather")
+    return _monitored(spark, source, monitoring.LatencyMonitor, "aircraft", "weather")
 
 
-def distinct_aircraft_approx(spark: SparkSession, raw_folder: str) -> DataFrame:
+def distinct_aircraft_approx(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated distinct aircraft per map cell and hour."""
-    return _monitored(spark, raw_folder, monitoring.DensityMonitor, "aircraft")
+    return _monitored(spark, source, monitoring.DensityMonitor, "aircraft")
 
 
-def stream_enrich_names(spark: SparkSession, raw_folder: str) -> DataFrame:
+def stream_enrich_names(spark: SparkSession, source: Source) -> DataFrame:
     """Stream the flight events and add airline and airport names."""
-    monthly, lake = RawZone(spark, raw_folder).delay_monthly, Lake(spark, run_folder(spark, "flight-events"))
+    monthly, lake = zone_of(spark, source).delay_monthly, Lake(spark, run_folder(spark, "flight-events"))
     airports, airlines = materialize(dim_airports(monthly)), materialize(dim_airlines(monthly))
-    flights = FileTopic.replaying(FLIGHT_SAMPLE, raw_folder)
+    flights = FileTopic.replaying(FLIGHT_SAMPLE, zone_of(spark, source).folder)
     wait_for(event_logs.start_name_enrichment(spark, flights, airports, airlines, lake.folder))
     return lake.table(event_logs.NAMED_FLIGHT_EVENTS).read().drop("flight_date")
 
 
-def flights_all_log(spark: SparkSession, raw_folder: str) -> DataFrame:
+def flights_all_log(spark: SparkSession, source: Source) -> DataFrame:
     """Write historic flights and live positions into one event log."""
-    return event_logs.extend_flight_log(RawZone(spark, raw_folder), run_folder(spark, "logs"))
+    return event_logs.extend_flight_log(zone_of(spark, source), run_folder(spark, "logs"))
 
 
-def weather_all_log(spark: SparkSession, raw_folder: str) -> DataFrame:
+def weather_all_log(spark: SparkSession, source: Source) -> DataFrame:
     """Write daily and live weather into one event log."""
-    return event_logs.extend_weather_log(RawZone(spark, raw_folder), run_folder(spark, "logs")).drop("entity_id")
+    return event_logs.extend_weather_log(zone_of(spark, source), run_folder(spark, "logs")).drop("entity_id")
 
 
-def unified_log_kpi(spark: SparkSession, raw_folder: str) -> DataFrame:
+def unified_log_kpi(spark: SparkSession, source: Source) -> DataFrame:
     """Write both unified logs and replay them into one daily KPI per airport."""
-    return unified_kpi.refresh_airport_days(RawZone(spark, raw_folder), run_folder(spark, "logs"))
+    return unified_kpi.refresh_airport_days(zone_of(spark, source), run_folder(spark, "logs"))
 
 
 def kappa_replay(
-    spark: SparkSession, raw_folder: str, *, revised_min: int = REVISED_DELAYED_FROM_MIN
+    spark: SparkSession, source: Source, *, revised_min: int = REVISED_DELAYED_FROM_MIN
 ) -> DataFrame:
     """Replay the flight log under the usual and then a revised delay rule, and compare."""
-    log, folder = FileTopic.replaying(FLIGHT_SAMPLE, raw_folder), run_folder(spark, "kappa")
+    log, folder = FileTopic.replaying(FLIGHT_SAMPLE, zone_of(spark, source).folder), run_folder(spark, "kappa")
     versions = []
     for number, threshold in enumerate((DELAYED_FROM_MIN, revised_min), start=1):
         replay = kappa.Replay(spark, f"{folder}/v{number}", kappa.airport_delay_kpi(threshold))

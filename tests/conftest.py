@@ -33,16 +33,18 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+class _Zones(dict):
+    """Looks for the sample data only when a test asks for it."""
+
+    def __missing__(self, name: str) -> str:
+        return os.path.join(os.environ["TEST_DATA_DIR"], {"small": "sf0.001", "medium": "sf0.01"}[name])
+
+
 @pytest.fixture(scope="session")
 def zones(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     """Folders of raw zones: two sizes of sample data, one of odd rows and one without any rows."""
-    samples = os.environ["TEST_DATA_DIR"]
-    return {
-        "small": f"{samples}/sf0.001",
-        "medium": f"{samples}/sf0.01",
-        "odd": write_zone(odd_tables(), tmp_path_factory.mktemp("odd")),
-        "empty": write_zone({}, tmp_path_factory.mktemp("empty")),
-    }
+    odd, empty = tmp_path_factory.mktemp("odd"), tmp_path_factory.mktemp("empty")
+    return _Zones(odd=write_zone(odd_tables(), odd), empty=write_zone({}, empty))
 
 
 @pytest.fixture(scope="session", autouse=True)

@@ -80,6 +80,7 @@ def test_a_release_replaces_stored_rows_whatever_their_numbers(spark, lake):
     merged = releases.merge_release(release, 1, lake)
     assert values_of(merged, "month", "status") == {(1, "kept"), (2, "restated"), (3, "new")}
     again = releases.merge_release(release, 1, lake)
+    assert values_of(again, "month", "status") == {(1, "kept"), (2, "restated"), (3, "new")}
     assert values_of(again, "month", "pct_arr_del15") == {(1, 0.9), (2, None), (3, 0.25)}
 
 

@@ -1,15 +1,19 @@
 """Reading delivered CSV files by their headers, and writing exports."""
 
+import gzip
 import os
+import random
 from datetime import datetime
 
 import pytest
 
+from skyetl.cleaning.zone import RawZone
 from skyetl.plans import loads
 from skyetl.runtime import session_settings
 from skyetl.sinks.csv_export import export_csv
 from skyetl.sources.csv_files import MissingColumns, MissingInput, read_csv
 from skyetl.sources.raw import FLIGHT_SAMPLE
+from skyetl.task_files import first_line
 from tests.support.comparison import rows_of, values_of
 from tests.support.frames import frame, write_csv
 
@@ -65,12 +69,41 @@ def test_without_numbers_the_later_file_and_then_the_later_line_wins(spark, tmp_
     assert [by_number[number] for number in sorted(by_number)] == ["A", "B", "C", "D"]
 
 
+def test_numbered_and_unnumbered_files_correct_each_other_in_the_order_of_delivery(spark, tmp_path, lake):
+    deliveries = [(500, "A"), (None, "B"), (999, "C"), (998, "late"), (None, "D")]
+    zone = RawZone(spark, str(tmp_path / "raw"))
+    for day, ((number, airline), winner) in enumerate(zip(deliveries, "ABCCD", strict=True), start=1):
+        header, flight = SAMPLE_HEADER + ["seq_no"] * bool(number), {"flight_id": "F1", "airline": airline}
+        path = write_csv(tmp_path / f"{day}.csv", header, [flight | {"seq_no": number}])
+        os.utime(path, (86_400 * day,) * 2)
+        assert values_of(loads.load_file(spark, loads.SAMPLE_LOAD, path, lake), "aerolinea") == {(winner,)}
+        loads.land(read_csv(spark, path, FLIGHT_SAMPLE), FLIGHT_SAMPLE, zone.folder, delivery=f"day{day}")
+        assert values_of(zone.flights, "airline") == {(winner,)}
+
+
+def test_so_they_do_within_one_load(spark, tmp_path, lake):
+    for day, (station, number) in enumerate([("S1", None), ("S1", 7), ("S2", 7), ("S2", None)], start=1):
+        report = REPORT | {"STATION": station, "HourlyWindSpeed": day} | ({"seq_no": number} if number else {})
+        os.utime(write_csv(tmp_path / "in" / f"LCD_{day}.csv", report, [report]), (86_400 * day,) * 2)
+    loads.load_stations(spark, str(tmp_path / "in"), lake)
+    stored = lake.table(loads.STATION_LOAD.table).read()
+    assert values_of(stored, "estacion_m", "velocidad_viento") == {("S1", 2.0), ("S2", 4.0)}
+
+
+def test_a_header_is_found_without_reading_the_rest_of_its_file(tmp_path):
+    # The file is cut off on purpose, so that reading all of it would fail.
+    packed = gzip.compress(b"\xef\xbb\xbf\r\nSTATION,DATE\r\n" + random.Random(1).randbytes(1 << 21).hex().encode())
+    (tmp_path / "LCD 1.csv.gz").write_bytes(packed[:-1000])
+    assert first_line(f"file:{tmp_path}/LCD 1.csv.gz") == "STATION,DATE"
+
+
 def test_each_station_file_is_read_by_its_own_header_even_when_it_is_split(spark, tmp_path):
     write_csv(tmp_path / "LCD_S1_2022.csv", REPORT, [REPORT] * 200)
     write_csv(tmp_path / "LCD_S2_2023.csv", reversed(REPORT), [REPORT | {"STATION": "S2"}] * 200)
     narrow = ["DATE", "HourlyWindSpeed", "STATION"]
-    write_csv(tmp_path / "late" / "LCD_S3_2023.csv", narrow, [REPORT | {"STATION": "S3"}])
+    write_csv(tmp_path / "late 100%" / "LCD_S3_2023.csv", narrow, [REPORT | {"STATION": "S3"}])
     write_csv(tmp_path / "inventory.csv", REPORT, [REPORT])
+    (tmp_path / "LCD_blank.csv").write_text("\n")
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
         counted = loads.read_station_files(spark, str(tmp_path)).groupBy(*STATION_FIELDS).count()
         assert set(rows_of(counted)) == {
