@@ -37,6 +37,7 @@ LIVE_POSITIONS = TableSpec(
     key=("icao24", "time_position"),
     version=("log_order", "msg_offset", "event_index"),
     newest_first="time_position",
+    deltas=True,
 )
 
 LIVE_REPORTS = TableSpec(
@@ -51,6 +52,7 @@ LIVE_REPORTS = TableSpec(
     key=("lat", "lon", "dt"),
     version=("log_order", "msg_offset"),
     newest_first="dt",
+    deltas=True,
 )
 
 # Where a state vector keeps each stored field.

@@ -1,4 +1,4 @@
-"""The command line: one subcommand per job. A job that fails ends with exit status 1."""
+"""The command line: one subcommand per job. Every run is recorded, and one that fails ends with exit status 1."""
 
 from __future__ import annotations
 
@@ -9,9 +9,10 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 
 from skyetl.cli import batch, live
-from skyetl.cli.arguments import SPARK_SETTINGS
-from skyetl.runtime import build_session, own_scratch
-from skyetl.sources.csv_files import MissingColumns, MissingInput
+from skyetl.cli.arguments import METRICS, SPARK_SETTINGS
+from skyetl.quality.run_metrics import RunMetrics
+from skyetl.runtime import build_session, own_scratch, shared_folder
+from skyetl.sources.csv_files import MissingColumns, MissingInput, require_input
 
 log = logging.getLogger("skyetl")
 
@@ -22,8 +23,8 @@ def build_parser() -> argparse.ArgumentParser:
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job, arguments in (*batch.commands, *live.commands):
         subparser = subparsers.add_parser(name, help=job.__doc__, description=job.__doc__)
-        subparser.set_defaults(job=job)
-        for add_to in (*arguments, SPARK_SETTINGS):
+        subparser.set_defaults(job=job, lake=None, needs_lake=False)
+        for add_to in (*arguments, METRICS, SPARK_SETTINGS):
             add_to(subparser)
     return parser
 
@@ -35,7 +36,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         spark = build_session(args.command, dict(args.conf))
-        with own_scratch(spark):
+        if args.needs_lake and args.lake:
+            require_input(spark, args.lake, "lake")
+        args.metrics = RunMetrics(spark, args.metrics or args.lake or shared_folder(spark))
+        with args.metrics.run(args.command), own_scratch(spark):
             args.job(spark, args)
     except (MissingInput, MissingColumns, AnalysisException) as problem:
         log.error("%s", problem)

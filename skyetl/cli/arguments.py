@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyetl.sinks.csv_export import CSV_WRITE_OPTIONS
 from skyetl.sinks.stores import Connector, Lake, Store
-from skyetl.sources.csv_files import require_input
 
 Argument = Callable[[ArgumentParser], object]
 Job = Callable[[SparkSession, Namespace], None]
@@ -50,15 +49,24 @@ def pairs(name: str, about: str) -> Argument:
     return argument(name, about, action="append", default=[], type=_key_and_value, metavar="KEY=VALUE")
 
 
+def lake_must_exist(parser: ArgumentParser) -> None:
+    """For a job that only reads the lake, to which a mistyped path would look like empty tables."""
+    parser.set_defaults(needs_lake=True)
+
+
 SPARK_SETTINGS = pairs("--conf", "a Spark setting")
+METRICS = argument(
+    "--metrics", "folder of the run metrics; the lake by default, else the shared folder", metavar="PATH"
+)
 RAW = path("--raw", "folder of the raw zone")
 LAKE = path("--lake", "folder of the tables and checkpoints")
 OUTPUT = path("--output", "folder to write")
-STORE = (
-    LAKE,
+_CONNECTOR = (
     argument("--store-format", "keep keyed tables in a database through this Spark connector", metavar="FORMAT"),
     pairs("--store-option", "an option of that connector"),
 )
+STORE = (LAKE, *_CONNECTOR)
+SERVING = (argument("--serve", "also publish to the serving store in this folder", metavar="PATH"), *_CONNECTOR)
 RESULT = (
     argument("--output", "folder to replace with the result", metavar="PATH"),
     argument("--format", "Spark data source to write with, such as csv or jdbc; parquet by default"),
@@ -82,7 +90,8 @@ def store_of(spark: SparkSession, args: Namespace) -> Store:
     return Lake(spark, args.lake)
 
 
-def existing_lake(spark: SparkSession, args: Namespace) -> Lake:
-    """The lake for a job that only reads it, to which a mistyped path would look like empty tables."""
-    require_input(spark, args.lake, "lake")
-    return Lake(spark, args.lake)
+def serving_store_of(spark: SparkSession, args: Namespace) -> Store | None:
+    """The serving store that the ``SERVING`` arguments name, if any."""
+    if args.store_format:
+        return Connector(spark, args.store_format, dict(args.store_option))
+    return Lake(spark, args.serve) if args.serve else None

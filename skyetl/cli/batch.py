@@ -7,28 +7,31 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyetl import jobs
 from skyetl.cleaning.zone import RawZone
 from skyetl.cli.arguments import (
     LAKE,
     OUTPUT,
     RAW,
     RESULT,
+    SERVING,
     STORE,
     Commands,
     argument,
-    existing_lake,
     hand_out,
+    lake_must_exist,
     path,
+    serving_store_of,
     store_of,
 )
 from skyetl.learning import delay_models, live_scoring
 from skyetl.learning.training_sets import DEFAULT_CUT_OFF, labelled_flights, write_training_sets
-from skyetl.plans import dashboard, loads, releases, star_schema
+from skyetl.plans import dashboard, loads, releases
+from skyetl.plans.monthly_report import monthly_report
 from skyetl.plans.stations import departure_observations
 from skyetl.quality import curation
 from skyetl.quality.catalog import STORED_TABLES, build_catalog
 from skyetl.quality.rules import KEY_RULES
-from skyetl.quality.run_metrics import RunMetrics
 from skyetl.reports import REPORTS
 from skyetl.sinks.partitioned import store_whole
 from skyetl.sinks.stores import Lake, newest_rows
@@ -43,13 +46,12 @@ from skyetl.sources.raw import (
     TIMETABLE,
 )
 from skyetl.streaming.event_logs import FLIGHTS_ALL, NAMED_FLIGHT_EVENTS, WEATHER_ALL
-from skyetl.streaming.watermarked import WEATHER_EXPOSURE
 
 commands = Commands()
 
 _LANDED = {dataset.name: dataset for dataset in (*FILE_DATASETS, TIMETABLE, AIRPORTS)}
-# The files of these tables are known by name, to streams that follow them or to Spark's file sink.
-_FIXED_FILES = (FLIGHTS_ALL, WEATHER_ALL, NAMED_FLIGHT_EVENTS, WEATHER_EXPOSURE)
+# The files of these tables are known by name to the streams that follow them.
+_FIXED_FILES = (FLIGHTS_ALL, WEATHER_ALL, NAMED_FLIGHT_EVENTS)
 _COMPACTED = {name: spec for name, spec in STORED_TABLES.items() if spec not in _FIXED_FILES}
 
 _CSV_FILE = path("--input", "CSV file, folder or glob")
@@ -62,21 +64,34 @@ def _print(rows: DataFrame, count: int = 20) -> None:
     rows.show(count, truncate=False)
 
 
-@commands.add(argument("dataset", "dataset that the files hold", choices=_LANDED), _CSV_FILE, RAW)
+@commands.add(
+    argument("dataset", "dataset that the files hold", choices=_LANDED),
+    _CSV_FILE,
+    RAW,
+    argument("--delivery", "label under which the records are added; without one they replace the dataset"),
+)
 def land(spark: SparkSession, args: Namespace) -> None:
-    """Replace a dataset of the raw zone with the records of CSV files."""
+    """Put the records of CSV files into a dataset of the raw zone."""
     dataset = _LANDED[args.dataset]
     if dataset is STATION_HOURLY:
         records = loads.read_station_files(spark, args.input)
     else:
         records = read_csv(spark, args.input, dataset)
-    print(f"{dataset.name}: {loads.land(records, dataset, args.raw).count()} rows")
+    print(f"{dataset.name}: {loads.land(records, dataset, args.raw, args.delivery).count()} rows")
+
+
+@commands.add(RAW, *STORE, argument("--delivery", "label under which the records were landed", required=True))
+def load_delivery(spark: SparkSession, args: Namespace) -> None:
+    """Clean one landed delivery into the history tables."""
+    with args.metrics.run(args.command) as run:
+        reports = loads.load_delivery(spark, args.raw, args.delivery, store_of(spark, args), args.metrics.record_load)
+        run.rows_read = sum(report.rows_read for report in reports.values())
 
 
 @commands.add(path("--input", "folder with the three historic files"), *STORE)
 def load_history(spark: SparkSession, args: Namespace) -> None:
     """Load the flight, monthly and sample files into their keyed tables."""
-    _print(loads.load_history(spark, args.input, store_of(spark, args), RunMetrics(spark, args.lake).record_load))
+    _print(jobs.historic_load(spark, args.input, store_of(spark, args), args.metrics))
 
 
 @commands.add(_CSV_FILE, LAKE)
@@ -90,8 +105,7 @@ def load_flights(spark: SparkSession, args: Namespace) -> None:
 )
 def load_stations(spark: SparkSession, args: Namespace) -> None:
     """Load a folder of station-year files into the station table."""
-    record = RunMetrics(spark, args.lake).record_load
-    _print(loads.load_stations(spark, args.input, store_of(spark, args), args.same_header, record))
+    _print(jobs.station_history_load(spark, args.input, store_of(spark, args), args.metrics, args.same_header))
 
 
 @commands.add(_STATION_FOLDER, LAKE, OUTPUT)
@@ -144,11 +158,10 @@ def export_kpis(spark: SparkSession, args: Namespace) -> None:
     _print(dashboard.export_kpis(spark, args.input, args.output))
 
 
-@commands.add(RAW, OUTPUT)
+@commands.add(RAW, OUTPUT, *SERVING)
 def build_schema(spark: SparkSession, args: Namespace) -> None:
-    """Write and verify the nine tables of the reporting schema."""
-    zone = RawZone(spark, args.raw)
-    _print(star_schema.build_star_schema(zone.delay_monthly, zone.flight_sample, args.output))
+    """Write and verify the nine tables of the reporting schema, and publish them to a serving store."""
+    _print(jobs.star_schema_build(RawZone(spark, args.raw), args.output, args.metrics, serving_store_of(spark, args)))
 
 
 @commands.add(RAW, OUTPUT)
@@ -184,24 +197,38 @@ def train_hourly(spark: SparkSession, args: Namespace) -> None:
 @commands.add(
     argument("name", f"one of: {', '.join(sorted(REPORTS))}", choices=REPORTS, metavar="NAME"),
     RAW,
+    argument("--lake", "read cleaned rows from the tables that are loaded in this lake", metavar="PATH"),
+    lake_must_exist,
     *RESULT,
 )
 def report(spark: SparkSession, args: Namespace) -> None:
     """Run a report over the raw zone, and write it or print its first rows."""
-    hand_out(REPORTS[args.name](spark, args.raw), args)
+    hand_out(REPORTS[args.name](spark, RawZone(spark, args.raw, args.lake)), args)
+
+
+@commands.add(RAW, *STORE, lake_must_exist, *RESULT)
+def report_months(spark: SparkSession, args: Namespace) -> None:
+    """Report monthly delays beside observed weather per airport, from the loaded history tables."""
+    hand_out(monthly_report(store_of(spark, args), RawZone(spark, args.raw).airports), args)
+
+
+@commands.add(LAKE, lake_must_exist, *RESULT)
+def runs(spark: SparkSession, args: Namespace) -> None:
+    """List the recorded runs of all jobs, the newest first."""
+    hand_out(args.metrics.ledger().orderBy("run_no", ascending=False), args)
 
 
 @commands.add(
     argument("table", "name of a stored table", choices=STORED_TABLES, metavar="TABLE"),
     *STORE,
+    lake_must_exist,
     argument("--where", "SQL condition, for instance on a station or aircraft", default="true"),
     argument("--rows", "how many rows to print", type=int, default=5),
 )
 def show(spark: SparkSession, args: Namespace) -> None:
     """Count a stored table and print its newest rows."""
     spec = STORED_TABLES[args.table]
-    store = store_of(spark, args) if args.store_format else existing_lake(spark, args)
-    rows = store.table(spec).read().where(args.where)
+    rows = store_of(spark, args).table(spec).read().where(args.where)
     print(f"{spec.name}: {rows.count()} rows")
     _print(newest_rows(rows, spec, args.rows), args.rows)
 
@@ -209,8 +236,9 @@ def show(spark: SparkSession, args: Namespace) -> None:
 @commands.add(
     argument("table", "name of a stored table other than an event log", choices=_COMPACTED, metavar="TABLE"),
     LAKE,
+    lake_must_exist,
     argument("--partitions", "numbers of the partitions; all by default", type=int, nargs="+"),
 )
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the small files that have been appended to a table. Its writers must be stopped."""
-    existing_lake(spark, args).table(_COMPACTED[args.table]).compact(args.partitions)
+    """Merge the small files and newer versions that have been appended to a table. Its writers must be stopped."""
+    Lake(spark, args.lake).table(_COMPACTED[args.table]).compact(args.partitions)

@@ -7,30 +7,32 @@ from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
+from skyetl import jobs
 from skyetl.cleaning.zone import RawZone
 from skyetl.cli.arguments import (
     LAKE,
     RAW,
     RESULT,
+    SERVING,
     STORE,
     Commands,
     argument,
-    existing_lake,
     hand_out,
+    lake_must_exist,
     pairs,
     path,
+    serving_store_of,
     store_of,
 )
 from skyetl.functions.delays import DELAYED_FROM_MIN
 from skyetl.learning.live_scoring import scoring_ingest
 from skyetl.plans.star_schema import dim_airlines, dim_airports
-from skyetl.plans.traffic import join_tracks
-from skyetl.quality.run_metrics import RunMetrics
+from skyetl.plans.traffic import Windows, flight_legs, join_tracks
 from skyetl.runtime import materialize
 from skyetl.sinks.stores import Lake
 from skyetl.sources.raw import AIRCRAFT_MESSAGES, FLIGHT_SAMPLE, WEATHER_DAILY, WEATHER_MESSAGES
 from skyetl.sources.topics import KEYED_MESSAGE_COLUMNS, FileTopic, Topic, topic_at
-from skyetl.streaming import event_logs, kappa, monitoring, serving, views, watermarked
+from skyetl.streaming import event_logs, hourly_kappa, kappa, monitoring, serving, views
 from skyetl.streaming.ingest import (
     AIRCRAFT_INGEST,
     CURRENT_WEATHER_INGEST,
@@ -53,6 +55,8 @@ _SUMMARIES = {
     "tables": live_table_status,
     "aircraft": aircraft_coverage,
     "tracks": lambda lake: join_tracks(lake.table(views.TRACK_PIECES.table).read()),
+    "flights": lambda lake: flight_legs(*[lake.table(view.table).read() for view in views.FLIGHT_LEG_VIEWS]),
+    "paths": lambda lake: hourly_kappa.compare_paths(lake, lake),
     "latency": lambda lake: monitoring.LatencyMonitor(lake.spark, lake.folder).read(),
     "density": lambda lake: monitoring.DensityMonitor(lake.spark, lake.folder).read(),
 }
@@ -70,9 +74,8 @@ _PACE = (
     argument("--once", "work off what has arrived, then stop", action="store_true"),
 )
 _WINDOWS = (
-    argument("--window", "length of a window", default=watermarked.HALF_HOURS.length),
-    argument("--slide", "time between window starts; windows tumble by default"),
-    argument("--lateness", "how long a window waits for events", default=watermarked.HALF_HOURS.lateness),
+    argument("--window", "length of the traffic and exposure windows; fixed for a lake", type=int, metavar="MINUTES"),
+    argument("--slide", "time between the starts of such windows; they tumble by default", type=int, metavar="MINUTES"),
 )
 
 
@@ -85,9 +88,8 @@ def _whole_topic(address: str, args: Namespace) -> Topic:
 
 
 def _pace(args: Namespace, usual: Pace = _EVERY_MINUTE) -> Pace:
-    if args.once:
-        return CATCH_UP
-    return usual if args.every is None else Pace(every_seconds=args.every)
+    pace = usual if args.every is None else Pace(every_seconds=args.every)
+    return args.metrics.watching(CATCH_UP if args.once else pace)
 
 
 def _instant(text: str) -> datetime:
@@ -104,13 +106,12 @@ def _instant(text: str) -> datetime:
 )
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Stream aircraft positions (every 15 s), weather reports (every 30 s) or both into their tables."""
-    jobs = [(job, topic) for job, topic in ((AIRCRAFT_INGEST, args.aircraft), (WEATHER_INGEST, args.weather)) if topic]
-    if not jobs:
+    addresses = ((AIRCRAFT_INGEST, args.aircraft), (WEATHER_INGEST, args.weather))
+    feeds = [(job, _topic(address, args)) for job, address in addresses if address]
+    if not feeds:
         raise ValueError("Name a topic with --aircraft or --weather.")
-    store, state, record = store_of(spark, args), f"{args.lake}/_state", RunMetrics(spark, args.lake).record_batch
-    wait_for(
-        *[job.start(spark, _topic(address, args), store, state, _pace(args, job.pace), record) for job, address in jobs]
-    )
+    store, state, record = store_of(spark, args), f"{args.lake}/_state", args.metrics.record_batch
+    wait_for(*[job.start(spark, topic, store, state, _pace(args, job.pace), record) for job, topic in feeds])
 
 
 @commands.add(_AIRCRAFT, _WEATHER, RAW, _SOURCE_OPTIONS, *_PACE)
@@ -134,6 +135,8 @@ def current_weather(spark: SparkSession, args: Namespace) -> None:
     LAKE,
     argument("--views", "tables to keep; all by default", choices=_VIEWS, nargs="+", default=list(_VIEWS)),
     argument("--publish", f"send changed airport KPIs to this {_ADDRESS}", metavar="TOPIC"),
+    *_WINDOWS,
+    *SERVING,
     *_SOURCE,
     *_PACE,
 )
@@ -142,22 +145,13 @@ def speed_layer(spark: SparkSession, args: Namespace) -> None:
     listeners = {}
     if args.publish:
         listeners[views.AIRPORT_KPI] = KpiPublisher(topic_at(args.publish, columns=KEYED_MESSAGE_COLUMNS))
-    kept = [view for name, view in _VIEWS.items() if name in args.views or view in listeners]
-    layer = SpeedLayer(spark, args.lake, kept, RawZone(spark, args.raw), listeners)
-    wait_for(layer.start(_topic(args.aircraft, args), _topic(args.weather, args), _pace(args)))
-
-
-@commands.add(_AIRCRAFT, _WEATHER, RAW, *STORE, *_WINDOWS, _SOURCE_OPTIONS, *_PACE)
-def windows(spark: SparkSession, args: Namespace) -> None:
-    """Keep the low-latency traffic counts and weather exposure, which forget after a watermark."""
-    aircraft, weather = _whole_topic(args.aircraft, args), _whole_topic(args.weather, args)
-    airports, pace = RawZone(spark, args.raw).airports, _pace(args, AIRCRAFT_INGEST.pace)
-    spans = watermarked.Windows(args.window, args.slide, args.lateness)
-    store, state = store_of(spark, args), f"{args.lake}/_state"
-    wait_for(
-        watermarked.start_weather_exposure(aircraft, weather, airports, args.lake, spans, pace),
-        watermarked.start_traffic_windows(aircraft, airports, store, state, spans, pace),
-    )
+    offered = dict(_VIEWS)
+    if args.window:
+        windows = Windows(args.window, args.slide)
+        offered |= {view.table.name: view for view in (views.weather_exposure(windows), views.traffic_windows(windows))}
+    kept, store = [offered[name] for name in args.views], serving_store_of(spark, args)
+    layer = SpeedLayer(spark, args.lake, kept, RawZone(spark, args.raw), listeners, store)
+    jobs.live_airport_kpi(layer, _topic(args.aircraft, args), _topic(args.weather, args), args.metrics, _pace(args))
 
 
 @commands.add(_AIRCRAFT, _WEATHER, LAKE, *_SOURCE, *_PACE)
@@ -192,7 +186,7 @@ def enrich(spark: SparkSession, args: Namespace) -> None:
     *_PACE,
 )
 def replay(spark: SparkSession, args: Namespace) -> None:
-    """Compute a monthly KPI on the streaming path, from the raw zone's flights and daily weather."""
+    """Compute a historic KPI on the streaming path, from the raw zone's flights and daily weather."""
     flights, weather = (FileTopic.replaying(dataset, args.raw) for dataset in (FLIGHT_SAMPLE, WEATHER_DAILY))
     if args.kpi == "routes":
         wait_for(kappa.Replay(spark, args.output, kappa.ROUTE_WEATHER_KPI).start(flights, weather, _pace(args)))
@@ -204,7 +198,14 @@ def replay(spark: SparkSession, args: Namespace) -> None:
 @commands.add(RAW, LAKE)
 def unify(spark: SparkSession, args: Namespace) -> None:
     """Extend the unified flight and weather logs and bring their daily airport KPI up to date."""
-    refresh_airport_days(RawZone(spark, args.raw), args.lake)
+    refresh_airport_days(RawZone(spark, args.raw), args.lake, args.metrics.watching(CATCH_UP))
+
+
+@commands.add(RAW, LAKE, lake_must_exist, *_PACE)
+def replay_hours(spark: SparkSession, args: Namespace) -> None:
+    """Follow the lake's unified logs and keep the hourly airport KPIs of live data and history."""
+    logs = [event_logs.log_topic(args.lake, log) for log in (event_logs.FLIGHTS_ALL, event_logs.WEATHER_ALL)]
+    wait_for(hourly_kappa.start_hourly_kpi(*logs, RawZone(spark, args.raw), args.lake, _pace(args)))
 
 
 @commands.add(RAW, LAKE, *RESULT, argument("--cut-off", "ISO instant, UTC by default", type=_instant, required=True))
@@ -215,7 +216,7 @@ def merge_views(spark: SparkSession, args: Namespace) -> None:
     hand_out(serving.served_departures(spark, args.lake, args.cut_off), args)
 
 
-@commands.add(argument("summary", "what to put together", choices=_SUMMARIES), LAKE, *RESULT)
+@commands.add(argument("summary", "what to put together", choices=_SUMMARIES), LAKE, lake_must_exist, *RESULT)
 def summarise(spark: SparkSession, args: Namespace) -> None:
     """Read a result that is put together from the live tables at the time of asking."""
-    hand_out(_SUMMARIES[args.summary](existing_lake(spark, args)), args)
+    hand_out(_SUMMARIES[args.summary](Lake(spark, args.lake)), args)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyetl.cleaning.flights import current_flights
@@ -18,7 +18,11 @@ from skyetl.functions.clock import month_start
 from skyetl.functions.delays import CAUSE_COLUMNS, caused_by, is_delayed, severity
 from skyetl.operators.versions import latest_known, latest_per_key
 from skyetl.runtime import materialize, run_together, staged
+from skyetl.schema import empty_frame
 from skyetl.sinks.partitioned import store_whole
+from skyetl.sinks.spec import TableSpec, unpartitioned
+from skyetl.sinks.stores import Store
+from skyetl.sources.raw import DELAY_MONTHLY, FLIGHT_SAMPLE
 
 TABLE_KEYS = {
     "fact_flight_delays": ("airport", "carrier", "year", "month"),
@@ -207,6 +211,16 @@ def star_tables(monthly: DataFrame, facts: DataFrame, sample: DataFrame) -> dict
     }
 
 
+def star_specs(spark: SparkSession) -> list[TableSpec]:
+    """The columns and keys of the nine tables."""
+    monthly, sample = empty_frame(spark, DELAY_MONTHLY.columns), empty_frame(spark, FLIGHT_SAMPLE.columns)
+    specs = []
+    for name, table in star_tables(monthly, monthly, sample).items():
+        columns = ", ".join(map(" ".join, table.dtypes))
+        specs.append(TableSpec(name, "A table of the reporting schema", columns, unpartitioned(), TABLE_KEYS[name]))
+    return specs
+
+
 def _key_audit(name: str, table: DataFrame) -> DataFrame:
     key = TABLE_KEYS[name]
     flights = F.col("total_flights") if "total_flights" in table.columns else F.lit(None)
@@ -247,12 +261,17 @@ def verify_star_schema(tables: dict[str, DataFrame]) -> DataFrame:
     return audits.drop("null_keys")
 
 
-def build_star_schema(monthly: DataFrame, sample: DataFrame, folder: str) -> DataFrame:
-    """Replace the nine tables under ``folder``, then verify them as stored."""
+def build_star_schema(monthly: DataFrame, sample: DataFrame, folder: str, store: Store | None = None) -> DataFrame:
+    """Replace the nine tables under ``folder`` and verify them as stored; only then replace those of the ``store``."""
     with staged(monthly_facts(monthly)) as facts:
         writes = {
             name: partial(store_whole, table, f"{folder}/{name}")
             for name, table in star_tables(monthly, facts, sample).items()
         }
         stored = run_together(monthly.sparkSession, writes)
-    return verify_star_schema(stored)
+    audit = verify_star_schema(stored)
+    if store:
+        spark = monthly.sparkSession
+        copies = {spec.name: partial(store.table(spec).overwrite, stored[spec.name]) for spec in star_specs(spark)}
+        run_together(spark, copies)
+    return audit

@@ -1,21 +1,23 @@
 """What aircraft positions and weather reports say about movements, delays and risk.
 
 ``positions`` and ``reports`` hold one row per key; most functions expect them to have been given
-an ``airport_code``. These are plain batch functions. The speed layer applies them to the hours
+an ``airport_code``. These are plain batch functions. The speed layer applies them to the rows
 that a micro-batch touches, so live and batch results cannot drift apart.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyetl.functions import holds, named, present
+from skyetl.functions import ColumnLike, holds, named, present
 from skyetl.functions.clock import DAY, HOUR, MINUTE, SECOND, floor_instant, slot_of
 from skyetl.functions.delays import DELAYED_FROM_MIN
 from skyetl.functions.geo import distance_km, on_globe
 from skyetl.functions.weather import HIGH_RISK, LOW_RISK, MEDIUM_RISK, report_risk, risk_level
-from skyetl.operators.joins import asof_join, interval_join
+from skyetl.operators.joins import asof_join, interval_join, lookup_join
 from skyetl.operators.spatial import Coordinates, with_nearest_site
 from skyetl.operators.timeline import number_sessions, with_earlier_max, with_previous
 from skyetl.operators.versions import latest_per_key, newest_per_key
@@ -28,11 +30,25 @@ WEATHER_PAIRING = 30 * MINUTE
 REPORT_VALID_FOR = HOUR
 MAX_EARLY = HOUR
 MAX_LATE = 6 * HOUR
+LONGEST_FLIGHT = DAY
 
 _PAIRED_POSITIONS_PER_TASK = 10_000
 _AIRPORT_HOUR = ("airport_code", "window_start")
 
 
+@dataclass(frozen=True)
+class Windows:
+    """Event-time windows, which tumble unless they slide."""
+
+    minutes: int
+    slide_minutes: int | None = None
+
+    def at_airports(self, events: DataFrame, time: str, *columns: ColumnLike) -> DataFrame:
+        """The distinct ``columns`` of the events at each airport in each ``window``."""
+        window = F.window(time, f"{self.minutes} minutes", f"{self.slide_minutes or self.minutes} minutes")
+        return events.where(present("airport_code")).select("airport_code", window, *columns).distinct()
+
+
 def _with_airport(rows: DataFrame, at: Coordinates, airports: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     register = airports.select("airport_code", *columns, *named(airport_lat="lat", airport_lon="lon"))
     return with_nearest_site(rows, at, register, ("airport_lat", "airport_lon"), AIRPORT_REACH_KM)
@@ -131,6 +147,29 @@ def aircraft_at_risk(positions: DataFrame, reports: DataFrame) -> DataFrame:
     )
 
 
+def weather_exposure(positions: DataFrame, reports: DataFrame, windows: Windows) -> DataFrame:
+    """Each aircraft near an airport with each risk level that was reported there in the same window."""
+    key = ["airport_code", "window"]
+    risks = windows.at_airports(reports, "dt", risk_level(report_risk()).alias("risk_level"))
+    levels = risks.groupBy(*key).agg(F.collect_list("risk_level").alias("levels"))
+    met = lookup_join(windows.at_airports(positions, "time_position", "icao24"), levels, key)
+    return met.select("airport_code", *_window_bounds(), "icao24", F.explode("levels").alias("risk_level"))
+
+
+def traffic_windows(positions: DataFrame, windows: Windows) -> DataFrame:
+    """Distinct aircraft per airport and window; one that lands or takes off counts on both sides."""
+    grounded = F.col("on_ground")
+    return (
+        windows.at_airports(positions.where(grounded.isNotNull()), "time_position", "icao24", grounded)
+        .groupBy("airport_code", *_window_bounds())
+        .agg(*named(airborne=F.count_if(~grounded), on_ground=F.count_if(grounded)))
+    )
+
+
+def _window_bounds() -> list[Column]:
+    return named(window_start="window.start", window_end="window.end")
+
+
 def movements(positions: DataFrame) -> DataFrame:
     """Takeoffs and landings: changes of ``on_ground`` between positions up to 30 minutes apart.
 
@@ -155,8 +194,8 @@ def movements(positions: DataFrame) -> DataFrame:
     )
 
 
-def delay_estimates(positions: DataFrame, timetable: DataFrame) -> DataFrame:
-    """Every movement with the nearest leg of its callsign and airport, and its delay in seconds.
+def delay_estimates(observed: DataFrame, timetable: DataFrame) -> DataFrame:
+    """Each of the ``movements`` with the nearest leg of its callsign and airport, and its delay in seconds.
 
     A movement may be up to one hour early or six hours late. Ties go to the lowest ``leg_id``.
     """
@@ -174,7 +213,6 @@ def delay_estimates(positions: DataFrame, timetable: DataFrame) -> DataFrame:
         .agg(F.min("leg_id").alias("leg_id"))
         .select(*match, "leg_id", "scheduled_time")
     )
-    observed = movements(positions)
     actual, scheduled = F.unix_micros("movement_time"), F.unix_micros("scheduled_time")
     return asof_join(observed, planned, match, actual, scheduled, back=MAX_LATE, ahead=MAX_EARLY).select(
         *observed.columns,
@@ -184,11 +222,10 @@ def delay_estimates(positions: DataFrame, timetable: DataFrame) -> DataFrame:
     )
 
 
-def airport_live_kpi(positions: DataFrame, reports: DataFrame, timetable: DataFrame) -> DataFrame:
-    """Movements, estimated delay and weather risk per airport and UTC hour."""
+def airport_live_kpi(estimates: DataFrame, risks: DataFrame) -> DataFrame:
+    """The ``delay_estimates`` per airport and UTC hour, beside the ``airport_risks``."""
     traffic = (
-        delay_estimates(positions, timetable)
-        .where(present("airport_code"))
+        estimates.where(present("airport_code"))
         .groupBy("airport_code", _hour_of("movement_time"))
         .agg(
             *named(
@@ -198,15 +235,14 @@ def airport_live_kpi(positions: DataFrame, reports: DataFrame, timetable: DataFr
             )
         )
     )
-    risks = airport_risks(reports).select(*_AIRPORT_HOUR, "risk_level")
+    risks = risks.select(*_AIRPORT_HOUR, "risk_level")
     return traffic.join(risks, list(_AIRPORT_HOUR), "full").fillna(0, ["movements", "delayed_flights"])
 
 
-def recent_delays(positions: DataFrame, timetable: DataFrame) -> DataFrame:
+def recent_delays(estimates: DataFrame) -> DataFrame:
     """Estimated delay over 60 minutes from every quarter hour, per airport and overall (null)."""
     return (
-        delay_estimates(positions, timetable)
-        .where(present("delay_seconds"))
+        estimates.where(present("delay_seconds"))
         .withColumn("window_start", F.window("movement_time", "60 minutes", "15 minutes").start)
         .groupingSets([["window_start", "airport_code"], ["window_start"]], "window_start", "airport_code")
         .agg(
@@ -219,12 +255,51 @@ def recent_delays(positions: DataFrame, timetable: DataFrame) -> DataFrame:
     )
 
 
+def takeoffs_with_landings(estimates: DataFrame) -> DataFrame:
+    """Every takeoff, with the aircraft's next movement if that is a landing within a day."""
+    backwards = -F.unix_micros("movement_time")
+    seen = ["movement", "movement_time", "airport_code", "delay_seconds"]
+    landing = F.when(F.col("previous.movement") == "landing", F.col("previous"))
+    return (
+        with_previous(estimates, ["icao24"], backwards, seen, within=LONGEST_FLIGHT)
+        .where(F.col("movement") == "takeoff")
+        .select(
+            *named(
+                icao24="icao24",
+                departed_at="movement_time",
+                callsign="callsign",
+                origin_airport="airport_code",
+                dest_airport=landing["airport_code"],
+                arrived_at=landing["movement_time"],
+                departure_delay_seconds="delay_seconds",
+                arrival_delay_seconds=landing["delay_seconds"],
+            )
+        )
+    )
+
+
+def flight_legs(flights: DataFrame, observed: DataFrame, risks: DataFrame) -> DataFrame:
+    """``takeoffs_with_landings`` with their ``status`` and the ``airport_risks`` at both ends.
+
+    A flight that has not ``arrived`` is ``open`` while it is the last of its aircraft's ``movements``,
+    and ``lost`` once another follows.
+    """
+    last_seen = observed.groupBy("icao24").agg(F.max("movement_time").alias("last_seen"))
+    legs = lookup_join(flights, last_seen, ["icao24"])
+    for end, time in (("origin", "departed_at"), ("dest", "arrived_at")):
+        at_end = risks.select(*_AIRPORT_HOUR, "risk_level").toDF(f"{end}_airport", "hour", f"{end}_risk")
+        legs = legs.withColumn("hour", floor_instant(time, HOUR)).join(at_end, [f"{end}_airport", "hour"], "left")
+    status = F.when(present("arrived_at"), "arrived").when(F.col("last_seen") > F.col("departed_at"), "lost")
+    identity, details = flights.columns[:3], flights.columns[3:]
+    return legs.select(*identity, status.otherwise("open").alias("status"), *details, "origin_risk", "dest_risk")
+
+
 def knock_on_chains(positions: DataFrame, timetable: DataFrame) -> DataFrame:
     """Runs of two or more consecutive late takeoffs of one aircraft.
 
     A run is identified by the last takeoff before it that was not late.
     """
-    takeoffs = delay_estimates(positions, timetable).where(F.col("movement") == "takeoff")
+    takeoffs = delay_estimates(movements(positions), timetable).where(F.col("movement") == "takeoff")
     time = F.unix_micros("movement_time")
     takeoffs = materialize(takeoffs.withColumns({"at": time, "break_at": F.when(~is_late(), time)}))
     first_delay = F.min_by("delay_seconds", "at")

@@ -16,23 +16,23 @@ from skyetl.cleaning.stations import STATION_HISTORY
 from skyetl.learning.live_scoring import LIVE_SCORES
 from skyetl.plans.dashboard import EXPORTS
 from skyetl.plans.releases import AIRPORT_MONTHS, MONTHLY_FACTS
-from skyetl.plans.star_schema import star_tables
+from skyetl.plans.star_schema import star_specs
 from skyetl.quality.curation import CURATED_SAMPLE, CURATED_WEATHER
 from skyetl.quality.glossary import describe_column
 from skyetl.quality.run_metrics import RUN_METRICS
 from skyetl.schema import column_types, empty_frame, literal_frame
-from skyetl.sources.raw import DELAY_MONTHLY, FLIGHT_SAMPLE, RAW_DATASETS
+from skyetl.sources.raw import DELAY_MONTHLY, RAW_DATASETS
 from skyetl.sources.topics import KEYED_MESSAGE_COLUMNS
 from skyetl.streaming.event_logs import FLIGHTS_ALL, NAMED_FLIGHT_EVENTS, WEATHER_ALL
+from skyetl.streaming.hourly_kappa import HOURLY_KAPPA_TABLES
 from skyetl.streaming.ingest import CURRENT_WEATHER
 from skyetl.streaming.kappa import KAPPA_TABLES
 from skyetl.streaming.monitoring import MONITOR_TABLES
 from skyetl.streaming.publishing import KPI_TOPIC
 from skyetl.streaming.serving import BATCH_VIEW, SPEED_VIEW
-from skyetl.streaming.speed_layer import EVENT_COUNTS, LOCATED_POSITIONS, LOCATED_REPORTS
+from skyetl.streaming.speed_layer import EVENT_COUNTS
 from skyetl.streaming.unified_kpi import UNIFIED_TABLES
-from skyetl.streaming.views import LIVE_VIEWS
-from skyetl.streaming.watermarked import TRAFFIC_WINDOWS, WEATHER_EXPOSURE
+from skyetl.streaming.views import LIVE_VIEWS, LOCATED_POSITIONS, LOCATED_REPORTS
 
 _ENTRY = """
     dataset string, column_name string, ordinal int, data_type string, description string,
@@ -54,8 +54,7 @@ _OUTPUTS = {
     ),
     ("batch layer", "daily"): (BATCH_VIEW, FLIGHTS_ALL, WEATHER_ALL),
     ("topic monitoring", "continuous"): MONITOR_TABLES,
-    ("log replay", "continuous"): (*KAPPA_TABLES, *UNIFIED_TABLES, NAMED_FLIGHT_EVENTS),
-    ("watermarked streams", "continuous"): (WEATHER_EXPOSURE, TRAFFIC_WINDOWS),
+    ("log replay", "continuous"): (*KAPPA_TABLES, *UNIFIED_TABLES, *HOURLY_KAPPA_TABLES, NAMED_FLIGHT_EVENTS),
     ("live scoring", "continuous"): (LIVE_SCORES,),
 }
 
@@ -91,9 +90,9 @@ def _datasets(spark: SparkSession) -> Iterator[_Dataset]:
         for spec in specs:
             yield _Dataset(spec.name, spec.description, column_types(spec.columns), source, frequency)
 
-    monthly, sample = empty_frame(spark, DELAY_MONTHLY.columns), empty_frame(spark, FLIGHT_SAMPLE.columns)
-    for name, table in star_tables(monthly, monthly, sample).items():
-        yield _Dataset(name, "A table of the reporting schema", dict(table.dtypes), "schema build", "monthly")
+    for spec in star_specs(spark):
+        yield _Dataset(spec.name, spec.description, column_types(spec.columns), "schema build", "monthly")
+    monthly = empty_frame(spark, DELAY_MONTHLY.columns)
     for name, build in EXPORTS.items():
         yield _Dataset(name, "A CSV export for the dashboard", dict(build(monthly).dtypes), "KPI export", "monthly")
     message_types = column_types(KEYED_MESSAGE_COLUMNS)

@@ -1,47 +1,107 @@
-"""The platform metrics table: one row for every batch load and every stored micro-batch."""
+"""The platform metrics table: a row for every run of a job, every batch load and every micro-batch."""
 
 from __future__ import annotations
 
 import time
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta, timezone
 from zlib import crc32
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyetl.functions import named
+from skyetl.operators.versions import latest_per_key
 from skyetl.schema import literal_frame
 from skyetl.sinks.keyed import UpsertReport
 from skyetl.sinks.partitioned import PartitionedTable
 from skyetl.sinks.spec import Partitioning, TableSpec
 from skyetl.streaming.ingest import StoredBatch
+from skyetl.streaming.runner import Attempt, Pace, first_batch_number
+
+SUCCEEDED, FAILED = "succeeded", "failed"
 
 RUN_METRICS = TableSpec(
     name="analytics_run_metrics",
-    description="Run time, throughput, consumer lag and checkpoint of loads and micro-batches",
+    description="Outcome, run time, throughput, consumer lag and checkpoint of jobs, loads and micro-batches",
     columns="""
         job string, kind string, batch_id bigint, started_at timestamp, duration_seconds double,
         rows_read bigint, rows_rejected bigint, keys_written bigint, rows_per_second double,
         messages bigint, last_offset bigint, lag_messages bigint, lag_seconds double,
-        checkpoint string
+        checkpoint string, work_id bigint, status string, rows_stored bigint, error string
     """,
     partitioning=Partitioning("part_job", lambda: F.crc32("job")),
+    key=("job", "kind", "work_id"),
 )
 
+_ERROR_CHARS = 2000
+
+
+class _LastAttempts(PartitionedTable):
+    """The files have every attempt at a micro-batch; readers see the last."""
+
+    def read_versioned(self, partitions: Collection[int] | None = None) -> DataFrame:
+        return latest_per_key(super().read_versioned(partitions), self.spec.key, ["started_at"])
+
+
+@dataclass
+class Run:
+    """A job that is running. It fills in the rows that it has read and those that its tables then hold."""
+
+    job: str
+    rows_read: int = 0
+    rows_stored: int | None = None
+    batches: dict[tuple[str, int], int] = field(default_factory=dict)
+    """The messages of its micro-batches, by checkpoint and number; they count as read too."""
+
 
 class RunMetrics:
     """Appends to the metrics table under ``folder``. Each job has a partition of its own."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.table = PartitionedTable(spark, folder, RUN_METRICS)
+        self.table = _LastAttempts(spark, folder, RUN_METRICS)
+        self._run: Run | None = None
+        self._last_recorded: dict[str, int] = {}
+
+    @contextmanager
+    def run(self, job: str) -> Iterator[Run]:
+        """Record the block as a run of the job, also if it fails. Within another run it only renames that."""
+        if self._run:
+            self._run.job = job
+            yield self._run
+            return
+        run, started, error = Run(job), time.monotonic(), None
+        self._run = run
+        try:
+            yield run
+        except BaseException as failure:
+            error, run.rows_stored = failure, run.rows_stored or 0
+            raise
+        finally:
+            self._run, rows_read = None, run.rows_read + sum(run.batches.values())
+            self._record(run.job, "run", time.monotonic() - started, rows_read, error, rows_stored=run.rows_stored)
+
+    def ledger(self) -> DataFrame:
+        """One row per run, numbered in the order of their starts."""
+        runs = self.table.read().where(F.col("kind") == "run")
+        return runs.select(
+            F.row_number().over(Window.orderBy("started_at")).alias("run_no"),
+            *["job", "status", "rows_read", "rows_stored", "error", "started_at", "duration_seconds"],
+        )
 
     def record_load(self, table: str, report: UpsertReport, seconds: float) -> None:
         """A listener for the batch loads."""
-        self._record(report, seconds, job=table, kind="batch")
+        self._record(table, "batch", seconds, report.rows_read, **_outcome_of(report))
+
+    def watching(self, pace: Pace) -> Pace:
+        """The pace, with every attempt at a micro-batch recorded."""
+        return replace(pace, listener=self._record_attempt)
 
     def record_batch(self, batch: StoredBatch) -> None:
-        """A listener for the live ingest.
+        """A listener for the live ingest, which knows more than ``watching`` can see.
 
         ``lag_messages`` are those already in the topic behind the batch, and ``lag_seconds`` is
         the age of the batch's newest message.
@@ -49,29 +109,55 @@ class RunMetrics:
         extent = named(size=F.count("*"), end=F.max("msg_offset"), newest=F.max(F.unix_millis("received_at")))
         partitions = batch.messages.groupBy("topic_partition").agg(*extent).collect()
         offsets = {row.topic_partition: row.end for row in partitions}
-        self._record(
-            batch.report,
-            batch.seconds,
-            job=batch.job,
-            kind="stream",
-            batch_id=batch.batch_id,
+        self._record_micro_batch(
+            Attempt(batch.checkpoint, batch.number, batch.messages, batch.seconds),
             messages=sum(row.size for row in partitions),
+            rows_read=batch.report.rows_read,
             last_offset=max(offsets.values()),
             lag_messages=batch.topic.count_after(self.spark, offsets),
             lag_seconds=time.time() - max(row.newest for row in partitions) / 1000,
-            checkpoint=batch.checkpoint,
+            **_outcome_of(batch.report),
         )
 
-    def _record(self, report: UpsertReport, seconds: float, job: str, **details: object) -> None:
+    def _record_attempt(self, attempt: Attempt) -> None:
+        if self._last_recorded.get(attempt.checkpoint) != attempt.number:
+            messages = 0 if attempt.error else attempt.messages.count()
+            self._record_micro_batch(attempt, messages, rows_read=messages)
+
+    def _record_micro_batch(self, attempt: Attempt, messages: int, rows_read: int, **details: object) -> None:
+        checkpoint, number = attempt.checkpoint, attempt.number
+        job = checkpoint.rpartition("/")[2].lstrip("_")
+        if not attempt.error:
+            # Only a stream's first batch can have been counted by an earlier run.
+            if self._run and (checkpoint in self._last_recorded or not self._has_succeeded(job, number)):
+                self._run.batches[checkpoint, number] = messages
+            self._last_recorded[checkpoint] = number
+        details |= {"work_id": number, "batch_id": number - first_batch_number(self.spark, checkpoint)}
+        details |= {"checkpoint": checkpoint, "messages": messages}
+        self._record(job, "stream", attempt.seconds, rows_read, attempt.error, **details)
+
+    def _has_succeeded(self, job: str, number: int) -> bool:
+        recorded = self.table.read([crc32(job.encode())])
+        return not recorded.where((F.col("work_id") == number) & (F.col("status") == SUCCEEDED)).isEmpty()
+
+    def _record(
+        self, job: str, kind: str, seconds: float, rows_read: int, error: BaseException | None = None, **details: object
+    ) -> None:
         values = {
             "job": job,
+            "kind": kind,
+            "work_id": time.time_ns() // 1000,
             "started_at": (datetime.now(timezone.utc) - timedelta(seconds=seconds)).isoformat(),
             "duration_seconds": seconds,
-            "rows_read": report.rows_read,
-            "rows_rejected": report.rows_rejected,
-            "keys_written": report.keys,
-            "rows_per_second": report.rows_read / seconds,
+            "rows_read": rows_read,
+            "rows_per_second": rows_read / seconds if seconds else None,
+            "status": FAILED if error else SUCCEEDED,
+            "error": f"{type(error).__name__}: {error}"[:_ERROR_CHARS] if error else None,
             **details,
         }
         row = [values.get(name) for name in RUN_METRICS.names]
         self.table.append_to(crc32(job.encode()), literal_frame(self.spark, [row], RUN_METRICS.columns))
+
+
+def _outcome_of(report: UpsertReport) -> dict[str, int]:
+    return {"rows_rejected": report.rows_rejected, "keys_written": report.keys}

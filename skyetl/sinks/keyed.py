@@ -1,8 +1,8 @@
-"""Tables with one row per key: upserts in which the last write wins, and running totals."""
+"""Tables with one row per key: upserts in which the last write wins."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
@@ -15,9 +15,6 @@ from skyetl.runtime import measured, staged
 from skyetl.sinks.partitioned import PartitionedTable
 from skyetl.sinks.spec import TableSpec
 
-Fold = Callable[[str], Column]
-PartitionListener = Callable[[frozenset[int]], None]
-
 
 @dataclass(frozen=True)
 class UpsertReport:
@@ -100,7 +97,7 @@ def keep_full_keys(writes: DataFrame, spec: TableSpec) -> tuple[DataFrame, Calla
     return counted.where(complete), report
 
 
-class _MergedTable(PartitionedTable):
+class MergedTable(PartitionedTable):
     """A table whose new partition contents are computed from the old ones.
 
     Spark swaps partitions one by one, so a job that dies in the middle could lose stored rows.
@@ -141,19 +138,15 @@ class _MergedTable(PartitionedTable):
             self.recover()
 
 
-class KeyedTable(_MergedTable):
+class KeyedTable(MergedTable):
     """One row per key; the highest version wins, in whatever order the writes come."""
 
-    def upsert(self, rows: DataFrame, before_change: PartitionListener | None = None) -> UpsertReport:
-        """Merge ``rows`` into the table, reading them once.
-
-        Those without a full key are counted and left out. ``before_change`` is told the touched
-        partitions before any stored row changes.
-        """
+    def upsert(self, rows: DataFrame) -> UpsertReport:
+        """Merge ``rows`` into the table, reading them once. Those without a full key are counted and left out."""
         self.recover()
         if self.exists():
             with self.receive(rows) as delivery:
-                return self.merge(delivery, before_change)
+                return self.merge(delivery)
         accepted, report = keep_full_keys(self._balanced(last_writes(rows, self.spec)), self.spec)
         self._replace_filled(accepted)
         return report()
@@ -166,7 +159,7 @@ class KeyedTable(_MergedTable):
         with staged(accepted.select(*self.spec.stored_names, "_rows")) as incoming:
             yield Delivery(incoming, report())
 
-    def merge(self, delivery: Delivery, before_change: PartitionListener | None = None) -> UpsertReport:
+    def merge(self, delivery: Delivery) -> UpsertReport:
         """Rewrite the partitions in which a stored row is superseded, and only append to the others.
 
         Keys on both sides are written down first. They are usually few, and then neither stored
@@ -179,8 +172,6 @@ class KeyedTable(_MergedTable):
             if rewritten and self.spec.keys_move:
                 # A row that moves must leave one partition and enter the other in the same swap.
                 rewritten |= targets
-            if before_change:
-                before_change(targets | rewritten)
             kept = self.read_versioned(rewritten).join(clashes.where(superseded), key, "left_anti")
             winners = delivery.rows.select(*self.spec.stored_names).join(clashes.where(~superseded), key, "left_anti")
             self._swap_in(kept.unionByName(self.within(winners, rewritten)), rewritten)
@@ -197,28 +188,3 @@ class KeyedTable(_MergedTable):
             .join(delivery.rows.select(*spec.key, *named(_delivered=version)), list(spec.key))
             .select(*spec.key, "_holder", *named(_superseded=_supersedes(F.col("_delivered"), F.col("_stored"), spec)))
         )
-
-
-class RunningTotals(_MergedTable):
-    """Aggregates that micro-batches add to, each exactly once.
-
-    The spec's version must be ``batch_id``: a row remembers the last batch that it took in, so
-    a batch that is delivered again changes nothing.
-    """
-
-    def add(self, partials: DataFrame, batch_id: int, folds: Mapping[str, Fold] | None = None) -> None:
-        """Fold one row per key into the totals. Columns are summed unless ``folds`` names them."""
-        self.recover()
-        key, folds = list(self.spec.key), {**(folds or {}), "batch_id": F.max}
-        stamped = partials.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        if not self.exists():
-            self._replace_filled(self._balanced(stamped))
-            return
-
-        folded = [folds.get(name, F.sum)(name).alias(name) for name in self.spec.stored_names if name not in key]
-        stamped, measures = measured(stamped, partitions=F.collect_set(self.spec.partitioning.number()))
-        with staged(stamped.select(*self.spec.stored_names)) as incoming:
-            touched = measures()["partitions"]
-            stored = self.read_versioned(touched)
-            fresh = incoming.join(stored.where(F.col("batch_id") >= batch_id), key, "left_anti")
-            self._swap_in(stored.unionByName(fresh).groupBy(*key).agg(*folded), touched)

@@ -17,6 +17,9 @@ from skyetl.runtime import measured, staged
 from skyetl.schema import empty_frame
 from skyetl.sinks.spec import TableSpec
 
+# Of more partitions than this, those that exist are looked up before a path pattern names them.
+_MOST_NAMED_PARTITIONS = 1000
+
 
 def store_whole(rows: DataFrame, path: str) -> DataFrame:
     """Replace the unpartitioned table at ``path`` and return it as stored."""
@@ -48,16 +51,17 @@ class PartitionedTable:
 
     def read_versioned(self, partitions: Collection[int] | None = None) -> DataFrame:
         """Like ``read``, with the version columns."""
-        if not (self.exists() if partitions is None else self.holds_any(partitions)):
-            return empty_frame(self.spark, self.spec.stored_columns)
-        reader = self.spark.read.schema(f"{self.spec.stored_columns}, {self._partition} bigint")
-        source = self.path if partitions is None else self._pattern(partitions)
-        return reader.option("basePath", self.path).parquet(source).drop(self._partition)
+        return self._scan(partitions).drop(self._partition)
 
     def holds_any(self, partitions: Collection[int]) -> bool:
         """Whether any of the partitions has been written."""
         return bool(partitions) and files.matches_any(self.spark, self._pattern(partitions))
 
+    def stored_partitions(self, among: Collection[int] | None = None) -> set[int]:
+        """The partitions that have been written."""
+        pattern = self._folder_of("*") if among is None else self._pattern(among)
+        return {int(name.partition("=")[2]) for name in files.matching_names(self.spark, pattern)}
+
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions that the rows belong to: one number per month, day or hour."""
         return {row[0] for row in rows.select(self.spec.partitioning.number()).distinct().collect()}
@@ -86,7 +90,7 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows as new files."""
-        self._save(self._balanced(rows), "append", **_own_attempt())
+        self._append_balanced(self._balanced(rows))
 
     def append_to(self, partition: int, rows: DataFrame) -> None:
         """Add a few rows to one partition; other writers may add to other partitions meanwhile."""
@@ -106,7 +110,16 @@ class PartitionedTable:
             stored = self.read_versioned(self.partitions_of(offered))
             self.append(offered.join(stored, [*self.spec.key, *self.spec.version], "left_anti"))
 
-    def _folder_of(self, partition: int) -> str:
+    def _scan(self, partitions: Collection[int] | None) -> DataFrame:
+        columns = f"{self.spec.stored_columns}, {self._partition} bigint"
+        if partitions is not None and len(partitions) > _MOST_NAMED_PARTITIONS:
+            partitions = self.stored_partitions().intersection(partitions)
+        if not (self.exists() if partitions is None else self.holds_any(partitions)):
+            return empty_frame(self.spark, columns)
+        source = self.path if partitions is None else self._pattern(partitions)
+        return self.spark.read.schema(columns).option("basePath", self.path).parquet(source)
+
+    def _folder_of(self, partition: int | str) -> str:
         return f"{self.path}/{self._partition}={partition}"
 
     def _pattern(self, partitions: Collection[int]) -> str:
@@ -117,6 +130,9 @@ class PartitionedTable:
         numbered = rows.withColumn(self._partition, self.spec.partitioning.number())
         return numbered.hint("rebalance", self._partition)
 
+    def _append_balanced(self, balanced: DataFrame) -> None:
+        self._save(balanced, "append", **_own_attempt())
+
     def _replace_filled(self, balanced: DataFrame) -> None:
         self._save(balanced, "overwrite", partitionOverwriteMode="dynamic")
 

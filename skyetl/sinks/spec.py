@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,13 +12,20 @@ from pyspark.sql import functions as F
 from skyetl.functions.clock import DAY, HOUR, slot_of
 from skyetl.schema import column_types
 
+WITHDRAWN = "withdrawn"
+
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A folder column and the rule that gives each row its number. A null counts as 0."""
+    """A folder column and the rule that gives each row its number. A null counts as 0.
+
+    Partitions that are equally long periods also name their ``instant`` and ``width``.
+    """
 
     column: str
     rule: Callable[[], Column]
+    instant: str | None = None
+    width: int | None = None
 
     def number(self) -> Column:
         """The partition of a row."""
@@ -39,14 +47,24 @@ def by_year_and_month() -> Partitioning:
     return Partitioning("part_month", lambda: F.col("year").cast("bigint") * 100 + F.col("month"))
 
 
+def by_period(column: str, instant: str, width: int) -> Partitioning:
+    """Partitions of an instant that are ``width`` microseconds long, counted from 1970."""
+    return Partitioning(column, lambda: slot_of(F.unix_micros(instant), width), instant, width)
+
+
 def by_day(instant: str) -> Partitioning:
-    """Partitions by UTC day, counted from 1970."""
-    return Partitioning("part_day", lambda: slot_of(F.unix_micros(instant), DAY))
+    """Partitions by UTC day."""
+    return by_period("part_day", instant, DAY)
 
 
 def by_hour(instant: str) -> Partitioning:
-    """Partitions by UTC hour, counted from 1970."""
-    return Partitioning("part_hour", lambda: slot_of(F.unix_micros(instant), HOUR))
+    """Partitions by UTC hour."""
+    return by_period("part_hour", instant, HOUR)
+
+
+def by_bucket(key: str, buckets: int) -> Partitioning:
+    """Partitions by a hash of the key, so that a key is found without knowing anything else of its row."""
+    return Partitioning("part_bucket", lambda: F.pmod(F.xxhash64(key), F.lit(buckets)))
 
 
 def by_batch() -> Partitioning:
@@ -63,6 +81,7 @@ class TableSpec:
     has a null version. ``hidden`` are further columns that only the files have. ``newest_first``
     names a key column that files are sorted by in descending order. ``keys_move`` says that the
     partition does not follow from the key, so that a correction can move a row to another partition.
+    With ``deltas``, newer versions are appended rather than merged in.
     """
 
     name: str
@@ -75,6 +94,12 @@ class TableSpec:
     hidden: str | None = None
     newest_first: str | None = None
     keys_move: bool = False
+    deltas: bool = False
+
+    @property
+    def is_derived(self) -> bool:
+        """Whether rows can be withdrawn."""
+        return WITHDRAWN in self.stored_names
 
     @property
     def names(self) -> list[str]:
@@ -91,3 +116,13 @@ class TableSpec:
     def stored_names(self) -> list[str]:
         """The columns in the files."""
         return list(column_types(self.stored_columns))
+
+
+def running_table(**fields: Any) -> TableSpec:
+    """A table whose rows are replaced by those of later micro-batches."""
+    return TableSpec(**{"version": ("batch_id",), **fields}, deltas=True)
+
+
+def derived_table(**fields: Any) -> TableSpec:
+    """A ``running_table`` whose rows can also be withdrawn, when what they follow from is corrected."""
+    return running_table(**fields, hidden=f"{WITHDRAWN} boolean")

@@ -1,4 +1,4 @@
-"""Where the loads and the live ingest keep their keyed tables: a Parquet lake or a database."""
+"""Where jobs keep or serve their keyed tables: a Parquet lake or a database."""
 
 from __future__ import annotations
 
@@ -9,8 +9,10 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyetl.operators.versions import latest_per_key
+from skyetl.sinks.deltas import DeltaTable
 from skyetl.sinks.keyed import KeyedTable, UpsertReport, keep_full_keys, last_writes
-from skyetl.sinks.spec import TableSpec
+from skyetl.sinks.spec import WITHDRAWN, TableSpec
 
 
 class UpsertTarget(Protocol):
@@ -19,14 +21,24 @@ class UpsertTarget(Protocol):
     def upsert(self, rows: DataFrame) -> UpsertReport:
         """Write the last version of each full key among ``rows``."""
 
+    def overwrite(self, rows: DataFrame) -> object:
+        """Make the table hold exactly these rows."""
+
     def read(self) -> DataFrame:
         """All stored rows."""
 
 
+class DerivedTarget(UpsertTarget, Protocol):
+    """The table of a derived spec, whose rows can be withdrawn."""
+
+    def apply(self, changes: DataFrame, number: int) -> None:
+        """Write or withdraw rows by key; ``number`` rises from call to call."""
+
+
 class Store(Protocol):
     """A home for keyed tables."""
 
-    def table(self, spec: TableSpec) -> UpsertTarget:
+    def table(self, spec: TableSpec) -> UpsertTarget | DerivedTarget:
         """The table of that spec."""
 
 
@@ -37,18 +49,19 @@ class Lake:
     spark: SparkSession
     folder: str
 
-    def table(self, spec: TableSpec) -> KeyedTable:
+    def table(self, spec: TableSpec) -> KeyedTable | DeltaTable:
         """The table of that spec."""
-        return KeyedTable(self.spark, self.folder, spec)
+        return (DeltaTable if spec.deltas else KeyedTable)(self.spark, self.folder, spec)
 
 
 @dataclass(frozen=True)
 class Connector:
     """A database whose Spark connector upserts by primary key on append, as Cassandra's does.
 
-    The tables must exist. ``options`` go to the connector unchanged, so they carry the keyspace
-    as well as tuning such as rows per write batch and concurrent writes. Versions are compared
-    within one upsert; between upserts, the later one wins.
+    The tables must exist. ``options`` go to the connector, with the table's name for ``{table}``, so they
+    carry the keyspace as well as tuning such as rows per write batch and concurrent writes. Versions are compared
+    within one upsert; between upserts, the later one wins. Spark cannot delete single rows, so
+    the tables of live views need the further columns ``batch_id`` and ``withdrawn``.
     """
 
     spark: SparkSession
@@ -57,7 +70,8 @@ class Connector:
 
     def table(self, spec: TableSpec) -> ConnectorTable:
         """The table of that spec."""
-        return ConnectorTable(self.spark, spec, self.format, {**self.options, "table": spec.name})
+        options = {name: value.replace("{table}", spec.name) for name, value in self.options.items()}
+        return ConnectorTable(self.spark, spec, self.format, {**options, "table": spec.name})
 
 
 @dataclass(frozen=True)
@@ -72,13 +86,27 @@ class ConnectorTable:
     def upsert(self, rows: DataFrame) -> UpsertReport:
         """Send each key once, so that the survivor does not depend on the order of tasks."""
         accepted, report = keep_full_keys(last_writes(rows, self.spec), self.spec)
-        writer = accepted.select(*self.spec.names).write.format(self.format)
-        writer.options(**self.options).mode("append").save()
+        self._send(accepted.select(*self.spec.names), "append")
         return report()
 
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make the table hold exactly these rows."""
+        self._send(rows.select(*self.spec.names), "overwrite")
+
+    def apply(self, changes: DataFrame, number: int) -> None:
+        """Send changed and withdrawn rows. A database has no null keys, so a total's code is the empty text."""
+        stamped = changes.withColumn("batch_id", F.lit(number).cast("bigint")).fillna("", self.spec.key)
+        self._send(stamped.select(*self.spec.stored_names), "append")
+
     def read(self) -> DataFrame:
-        """All stored rows."""
-        return self.spark.read.format(self.format).options(**self.options).load().select(*self.spec.names)
+        """All stored rows that have not been withdrawn."""
+        rows = self.spark.read.format(self.format).options(**self.options).load()
+        if self.spec.is_derived:
+            rows = latest_per_key(rows, self.spec.key, self.spec.version).where(~F.col(WITHDRAWN))
+        return rows.select(*self.spec.names)
+
+    def _send(self, rows: DataFrame, mode: str) -> None:
+        rows.write.format(self.format).options(**self.options).mode(mode).save()
 
 
 def newest_rows(rows: DataFrame, spec: TableSpec, count: int) -> DataFrame:

@@ -7,7 +7,8 @@ A stream that has fallen behind reads everything, but in batches of bounded size
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+import math
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from typing import Literal, Protocol
 
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from skyetl import files
 from skyetl.functions import named
+from skyetl.runtime import shared_folder
 from skyetl.schema import empty_frame
 from skyetl.sources.raw import MESSAGE_COLUMNS, TOPIC_PARTITION, RawDataset
 
@@ -103,6 +105,31 @@ class FileTopic:
         messages.select(*envelope, "value", "key").write.mode("append").parquet(self.path)
 
 
+def in_offset_order(
+    spark: SparkSession, topics: Mapping[str, FileTopic], batch_bytes: int = BATCH_BYTES
+) -> Iterator[Mapping[str, FileTopic]]:
+    """Replay tables whose files are in no order: catch up on the topics each time that they are yielded.
+
+    Tables that need several batches are copied to a new topic one range of offsets at a time.
+    """
+    steps = math.ceil(max(files.size_of(spark, topic.path) for topic in topics.values()) / batch_bytes)
+    if steps <= 1:
+        yield {name: topic.in_batches_of(batch_bytes) for name, topic in topics.items()}
+        return
+    shares, offset = [step / steps for step in range(1, steps)], F.col("msg_offset")
+    messages = {name: topic.read(spark) for name, topic in topics.items()}
+    cuts = {
+        name: [-(2**63), *map(int, rows.approxQuantile("msg_offset", shares, 0.1 / steps) or shares), 2**63 - 1]
+        for name, rows in messages.items()
+    }
+    with files.work_folder(spark, shared_folder(spark)) as folder:
+        for step in range(steps):
+            for name, rows in messages.items():
+                due = rows.where((offset > cuts[name][step]) & (offset <= cuts[name][step + 1]))
+                due.write.mode("append").parquet(f"{folder}/{name}")
+            yield {name: FileTopic(f"{folder}/{name}").in_batches_of(2**62) for name in topics}
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Kafka's record columns as the common message columns."""
     return records.select(

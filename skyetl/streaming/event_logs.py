@@ -1,11 +1,14 @@
 """Append-only event logs, which can be replayed as streams.
 
-The unified logs put history and live data into one envelope. A corrected record is appended as
-a higher ``revision`` of its event; appending what is already there adds nothing.
+The unified logs put history and live data into one envelope. Each extension appends, as a new
+``revision``, the events whose content differs from what the log holds. When a correction moves a
+flight to another time, its old event is appended once more as ``withdrawn``.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,10 +17,12 @@ from skyetl.cleaning.messages import LIVE_POSITIONS
 from skyetl.cleaning.zone import RawZone
 from skyetl.functions import named, present
 from skyetl.functions.clock import to_instant, utc_date
-from skyetl.functions.weather import MS_PER_KNOT, report_in_common_units, standard_conditions
+from skyetl.functions.weather import MS_PER_KNOT, report_in_common_units, risk_under, standard_conditions
 from skyetl.plans.traffic import locate_positions, locate_reports
+from skyetl.runtime import run_together
+from skyetl.sinks.deltas import DeltaTable
 from skyetl.sinks.partitioned import PartitionedTable
-from skyetl.sinks.spec import Partitioning, TableSpec, by_month
+from skyetl.sinks.spec import WITHDRAWN, Partitioning, TableSpec, by_month, derived_table
 from skyetl.sources.topics import FileTopic, Topic
 from skyetl.streaming.runner import CATCH_UP, Pace, follow
 
@@ -32,7 +37,7 @@ def _utc_month() -> Column:
 
 _ENVELOPE = "source string, event_type string, entity_id string, event_time timestamp, airport string"
 
-FLIGHTS_ALL = TableSpec(
+FLIGHTS_ALL = derived_table(
     name="flights_all",
     description="Historic flights and live aircraft positions as one event log",
     columns=f"{_ENVELOPE}, payload string",
@@ -41,7 +46,7 @@ FLIGHTS_ALL = TableSpec(
     version=("revision",),
 )
 
-WEATHER_ALL = TableSpec(
+WEATHER_ALL = derived_table(
     name="weather_all",
     description="Daily weather history and live reports as one event log in common units",
     columns=f"""
@@ -81,7 +86,6 @@ def flight_events(flights: DataFrame, positions: DataFrame, airports: DataFrame)
             event_time=to_instant("scheduled_departure", "utc_offset_min"),
             airport="origin_airport",
             payload=_payload([name for name in flights.columns if name not in in_envelope]),
-            revision="seq_no",
         )
     )
     live = locate_positions(positions, airports).select(
@@ -92,7 +96,6 @@ def flight_events(flights: DataFrame, positions: DataFrame, airports: DataFrame)
             event_time="time_position",
             airport="airport_code",
             payload=_payload([name for name in LIVE_POSITIONS.names if name not in LIVE_POSITIONS.key]),
-            revision="msg_offset",
         )
     )
     return historic.unionByName(live)
@@ -108,7 +111,6 @@ def weather_log_events(weather: DataFrame, reports: DataFrame, airports: DataFra
             event_time=to_instant(F.col("date").cast("timestamp_ntz"), "utc_offset_min"),
             airport="airport_code",
             wind_speed_ms=F.col("wind_speed_kt") * MS_PER_KNOT,
-            revision="seq_no",
         ),
         "temperature_c",
         "visibility_km",
@@ -125,32 +127,57 @@ def weather_log_events(weather: DataFrame, reports: DataFrame, airports: DataFra
             event_time="dt",
             airport="airport_code",
             conditions=standard_conditions("weather_main"),
-            revision="msg_offset",
             **measures,
         )
     )
     return historic.unionByName(live).replace(_CONDITION_SYNONYMS, subset="conditions")
 
 
-def _extend(log: TableSpec, events: DataFrame, folder: str) -> DataFrame:
-    table = PartitionedTable(events.sparkSession, folder, log)
-    table.append_new(events)
-    return table.read()
+def _extend(log: DeltaTable, changes: DataFrame) -> DataFrame:
+    last_revision = log.read_all_versions().agg(F.max("revision")).first()[0] if log.exists() else None
+    log.apply(changes, (last_revision or 0) + 1)
+    return log.read()
 
 
 def extend_flight_log(zone: RawZone, folder: str) -> DataFrame:
-    """Append the flights and positions that ``flights_all`` does not hold yet; returns the log."""
-    return _extend(FLIGHTS_ALL, flight_events(zone.flights, zone.positions, zone.airports), folder)
+    """Append the flights and positions that are new to ``flights_all`` or changed; returns its current events.
+
+    Events that the zone no longer knows stay in the log, unless it has a newer version of their flight.
+    """
+    log = DeltaTable(zone.spark, folder, FLIGHTS_ALL)
+    changes = log.changes(flight_events(zone.flights, zone.positions, zone.airports), log.read())
+    if log.exists():
+        known = zone.flights.select(*named(source=F.lit("historic"), entity_id="flight_id", is_known=F.lit(True)))
+        changes = changes.join(known, ["source", "entity_id"], "left").where(~F.col(WITHDRAWN) | F.col("is_known"))
+    return _extend(log, changes)
 
 
 def extend_weather_log(zone: RawZone, folder: str) -> DataFrame:
-    """Append the days and reports that ``weather_all`` does not hold yet; returns the log."""
-    return _extend(WEATHER_ALL, weather_log_events(zone.weather, zone.live_reports, zone.airports), folder)
+    """Append the days and reports that are new to ``weather_all`` or changed; returns its current events."""
+    log = DeltaTable(zone.spark, folder, WEATHER_ALL)
+    changes = log.changes(weather_log_events(zone.weather, zone.live_reports, zone.airports), log.read())
+    return _extend(log, changes.where(~F.col(WITHDRAWN)))
+
+
+def extend_logs(zone: RawZone, folder: str) -> None:
+    """Extend both unified logs side by side."""
+    logs = {FLIGHTS_ALL: extend_flight_log, WEATHER_ALL: extend_weather_log}
+    run_together(zone.spark, {log.name: partial(extend, zone, folder) for log, extend in logs.items()})
 
 
 def log_topic(folder: str, log: TableSpec) -> FileTopic:
-    """A stored log as a topic that starts at its first event."""
-    return FileTopic(f"{folder}/{log.name}", columns=log.stored_columns, options={"recursiveFileLookup": "true"})
+    """A stored log as a topic that starts at its first event and carries every revision."""
+    return FileTopic(f"{folder}/{log.name}", columns=log.stored_columns)
+
+
+def standing_airport() -> Column:
+    """The airport at which a log's event counts; none once it is withdrawn."""
+    return F.when(~F.col(WITHDRAWN), F.col("airport"))
+
+
+def event_risk() -> Column:
+    """The risk of an event of ``WEATHER_ALL``."""
+    return risk_under("conditions", "wind_speed_ms", "visibility_km")
 
 
 def with_names(events: DataFrame, airports: DataFrame, airlines: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from skyetl.sinks.spec import Partitioning, TableSpec
 from skyetl.sinks.stores import Store
 from skyetl.sources.raw import RawDataset
 from skyetl.sources.topics import Topic
-from skyetl.streaming.runner import Pace, follow
+from skyetl.streaming.runner import Pace, first_batch_number, follow
 
 log = logging.getLogger(__name__)
 
@@ -36,10 +36,14 @@ CURRENT_WEATHER = replace(
 
 @dataclass(frozen=True)
 class StoredBatch:
-    """A micro-batch that has been written, for whoever keeps metrics."""
+    """A micro-batch that has been written, for whoever keeps metrics.
+
+    ``batch_id`` counts within its checkpoint, and ``number`` across checkpoints.
+    """
 
     job: str
     batch_id: int
+    number: int
     messages: DataFrame
     topic: Topic
     checkpoint: str
@@ -71,12 +75,13 @@ class Ingest:
         name = self.table.name
         checkpoint = f"{state_folder}/{name}"
 
-        def write(messages: DataFrame, batch_id: int) -> None:
-            started = time.monotonic()
+        def write(messages: DataFrame, number: int) -> None:
+            started, batch_id = time.monotonic(), number - first_batch_number(spark, checkpoint)
             report = store.table(self.table).upsert(self.decode(messages))
             log.info("%s batch %d: %d events, %d rejected", name, batch_id, report.rows_read, report.rows_rejected)
             if listener:
-                listener(StoredBatch(name, batch_id, messages, topic, checkpoint, report, time.monotonic() - started))
+                seconds = time.monotonic() - started
+                listener(StoredBatch(name, batch_id, number, messages, topic, checkpoint, report, seconds))
 
         return follow(spark, {"source": topic}, write, checkpoint, pace or self.pace)
 

@@ -1,9 +1,9 @@
 """Kappa processing: historic KPIs computed from replayed logs alone.
 
-A replay keeps the current version of every flight and weather day, partitioned by month, and
-after each micro-batch rebuilds the KPI of the months that changed. That includes a month that a
-corrected flight has left. Everything a replay owns lies in its folder, so a changed rule is
-rolled out by replaying into a new folder while the old one stays readable.
+A replay keeps the versions of every flight, in buckets by id. A batch looks up what its flights were
+before, takes that out of running tallies and puts the new versions in. It then recomputes the KPI
+rows of the airports and periods whose tallies or weather changed. Everything a replay owns lies in its
+folder, so a changed rule is rolled out by replaying into a new folder while the old one stays readable.
 """
 
 from __future__ import annotations
@@ -12,22 +12,22 @@ from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyetl import files
 from skyetl.cleaning.daily_weather import DAILY_KEY
-from skyetl.functions import named, present
-from skyetl.functions.delays import delay_tallies, is_delayed, mean_of_tallies, summed_tallies
+from skyetl.functions import holds, named, present
+from skyetl.functions.delays import is_delayed, mean_of_tallies, summed_tallies
 from skyetl.plans.daily_weather import with_weather
 from skyetl.runtime import run_together
-from skyetl.sinks.keyed import KeyedTable, UpsertReport
-from skyetl.sinks.partitioned import PartitionedTable
-from skyetl.sinks.spec import TableSpec, by_month
+from skyetl.sinks.deltas import DeltaTable, RunningTotals, with_keys_of
+from skyetl.sinks.spec import TableSpec, by_bucket, by_month, derived_table, running_table, unpartitioned
 from skyetl.sources.topics import Topic
 from skyetl.streaming.runner import CATCH_UP, Pace, follow, of_topic
 
+DELAY_TALLIES = "flights bigint, delayed_flights bigint, delay_sum bigint, delay_count bigint"
+
 REPLAYED_FLIGHTS = TableSpec(
     name="curated_replayed_flights",
     description="The current version of every flight that a replay has seen",
@@ -35,10 +35,10 @@ REPLAYED_FLIGHTS = TableSpec(
         flight_id string, origin_airport string, dest_airport string, flight_date date,
         arrival_delay_min int
     """,
-    partitioning=by_month("flight_date"),
+    partitioning=by_bucket("flight_id", 32),
     key=("flight_id",),
-    version=("seq_no",),
-    keys_move=True,
+    version=("seq_no", "batch_id"),
+    deltas=True,
 )
 
 REPLAYED_WEATHER = TableSpec(
@@ -47,10 +47,19 @@ REPLAYED_WEATHER = TableSpec(
     columns="airport_code string, date date, storm_flag int",
     partitioning=by_month("date"),
     key=DAILY_KEY,
-    version=("seq_no",),
+    version=("seq_no", "batch_id"),
+    deltas=True,
+)
+
+ROUTE_DAYS = running_table(
+    name="analytics_route_day_tallies",
+    description="Running sums of flights and delays per route and day",
+    columns=f"origin_airport string, dest_airport string, flight_date date, {DELAY_TALLIES}",
+    partitioning=by_month("flight_date"),
+    key=("origin_airport", "dest_airport", "flight_date"),
 )
 
-ROUTE_WEATHER_MONTHS = TableSpec(
+ROUTE_WEATHER_MONTHS = derived_table(
     name="analytics_route_weather_months",
     description="Delays and storm exposure per route and month",
     columns="""
@@ -61,15 +70,21 @@ ROUTE_WEATHER_MONTHS = TableSpec(
     key=("origin_airport", "dest_airport", "month_start"),
 )
 
-AIRPORT_DELAY_MONTHS = TableSpec(
-    name="analytics_airport_delay_months",
-    description="Flights and delayed flights per airport and month under one delay rule",
-    columns="origin_airport string, month_start date, flights bigint, delayed_flights bigint",
-    partitioning=by_month("month_start"),
-    key=("origin_airport", "month_start"),
+_AIRPORT_TOTALS = {
+    "columns": "origin_airport string, flights bigint, delayed_flights bigint",
+    "partitioning": unpartitioned(),
+    "key": ("origin_airport",),
+}
+AIRPORT_TALLIES = running_table(
+    name="analytics_airport_tallies", description="Running sums of flights per airport", **_AIRPORT_TOTALS
+)
+AIRPORT_DELAYS = derived_table(
+    name="analytics_airport_delays",
+    description="Flights and delayed flights per airport under one delay rule",
+    **_AIRPORT_TOTALS,
 )
 
-KAPPA_TABLES = (REPLAYED_FLIGHTS, REPLAYED_WEATHER, ROUTE_WEATHER_MONTHS, AIRPORT_DELAY_MONTHS)
+KAPPA_TABLES = (REPLAYED_FLIGHTS, REPLAYED_WEATHER, ROUTE_DAYS, ROUTE_WEATHER_MONTHS, AIRPORT_TALLIES, AIRPORT_DELAYS)
 
 
 @dataclass(frozen=True)
@@ -81,18 +96,40 @@ class LogState:
 
 
 @dataclass(frozen=True)
-class MonthlyKpi:
-    """A table whose months are each a function of that month's flights and weather."""
+class TalliedKpi:
+    """A table that ``build`` computes from the weather and from ``tallies``, which are sums over flights.
+
+    ``tally`` gives each flight the tallies' columns. The keys of ``table``, ``tallies`` and the weather
+    start with the airport, and they have the same partitions. A row of the table depends only on
+    those of its own airport and partition.
+    """
 
     table: TableSpec
     build: Callable[[DataFrame, DataFrame], DataFrame]
+    tallies: TableSpec
+    tally: Callable[[DataFrame], DataFrame]
     flights: LogState = LogState(REPLAYED_FLIGHTS)
     weather: LogState = LogState(REPLAYED_WEATHER)
 
+    @property
+    def measures(self) -> list[str]:
+        """The summed columns of the tallies."""
+        return [name for name in self.tallies.names if name not in self.tallies.key]
+
+    def sums(self, flights: DataFrame, sign: Column) -> DataFrame:
+        """What the flights add to the tallies, or take out of them; those without a full key do neither."""
+        sums = [F.coalesce(F.sum(sign * F.col(name).cast("bigint")), F.lit(0)).alias(name) for name in self.measures]
+        return self.tally(flights).where(present(*self.tallies.key)).groupBy(*self.tallies.key).agg(*sums)
+
+
+def tally_delays(flights: DataFrame, **rule: int) -> DataFrame:
+    """Each flight's share of ``DELAY_TALLIES``; the ``rule`` may set the threshold of ``is_delayed``."""
+    delay = F.col("arrival_delay_min")
+    shares = {"delayed_flights": holds(is_delayed(**rule)), "delay_sum": delay, "delay_count": delay.isNotNull()}
+    return flights.withColumns({"flights": F.lit(1), **shares})
 
-def _route_weather_months(flights: DataFrame, weather: DataFrame) -> DataFrame:
-    route_day = ("origin_airport", "dest_airport", "flight_date")
-    days = flights.where(present(*route_day)).groupBy(*route_day).agg(*delay_tallies())
+
+def _route_weather_months(days: DataFrame, weather: DataFrame) -> DataFrame:
     storm_flights, storm_delayed = (
         F.sum(F.when(F.col("storm_flag") == 1, F.col(name)).otherwise(0)) for name in ("flights", "delayed_flights")
     )
@@ -104,30 +141,24 @@ def _route_weather_months(flights: DataFrame, weather: DataFrame) -> DataFrame:
     )
 
 
-ROUTE_WEATHER_KPI = MonthlyKpi(ROUTE_WEATHER_MONTHS, _route_weather_months)
+ROUTE_WEATHER_KPI = TalliedKpi(ROUTE_WEATHER_MONTHS, _route_weather_months, ROUTE_DAYS, tally_delays)
 
 
-def airport_delay_kpi(delayed_from_min: int) -> MonthlyKpi:
+def airport_delay_kpi(delayed_from_min: int) -> TalliedKpi:
     """Delayed flights per airport, where a delay counts from the given number of minutes."""
-
-    def build(flights: DataFrame, _weather: DataFrame) -> DataFrame:
-        return (
-            flights.where(present("origin_airport"))
-            .groupBy("origin_airport", F.trunc("flight_date", "month").alias("month_start"))
-            .agg(*named(flights=F.count("*"), delayed_flights=F.count_if(is_delayed(threshold=delayed_from_min))))
-        )
-
-    return MonthlyKpi(AIRPORT_DELAY_MONTHS, build)
+    tally = partial(tally_delays, threshold=delayed_from_min)
+    return TalliedKpi(AIRPORT_DELAYS, lambda tallies, _weather: tallies, AIRPORT_TALLIES, tally)
 
 
 class Replay:
     """One version of a KPI, with its state and progress, under ``folder``."""
 
-    def __init__(self, spark: SparkSession, folder: str, kpi: MonthlyKpi) -> None:
+    def __init__(self, spark: SparkSession, folder: str, kpi: TalliedKpi) -> None:
         self.spark, self.kpi = spark, kpi
-        self.flights = KeyedTable(spark, folder, kpi.flights.table)
-        self.weather = KeyedTable(spark, folder, kpi.weather.table)
-        self.table = PartitionedTable(spark, folder, kpi.table)
+        self.flights = DeltaTable(spark, folder, kpi.flights.table)
+        self.weather = DeltaTable(spark, folder, kpi.weather.table)
+        self.tallies = RunningTotals(spark, folder, kpi.tallies)
+        self.table = DeltaTable(spark, folder, kpi.table)
         self._state = f"{folder}/_replay"
 
     def start(self, flights: Topic, weather: Topic | None = None, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -139,36 +170,58 @@ class Replay:
         """The KPI as of the last finished batch."""
         return self.table.read()
 
-    def _apply(self, topics: Collection[str], batch: DataFrame, _batch_id: int) -> None:
-        def store_flights() -> UpsertReport:
-            return self.flights.upsert(self.kpi.flights.decode(of_topic(batch, "flights")), self._mark_stale)
+    def _apply(self, topics: Collection[str], batch: DataFrame, batch_id: int) -> None:
+        def store(topic: str, state: LogState, table: DeltaTable) -> frozenset[int]:
+            rows = state.decode(of_topic(batch, topic)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            return table.add_versions(rows).partitions
+
+        def tally_flights() -> frozenset[int]:
+            moves = self._moves(batch_id, store("flights", self.kpi.flights, self.flights))
+            return self.tallies.add(self.kpi.sums(moves, F.col("sign")), batch_id)
+
+        jobs = {"flights": tally_flights, "weather": partial(store, "weather", self.kpi.weather, self.weather)}
+        written = run_together(self.spark, {name: jobs[name] for name in topics})
+        self._revise(batch_id, frozenset().union(*written.values()))
+        for table in (self.flights, self.weather, self.tallies, self.table):
+            table.settle()
+
+    def _moves(self, batch_id: int, partitions: Collection[int]) -> DataFrame:
+        """The batch's flights as they now are, with ``sign`` 1, and as they were before it, with -1."""
+        spec = self.flights.spec
+        flight, version = F.struct(*spec.names), F.struct(*spec.version)
+        now, before = F.max_by(flight, version), F.max_by(flight, F.when(F.col("batch_id") < batch_id, version))
+        return (
+            self.flights.touched_by(batch_id, partitions, spec.stored_names)
+            .groupBy(*spec.key)
+            .agg(F.create_map(F.lit(1), now, F.lit(-1), before).alias("versions"))
+            .select(F.explode("versions").alias("sign", "flight"))
+            .where(present("flight"))
+            .select("sign", "flight.*")
+        )
 
-        def store_weather() -> UpsertReport:
-            return self.weather.upsert(self.kpi.weather.decode(of_topic(batch, "weather")))
+    def _revise(self, batch_id: int, partitions: Collection[int]) -> None:
+        def grouped(rows: DataFrame, spec: TableSpec) -> DataFrame:
+            return rows.withColumns({"_airport": F.col(spec.key[0]), "_period": spec.partitioning.number()})
 
-        upserts = {"flights": store_flights, "weather": store_weather}
-        stored = run_together(self.spark, {name: upserts[name] for name in topics})
-        months = self._stale_months().union(*[report.partitions for report in stored.values()])
-        self.table.replace(self.kpi.build(self.flights.read(months), self.weather.read(months)), months)
-        files.write_numbers(self.spark, f"{self._state}/stale_months", ())
+        def touched(table: DeltaTable) -> DataFrame:
+            return grouped(table.touched_by(batch_id, partitions, table.spec.key), table.spec).select(*group)
 
-    def _stale_months(self) -> set[int]:
-        return files.read_numbers(self.spark, f"{self._state}/stale_months")
+        def in_touched_groups(table: DeltaTable) -> DataFrame:
+            return with_keys_of(grouped(table.read(partitions), table.spec), groups, group).drop(*group)
 
-    def _mark_stale(self, months: Collection[int]) -> None:
-        """Note months before their flights change; a repeated batch cannot see what a flight left."""
-        stale = self._stale_months()
-        if not stale.issuperset(months):
-            files.write_numbers(self.spark, f"{self._state}/stale_months", stale.union(months))
+        self.table.recover()
+        group = ("_airport", "_period")
+        groups = touched(self.tallies).unionByName(touched(self.weather)).distinct()
+        has_flights = F.greatest(*[F.col(name) != 0 for name in self.kpi.measures])
+        rows = self.kpi.build(in_touched_groups(self.tallies).where(has_flights), in_touched_groups(self.weather))
+        self.table.apply(self.table.changes(rows, in_touched_groups(self.table)), batch_id)
 
 
 def compare_versions(first: DataFrame, second: DataFrame) -> DataFrame:
     """Two stored versions of ``airport_delay_kpi`` side by side, per airport."""
-
-    def totals(months: DataFrame, suffix: str) -> DataFrame:
-        return months.groupBy("origin_airport").agg(
-            F.sum("flights").alias(f"flights_{suffix}"), F.sum("delayed_flights").alias(f"delayed_{suffix}")
-        )
-
-    both = totals(first, "v1").join(totals(second, "v2"), "origin_airport", "full")
+    first, second = (
+        version.toDF("origin_airport", f"flights_{suffix}", f"delayed_{suffix}")
+        for version, suffix in ((first, "v1"), (second, "v2"))
+    )
+    both = first.join(second, "origin_airport", "full")
     return both.select("origin_airport", "flights_v1", "flights_v2", "delayed_v1", "delayed_v2").fillna(0)

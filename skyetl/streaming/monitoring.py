@@ -20,9 +20,9 @@ from skyetl.functions.clock import HOUR, MINUTE, SECOND, floor_instant
 from skyetl.functions.geo import on_globe
 from skyetl.operators.timeline import with_earlier_max
 from skyetl.runtime import run_together, staged
-from skyetl.sinks.keyed import RunningTotals
+from skyetl.sinks.deltas import RunningTotals
 from skyetl.sinks.partitioned import PartitionedTable
-from skyetl.sinks.spec import TableSpec, by_batch, by_day, unpartitioned
+from skyetl.sinks.spec import TableSpec, by_batch, by_day, running_table, unpartitioned
 from skyetl.sources.topics import Topic
 from skyetl.streaming.runner import CATCH_UP, Pace, follow, of_topic
 
@@ -43,16 +43,15 @@ REJECTED_EVENTS = TableSpec(
     partitioning=by_batch(),
 )
 
-EVENT_OUTCOMES = TableSpec(
+EVENT_OUTCOMES = running_table(
     name="analytics_event_outcomes",
     description="Live events per topic, accepted or by reason of rejection",
     columns="topic string, outcome string, events bigint",
     partitioning=unpartitioned(),
     key=("topic", "outcome"),
-    version=("batch_id",),
 )
 
-THROUGHPUT = TableSpec(
+THROUGHPUT = running_table(
     name="analytics_throughput",
     description="Messages, events and bytes per topic and minute",
     columns="""
@@ -61,28 +60,33 @@ THROUGHPUT = TableSpec(
     """,
     partitioning=by_day("minute_start"),
     key=("topic", "minute_start"),
-    version=("batch_id",),
 )
 
-LATENCY = TableSpec(
+LATENCY = running_table(
     name="analytics_latency",
     description="Lag and disorder of messages per topic partition and hour",
     columns="""
         topic string, topic_partition int, hour_start timestamp, messages bigint, lag_sum double,
-        max_lag_seconds double, over_goal bigint, out_of_order bigint, newest_event bigint
+        max_lag_seconds double, over_goal bigint, out_of_order bigint
     """,
     partitioning=by_day("hour_start"),
     key=("topic", "topic_partition", "hour_start"),
-    version=("batch_id",),
 )
 
-DENSITY = TableSpec(
+NEWEST_EVENTS = running_table(
+    name="analytics_newest_events",
+    description="The newest event time, in epoch seconds, that each topic partition has carried",
+    columns="topic string, topic_partition int, newest_event bigint",
+    partitioning=unpartitioned(),
+    key=("topic", "topic_partition"),
+)
+
+DENSITY = running_table(
     name="analytics_traffic_density",
     description="Vectors and a sketch of the distinct aircraft per map cell and hour",
     columns="hour_start timestamp, cell_lat int, cell_lon int, vectors bigint, aircraft binary",
     partitioning=by_day("hour_start"),
     key=("hour_start", "cell_lat", "cell_lon"),
-    version=("batch_id",),
 )
 
 
@@ -156,10 +160,14 @@ class ThroughputMonitor:
 
 
 class LatencyMonitor:
-    """Tracks how late messages arrive, and how far behind newer ones in their topic partition."""
+    """Tracks how late messages arrive, and how far behind newer ones in their topic partition.
+
+    Batches must come in the order of their offsets; see ``topics.in_offset_order``.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.totals = RunningTotals(spark, folder, LATENCY)
+        self.newest = RunningTotals(spark, folder, NEWEST_EVENTS)
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
         """Compare each message with the newest event before it, in this batch or an earlier one."""
@@ -168,13 +176,8 @@ class LatencyMonitor:
         decoded = with_document(batch, "time: bigint, dt: bigint")
         timed = decoded.select(*log, "msg_offset", "received_at", event_time.alias("event_time"))
         timed = timed.fillna({"topic_partition": 0})
-        self.totals.recover()
-        earlier_batches = (
-            self.totals.read_versioned()
-            .where(F.col("batch_id") < batch_id)
-            .groupBy(*log)
-            .agg(F.max("newest_event").alias("before_batch"))
-        )
+        self.newest.recover()
+        earlier_batches = self.newest.read().withColumnRenamed("newest_event", "before_batch")
         seconds = F.col("event_time").cast("double")
         lag = (F.unix_micros("received_at") - seconds * SECOND) / SECOND
         behind = F.greatest("before_batch", "before_message") - seconds
@@ -190,11 +193,12 @@ class LatencyMonitor:
                         max_lag_seconds=F.max(lag),
                         over_goal=F.count_if(lag > LATENCY_GOAL_SECONDS),
                         out_of_order=F.count_if(behind > DISORDER_TOLERANCE_SECONDS),
-                        newest_event=F.max("event_time"),
                     )
                 )
             )
-            self.totals.add(hours, batch_id, folds={"max_lag_seconds": F.max, "newest_event": F.max})
+            self.totals.add(hours, batch_id, folds={"max_lag_seconds": F.max})
+            newest = messages.groupBy(*log).agg(F.max("event_time").alias("newest_event"))
+            self.newest.add(newest, batch_id, folds={"newest_event": F.max})
 
     def read(self) -> DataFrame:
         """Lag and disorder per topic and hour of arrival."""
@@ -238,7 +242,7 @@ class DensityMonitor:
 
 
 MONITORS = (RejectMonitor, ThroughputMonitor, LatencyMonitor, DensityMonitor)
-MONITOR_TABLES = (REJECTED_EVENTS, EVENT_OUTCOMES, THROUGHPUT, LATENCY, DENSITY)
+MONITOR_TABLES = (REJECTED_EVENTS, EVENT_OUTCOMES, THROUGHPUT, LATENCY, NEWEST_EVENTS, DENSITY)
 
 
 def start_monitors(

@@ -28,13 +28,12 @@ class KpiPublisher:
 
     topic: Topic
 
-    def __call__(self, before: DataFrame, after: DataFrame, batch_id: int) -> None:
-        key = list(_KPI.key)
-        changed = after.select(*_KPI.names).subtract(before)
-        withdrawn = before.join(after, key, "left_anti").select(*key, F.lit(True).alias("withdrawn"))
-        news = changed.unionByName(withdrawn, allowMissingColumns=True)
-        value = F.to_json(F.struct(*news.columns), {"timeZone": "UTC"})
-        self.topic.publish(news.select(*named(key="airport_code", value=value)).hint("rebalance"), batch_id)
+    def __call__(self, changes: DataFrame, batch_id: int) -> None:
+        withdrawal, row = (
+            F.to_json(F.struct(*names), {"timeZone": "UTC"}) for names in ([*_KPI.key, "withdrawn"], _KPI.names)
+        )
+        value = F.when(F.col("withdrawn"), withdrawal).otherwise(row)
+        self.topic.publish(changes.select(*named(key="airport_code", value=value)).hint("rebalance"), batch_id)
 
 
 def consume_kpis(messages: DataFrame) -> DataFrame:

@@ -5,53 +5,61 @@ Every call works in a new folder in the shared folder and stops when it has caug
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyetl import files, jobs
 from skyetl.cleaning.zone import Source, zone_of
-from skyetl.functions.delays import DELAYED_FROM_MIN
 from skyetl.plans.star_schema import dim_airlines, dim_airports
-from skyetl.plans.traffic import join_tracks
+from skyetl.plans.traffic import flight_legs, join_tracks
+from skyetl.quality.run_metrics import RunMetrics
 from skyetl.runtime import materialize, run_folder
+from skyetl.sinks.deltas import ChangeListener
 from skyetl.sinks.stores import Lake
 from skyetl.sources.raw import AIRCRAFT_MESSAGES, FLIGHT_SAMPLE, WEATHER_MESSAGES, RawDataset
-from skyetl.sources.topics import KEYED_MESSAGE_COLUMNS, FileTopic
-from skyetl.streaming import event_logs, ingest, kappa, monitoring, publishing, serving, unified_kpi, views, watermarked
+from skyetl.sources.topics import BATCH_BYTES, KEYED_MESSAGE_COLUMNS, FileTopic, in_offset_order
+from skyetl.streaming import event_logs, hourly_kappa, ingest, monitoring, publishing, serving, unified_kpi, views
+from skyetl.streaming.incremental import LiveView
 from skyetl.streaming.runner import CATCH_UP, wait_for
-from skyetl.streaming.speed_layer import ChangeListener, SpeedLayer
-
-REVISED_DELAYED_FROM_MIN = 30
+from skyetl.streaming.speed_layer import SpeedLayer
 
 _MESSAGES = {"aircraft": AIRCRAFT_MESSAGES, "weather": WEATHER_MESSAGES}
 
 
+def _replayed(spark: SparkSession, source: Source, dataset: RawDataset) -> FileTopic:
+    return FileTopic.replaying(dataset, zone_of(spark, source).folder)
+
+
 def _ingested(spark: SparkSession, source: Source, job: ingest.Ingest, messages: RawDataset) -> DataFrame:
     lake = Lake(spark, run_folder(spark, job.table.name))
-    wait_for(job.start(spark, FileTopic.replaying(messages, zone_of(spark, source).folder), lake, f"{lake.folder}/_state", CATCH_UP))
+    wait_for(job.start(spark, _replayed(spark, source, messages), lake, f"{lake.folder}/_state", CATCH_UP))
     return lake.table(job.table).read()
 
 
 def _caught_up(
-    spark: SparkSession, source: Source, view: views.LiveView, listener: ChangeListener | None = None
+    spark: SparkSession, source: Source, *kept: LiveView, listeners: Mapping[LiveView, ChangeListener] | None = None
 ) -> SpeedLayer:
-    zone = None if view is views.TRACK_PIECES else zone_of(spark, source)
-    layer = SpeedLayer(spark, run_folder(spark, "speed-layer"), [view], zone, {view: listener} if listener else None)
-    aircraft = FileTopic.replaying(AIRCRAFT_MESSAGES, zone_of(spark, source).folder) if "positions" in view.inputs else None
-    weather = FileTopic.replaying(WEATHER_MESSAGES, zone_of(spark, source).folder) if "reports" in view.inputs else None
+    zone = None if kept == (views.TRACK_PIECES,) else zone_of(spark, source)
+    layer = SpeedLayer(spark, run_folder(spark, "speed-layer"), kept, zone, listeners)
+    aircraft, weather = (
+        _replayed(spark, source, messages) if any(view.depends_on(events) for view in kept) else None
+        for messages, events in zip(_MESSAGES.values(), (views.LOCATED_POSITIONS, views.LOCATED_REPORTS), strict=True)
+    )
     wait_for(layer.start(aircraft, weather))
     return layer
 
 
-def _final(spark: SparkSession, source: Source, view: views.LiveView) -> DataFrame:
+def _final(spark: SparkSession, source: Source, view: LiveView) -> DataFrame:
     return _caught_up(spark, source, view).read(view)
 
 
-def _monitored(spark: SparkSession, source: Source, kind: type[monitoring.Monitor], *topics: str) -> DataFrame:
+def _monitored(spark: SparkSession, source: Source, kind: type[monitoring.Monitor], *names: str) -> DataFrame:
     folder = run_folder(spark, "monitoring")
-    monitor = kind(spark, folder)
-    sources = {name: FileTopic.replaying(_MESSAGES[name], zone_of(spark, source).folder) for name in topics}
-    wait_for(monitoring.start_monitors(spark, sources, [monitor], f"{folder}/_state"))
+    monitor, topics = kind(spark, folder), {name: _replayed(spark, source, _MESSAGES[name]) for name in names}
+    for arrived in in_offset_order(spark, topics) if kind is monitoring.LatencyMonitor else [topics]:
+        wait_for(monitoring.start_monitors(spark, arrived, [monitor], f"{folder}/_state"))
     return monitor.read()
 
 
@@ -120,7 +128,7 @@ def aircraft_track_sessions(spark: SparkSession, source: Source) -> DataFrame:
 def live_kpi_publish(spark: SparkSession, source: Source) -> DataFrame:
     """Publish the live KPIs as messages and read them back as a consumer would."""
     topic = FileTopic(run_folder(spark, publishing.KPI_TOPIC), columns=KEYED_MESSAGE_COLUMNS)
-    _caught_up(spark, source, views.AIRPORT_KPI, publishing.KpiPublisher(topic))
+    _caught_up(spark, source, views.AIRPORT_KPI, listeners={views.AIRPORT_KPI: publishing.KpiPublisher(topic)})
     return publishing.consume_kpis(topic.read(spark))
 
 
@@ -134,19 +142,19 @@ def lambda_serving(
 
 
 def live_weather_exposure(spark: SparkSession, source: Source) -> DataFrame:
-    """Aircraft joined with their airport's weather risks per half hour, under watermarks."""
-    folder = run_folder(spark, "exposure")
-    aircraft, weather = (FileTopic.replaying(messages, zone_of(spark, source).folder) for messages in _MESSAGES.values())
-    wait_for(watermarked.start_weather_exposure(aircraft, weather, zone_of(spark, source).airports, folder))
-    return watermarked.read_weather_exposure(spark, folder)
+    """Aircraft joined with their airport's weather risks per half hour."""
+    return _final(spark, source, views.WEATHER_EXPOSURE)
 
 
 def airport_traffic_windows(spark: SparkSession, source: Source) -> DataFrame:
-    """Aircraft in the air and on the ground per airport over sliding hours, under a watermark."""
-    lake, airports = Lake(spark, run_folder(spark, "traffic")), zone_of(spark, source).airports
-    aircraft = FileTopic.replaying(AIRCRAFT_MESSAGES, zone_of(spark, source).folder)
-    wait_for(watermarked.start_traffic_windows(aircraft, airports, lake, f"{lake.folder}/_state"))
-    return lake.table(watermarked.TRAFFIC_WINDOWS).read()
+    """Aircraft in the air and on the ground per airport over sliding hours."""
+    return _final(spark, source, views.TRAFFIC_WINDOWS)
+
+
+def live_flight_legs(spark: SparkSession, source: Source) -> DataFrame:
+    """Flights from takeoff to landing, arrived or not, with delay and weather risk at both ends."""
+    layer = _caught_up(spark, source, *views.FLIGHT_LEG_VIEWS)
+    return flight_legs(*map(layer.read, views.FLIGHT_LEG_VIEWS))
 
 
 def stream_rejects(spark: SparkSession, source: Source) -> DataFrame:
@@ -173,7 +181,7 @@ def stream_enrich_names(spark: SparkSession, source: Source) -> DataFrame:
     """Stream the flight events and add airline and airport names."""
     monthly, lake = zone_of(spark, source).delay_monthly, Lake(spark, run_folder(spark, "flight-events"))
     airports, airlines = materialize(dim_airports(monthly)), materialize(dim_airlines(monthly))
-    flights = FileTopic.replaying(FLIGHT_SAMPLE, zone_of(spark, source).folder)
+    flights = _replayed(spark, source, FLIGHT_SAMPLE)
     wait_for(event_logs.start_name_enrichment(spark, flights, airports, airlines, lake.folder))
     return lake.table(event_logs.NAMED_FLIGHT_EVENTS).read().drop("flight_date")
 
@@ -193,14 +201,17 @@ def unified_log_kpi(spark: SparkSession, source: Source) -> DataFrame:
     return unified_kpi.refresh_airport_days(zone_of(spark, source), run_folder(spark, "logs"))
 
 
-def kappa_replay(
-    spark: SparkSession, source: Source, *, revised_min: int = REVISED_DELAYED_FROM_MIN
-) -> DataFrame:
+def kappa_hourly_kpi(spark: SparkSession, source: Source) -> DataFrame:
+    """Write both unified logs and replay them, in two batches or more, into hourly airport KPIs."""
+    zone, lake = zone_of(spark, source), Lake(spark, run_folder(spark, "logs"))
+    event_logs.extend_logs(zone, lake.folder)
+    logs = [event_logs.log_topic(lake.folder, log) for log in (event_logs.FLIGHTS_ALL, event_logs.WEATHER_ALL)]
+    topics = [log.in_batches_of(min(files.size_of(spark, log.path) * 3 // 4 + 1, BATCH_BYTES)) for log in logs]
+    wait_for(hourly_kappa.start_hourly_kpi(*topics, zone, lake.folder))
+    return lake.table(hourly_kappa.HOURLY_KPI.table).read()
+
+
+def kappa_replay(spark: SparkSession, source: Source, *, revised_min: int = jobs.REVISED_DELAYED_FROM_MIN) -> DataFrame:
     """Replay the flight log under the usual and then a revised delay rule, and compare."""
-    log, folder = FileTopic.replaying(FLIGHT_SAMPLE, zone_of(spark, source).folder), run_folder(spark, "kappa")
-    versions = []
-    for number, threshold in enumerate((DELAYED_FROM_MIN, revised_min), start=1):
-        replay = kappa.Replay(spark, f"{folder}/v{number}", kappa.airport_delay_kpi(threshold))
-        wait_for(replay.start(log))
-        versions.append(replay.read())
-    return kappa.compare_versions(*versions)
+    log, folder = _replayed(spark, source, FLIGHT_SAMPLE), run_folder(spark, "kappa")
+    return jobs.kappa_replay(spark, log, folder, RunMetrics(spark, folder), revised_min)

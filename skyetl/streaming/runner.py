@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
-from time import sleep
+from time import monotonic, sleep, time_ns
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +20,20 @@ log = logging.getLogger(__name__)
 BatchHandler = Callable[[DataFrame, int], None]
 
 
+@dataclass(frozen=True)
+class Attempt:
+    """One try at a micro-batch, for whoever keeps metrics."""
+
+    checkpoint: str
+    number: int
+    messages: DataFrame
+    seconds: float
+    error: Exception | None = None
+
+
 @dataclass(frozen=True)
 class Pace:
-    """When batches run and how often a failing one is tried.
+    """When batches run, how often a failing one is tried, and who is told of every attempt.
 
     Without ``every_seconds``, the job works off what has arrived and then stops.
     """
@@ -30,6 +41,7 @@ class Pace:
     every_seconds: float | None = None
     attempts: int = 5
     pause_seconds: float = 5.0
+    listener: Callable[[Attempt], None] | None = None
 
     def trigger(self) -> dict[str, object]:
         """The arguments for Spark's ``trigger``."""
@@ -69,6 +81,24 @@ def _with_cached_batches(handle: BatchHandler) -> BatchHandler:
     return cached
 
 
+def _reporting(handle: BatchHandler, state_folder: str, listener: Callable[[Attempt], None]) -> BatchHandler:
+    def reported(batch: DataFrame, number: int) -> None:
+        started = monotonic()
+        try:
+            handle(batch, number)
+        except Exception as error:
+            listener(Attempt(state_folder, number, batch, monotonic() - started, error))
+            raise
+        listener(Attempt(state_folder, number, batch, monotonic() - started))
+
+    return reported
+
+
+def first_batch_number(spark: SparkSession, state_folder: str) -> int:
+    """The number that ``follow`` gives to the first batch of a checkpoint."""
+    return int(files.read_text(spark, f"{state_folder}/started") or 0)
+
+
 def follow(
     spark: SparkSession, topics: Mapping[str, Topic], handle: BatchHandler, state_folder: str, pace: Pace
 ) -> StreamingQuery:
@@ -77,6 +107,9 @@ def follow(
     Progress is kept under ``state_folder``, and a restart resumes there. A batch can be
     delivered twice, so ``handle`` must be safe to repeat. If the topics start at ``latest``,
     the first start enters their backlog in the checkpoint as done, without reading it.
+
+    Spark counts every checkpoint's batches from 0. ``handle`` gets numbers that count on from the
+    microsecond of the first start instead, so they keep rising when a new checkpoint is used over old tables.
     """
     starts = {topic.start for topic in topics.values()}
     if len(starts) != 1:
@@ -91,12 +124,15 @@ def follow(
     if not files.exists(spark, f"{state_folder}/started"):
         if starts == {"latest"}:
             wait_for(run(lambda _batch, _batch_id: None, CATCH_UP))
-        files.write_text(spark, f"{state_folder}/started", "")
+        files.write_text(spark, f"{state_folder}/started", str(time_ns() // 1000))
+    if pace.listener:
+        handle = _reporting(handle, state_folder, pace.listener)
     # Each topic's job scans the whole batch. A live batch is worth caching for that; one that
     # catches up may be the entire log.
     if len(topics) > 1 and pace.every_seconds is not None:
         handle = _with_cached_batches(handle)
-    return run(with_retries(handle, pace), pace)
+    guarded, first = with_retries(handle, pace), first_batch_number(spark, state_folder)
+    return run(lambda batch, batch_id: guarded(batch, first + batch_id), pace)
 
 
 def of_topic(batch: DataFrame, name: str) -> DataFrame:

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from skyetl.functions import named, present
 from skyetl.functions.clock import HOUR, floor_instant, to_instant
 from skyetl.functions.delays import is_delayed
-from skyetl.plans.traffic import delay_estimates, is_late
+from skyetl.plans.traffic import is_late
+from skyetl.sinks.deltas import DeltaTable
 from skyetl.sinks.partitioned import PartitionedTable
-from skyetl.sinks.spec import TableSpec, by_hour, unpartitioned
-from skyetl.streaming.views import LiveView
+from skyetl.sinks.spec import TableSpec, by_day, derived_table, unpartitioned
+from skyetl.streaming.incremental import Input, LiveView
+from skyetl.streaming.views import DELAY_ESTIMATES, REST_OF_HOUR
 
 DEFAULT_CUT_OFF = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
@@ -31,10 +33,9 @@ BATCH_VIEW = TableSpec(
 )
 
 
-def _live_departures(positions: DataFrame, timetable: DataFrame) -> DataFrame:
+def _live_departures(estimates: DataFrame) -> DataFrame:
     return (
-        delay_estimates(positions, timetable)
-        .where((F.col("movement") == "takeoff") & present("scheduled_time"))
+        estimates.where((F.col("movement") == "takeoff") & present("scheduled_time"))
         .groupBy("airport_code", floor_instant("movement_time", HOUR).alias("window_start"), "scheduled_time")
         .agg(
             *named(
@@ -48,16 +49,16 @@ def _live_departures(positions: DataFrame, timetable: DataFrame) -> DataFrame:
 
 # The scheduled time is kept, so the cut-off can move on without a replay of the stream.
 SPEED_VIEW = LiveView(
-    TableSpec(
+    derived_table(
         name="analytics_departures_speed",
         description="Live departures and their delay per airport, hour and scheduled time",
         columns=f"airport_code string, window_start timestamp, scheduled_time timestamp, {_MEASURES}",
-        partitioning=by_hour("window_start"),
+        partitioning=by_day("window_start"),
         key=("airport_code", "window_start", "scheduled_time"),
     ),
     _live_departures,
-    inputs=("positions", "timetable"),
-    hours_back=1,
+    inputs=(Input(DELAY_ESTIMATES, ahead=REST_OF_HOUR),),
+    per="airport_code",
 )
 
 
@@ -83,7 +84,7 @@ def write_batch_view(flights: DataFrame, airports: DataFrame, folder: str, cut_o
 def served_departures(spark: SparkSession, folder: str, cut_off: datetime) -> DataFrame:
     """Departure delays per airport over both stored views; ``cut_off`` is the batch view's."""
     batch = PartitionedTable(spark, folder, BATCH_VIEW).read()
-    speed = PartitionedTable(spark, folder, SPEED_VIEW.table).read().where(F.col("scheduled_time") >= cut_off)
+    speed = DeltaTable(spark, folder, SPEED_VIEW.table).read().where(F.col("scheduled_time") >= cut_off)
     is_live = present("scheduled_time")
     return (
         batch.unionByName(speed, allowMissingColumns=True)

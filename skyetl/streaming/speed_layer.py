@@ -1,74 +1,42 @@
-"""The speed layer: live views that stay exact under late, repeated and corrected messages.
-
-Watermarked state would have to drop messages that come hours late, and could not take back a
-takeoff when its position is corrected. The state is therefore two keyed tables, partitioned by
-event hour. A micro-batch upserts them and then rebuilds, in each view, only the hours that can
-have changed. Its cost follows the hours that it touches, not the length of the history.
-"""
+"""The speed layer: both live topics, located at airports, and the live views over them."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import replace
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyetl.cleaning.messages import LIVE_POSITIONS, LIVE_REPORTS, aircraft_events, weather_events
+from skyetl.cleaning.messages import aircraft_events, weather_events
 from skyetl.cleaning.zone import RawZone
-from skyetl.functions.clock import HOUR
-from skyetl.plans.traffic import MAX_EARLY, MAX_LATE, locate_positions, locate_reports
-from skyetl.runtime import run_together, staged
+from skyetl.plans.traffic import locate_positions, locate_reports
 from skyetl.schema import empty_frame, literal_frame
-from skyetl.sinks.keyed import KeyedTable, RunningTotals, UpsertReport
-from skyetl.sinks.partitioned import PartitionedTable
-from skyetl.sinks.spec import TableSpec, unpartitioned
+from skyetl.sinks.deltas import ChangeListener, RunningTotals
+from skyetl.sinks.spec import running_table, unpartitioned
+from skyetl.sinks.stores import Store
 from skyetl.sources.raw import AIRPORTS
 from skyetl.sources.topics import Topic
+from skyetl.streaming.incremental import LiveView, ViewKeeper
 from skyetl.streaming.runner import CATCH_UP, Pace, follow, of_topic
-from skyetl.streaming.views import LiveView
-
-# Receives a view's rows before and after a batch, for the rebuilt hours, and the batch's number.
-ChangeListener = Callable[[DataFrame, DataFrame, int], None]
-
-LOCATED_POSITIONS = replace(
-    LIVE_POSITIONS,
-    name="curated_located_positions",
-    description="Live aircraft positions with their nearest airport",
-    columns="""
-        icao24 string, time_position timestamp, callsign string, longitude double, latitude double,
-        baro_altitude double, on_ground boolean, airport_code string, airport_name string,
-        distance_km double
-    """,
-)
+from skyetl.streaming.views import LOCATED_POSITIONS, LOCATED_REPORTS
 
-LOCATED_REPORTS = replace(
-    LIVE_REPORTS,
-    name="curated_located_reports",
-    description="Live weather reports with their nearest airport",
-    columns="""
-        lat float, lon float, dt timestamp, visibility int, wind_speed float, weather_main string,
-        airport_code string
-    """,
-)
-
-EVENT_COUNTS = TableSpec(
+EVENT_COUNTS = running_table(
     name="analytics_event_counts",
     description="Valid and dropped events of the speed layer per topic",
     columns="topic string, valid_events bigint, invalid_events bigint",
     partitioning=unpartitioned(),
     key=("topic",),
-    version=("batch_id",),
 )
 
+_EVENT_TABLES = {"aircraft": LOCATED_POSITIONS, "weather": LOCATED_REPORTS}
+
 
 class SpeedLayer:
-    """Keeps ``views`` under ``folder``.
+    """Keeps ``views``, and those that they build on, under ``folder``.
 
-    Every batch reads the airports and the timetable anew from ``zone``, so a running stream
-    picks up their updates. Without a zone, nothing is given an airport.
+    The changes of each of ``views`` also go to its ``listeners`` entry and to the serving ``store``.
+    Without a ``zone``, nothing is given an airport.
     """
 
     def __init__(
@@ -78,13 +46,14 @@ class SpeedLayer:
         views: Sequence[LiveView],
         zone: RawZone | None = None,
         listeners: Mapping[LiveView, ChangeListener] | None = None,
+        store: Store | None = None,
     ) -> None:
-        if zone is None and any("timetable" in view.inputs for view in views):
-            raise ValueError("Delays can only be estimated with the timetable of a raw zone.")
-        self.spark, self.folder, self.views, self.zone = spark, folder, views, zone
-        self.listeners = listeners or {}
-        self.positions = KeyedTable(spark, folder, LOCATED_POSITIONS)
-        self.reports = KeyedTable(spark, folder, LOCATED_REPORTS)
+        self.spark, self.folder, self.zone, self.listeners = spark, folder, zone, listeners or {}
+        told = {view: [store.table(view.table).apply] if store else [] for view in views}
+        for view, listener in self.listeners.items():
+            told.setdefault(view, []).append(listener)
+        self._keeper = ViewKeeper(spark, folder, told, zone, told)
+        self.positions = self._keeper.table(LOCATED_POSITIONS)
         self.event_counts = RunningTotals(spark, folder, EVENT_COUNTS)
 
     def start(
@@ -98,53 +67,17 @@ class SpeedLayer:
 
     def read(self, view: LiveView) -> DataFrame:
         """The view as stored."""
-        return PartitionedTable(self.spark, self.folder, view.table).read()
+        return self._keeper.table(view.table).read()
 
-    def _apply(self, topics: Collection[str], batch: DataFrame, batch_id: int) -> None:
-        upserts = {"aircraft": self._store_positions, "weather": self._store_reports}
-        stored = run_together(self.spark, {name: partial(upserts[name], of_topic(batch, name)) for name in topics})
-        changed = {
-            name: stored[topic].partitions
-            for name, topic in (("positions", "aircraft"), ("reports", "weather"))
-            if topic in stored
-        }
-        jobs = {view.table.name: partial(self._refresh, view, changed, batch_id) for view in self.views}
-        run_together(self.spark, {**jobs, EVENT_COUNTS.name: partial(self._count, stored, batch_id)})
-
-    def _airports(self) -> DataFrame:
-        return self.zone.airports if self.zone else empty_frame(self.spark, AIRPORTS.columns)
-
-    def _store_positions(self, messages: DataFrame) -> UpsertReport:
-        return self.positions.upsert(locate_positions(aircraft_events(messages), self._airports(), "airport_name"))
-
-    def _store_reports(self, messages: DataFrame) -> UpsertReport:
-        return self.reports.upsert(locate_reports(weather_events(messages), self._airports()))
+    def _located(self, topic: str, batch: DataFrame) -> DataFrame:
+        airports = self.zone.airports if self.zone else empty_frame(self.spark, AIRPORTS.columns)
+        if topic == "aircraft":
+            return locate_positions(aircraft_events(of_topic(batch, topic)), airports, "airport_name")
+        return locate_reports(weather_events(of_topic(batch, topic)), airports)
 
-    def _count(self, stored: Mapping[str, UpsertReport], batch_id: int) -> None:
-        counts = [(topic, report.rows_valid, report.rows_rejected) for topic, report in stored.items()]
+    def _apply(self, topics: Collection[str], batch: DataFrame, batch_id: int) -> None:
+        tables = {topic: _EVENT_TABLES[topic] for topic in topics}
+        stored = self._keeper.take_in({spec: self._located(topic, batch) for topic, spec in tables.items()}, batch_id)
+        reports = {topic: stored[spec.name] for topic, spec in tables.items()}
+        counts = [(topic, report.rows_valid, report.rows_rejected) for topic, report in reports.items()]
         self.event_counts.add(literal_frame(self.spark, counts, EVENT_COUNTS.columns), batch_id)
-
-    def _legs_around(self, hours: Collection[int]) -> DataFrame:
-        """The legs that a movement in these hours can be matched with."""
-        earliest = F.timestamp_micros(F.lit(min(hours) * HOUR - MAX_LATE))
-        latest = F.timestamp_micros(F.lit((max(hours) + 1) * HOUR + MAX_EARLY))
-        departs, arrives = (
-            F.col(name).between(earliest, latest) for name in ("scheduled_departure", "scheduled_arrival")
-        )
-        return self.zone.timetable.where(departs | arrives)
-
-    def _refresh(self, view: LiveView, changed: Mapping[str, Collection[int]], batch_id: int) -> None:
-        hours = view.hours_affected_by([hour for name in view.inputs for hour in changed.get(name, ())])
-        if not hours:
-            return
-        readers = {"positions": self.positions.read, "reports": self.reports.read, "timetable": self._legs_around}
-        rows = view.build(*[readers[name](view.hours_needed_for(hours)) for name in view.inputs])
-        table = PartitionedTable(self.spark, self.folder, view.table)
-        listener = self.listeners.get(view)
-        if listener is None:
-            table.replace(rows, hours)
-            return
-        # The listener comes first: once the table is replaced, a repeated batch shows no change.
-        with staged(table.within(rows, hours)) as rebuilt:
-            listener(table.read(hours), rebuilt, batch_id)
-            table.replace(rebuilt, hours)

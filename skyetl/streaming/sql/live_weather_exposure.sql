@@ -1,17 +1,6 @@
 -- Each aircraft near an airport with each risk level reported there in the same half hour.
-WITH risks AS (
-    SELECT DISTINCT airport_code, floor(epoch(dt) / 1800) AS half_hour,
-        CASE
-            WHEN weather_main IN ('Thunderstorm', 'Snow') OR wind_speed >= 15 OR visibility < 1600 THEN 'high'
-            WHEN weather_main = 'Rain' OR wind_speed >= 8 OR visibility < 5000 THEN 'medium'
-            ELSE 'low'
-        END AS risk_level
-    FROM ${weather_events}
-    JOIN weather_messages USING (msg_offset)
-    JOIN (SELECT DISTINCT lat, lon, airport_code FROM ${located_reports}) USING (lat, lon)
-    WHERE epoch(dt) <= epoch(received_at) + 3600
-)
 SELECT DISTINCT airport_code, to_timestamp(half_hour * 1800) AS window_start,
-    to_timestamp(half_hour * 1800 + 1800) AS window_end, icao24, risk_level
-FROM (SELECT *, floor(seconds / 1800) AS half_hour FROM ${airport_sightings})
-JOIN risks USING (airport_code, half_hour)
+    to_timestamp(half_hour * 1800 + 1800) AS window_end, icao24, ['low', 'medium', 'high'][risk] AS risk_level
+FROM (SELECT airport_code, icao24, floor(epoch(time_position) / 1800) AS half_hour FROM ${located_positions})
+JOIN (SELECT airport_code, risk, floor(epoch(dt) / 1800) AS half_hour FROM ${located_reports})
+    USING (airport_code, half_hour)

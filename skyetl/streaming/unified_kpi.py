@@ -10,36 +10,50 @@ from pyspark.sql import functions as F
 from skyetl.cleaning.zone import RawZone
 from skyetl.functions import named, present
 from skyetl.functions.clock import local_date
-from skyetl.functions.delays import is_delayed
-from skyetl.functions.weather import risk_level, risk_under
-from skyetl.runtime import run_together
-from skyetl.sinks.spec import TableSpec, by_month
-from skyetl.streaming.event_logs import FLIGHTS_ALL, WEATHER_ALL, extend_flight_log, extend_weather_log, log_topic
-from skyetl.streaming.kappa import LogState, MonthlyKpi, Replay
-from skyetl.streaming.runner import wait_for
-
-# A flight keeps its key when a correction moves its time, so its ``occurrence`` is always 0.
-# Positions of one aircraft are told apart by their time.
+from skyetl.functions.delays import mean_of_tallies, summed_tallies
+from skyetl.functions.weather import risk_level
+from skyetl.sinks.spec import Partitioning, TableSpec, by_hour, by_month, derived_table, running_table
+from skyetl.streaming.event_logs import FLIGHTS_ALL, WEATHER_ALL, event_risk, extend_logs, log_topic, standing_airport
+from skyetl.streaming.kappa import DELAY_TALLIES, LogState, Replay, TalliedKpi, tally_delays
+from skyetl.streaming.runner import CATCH_UP, Pace, wait_for
+
 UNIFIED_TRAFFIC = TableSpec(
     name="curated_unified_traffic",
     description="The current revision of every event of the unified flight log",
-    columns="event_type string, entity_id string, occurrence bigint, airport string, date date, arrival_delay_min int",
-    partitioning=by_month("date"),
-    key=("event_type", "entity_id", "occurrence"),
-    version=("revision",),
-    keys_move=True,
+    columns="""
+        event_type string, entity_id string, event_time timestamp, airport string, date date, arrival_delay_min int
+    """,
+    # The many positions are kept by hour, and apart from the flights, whose months count as negative.
+    partitioning=Partitioning(
+        "part_period",
+        lambda: F.when(F.col("event_type") == "flight", -FLIGHTS_ALL.partitioning.number()).otherwise(
+            by_hour("event_time").number()
+        ),
+    ),
+    key=("event_type", "entity_id", "event_time"),
+    version=("revision", "batch_id"),
+    deltas=True,
 )
 
 UNIFIED_WEATHER = TableSpec(
     name="curated_unified_weather",
     description="The current risk of every event of the unified weather log at an airport",
-    columns="event_type string, entity_id string, event_time timestamp, airport string, date date, risk int",
+    columns="airport string, date date, event_type string, entity_id string, event_time timestamp, risk int",
     partitioning=by_month("date"),
-    key=("event_type", "entity_id", "event_time"),
-    version=("revision",),
+    key=("airport", "date", "event_type", "entity_id", "event_time"),
+    version=("revision", "batch_id"),
+    deltas=True,
 )
 
-AIRPORT_DAYS = TableSpec(
+AIRPORT_DAY_TALLIES = running_table(
+    name="analytics_airport_day_tallies",
+    description="Running sums per airport and local day: of its flights, and of each aircraft's positions",
+    columns=f"airport string, date date, aircraft string, {DELAY_TALLIES}, positions bigint",
+    partitioning=by_month("date"),
+    key=("airport", "date", "aircraft"),
+)
+
+AIRPORT_DAYS = derived_table(
     name="analytics_airport_days",
     description="Historic flights, live traffic and the highest weather risk per airport and local day",
     columns="""
@@ -50,58 +64,53 @@ AIRPORT_DAYS = TableSpec(
     key=("airport", "date"),
 )
 
-UNIFIED_TABLES = (UNIFIED_TRAFFIC, UNIFIED_WEATHER, AIRPORT_DAYS)
+UNIFIED_TABLES = (UNIFIED_TRAFFIC, UNIFIED_WEATHER, AIRPORT_DAY_TALLIES, AIRPORT_DAYS)
 
 
 def _with_local_date(events: DataFrame, airports: DataFrame) -> DataFrame:
     offsets = airports.select(F.col("airport_code").alias("airport"), "utc_offset_min")
-    day = local_date("event_time", F.coalesce("utc_offset_min", F.lit(0)))
-    return events.join(offsets, "airport", "left").withColumn("date", day)
+    located = events.withColumn("airport", standing_airport()).join(offsets, "airport", "left")
+    return located.withColumn("date", local_date("event_time", F.coalesce("utc_offset_min", F.lit(0))))
 
 
 def _traffic(airports: DataFrame, events: DataFrame) -> DataFrame:
-    is_flight = F.col("event_type") == "flight"
     delay = F.get_json_object("payload", "$.arrival_delay_min").try_cast("int")
-    return _with_local_date(events, airports).withColumns(
-        {
-            "occurrence": F.when(is_flight, 0).otherwise(F.unix_micros("event_time")),
-            "arrival_delay_min": F.when(is_flight, delay),
-        }
-    )
+    dated = _with_local_date(events, airports)
+    return dated.withColumn("arrival_delay_min", F.when(F.col("event_type") == "flight", delay))
 
 
 def _weather(airports: DataFrame, events: DataFrame) -> DataFrame:
-    dated = _with_local_date(events.where(present("airport")), airports)
-    return dated.withColumn("risk", risk_under("conditions", "wind_speed_ms", "visibility_km"))
-
-
-def _airport_days(traffic: DataFrame, weather: DataFrame) -> DataFrame:
-    key, is_position = list(AIRPORT_DAYS.key), F.col("event_type") == "position"
-    measures = named(
-        flights=F.count_if(~is_position),
-        delayed_flights=F.count_if(is_delayed()),
-        avg_arrival_delay=F.avg("arrival_delay_min"),
-        positions=F.count_if(is_position),
-        aircraft=F.count_distinct(F.when(is_position, F.col("entity_id"))),
-    )
-    risks = weather.groupBy(*key).agg(risk_level(F.max("risk")).alias("risk_level"))
-    return traffic.where(present("airport")).groupBy(*key).agg(*measures).join(risks, key, "left")
+    return _with_local_date(events.where(present("airport")), airports).withColumn("risk", event_risk())
+
+
+def _tally(traffic: DataFrame) -> DataFrame:
+    is_position = F.col("event_type") == "position"
+    aircraft = F.when(is_position, F.col("entity_id")).otherwise("")
+    return tally_delays(traffic).withColumns({"aircraft": aircraft, "flights": ~is_position, "positions": is_position})
+
+
+def _airport_days(tallies: DataFrame, weather: DataFrame) -> DataFrame:
+    key = list(AIRPORT_DAYS.key)
+    live = named(positions=F.sum("positions"), aircraft=F.count_if(F.col("positions") > 0))
+    days = tallies.groupBy(*key).agg(*summed_tallies(), *live).withColumn("avg_arrival_delay", mean_of_tallies())
+    return days.join(weather.groupBy(*key).agg(risk_level(F.max("risk")).alias("risk_level")), key, "left")
 
 
-def airport_day_kpi(airports: DataFrame) -> MonthlyKpi:
+def airport_day_kpi(airports: DataFrame) -> TalliedKpi:
     """The KPI for a ``kappa.Replay`` of ``flights_all`` and ``weather_all``; days need traffic."""
-    return MonthlyKpi(
+    return TalliedKpi(
         AIRPORT_DAYS,
         _airport_days,
+        AIRPORT_DAY_TALLIES,
+        _tally,
         flights=LogState(UNIFIED_TRAFFIC, partial(_traffic, airports)),
         weather=LogState(UNIFIED_WEATHER, partial(_weather, airports)),
     )
 
 
-def refresh_airport_days(zone: RawZone, folder: str) -> DataFrame:
+def refresh_airport_days(zone: RawZone, folder: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Extend both logs under ``folder`` from the raw zone, replay what is new and return the KPI."""
-    logs = {FLIGHTS_ALL: extend_flight_log, WEATHER_ALL: extend_weather_log}
-    run_together(zone.spark, {log.name: partial(extend, zone, folder) for log, extend in logs.items()})
+    extend_logs(zone, folder)
     replay = Replay(zone.spark, folder, airport_day_kpi(zone.airports))
-    wait_for(replay.start(log_topic(folder, FLIGHTS_ALL), log_topic(folder, WEATHER_ALL)))
+    wait_for(replay.start(log_topic(folder, FLIGHTS_ALL), log_topic(folder, WEATHER_ALL), pace))
     return replay.read()

@@ -2,58 +2,76 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from skyetl.cleaning.messages import LIVE_POSITIONS, LIVE_REPORTS
+from skyetl.cleaning.zone import RawZone
+from skyetl.functions.clock import HOUR, MINUTE
 from skyetl.plans import traffic
-from skyetl.sinks.spec import TableSpec, by_hour
-
-
-@dataclass(frozen=True)
-class LiveView:
-    """An hourly partitioned table that is a function of positions, reports and the timetable.
+from skyetl.sinks.spec import by_day, by_hour, derived_table
+from skyetl.streaming.incremental import Input, LiveView, Span
+
+LOCATED_POSITIONS = replace(
+    LIVE_POSITIONS,
+    name="curated_located_positions",
+    description="Live aircraft positions with their nearest airport",
+    columns="""
+        icao24 string, time_position timestamp, callsign string, longitude double, latitude double,
+        baro_altitude double, on_ground boolean, airport_code string, airport_name string,
+        distance_km double
+    """,
+    version=(*LIVE_POSITIONS.version, "batch_id"),
+)
 
-    ``build`` takes the frames named in ``inputs``. The rows of one hour may depend on input
-    from that hour, the ``hours_back`` before it and the ``hours_ahead`` after it.
-    """
+LOCATED_REPORTS = replace(
+    LIVE_REPORTS,
+    name="curated_located_reports",
+    description="Live weather reports with their nearest airport",
+    columns="""
+        lat float, lon float, dt timestamp, visibility int, wind_speed float, weather_main string,
+        airport_code string
+    """,
+    version=(*LIVE_REPORTS.version, "batch_id"),
+)
 
-    table: TableSpec
-    build: Callable[..., DataFrame]
-    inputs: tuple[str, ...]
-    hours_back: int = 0
-    hours_ahead: int = 0
+REST_OF_HOUR = HOUR - 1
 
-    def hours_affected_by(self, changed: Collection[int]) -> set[int]:
-        """The hours of the view that have to be rebuilt when these hours of input change."""
-        return {hour + step for hour in changed for step in range(-self.hours_ahead, self.hours_back + 1)}
+_AIRPORT_HOUR = ("airport_code", "window_start")
+_MOVEMENT = "icao24 string, movement_time timestamp, movement string, callsign string, airport_code string"
 
-    def hours_needed_for(self, rebuilt: Collection[int]) -> set[int]:
-        """The hours of input that it takes to rebuild these hours of the view."""
-        return {hour + step for hour in rebuilt for step in range(-self.hours_back, self.hours_ahead + 1)}
 
+def _legs_around(zone: RawZone, span: Span) -> DataFrame:
+    """The legs of the timetable that a movement in the span can be matched with."""
+    if span is None:
+        return zone.timetable
+    earliest = F.timestamp_micros(F.lit(span[0] - traffic.MAX_LATE))
+    latest = F.timestamp_micros(F.lit(span[1] + traffic.MAX_EARLY))
+    departs, arrives = (F.col(name).between(earliest, latest) for name in ("scheduled_departure", "scheduled_arrival"))
+    return zone.timetable.where(departs | arrives)
 
-_AIRPORT_HOUR = ("airport_code", "window_start")
-_MOVEMENT = "icao24 string, movement_time timestamp, movement string, callsign string, airport_code string"
 
 AIRPORT_RISKS = LiveView(
-    TableSpec(
+    derived_table(
         name="analytics_airport_risks",
         description="Weather risk per airport and hour",
         columns="""
             airport_code string, window_start timestamp, reports bigint, risk_level string,
             max_wind_speed float, min_visibility int
         """,
-        partitioning=by_hour("window_start"),
+        partitioning=by_day("window_start"),
         key=_AIRPORT_HOUR,
     ),
     traffic.airport_risks,
-    inputs=("reports",),
+    inputs=(Input(LOCATED_REPORTS, ahead=REST_OF_HOUR),),
+    per="airport_code",
 )
 
 POSITION_WEATHER = LiveView(
-    TableSpec(
+    derived_table(
         name="analytics_position_weather",
         description="Aircraft positions paired with their airport's reports within 30 minutes",
         columns="""
@@ -61,91 +79,113 @@ POSITION_WEATHER = LiveView(
             lat float, lon float, dt timestamp, wind_speed float, visibility int, weather_main string
         """,
         partitioning=by_hour("time_position"),
+        key=("airport_code", *LOCATED_POSITIONS.key, *LOCATED_REPORTS.key),
     ),
     traffic.position_weather_pairs,
-    inputs=("positions", "reports"),
-    hours_back=1,
-    hours_ahead=1,
+    inputs=(Input(LOCATED_POSITIONS), Input(LOCATED_REPORTS, traffic.WEATHER_PAIRING, traffic.WEATHER_PAIRING)),
+    per="airport_code",
 )
 
 AIRCRAFT_AT_RISK = LiveView(
-    TableSpec(
+    derived_table(
         name="analytics_aircraft_at_risk",
         description="Aircraft per airport and hour by the weather risk that they met",
         columns="""
             airport_code string, window_start timestamp, aircraft bigint, high_risk bigint,
             medium_risk bigint, low_risk bigint, unknown_risk bigint
         """,
-        partitioning=by_hour("window_start"),
+        partitioning=by_day("window_start"),
         key=_AIRPORT_HOUR,
     ),
     traffic.aircraft_at_risk,
-    inputs=("positions", "reports"),
-    hours_back=1,
+    inputs=(
+        Input(LOCATED_POSITIONS, ahead=REST_OF_HOUR),
+        Input(LOCATED_REPORTS, back=traffic.REPORT_VALID_FOR, ahead=REST_OF_HOUR),
+    ),
+    per="airport_code",
 )
 
 MOVEMENTS = LiveView(
-    TableSpec(
+    derived_table(
         name="analytics_movements",
         description="Observed takeoffs and landings",
         columns=_MOVEMENT,
-        partitioning=by_hour("movement_time"),
+        partitioning=by_day("movement_time"),
         key=("icao24", "movement_time"),
     ),
     traffic.movements,
-    inputs=("positions",),
-    hours_back=1,
+    inputs=(Input(LOCATED_POSITIONS, back=traffic.MOVEMENT_GAP),),
+    per="icao24",
 )
 
 DELAY_ESTIMATES = LiveView(
-    TableSpec(
+    derived_table(
         name="analytics_delay_estimates",
         description="Takeoffs and landings with their scheduled leg and estimated delay",
         columns=f"{_MOVEMENT}, leg_id bigint, scheduled_time timestamp, delay_seconds bigint",
-        partitioning=by_hour("movement_time"),
+        partitioning=by_day("movement_time"),
         key=("icao24", "movement_time"),
     ),
     traffic.delay_estimates,
-    inputs=("positions", "timetable"),
-    hours_back=1,
+    inputs=(Input(MOVEMENTS),),
+    per="icao24",
+    reference=_legs_around,
 )
 
 AIRPORT_KPI = LiveView(
-    TableSpec(
+    derived_table(
         name="analytics_live_airport_kpi",
         description="Movements, estimated delay and weather risk per airport and hour",
         columns="""
             airport_code string, window_start timestamp, movements bigint, delayed_flights bigint,
             avg_delay_min double, risk_level string
         """,
-        partitioning=by_hour("window_start"),
+        partitioning=by_day("window_start"),
         key=_AIRPORT_HOUR,
     ),
     traffic.airport_live_kpi,
-    inputs=("positions", "reports", "timetable"),
-    hours_back=1,
+    inputs=(Input(DELAY_ESTIMATES, ahead=REST_OF_HOUR), Input(AIRPORT_RISKS)),
+    per="airport_code",
 )
 
 RECENT_DELAYS = LiveView(
-    TableSpec(
+    derived_table(
         name="analytics_recent_delays",
         description="Estimated delay over sliding hours, per airport and overall",
         columns="""
             window_start timestamp, airport_code string, movements bigint, avg_delay_min double,
             max_delay_min double
         """,
-        partitioning=by_hour("window_start"),
+        partitioning=by_day("window_start"),
         key=("window_start", "airport_code"),
     ),
     traffic.recent_delays,
-    inputs=("positions", "timetable"),
-    hours_back=1,
-    hours_ahead=1,
+    inputs=(Input(DELAY_ESTIMATES, ahead=REST_OF_HOUR),),
+    per=None,
 )
 
+# Whether a flight without a landing is open or lost can change at any later time, and its risks follow
+# airports rather than aircraft. `traffic.flight_legs` adds both when the table is read.
+FLIGHTS = LiveView(
+    derived_table(
+        name="analytics_live_flights",
+        description="Every observed takeoff with the landing that follows it",
+        columns="""
+            icao24 string, departed_at timestamp, callsign string, origin_airport string, dest_airport string,
+            arrived_at timestamp, departure_delay_seconds bigint, arrival_delay_seconds bigint
+        """,
+        partitioning=by_day("departed_at"),
+        key=("icao24", "departed_at"),
+    ),
+    traffic.takeoffs_with_landings,
+    inputs=(Input(DELAY_ESTIMATES, ahead=traffic.LONGEST_FLIGHT),),
+    per="icao24",
+)
+FLIGHT_LEG_VIEWS = (FLIGHTS, MOVEMENTS, AIRPORT_RISKS)
+
 # Tracks have no length limit, so they are stored in pieces; `traffic.join_tracks` joins them.
 TRACK_PIECES = LiveView(
-    TableSpec(
+    derived_table(
         name="analytics_track_pieces",
         description="Each aircraft's path per half hour",
         columns="""
@@ -153,13 +193,44 @@ TRACK_PIECES = LiveView(
             start_lon double, end_lat double, end_lon double, positions bigint, distance_km double,
             max_altitude double
         """,
-        partitioning=by_hour("piece_start"),
+        partitioning=by_day("piece_start"),
         key=("icao24", "piece_start"),
     ),
     traffic.track_pieces,
-    inputs=("positions",),
+    inputs=(Input(LOCATED_POSITIONS, traffic.TRACK_GAP, traffic.TRACK_GAP),),
+    per="icao24",
 )
 
+
+def weather_exposure(windows: traffic.Windows) -> LiveView:
+    """The aircraft near each airport with the risks reported there, in such windows."""
+    table = derived_table(
+        name="analytics_weather_exposure",
+        description="Aircraft near an airport with each weather risk reported there in the same window",
+        columns="airport_code string, window_start timestamp, window_end timestamp, icao24 string, risk_level string",
+        partitioning=by_day("window_start"),
+        key=(*_AIRPORT_HOUR, "icao24", "risk_level"),
+    )
+    inputs = [Input(events, ahead=windows.minutes * MINUTE - 1) for events in (LOCATED_POSITIONS, LOCATED_REPORTS)]
+    return LiveView(table, partial(traffic.weather_exposure, windows=windows), tuple(inputs), per="airport_code")
+
+
+def traffic_windows(windows: traffic.Windows) -> LiveView:
+    """The aircraft in the air and on the ground at each airport, in such windows."""
+    table = derived_table(
+        name="analytics_traffic_windows",
+        description="Distinct aircraft seen in the air and on the ground per airport and window",
+        columns="airport_code string, window_start timestamp, window_end timestamp, airborne bigint, on_ground bigint",
+        partitioning=by_day("window_start"),
+        key=_AIRPORT_HOUR,
+    )
+    inputs = (Input(LOCATED_POSITIONS, ahead=windows.minutes * MINUTE - 1),)
+    return LiveView(table, partial(traffic.traffic_windows, windows=windows), inputs, per="airport_code")
+
+
+WEATHER_EXPOSURE = weather_exposure(traffic.Windows(30))
+TRAFFIC_WINDOWS = traffic_windows(traffic.Windows(60, slide_minutes=15))
+
 LIVE_VIEWS = (
     AIRPORT_RISKS,
     POSITION_WEATHER,
@@ -168,5 +239,8 @@ LIVE_VIEWS = (
     DELAY_ESTIMATES,
     AIRPORT_KPI,
     RECENT_DELAYS,
+    FLIGHTS,
     TRACK_PIECES,
+    WEATHER_EXPOSURE,
+    TRAFFIC_WINDOWS,
 )

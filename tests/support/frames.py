@@ -77,3 +77,8 @@ def deliver_csv(dataset: RawDataset, raw_folder: str, path: Path) -> str:
 def data_files(table_folder: str, partition: str = "*") -> set[Path]:
     """The Parquet files of a stored table, whose names change whenever they are rewritten."""
     return set(Path(table_folder).glob(f"part_*={partition}/*.parquet"))
+
+
+def rows_in(files: Iterable[Path]) -> int:
+    """How many rows some Parquet files hold."""
+    return sum(pq.read_metadata(file).num_rows for file in files)

@@ -37,6 +37,7 @@ ONE_OF_EACH = {
 TOPICS = "--aircraft {raw}/aircraft_messages.parquet --weather {raw}/weather_messages.parquet"
 WEATHER = "--weather {raw}/weather_messages.parquet"
 ALL_SO_FAR = "--start earliest --once"
+THROUGH_A_CONNECTOR = "--store-format parquet --store-option path={out}/store/{{table}}"
 
 
 @pytest.fixture(scope="module")
@@ -72,11 +73,14 @@ def test_wrong_arguments_end_with_a_usage_error(capsys):
     assert "expected KEY=VALUE" in capsys.readouterr().err
 
 
-def test_a_failing_job_says_why_and_ends_with_status_1(run, caplog):
+def test_a_failing_job_says_why_and_ends_with_status_1(run, stored, caplog, tmp_path):
     run("load-stations --input {out}/nowhere --lake {out}", status=1)
     assert "No folder of station files found at" in caplog.text
     run("ingest --lake {out}", status=1)
     run("show weather_rt --lake {out}/mistyped", status=1)
+    assert not (tmp_path / "mistyped").exists()
+    run("runs --lake {out} --output {out}/runs")
+    assert stored("runs", "run_no", "job", "status") == {(1, "station_history_load", "failed"), (2, "ingest", "failed")}
 
 
 def test_land(spark, run, inputs, tmp_path):
@@ -86,13 +90,25 @@ def test_land(spark, run, inputs, tmp_path):
         assert_same_rows(rows_of(dataset.read(spark, str(tmp_path))), rows_of(dataset.read(spark, inputs["raw"])))
 
 
+def test_a_landed_delivery_is_loaded_and_reported_on(run, stored):
+    run("land airports --input {csv}/airports.csv --raw {out}/raw")
+    run("land delay_monthly --input {csv}/delays_history_agg.csv --raw {out}/raw --delivery january")
+    run("load-delivery --raw {out}/raw --lake {out}/lake --delivery january")
+    run("report-months --raw {out}/raw --lake {out}/lake --output {out}/months")
+    run("report agg_monthly_trends --raw {out}/elsewhere --lake {out}/lake --output {out}/trends")
+    assert stored("months", "arrivals") == stored("trends", "total_flights") == {(8,)}
+
+
 def test_loads_leave_their_tables_and_metrics(run, stored):
     run("load-history --input {csv} --lake {out}")
     run("load-stations --input {csv} --lake {out} --same-header")
     run("merge-stations --input {csv} --lake {out} --output {out}/changes")
     run("load-flights --input {csv}/flights_delay.csv --lake {out}")
     tables = ("hist_retraso_vuelos", "hist_retraso_mes", "hist_retraso_vuelos_muestra", "hist_estaciones_m")
-    assert stored("analytics_run_metrics", "job", "keys_written") == {(table, 1) for table in tables}
+    runs = {("historic_load", None, 3), ("station_history_load", None, 1)}
+    runs |= {("merge-stations", None, None), ("load-flights", None, None)}
+    recorded = stored("analytics_run_metrics", "job", "keys_written", "rows_stored")
+    assert recorded == runs | {(table, 1, None) for table in tables}
     assert stored("changes", "estacion_m", "unchanged") == {("S1", 1)}
     assert stored("curated_flights", "fecha_vuelo") == {(DAY,)}
 
@@ -119,8 +135,9 @@ def test_exports_and_reports(run, stored, tmp_path, capsys):
     assert "AA,Air A,8" in exported.read_text() == reported.read_text()
     run("report dim_airlines --raw {raw}")
     assert "Air A" in capsys.readouterr().out
-    run("build-schema --raw {raw} --output {out}/star")
-    assert stored("star/fact_flight_samples", "delay_severity") == {("MINOR",)}
+    run("build-schema --raw {raw} --output {out}/star " + THROUGH_A_CONNECTOR)
+    for folder in ("star", "store"):
+        assert stored(f"{folder}/fact_flight_samples", "delay_severity") == {("MINOR",)}
     run("catalog --raw {raw} --output {out}/catalog")
     assert ("weather_rt", "dt", "timestamp") in stored("catalog", "dataset", "column_name", "data_type")
 
@@ -154,16 +171,17 @@ def test_ingest_show_and_compact(run, stored, capsys):
 
 
 def test_speed_layer_and_its_merge_with_the_batch_view(run, stored):
-    views = "--views analytics_departures_speed --publish {out}/kpi_rt"
+    views = "--views analytics_departures_speed --publish {out}/kpi_rt " + THROUGH_A_CONNECTOR
     run(f"speed-layer {TOPICS} --raw {{raw}} --lake {{out}} {views} {ALL_SO_FAR}")
     assert stored("analytics_live_airport_kpi", "delayed_flights", "risk_level") == {(1, "high")}
-    assert stored("kpi_rt", "key") == {("HUB",)}
+    assert stored("kpi_rt", "key") == stored("store/analytics_departures_speed", "airport_code") == {("HUB",)}
     run("merge-views --raw {raw} --lake {out} --output {out}/served --cut-off 2024-01-01")
     assert stored("served", "batch_flights", "speed_flights", "avg_delay_min") == {(1, 1, 20.0)}
 
 
 def test_windows_and_monitors(run, stored):
-    run(f"windows {TOPICS} --raw {{raw}} --lake {{out}} --once")
+    views = "--views analytics_weather_exposure analytics_traffic_windows --window 30"
+    run(f"speed-layer {TOPICS} --raw {{raw}} --lake {{out}} {views} {ALL_SO_FAR}")
     assert stored("analytics_weather_exposure", "window_start", "risk_level") == {(instant(30), "high")}
     assert stored("analytics_traffic_windows", "airborne", "on_ground") == {(0, 1), (1, 0)}
     run(f"monitor {TOPICS} --lake {{out}} {ALL_SO_FAR}")
@@ -178,6 +196,9 @@ def test_logs_and_replays(run, stored):
     run("replay routes --raw {raw} --output {out}/v1 --once")
     assert stored("v1/analytics_route_weather_months", "storm_delayed") == {(1,)}
     run("replay airports --raw {raw} --output {out}/v2 --delayed-from 30 --once")
-    assert stored("v2/analytics_airport_delay_months", "flights", "delayed_flights") == {(1, 0)}
+    assert stored("v2/analytics_airport_delays", "flights", "delayed_flights") == {(1, 0)}
     run("unify --raw {raw} --lake {out}")
     assert stored("analytics_airport_days", "flights", "positions") == {(1, 0), (0, 2)}
+    run("replay-hours --raw {raw} --lake {out} --once")
+    run("summarise paths --lake {out} --output {out}/paths")
+    assert stored("paths", "status", "kappa_delayed_flights", "kappa_risk_level") == {("kappa_only", 1, "high")}

@@ -4,12 +4,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from skyetl.cleaning.messages import LIVE_POSITIONS, LIVE_REPORTS
+from skyetl.cleaning.zone import RawZone
 from skyetl.quality.run_metrics import RunMetrics
-from skyetl.sources.raw import AIRCRAFT_MESSAGES, WEATHER_MESSAGES
+from skyetl.sources.raw import AIRCRAFT_MESSAGES, MESSAGE_COLUMNS, WEATHER_MESSAGES
 from skyetl.streaming import ingest
 from skyetl.streaming.runner import CATCH_UP, Pace, follow, wait_for, with_retries
 from tests.support.comparison import assert_matches, values_of
 from tests.support.feeds import Feed, aircraft_message, forget_last_commit, halves, instant, vector, weather_message
+from tests.support.frames import arrow_table
 
 
 @pytest.fixture
@@ -96,3 +98,36 @@ def test_a_failing_stream_stops_the_one_beside_it(spark, tmp_path):
     with pytest.raises(StreamingQueryException, match="the store is down"):
         wait_for(*streams)
     assert not any(stream.isActive for stream in streams)
+
+
+def test_an_archived_topic_keeps_its_partitions_and_their_order(spark, lake, tmp_path):
+    feed, columns = Feed(tmp_path / "weather"), f"{MESSAGE_COLUMNS}, topic_partition int"
+    feed.deliver(arrow_table(columns, [(900, instant(0), weather_message(0, sky="Snow"), 0)]))
+    feed.deliver(arrow_table(columns, [(5, instant(1), weather_message(0, sky="Clear"), 1)]))
+    wait_for(ingest.WEATHER_INGEST.start(spark, feed.topic, lake, str(tmp_path / "state"), CATCH_UP))
+    wait_for(ingest.start_archive(spark, feed.topic, WEATHER_MESSAGES, str(tmp_path / "raw"), CATCH_UP))
+    for reports in (lake.table(LIVE_REPORTS).read(), RawZone(spark, str(tmp_path / "raw")).live_reports):
+        assert values_of(reports, "weather_main") == {("Clear",)}
+
+
+def test_metrics_count_a_batch_once_however_often_it_is_tried_or_delivered(spark, lake, tmp_path, pauses):
+    feed, state = Feed(tmp_path / "topic"), str(tmp_path / "state")
+    feed.send("{}", "{}", "{}")
+
+    def run(failures: int) -> RunMetrics:
+        metrics = RunMetrics(spark, lake.folder)
+        with metrics.run("job"):
+            wait_for(follow(spark, {"in": feed.topic}, failing(failures)[0], state, metrics.watching(Pace(attempts=2))))
+        return metrics
+
+    with pytest.raises(StreamingQueryException):
+        run(failures=2)
+    run(failures=1)
+    forget_last_commit(state)
+    feed.send("{}")
+    metrics = run(failures=0)
+    runs = metrics.ledger().orderBy("run_no").collect()
+    assert [(run.status, run.rows_read) for run in runs] == [("failed", 0), ("succeeded", 3), ("succeeded", 1)]
+    assert "the store is down" in runs[0].error
+    batches = metrics.table.read().where("kind = 'stream'")
+    assert values_of(batches, "batch_id", "messages", "status") == {(0, 3, "succeeded"), (1, 1, "succeeded")}

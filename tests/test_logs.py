@@ -5,16 +5,20 @@ from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from skyetl.cleaning.zone import RawZone
 from skyetl.plans.star_schema import dim_airlines, dim_airports
-from skyetl.sources.raw import FLIGHT_SAMPLE, WEATHER_DAILY
-from skyetl.streaming import event_logs, kappa, unified_kpi
+from skyetl.sources.raw import AIRCRAFT_MESSAGES, FLIGHT_SAMPLE, WEATHER_DAILY, WEATHER_MESSAGES
+from skyetl.sources.topics import FileTopic
+from skyetl.streaming import event_logs, hourly_kappa, kappa, unified_kpi
 from skyetl.streaming.runner import Pace, wait_for
+from skyetl.streaming.speed_layer import SpeedLayer
+from skyetl.streaming.views import AIRPORT_KPI
 from tests.support.comparison import assert_matches, assert_same_rows, rows_of, run_sql, values_of
-from tests.support.feeds import Feed, forget_last_commit, halves
-from tests.support.frames import arrow_table, numbered, write_zone
-from tests.support.odd_zone import AIRPORTS
+from tests.support.feeds import Feed, aircraft_message, forget_last_commit, halves, instant, vector, weather_message
+from tests.support.frames import arrow_table, data_files, numbered, rows_in, write_zone
+from tests.support.odd_zone import AIRPORTS, odd_tables
 
 FLIGHT = {"flight_id": "F1", "origin_airport": "HUB", "dest_airport": "TWN", "arrival_delay_min": 20}
 
@@ -28,13 +32,14 @@ def test_a_replay_equals_the_batch_result_when_corrections_come_first(spark, zon
         weather.deliver(half)
     replay = kappa.Replay(spark, str(tmp_path / "v1"), kappa.ROUTE_WEATHER_KPI)
     wait_for(replay.start(flights.topic, weather.topic))
-    at_once = replay.kpi.build(zone.flights, zone.weather).select(*replay.kpi.table.names)
+    at_once = replay.kpi.build(replay.kpi.sums(zone.flights, F.lit(1)), zone.weather).select(*replay.kpi.table.names)
     assert_same_rows(rows_of(replay.read()), rows_of(at_once))
 
 
-def test_a_flight_leaves_its_old_month_even_if_the_batch_dies_halfway(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize(("table", "step"), [("tallies", "add"), ("table", "apply")])
+def test_a_flight_leaves_its_old_month_even_if_the_batch_dies_halfway(spark, tmp_path, monkeypatch, table, step):
     feed = Feed(tmp_path / "flights", columns=FLIGHT_SAMPLE.columns)
-    replay = kappa.Replay(spark, str(tmp_path / "v1"), kappa.airport_delay_kpi(15))
+    replay = kappa.Replay(spark, str(tmp_path / "v1"), kappa.ROUTE_WEATHER_KPI)
     january, february = numbered(FLIGHT | {"flight_date": date(2023, month, 9)} for month in (1, 2))
     feed.deliver(arrow_table(FLIGHT_SAMPLE.columns, [january]))
     wait_for(replay.start(feed.topic))
@@ -44,10 +49,45 @@ def test_a_flight_leaves_its_old_month_even_if_the_batch_dies_halfway(spark, tmp
 
     feed.deliver(arrow_table(FLIGHT_SAMPLE.columns, [february]))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="killed"):
-        patch.setattr(replay.table, "replace", die)
+        patch.setattr(getattr(replay, table), step, die)
         wait_for(replay.start(feed.topic, pace=Pace(attempts=1)))
     wait_for(replay.start(feed.topic))
-    assert rows_of(replay.read()) == [("HUB", date(2023, 2, 1), 1, 1)]
+    assert rows_of(replay.read()) == [("HUB", "TWN", date(2023, 2, 1), 1, 1, 20.0, 0, 0)]
+
+
+def test_a_correction_needs_only_its_own_bucket_and_rewrites_nothing(spark, tmp_path):
+    feed = Feed(tmp_path / "flights", columns=FLIGHT_SAMPLE.columns)
+    replay = kappa.Replay(spark, str(tmp_path / "v1"), kappa.ROUTE_WEATHER_KPI)
+    month = [
+        FLIGHT | {"flight_id": f"F{number}", "dest_airport": f"D{number % 10}", "flight_date": date(2023, 1, 1 + number % 28)}
+        for number in range(1000)
+    ]
+    *history, correction = numbered([*month, month[0] | {"arrival_delay_min": 0}])
+    feed.deliver(arrow_table(FLIGHT_SAMPLE.columns, history))
+    wait_for(replay.start(feed.topic))
+
+    # The other buckets are made unreadable on purpose.
+    (bucket,) = replay.flights.partitions_of(replay.flights.read().where("flight_id = 'F0'"))
+    for file in data_files(replay.flights.path) - data_files(replay.flights.path, str(bucket)):
+        file.write_text("not Parquet")
+    before = set((tmp_path / "v1").rglob("*.parquet"))
+    feed.deliver(arrow_table(FLIGHT_SAMPLE.columns, [correction]))
+    wait_for(replay.start(feed.topic, pace=Pace(attempts=1)))
+    after = set((tmp_path / "v1").rglob("*.parquet"))
+    assert before < after and rows_in(after - before) == 3
+    assert values_of(replay.read().where("dest_airport = 'D0'"), "flights", "delayed_flights") == {(100, 99)}
+
+
+def test_a_table_of_many_files_is_replayed_in_bounded_batches(spark, zones, tmp_path, monkeypatch):
+    FLIGHT_SAMPLE.read(spark, zones["odd"]).repartition(6).write.parquet(FLIGHT_SAMPLE.path(str(tmp_path)))
+    size = sum(file.stat().st_size for file in tmp_path.rglob("part-*"))
+    monkeypatch.setattr("skyetl.sources.topics.BATCH_BYTES", size * 2 // 5)
+    monkeypatch.setattr("skyetl.sinks.deltas.SETTLE_AFTER_BATCHES", 1)
+    replay, attempts = kappa.Replay(spark, str(tmp_path / "v1"), kappa.airport_delay_kpi(15)), []
+    wait_for(replay.start(FileTopic.replaying(FLIGHT_SAMPLE, str(tmp_path)), pace=Pace(listener=attempts.append)))
+    expected = run_sql(zones["odd"], "SELECT origin_airport, flights_v1, delayed_v1 FROM ${kappa_replay}")
+    assert len(attempts) == 3
+    assert_same_rows(rows_of(replay.read()), rows_of(expected))
 
 
 def test_a_record_that_is_sent_again_in_a_later_batch_is_enriched_once(spark, zones, lake, tmp_path):
@@ -79,11 +119,60 @@ def test_the_flight_log_holds_each_event_once_with_its_fields_as_payload(spark,
     )
 
 
-def test_a_rescheduled_flight_counts_once_in_the_unified_kpi(spark, lake, tmp_path):
-    versions = numbered(FLIGHT | {"scheduled_departure": datetime(2023, month, 9, 23)} for month in (1, 2))
-    snow = numbered([{"airport_code": "HUB", "date": date(2023, 2, 9), "conditions": "SNOW"}])
-    for delivered in (1, 2):
-        tables = {"airports": AIRPORTS, "flight_sample": versions[:delivered], "weather_daily": snow}
+def test_resent_corrected_and_rescheduled_events_are_in_the_logs_and_their_kpis_once(spark, lake, tmp_path):
+    moved, dropped = FLIGHT, FLIGHT | {"flight_id": "F2"}
+    january, february = ({"scheduled_departure": datetime(2023, month, 9, 12)} for month in (1, 2))
+    day = {"airport_code": "HUB", "date": date(2023, 2, 9)}
+    positions = [vector("resent", 0), vector("corrected", 0), vector("resent", 0), vector("corrected", 0, at=(0, 0))]
+    reports = [weather_message(0), weather_message(5, sky="Snow"), weather_message(0), weather_message(5, sky="Rain")]
+    arrivals = {
+        "flight_sample": numbered([moved | january, dropped | january, moved | february, dropped]),
+        "weather_daily": numbered(day | {"conditions": sky} for sky in ("RAIN", "RAIN", "CLEAR", "SNOW")),
+        "aircraft_messages": [(offset, instant(9), aircraft_message(each)) for offset, each in enumerate(positions)],
+        "weather_messages": [(offset, instant(9), each) for offset, each in enumerate(reports)],
+    }
+    logs = [lake.table(log) for log in (event_logs.FLIGHTS_ALL, event_logs.WEATHER_ALL)]
+    for delivered in (2, 4):
+        tables = {"airports": AIRPORTS} | {name: rows[:delivered] for name, rows in arrivals.items()}
         zone = RawZone(spark, write_zone(tables, tmp_path / f"raw{delivered}"))
         days = unified_kpi.refresh_airport_days(zone, lake.folder)
-    assert values_of(days, "date", "flights", "risk_level") == {(date(2023, 2, 9), 1, "high")}
+        topics = [event_logs.log_topic(lake.folder, log.spec) for log in logs]
+        wait_for(hourly_kappa.start_hourly_kpi(*topics, zone, lake.folder))
+    event_logs.extend_logs(zone, lake.folder)
+
+    flights, weather = (log.read() for log in logs)
+    departure = datetime.fromisoformat("2023-02-09T18:00Z")
+    assert values_of(flights, "entity_id", "event_time", "airport") == {
+        ("F1", departure, "HUB"),
+        ("resent", instant(0), "HUB"),
+        ("corrected", instant(0), None),
+    }
+    assert values_of(weather, "conditions") == {("SNOW",), ("CLEAR",), ("RAIN",)}
+    assert [rows_in(data_files(log.path)) for log in logs] == [4 + 4, 3 + 2]
+    assert values_of(days, "date", "flights", "aircraft", "risk_level") == {
+        (date(2023, 2, 9), 1, 0, "high"),
+        (date(2023, 12, 31), 0, 1, "medium"),
+    }
+    hours = lake.table(hourly_kappa.HOURLY_KPI.table).read()
+    assert values_of(hours, "source", "window_start", "movements", "risk_level") == {
+        ("historic", departure, 1, "high"),
+        ("live", instant(0), 0, "medium"),
+    }
+
+
+def test_both_paths_agree_once_kappa_has_caught_up_with_all_corrections(spark, lake, tmp_path):
+    # The log trims conditions and spells them in capitals, so only Kappa would see the risk of a misspelt one.
+    tables = odd_tables()
+    tables["weather_messages"] = [row for row in tables["weather_messages"] if " thunderstorm" not in str(row)]
+    zone = RawZone(spark, write_zone(tables, tmp_path / "all"))
+    messages = [FileTopic.replaying(each, zone.folder) for each in (AIRCRAFT_MESSAGES, WEATHER_MESSAGES)]
+    wait_for(SpeedLayer(spark, lake.folder, [AIRPORT_KPI], zone).start(*messages))
+    earlier = tables | {name: tables[name][:80] for name in ("aircraft_messages", "weather_messages", "flight_sample")}
+    logs = [event_logs.log_topic(lake.folder, log) for log in (event_logs.FLIGHTS_ALL, event_logs.WEATHER_ALL)]
+    statuses = []
+    for folder in (write_zone(earlier, tmp_path / "earlier"), zone.folder):
+        event_logs.extend_logs(RawZone(spark, folder), lake.folder)
+        wait_for(hourly_kappa.start_hourly_kpi(*logs, zone, lake.folder))
+        statuses.append({row.status for row in hourly_kappa.compare_paths(lake, lake).collect()})
+    assert statuses[0] >= {"equal", "differs", "lambda_only"} and statuses[1] == {"equal"}
+    assert_matches(lake.table(hourly_kappa.HOURLY_KPI.table).read(), zone.folder, "kappa_hourly_kpi")

@@ -3,10 +3,11 @@
 import pytest
 
 from skyetl.sources.raw import AIRCRAFT_MESSAGES, WEATHER_MESSAGES
+from skyetl.sources.topics import FileTopic, in_offset_order
 from skyetl.streaming import monitoring
 from skyetl.streaming.runner import wait_for
-from tests.support.comparison import assert_matches, assert_matches_sql
-from tests.support.feeds import Feed, forget_last_commit, halves
+from tests.support.comparison import assert_matches, assert_matches_sql, values_of
+from tests.support.feeds import Feed, forget_last_commit, halves, weather_message
 
 # A sketch counts a handful of aircraft exactly, so the density can be compared like the others.
 CROSS_CHECKS = {
@@ -43,3 +44,26 @@ def test_the_quarantine_holds_each_rejected_event_once(monitors, zones):
     expected = "SELECT topic, outcome AS reason, events AS count FROM ${stream_rejects} WHERE outcome <> 'accepted'"
     assert_matches_sql(quarantined.groupBy("topic", "reason").count(), zones["odd"], expected)
     assert quarantined.select("topic", "msg_offset", "event_index").distinct().count() == quarantined.count()
+
+
+def test_a_new_checkpoint_adds_to_the_totals_and_the_quarantine_of_an_old_lake(spark, lake, tmp_path):
+    monitor = monitoring.RejectMonitor(spark, lake.folder)
+    for run, reports in (("first", 3), ("second", 5)):
+        feed = Feed(tmp_path / run)
+        feed.send(*map(weather_message, range(reports)), f"{run} broken message")
+        wait_for(monitoring.start_monitors(spark, {"weather": feed.topic}, [monitor], str(tmp_path / f"{run}-state")))
+    assert values_of(monitor.read(), "outcome", "events") == {("accepted", 8), ("unreadable", 2)}
+    assert values_of(monitor.quarantine.read(), "payload") == {("first broken message",), ("second broken message",)}
+
+
+def test_disorder_is_the_same_when_unordered_files_take_several_batches(spark, zones, lake, tmp_path):
+    monitor, topics, steps = monitoring.LatencyMonitor(spark, lake.folder), {}, 0
+    for name, dataset in (("aircraft", AIRCRAFT_MESSAGES), ("weather", WEATHER_MESSAGES)):
+        dataset.read(spark, zones["odd"]).repartition(4).write.parquet(str(tmp_path / name))
+        topics[name] = FileTopic(str(tmp_path / name))
+    size = sum(file.stat().st_size for file in (tmp_path / "aircraft").iterdir())
+    for arrived in in_offset_order(spark, topics, size * 2 // 5):
+        wait_for(monitoring.start_monitors(spark, arrived, [monitor], str(tmp_path / "state")))
+        steps += 1
+    assert steps >= 3
+    assert_matches(monitor.read(), zones["odd"], "stream_latency_sla")

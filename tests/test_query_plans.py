@@ -5,6 +5,7 @@ import re
 import pytest
 
 from skyetl.cleaning.zone import RawZone
+from skyetl.learning.track_records import recent_records
 from skyetl.plans import daily_weather, dashboard, delay_kpis, star_schema, stations, traffic
 from skyetl.quality import profiles
 from skyetl.runtime import session_settings
@@ -25,6 +26,10 @@ def reports(zone):
     return traffic.locate_reports(zone.live_reports, zone.airports)
 
 
+def estimates(zone):
+    return traffic.delay_estimates(traffic.movements(positions(zone)), zone.timetable)
+
+
 PLANS = {
     "distribution": lambda zone: delay_kpis.delay_distribution(zone.flights),
     "year_over_year": lambda zone: delay_kpis.airport_year_over_year(zone.facts),
@@ -33,7 +38,10 @@ PLANS = {
     "departure_weather": lambda zone: stations.departure_weather(zone.flights, zone.observations, links(zone)),
     "episodes": lambda zone: stations.bad_weather_episodes(zone.observations),
     "coverage": lambda zone: profiles.weather_coverage(zone.delay_monthly, zone.weather_daily),
-    "live_kpi": lambda zone: traffic.airport_live_kpi(positions(zone), reports(zone), zone.timetable),
+    "live_kpi": lambda zone: traffic.airport_live_kpi(estimates(zone), traffic.airport_risks(reports(zone))),
+    "exposure": lambda zone: traffic.weather_exposure(positions(zone), reports(zone), traffic.Windows(30)),
+    "features": lambda zone: recent_records(zone.flights, zone.airports),
+    "hourly_series": lambda zone: stations.hourly_series(zone.observations),
     "pairs": lambda zone: traffic.position_weather_pairs(positions(zone), reports(zone)),
 }
 

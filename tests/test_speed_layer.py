@@ -1,12 +1,15 @@
 """The live views equal a batch computation, however the messages are cut into batches."""
 
 import json
+import random
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from skyetl.cleaning.zone import RawZone
 from skyetl.plans.loads import land
-from skyetl.plans.traffic import join_tracks
+from skyetl.plans.traffic import flight_legs, join_tracks
 from skyetl.sources.raw import AIRCRAFT_MESSAGES, AIRPORTS, TIMETABLE, WEATHER_MESSAGES
 from skyetl.sources.topics import KEYED_MESSAGE_COLUMNS, FileTopic
 from skyetl.streaming import views
@@ -14,8 +17,8 @@ from skyetl.streaming.publishing import KpiPublisher, consume_kpis
 from skyetl.streaming.runner import Pace, wait_for
 from skyetl.streaming.speed_layer import SpeedLayer
 from tests.support.comparison import assert_matches, assert_matches_sql, values_of
-from tests.support.feeds import MIDNIGHT, Feed, aircraft_message, forget_last_commit, halves, instant, vector
-from tests.support.frames import data_files, frame
+from tests.support.feeds import Feed, aircraft_message, forget_last_commit, halves, instant, vector, weather_message
+from tests.support.frames import data_files, frame, rows_in
 
 CROSS_CHECKS = {
     "airport_risk_levels": views.AIRPORT_RISKS,
@@ -25,6 +28,8 @@ CROSS_CHECKS = {
     "live_delay_estimates": views.DELAY_ESTIMATES,
     "live_airport_kpi": views.AIRPORT_KPI,
     "recent_delay": views.RECENT_DELAYS,
+    "live_weather_exposure": views.WEATHER_EXPOSURE,
+    "airport_traffic_windows": views.TRAFFIC_WINDOWS,
 }
 
 
@@ -40,13 +45,15 @@ def consumed(layer):
 
 @pytest.fixture(scope="module")
 def layer(spark, zones, tmp_path_factory):
-    """All views after two batches, of which the second is delivered again after a restart."""
+    """All views after three batches in no order, of which the last is small and is delivered again."""
     folder = tmp_path_factory.mktemp("speed-layer")
     layer, topics = publishing_layer(RawZone(spark, zones["odd"]), folder, views.LIVE_VIEWS), []
     for dataset in (AIRCRAFT_MESSAGES, WEATHER_MESSAGES):
         feed = Feed(folder / dataset.name)
-        for half in halves(dataset, zones["odd"]):
-            feed.deliver(half)
+        messages = pa.concat_tables(halves(dataset, zones["odd"]))
+        order = random.Random(1).sample(range(len(messages)), len(messages))
+        for batch in (order[12::2], order[13::2], order[:12]):
+            feed.deliver(messages.take(batch))
         topics.append(feed.topic)
     wait_for(layer.start(*topics))
     forget_last_commit(f"{layer.folder}/_speed_layer")
@@ -63,6 +70,10 @@ def test_tracks(layer, zones):
     assert_matches(join_tracks(layer.read(views.TRACK_PIECES)), zones["odd"], "aircraft_track_sessions")
 
 
+def test_flight_legs(layer, zones):
+    assert_matches(flight_legs(*map(layer.read, views.FLIGHT_LEG_VIEWS)), zones["odd"], "live_flight_legs")
+
+
 def test_events_are_counted_once(layer, zones):
     expected = """
         SELECT topic, sum(if(outcome = 'accepted', events, 0))::BIGINT AS valid_events,
@@ -78,7 +89,7 @@ def test_a_consumer_ends_up_with_the_final_kpis(layer, zones):
     assert all(json.loads(row["value"])["airport_code"] == row["message_key"] for row in held.to_pylist())
 
 
-def test_a_correction_withdraws_a_takeoff_and_leaves_distant_hours_alone(spark, zones, tmp_path):
+def test_a_correction_withdraws_a_takeoff_and_leaves_stored_files_alone(spark, zones, tmp_path):
     layer = publishing_layer(RawZone(spark, zones["odd"]), tmp_path, [views.AIRPORT_KPI])
     feed, table = Feed(tmp_path / "aircraft"), f"{layer.folder}/{views.AIRPORT_KPI.table.name}"
     takeoffs = [vector("abc", start + step, on_ground=not step) for start in (0, 300) for step in (0, 5)]
@@ -86,12 +97,60 @@ def test_a_correction_withdraws_a_takeoff_and_leaves_distant_hours_alone(spark,
     wait_for(layer.start(feed.topic))
     assert values_of(consumed(layer), "window_start", "movements") == {(instant(0), 1), (instant(300), 1)}
 
-    first_hour = data_files(table, str(MIDNIGHT // 3600))
+    before = data_files(table)
     feed.send(aircraft_message(vector("abc", 305, on_ground=True)))
     wait_for(layer.start(feed.topic))
     for kpis in (consumed(layer), layer.read(views.AIRPORT_KPI)):
         assert values_of(kpis, "window_start", "movements") == {(instant(0), 1)}
-    assert first_hour and data_files(table, str(MIDNIGHT // 3600)) == first_hour
+    assert before < data_files(table) and rows_in(data_files(table) - before) == 1
+
+
+@pytest.mark.parametrize("batches", ["1", "2"])
+def test_late_early_and_corrected_events_count_in_their_windows(spark, zones, tmp_path, batches):
+    aircraft, weather = Feed(tmp_path / "aircraft"), Feed(tmp_path / "weather")
+    aircraft.send(aircraft_message(vector("corrected", 600), vector("2 h ahead", 720)), minutes=600)
+    weather.send(weather_message(600, sky="Snow"), weather_message(720, sky="Rain"), minutes=600)
+    aircraft.send(aircraft_message(vector("corrected", 600, on_ground=True), vector("10 h late", 0)), minutes=601)
+    weather.send(weather_message(600, sky="Clear"), weather_message(0, sky="Snow"), minutes=601)
+    topics = [feed.topic if batches == "2" else FileTopic(feed.topic.path) for feed in (aircraft, weather)]
+
+    kept = [views.WEATHER_EXPOSURE, views.TRAFFIC_WINDOWS]
+    layer = SpeedLayer(spark, str(tmp_path / "lake"), kept, RawZone(spark, zones["odd"]))
+    wait_for(layer.start(*topics))
+    exposure, traffic = map(layer.read, kept)
+    assert values_of(exposure, "icao24", "risk_level") == {
+        ("corrected", "low"),
+        ("2 h ahead", "medium"),
+        ("10 h late", "high"),
+    }
+    counts = {0: (1, 0), 600: (0, 1), 720: (1, 0)}
+    assert values_of(traffic, "window_start", "airborne", "on_ground") == {
+        (instant(minutes - back), *counted) for minutes, counted in counts.items() for back in (0, 15, 30, 45)
+    }
+
+
+def test_a_small_batch_writes_as_little_into_a_full_hour_as_into_a_quiet_one(spark, zones, tmp_path):
+    def takeoff(icao24: str) -> str:
+        return aircraft_message(vector(icao24, 10, on_ground=True), vector(icao24, 15))
+
+    def rows_written(stored_aircraft: int) -> int:
+        folder = tmp_path / str(stored_aircraft)
+        aircraft, weather = Feed(folder / "aircraft"), Feed(folder / "weather")
+        layer = SpeedLayer(spark, str(folder / "lake"), views.LIVE_VIEWS, RawZone(spark, zones["odd"]))
+        aircraft.send(*[takeoff(f"a{number}") for number in range(stored_aircraft)])
+        weather.send(weather_message(0), weather_message(20))
+        wait_for(layer.start(aircraft.topic, weather.topic))
+        before = set(Path(layer.folder).rglob("*.parquet"))
+
+        aircraft.send(takeoff("a0"), takeoff("late"), minutes=300)
+        weather.send(weather_message(20), minutes=300)
+        wait_for(layer.start(aircraft.topic, weather.topic))
+        after = set(Path(layer.folder).rglob("*.parquet"))
+        assert before < after
+        assert values_of(layer.read(views.AIRPORT_KPI), "movements") == {(stored_aircraft + 1,)}
+        return rows_in(after - before)
+
+    assert rows_written(50) == rows_written(500) < 50
 
 
 def test_a_running_stream_picks_up_a_new_timetable(spark, zones, tmp_path):

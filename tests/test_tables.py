@@ -8,17 +8,19 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from skyetl.sinks.keyed import RunningTotals
+from skyetl.sinks.deltas import RunningTotals
 from skyetl.sinks.partitioned import PartitionedTable
-from skyetl.sinks.spec import TableSpec, by_month
+from skyetl.sinks.spec import TableSpec, by_month, derived_table
 from skyetl.sinks.stores import Connector
 from tests.support.comparison import values_of
-from tests.support.frames import data_files, frame
+from tests.support.frames import data_files, frame, rows_in
 
 JAN, FEB, MAR = (date(2023, month, 1) for month in (1, 2, 3))
 
 DAILY = TableSpec("daily", "For tests", "id string, day date, value int", by_month("day"), ("id", "day"), ("seq_no",))
 MOVING = replace(DAILY, key=("id",), keys_move=True)
+LIVE = replace(DAILY, deltas=True)
+DERIVED = derived_table(name="derived", description="", columns=DAILY.columns, partitioning=by_month("day"), key=DAILY.key)
 
 
 @pytest.fixture
@@ -120,3 +122,34 @@ def test_a_connector_is_sent_each_full_key_once(spark, tmp_path, rows):
     report = table.upsert(rows(("a", JAN, 1, 1), ("a", JAN, 2, 2), ("b", None, 3, 3)))
     assert (report.rows_rejected, report.rows_replaced) == (1, 1)
     assert contents(table) == {("a", JAN, 2)}
+
+
+def test_deltas_leave_stored_files_alone_until_they_come_of_age(lake, rows, monkeypatch):
+    monkeypatch.setattr("skyetl.sinks.deltas.SETTLE_AFTER_BATCHES", 2)
+    table = lake.table(LIVE)
+    table.upsert(rows(("a", JAN, 1, 5), ("b", JAN, 2, 5), ("a", FEB, 3, 5)))
+    january, february = data_files(table.path, "202301"), data_files(table.path, "202302")
+    table.upsert(rows(("a", JAN, 4, 6), ("b", JAN, 9, 4)))
+    expected = {("a", JAN, 4), ("b", JAN, 2), ("a", FEB, 3)}
+    assert contents(table) == expected and data_files(table.path, "202301") > january
+
+    table.upsert(rows(("a", MAR, 5, 7)))
+    assert contents(table) == expected | {("a", MAR, 5)}
+    assert rows_in(data_files(table.path, "202301")) == 2 and data_files(table.path, "202302") == february
+
+
+def test_a_half_written_note_of_deltas_hides_no_version(lake, rows):
+    table = lake.table(LIVE)
+    for version in (1, 2):
+        table.upsert(rows(("a", JAN, version, version)))
+    Path(table.path, "_deltas").write_text("")
+    assert contents(table) == {("a", JAN, 2)}
+
+
+def test_only_differences_are_appended_and_a_connector_follows_them(spark, lake, tmp_path):
+    table, served = lake.table(DERIVED), Connector(spark, "parquet", {"path": f"{tmp_path}/{{table}}"}).table(DERIVED)
+    states = [{("a", JAN, 1), ("b", JAN, None), ("c", JAN, 3)}, {("b", JAN, None), ("c", JAN, 4)}]
+    for number, (state, written) in enumerate(zip([*states, states[1], states[0]], [3, 5, 5, 7], strict=True)):
+        table.apply(table.changes(frame(spark, DERIVED.columns, state), table.read()), number, [served.apply])
+        assert contents(table) == contents(served) == state
+        assert rows_in(data_files(table.path)) == written
