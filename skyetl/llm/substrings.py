@@ -13,9 +13,9 @@ per portion of texts. Of equal texts only the earliest is searched; the others l
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from skyetl.functions import named
 from skyetl.llm.columns import utf8
@@ -32,11 +32,13 @@ from skyetl.runtime import materialize
 
 # Odd multipliers of the rolling hash, one for each half of a word's 128-bit hash.
 _MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4D)
-_PORTION_BYTES = 4 << 20
+_HALVES = ("high", "low")
+_PORTION_BYTES = 2 << 20
 # A document is its id and, should ids repeat, a hash of its text.
 _ROW = ["doc_id", "version"]
-_RESULT = pa.struct(
+_RESULT = pa.schema(
     {
+        "doc_id": pa.int64(),
         "n_words": pa.int64(),
         "n_removed": pa.int64(),
         "spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
@@ -58,8 +60,19 @@ class DifferenceCover:
             raise ValueError(f"{self.residues} is no difference cover modulo {self.period}.")
 
 
+class _Runs(NamedTuple):
+    """Runs of words, sorted by their hashes and then by their starts."""
+
+    starts: np.ndarray
+    hashes: np.ndarray
+    new_words: np.ndarray
+    """Whether a run is the first with its words."""
+    new_in_document: np.ndarray
+    """Whether it is the first with them in its document."""
+
+
 class _Portion:
-    """The words of some documents, laid end to end."""
+    """The words of some documents, laid end to end. A start is a word's place among all of them."""
 
     def __init__(self, rows: pa.RecordBatch, texts: list[bytes]) -> None:
         digests = [b"".join(map(xxhash.xxh3_128_digest, text.split())) for text in texts]
@@ -70,7 +83,7 @@ class _Portion:
         self.position = np.arange(len(self._words)) - self.bounds[self.row]
         self.words_left = np.diff(self.bounds)[self.row] - self.position
 
-    def hashes(self, starts: np.ndarray, length: int, half: int) -> np.ndarray:
+    def _hash(self, starts: np.ndarray, length: int, half: int) -> np.ndarray:
         """A polynomial hash of the ``length`` words from each start, by one half of the words' hashes."""
         multiplier, count = _MULTIPLIERS[half], len(self._words)
         powers = np.cumprod(np.full(count, multiplier, np.uint64))
@@ -78,12 +91,20 @@ class _Portion:
         sums = np.append(np.uint64(0), np.cumsum(self._words[:, half] * powers))
         return ((sums[starts + length] - sums[starts]) * inverses[starts]).view(np.int64)
 
-    def sightings(self, starts: np.ndarray, **hashes: np.ndarray) -> pa.RecordBatch:
-        """A row per start, with what the portion itself knows: whether a lower or higher id has its hashes."""
-        order = np.lexsort(list(hashes.values()))
-        starts, hashes = starts[order], {name: values[order] for name, values in hashes.items()}
-        opens = np.append(True, np.any([values[1:] != values[:-1] for values in hashes.values()], axis=0))
-        firsts, group = np.flatnonzero(opens), np.cumsum(opens) - 1
+    def runs(self, is_start: np.ndarray, length: int, halves: int) -> _Runs:
+        """The runs of ``length`` words that start there and end within their document."""
+        starts = np.flatnonzero(is_start & (self.words_left >= length))
+        hashes = np.array([self._hash(starts, length, half) for half in range(halves)])
+        order = np.lexsort(hashes)
+        starts, hashes = starts[order], hashes[:, order]
+        new_words = np.ones(len(starts), bool)
+        new_words[1:] = (hashes[:, 1:] != hashes[:, :-1]).any(axis=0)
+        return _Runs(starts, hashes, new_words, new_words | (np.diff(self.row[starts], prepend=-1) != 0))
+
+    def sightings(self, runs: _Runs) -> pa.RecordBatch:
+        """Each document's distinct runs, and whether a lower or a higher id in this portion has them too."""
+        starts, hashes, new_words = (values[..., runs.new_in_document] for values in runs[:3])
+        firsts, group = np.flatnonzero(new_words), np.cumsum(new_words) - 1
         rows = self._rows.select(_ROW).take(self.row[starts])
         ids = rows["doc_id"].to_numpy()
         columns = {
@@ -91,11 +112,21 @@ class _Portion:
             "repeats": ids > np.minimum.reduceat(ids, firsts)[group],
             "is_repeated": ids < np.maximum.reduceat(ids, firsts)[group],
             "position": self.position[starts],
-            **hashes,
+            **dict(zip(_HALVES, hashes, strict=False)),
         }
         # In the order of the texts, the rows compress better in the shuffle.
         return pa.record_batch(columns).take(np.argsort(starts))
 
+    def marked(self, runs: _Runs) -> np.ndarray:
+        """Per word, whether a run starts at it whose sighting is among its document's ``marks``."""
+        marks, is_marked = self._rows["marks"], np.zeros(len(self.row), bool)
+        blocks, bits = (field.to_numpy() for field in marks.flatten().flatten())
+        block_starts = np.repeat(self.bounds[:-1], marks.value_lengths().fill_null(0)) + 64 * blocks
+        block, offset = np.nonzero(np.unpackbits(bits.astype("<i8").view(np.uint8), bitorder="little").reshape(-1, 64))
+        is_marked[block_starts[block] + offset] = True
+        is_marked[runs.starts] = is_marked[runs.starts[runs.new_in_document]][np.cumsum(runs.new_in_document) - 1]
+        return is_marked
+
 
 def _with_copies_marked(texts: DataFrame) -> DataFrame:
     """Add ``is_copy``: whether a smaller id has the same text."""
@@ -106,45 +137,61 @@ def _with_copies_marked(texts: DataFrame) -> DataFrame:
     return texts.join(copies, _ROW, "left").fillna({"is_copy": False})
 
 
-def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, _Portion]]:
+def _searched_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[_Portion]:
     """The documents that are no copies and have an id and, once they are joined with them, marks."""
     for batch in batches:
         batch = batch.filter(pc.invert(batch["is_copy"])).drop_null()
         for rows, texts in in_portions(batch["text"], _PORTION_BYTES):
-            yield batch[rows], _Portion(batch[rows], texts)
-
-
-def _anchors(cover: DifferenceCover, window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    length = window - cover.period + 1
-    in_cover = np.isin(np.arange(cover.period), cover.residues)
-    for _, portion in _portions(batches):
-        fits = (portion.words_left >= length) & (portion.position + portion.words_left >= window)
-        starts = np.flatnonzero(in_cover[portion.position % cover.period] & fits)
-        if len(starts):
-            yield portion.sightings(starts, high=portion.hashes(starts, length, 0))
-
-
-def _extensions(cover: DifferenceCover, window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, portion in _portions(batches):
-        shared = np.zeros(len(portion.row) + cover.period, bool)
-        for first, marks in zip(portion.bounds, rows["marks"], strict=False):
-            shared[first + _positions(marks)] = True
-        before = offsets_of(shared)
-        holds_anchor = (before[cover.period :] > before[: -cover.period])[: len(portion.row)]
-        starts = np.flatnonzero(holds_anchor & (portion.words_left >= window))
-        if len(starts):
-            high, low = (portion.hashes(starts, window, half) for half in (0, 1))
-            yield portion.sightings(starts, high=high, low=low)
+            yield _Portion(batch[rows], texts)
 
 
-def _positions(marks: pa.ListScalar) -> np.ndarray:
-    """The positions that ``_marks`` packed."""
-    blocks, bits = (field.to_numpy() for field in marks.values.flatten())
-    block, offset = np.nonzero(np.unpackbits(bits.astype("<i8").view(np.uint8), bitorder="little").reshape(-1, 64))
-    return blocks[block] * 64 + offset
-
-
-def _marks(texts: DataFrame, sight: Callable, hashes: list[str], chosen: Column) -> DataFrame:
+@dataclass(frozen=True)
+class _Search:
+    """The three passes over the texts, each a function for ``mapInArrow``."""
+
+    window: int
+    cover: DifferenceCover
+
+    def _anchors_of(self, portion: _Portion) -> _Runs:
+        in_cover = np.isin(np.arange(self.cover.period), self.cover.residues)[portion.position % self.cover.period]
+        has_windows = portion.position + portion.words_left >= self.window
+        return portion.runs(in_cover & has_windows, self.window - self.cover.period + 1, halves=1)
+
+    def anchors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Sightings of the anchors at all cover positions."""
+        for portion in _searched_portions(batches):
+            yield portion.sightings(self._anchors_of(portion))
+
+    def extensions(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Sightings of the windows that contain a marked anchor."""
+        period = self.cover.period
+        for portion in _searched_portions(batches):
+            marked_before = offsets_of(np.pad(portion.marked(self._anchors_of(portion)), (0, period - 1)))
+            holds_anchor = marked_before[period:] > marked_before[:-period]
+            yield portion.sightings(portion.runs(holds_anchor, self.window, halves=2))
+
+    def removals(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Every document without its marked windows, and every copy without any window."""
+        for batch in batches:
+            for part, texts in in_portions(batch["text"], _PORTION_BYTES):
+                rows = batch[part]
+                portion = _Portion(rows, pc.if_else(rows["marks"].is_valid(), rows["text"], b"").to_pylist())
+                repeats = portion.marked(portion.runs(portion.position >= 0, self.window, halves=2))
+                facts = rows.select(["doc_id", "is_copy"]).to_pylist()
+                documents = zip(texts, np.split(repeats, portion.bounds[1:-1]), facts, strict=True)
+                results = [self._without(text, starts, **fact) for text, starts, fact in documents]
+                yield pa.RecordBatch.from_pylist(results, _RESULT)
+
+    def _without(self, text: bytes, repeats: np.ndarray, doc_id: int | None, is_copy: bool) -> dict:
+        words = text.split()
+        starts = np.arange(len(words) - self.window + 1) if is_copy else np.flatnonzero(repeats)
+        spans, count = merge_spans(starts, starts + self.window), len(words)
+        for start, end in reversed(spans):
+            del words[start:end]
+        return dict(zip(_RESULT.names, (doc_id, count, count - len(words), spans, b" ".join(words)), strict=True))
+
+
+def _marks(texts: DataFrame, sight: Callable, hashes: Sequence[str], chosen: Column) -> DataFrame:
     """Per document, the positions of the sightings that are ``chosen``, as bit sets of 64 positions.
 
     Sightings that their own portion knows as repeats have nothing to learn from others or to tell
@@ -169,15 +216,6 @@ def _marks(texts: DataFrame, sight: Callable, hashes: list[str], chosen: Column)
     )
 
 
-def _without_windows(text: bytes, is_copy: bool, marks: pa.ListScalar, window: int) -> dict:
-    words = text.split()
-    starts = _positions(marks) if marks.is_valid else np.arange(len(words) - window + 1 if is_copy else 0)
-    spans, count = merge_spans(starts, starts + window), len(words)
-    for start, end in reversed(spans):
-        del words[start:end]
-    return {"n_words": count, "n_removed": count - len(words), "spans": spans, "kept_text": b" ".join(words)}
-
-
 def remove_repeated_passages(docs: DataFrame, window: int = 50, cover: DifferenceCover | None = None) -> DataFrame:
     """Remove each word that lies in ``window`` consecutive words which a smaller ``doc_id`` has too.
 
@@ -190,24 +228,14 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, cover: Differenc
     among rows with one id stay. A null id is neither smaller nor larger than another, so its row
     loses no words and costs no other row any. An empty table stays empty; other columns are ignored.
     """
-    cover = cover or DifferenceCover()
-    if cover.period > window:
+    search = _Search(window, cover or DifferenceCover())
+    if search.cover.period > window:
         raise ValueError(f"A window of {window} words needs a cover with a period of at most {window}.")
     texts = docs.select(*named(doc_id=F.col("doc_id").cast("long"), version=F.hash(utf8("text")), text=utf8("text")))
     texts = _with_copies_marked(texts)
 
-    @F.arrow_udf(from_arrow_type(_RESULT))
-    def cut_out(texts: pa.Array, copies: pa.Array, marks: pa.Array) -> pa.Array:
-        rows = zip(texts, copies.to_pylist(), marks, strict=True)
-        return pa.array([_without_windows(text.as_py(), *found, window) for text, *found in rows], _RESULT)
-
     # Both joins keep all texts, so that they read one and the same shuffle of them.
-    earlier, later = F.col("has_earlier"), F.col("has_later")
-    shared = _marks(texts, partial(_anchors, cover, window), ["high"], earlier | later)
-    repeated = _marks(texts.join(shared, _ROW, "left"), partial(_extensions, cover, window), ["high", "low"], earlier)
-    return (
-        texts.join(repeated, _ROW, "left")
-        .select("doc_id", cut_out("text", "is_copy", "marks").alias("result"))
-        .select("doc_id", "result.*")
-        .withColumn("kept_text", F.col("kept_text").cast("string"))
-    )
+    shared = _marks(texts, search.anchors, _HALVES[:1], F.col("has_earlier") | F.col("has_later"))
+    repeated = _marks(texts.join(shared, _ROW, "left"), search.extensions, _HALVES, F.col("has_earlier"))
+    results = texts.join(repeated, _ROW, "left").mapInArrow(search.removals, from_arrow_schema(_RESULT))
+    return results.withColumn("kept_text", F.col("kept_text").cast("string"))
