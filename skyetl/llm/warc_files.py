@@ -24,7 +24,6 @@ from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -32,6 +31,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from skyetl import files
 from skyetl.runtime import materialize
 from skyetl.schema import empty_frame
+from skyetl.task_files import locate
 
 _SIDECAR = ".index.jsonl"
 _INDEX = "archive string, offset long, length long, record_type string, record_id string, target_uri string"
@@ -56,17 +56,10 @@ class DamagedArchive(ValueError):
     """The inflated bytes are no sequence of whole WARC records."""
 
 
-def _locate(path: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and path for a qualified Hadoop path, which unlike a URI is not escaped."""
-    scheme, authority, rest = re.fullmatch(r"([\w+.-]+):(?://([^/]*))?(/.*)", path, re.DOTALL).groups("")
-    system, root = FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
-    return system, root.rstrip("/") + rest
-
-
 @contextmanager
 def _published(path: str) -> Iterator[BinaryIO]:
     """Write under a hidden name of this attempt's own, and give the file its name once it is whole."""
-    system, target = _locate(path)
+    system, target = locate(path)
     draft = f"{target.rpartition('/')[0]}/.{uuid.uuid4().hex}"
     with system.open_output_stream(draft, compression=None, buffer_size=_CHUNK_BYTES) as stream:
         yield stream
@@ -109,7 +102,7 @@ def _members(stream: BinaryIO, level: int) -> Iterator[tuple[bytes, dict[str, st
 def _normalise(source: str, folder: str, level: int) -> dict:
     stem = source.rpartition("/")[2].partition(".")[0]
     name = f"{stem}-{hashlib.sha256(source.encode()).hexdigest()[:16]}.warc.gz"
-    system, path = _locate(source)
+    system, path = locate(source)
     offset, records, damage = 0, 0, None
     # The sidecar is published last, so an index never points into a missing archive.
     with (
@@ -172,7 +165,7 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     entries = (entry for batch in batches for entry in batch.to_pylist())
     records, size = [], 0
     for archive, of_archive in groupby(entries, itemgetter("archive")):
-        system, path = _locate(archive)
+        system, path = locate(archive)
         with io.BufferedReader(system.open_input_file(path), _CHUNK_BYTES) as file:
             for entry in of_archive:
                 file.seek(entry["offset"])
