@@ -1,9 +1,10 @@
 """How strongly each word of a text speaks for a label, as log-odds under Dirichlet priors.
 
-A word is seen through a chain of features: ever longer stems, and last the word itself. The share of
-labelled texts among those with a feature is smoothed by a prior that is centred on the share of the
-feature before, and for the first on the share of all. A rare inflection thus takes the odds of its
-stem, while a frequent word has its own. Features are hashed, which fixes the size of the counts.
+A word is seen through a chain of features: ever longer stems, and last the word itself. A feature is
+counted once for each distinct word of a text that has it. The labels' shares in its count are smoothed
+by a prior that is centred on those of the feature before, and for the first on those of all counts. A
+rare inflection thus takes the odds of its stem, while a frequent word has its own. Features are
+hashed, which fixes the size of the counts.
 """
 
 from __future__ import annotations
@@ -47,22 +48,26 @@ class Tokens:
         hashes.append(np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, vocabulary)), np.uint64))
         self.features = (np.array(hashes) >> np.uint64(64 - FEATURE_BITS)).astype(np.int32)
 
+    def uses(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's distinct words, as the text's number and the word's features; and each token's among them."""
+        pairs, use_of = np.unique(self.text_of << 32 | self.codes, return_inverse=True)
+        return pairs >> 32, self.features[:, pairs % 2**32], use_of
+
     def count_into(self, counts: np.ndarray, labels: np.ndarray) -> None:
-        """Add to ``counts[label, feature]`` the texts with that label that have the feature."""
-        keys = np.sort((self.text_of << FEATURE_BITS | self.features[:, self.codes]).ravel())
-        keys = keys[np.diff(keys, prepend=-1) != 0]
-        np.add.at(counts.reshape(-1), labels[keys >> FEATURE_BITS] * FEATURES + keys % FEATURES, counts.dtype.type(1))
+        """Add the texts' ``uses`` to ``counts[label, feature]``."""
+        texts, features, _ = self.uses()
+        np.add.at(counts.reshape(-1), (labels[texts] * FEATURES + features).ravel(), counts.dtype.type(1))
 
 
 @dataclass(frozen=True)
 class Scoring:
     """How counts become token scores.
 
-    ``prior_texts`` is the weight of each Dirichlet prior. Log-odds below ``min_log_odds`` are taken
+    ``prior_count`` is the weight of each Dirichlet prior. Log-odds below ``min_log_odds`` are taken
     for noise, and such a token costs ``gap_cost``, which is what ends a passage.
     """
 
-    prior_texts: float = 10.0
+    prior_count: float = 10.0
     min_log_odds: float = 2.0
     gap_cost: float = 0.02
 
@@ -71,16 +76,16 @@ class Scoring:
 
         For texts that were counted, ``own`` has their labels, and each is scored as if it was not.
         """
+        texts, features, word_of = (None, tokens.features, tokens.codes) if own is None else tokens.uses()
         totals = counts.sum(axis=1, keepdims=True) + 1
-        features, left_out = tokens.features, (0, 0)
-        if own is not None:
-            features, left_out = tokens.features[:, tokens.codes], (1 - own[tokens.text_of], own[tokens.text_of])
         shares = totals / totals.sum()
         for feature in features:
-            seen = np.array([counts[label][feature] - left_out[label] for label in (0, 1)])
-            shares = (seen + self.prior_texts * shares) / (seen.sum(axis=0) + self.prior_texts)
-        log_odds = np.log(shares[1] / shares[0] * totals[0] / totals[1])
-        return log_odds if own is not None else log_odds[tokens.codes]
+            seen = counts[:, feature]
+            if own is not None:
+                _, group, own_counts = np.unique(texts * FEATURES + feature, return_inverse=True, return_counts=True)
+                seen[own[texts], np.arange(len(texts))] -= own_counts[group]
+            shares = (seen + self.prior_count * shares) / (seen.sum(axis=0) + self.prior_count)
+        return np.log(shares[1] / shares[0] * totals[0] / totals[1])[word_of]
 
     def segments(self, tokens: Tokens, log_odds: np.ndarray) -> Iterator[list[Segment]]:
         """Each text's maximal scoring segments."""
