@@ -32,10 +32,15 @@ COVERING_RADIUS = 1
 # A fingerprint has about 684 anchors in reach at a distance of 2, and 10,600 at 3.
 LARGEST_DISTANCE = 3
 
+_VOTES_AT_ONCE = 10_000
+
 
 def _fingerprint(text: bytes, shingle_words: int, seed: int) -> int:
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles(text, shingle_words), repeat(seed)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
+    votes = np.zeros(BITS, np.uint32)
+    for first in range(0, len(hashes), _VOTES_AT_ONCE):
+        bits = np.unpackbits(hashes[first : first + _VOTES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
     return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes(), "little", signed=True)
 
 
