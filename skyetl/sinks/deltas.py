@@ -158,9 +158,15 @@ class RunningTotals(DeltaTable):
         key, folds = self.spec.key, {**(folds or {}), "batch_id": F.max}
         folded = [folds.get(name, F.sum)(name).alias(name) for name in self.spec.stored_names if name not in key]
         is_new = F.count_if(F.col("batch_id") >= batch_id) == 1
-        with self._staged(partials.withColumn("batch_id", F.lit(batch_id).cast("bigint"))) as (totals, partitions):
+        stamped = partials.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        if not self.exists():
+            balanced, measures = measured(self._balanced(stamped), partitions=F.collect_set(self._partition))
+            self._append_balanced(balanced)
+            return frozenset(measures()["partitions"])
+        with self._staged(stamped) as (totals, partitions):
             if self.holds_any(partitions):
                 both = with_keys_of(self.read_versioned(partitions), totals, key).unionByName(totals)
                 totals = both.groupBy(*key).agg(*folded, is_new.alias("_is_new")).where("_is_new")
             self._append_deltas(totals, partitions)
+        self.settle()
         return partitions

@@ -58,6 +58,11 @@ def _plain_title(title: Column) -> Column:
     return F.regexp_replace(F.lower(title), _NOT_PART_OF_A_NAME, "")
 
 
+def _is_title(text: Column, name: str) -> Column:
+    """Like comparing the ``_plain_title``, but done with most texts at their first character."""
+    return text.rlike(f"{_NOT_PART_OF_A_NAME}*".join([r"(?i)\A", *_plain(name), r"\z"]))
+
+
 def _reader(spark: SparkSession, file_names: str | None) -> DataFrameReader:
     reader = spark.read.options(**CSV_DIALECT)
     return reader.options(pathGlobFilter=file_names, recursiveFileLookup=True) if file_names else reader
@@ -156,19 +161,18 @@ def read_csv_with_mixed_headers(
 
     fields = {}
     for index, name in enumerate(names):
-        places = sorted({layout[index] for layout in found["layouts"]} - {0})
-        choices = [F.when(F.col("places")[index] == place, F.col(f"field_{place}")) for place in places]
-        if choices:
-            fields[name] = F.coalesce(*choices)
+        places = {layout[index] for layout in found["layouts"]}
+        columns = {place: F.col(f"field_{place}") for place in sorted(places - {0})}
+        if len(places) > 1:
+            columns = {place: F.when(F.col("places")[index] == place, column) for place, column in columns.items()}
+        if columns:
+            fields[name] = F.coalesce(*columns.values())
 
-    # Headers are dropped here, because Spark would warn about each one that it skips itself.
-    is_header = reduce(and_, [holds(_plain_title(fields[name]) == _plain(name)) for name in required])
     by_position = ", ".join(f"field_{place} string" for place in range(1, found["width"] + 1))
-    return (
-        _reader(spark, file_names)
-        .csv(path, by_position, header=False)
-        .select("*", *named(file="_metadata.file_path", modified="_metadata.file_modification_time"))
-        .join(layouts, "file", "left")
-        .where(~is_header)
-        .select(*_typed(dataset, fields, F.col("modified")))
-    )
+    lines = _reader(spark, file_names).csv(path, by_position, header=False)
+    lines = lines.select("*", *named(file="_metadata.file_path", modified="_metadata.file_modification_time"))
+    if len(found["layouts"]) > 1:
+        lines = lines.join(layouts, "file", "left")
+    # Headers are dropped here, because Spark would warn about each one that it skips itself.
+    is_header = reduce(and_, [holds(_is_title(fields[name], name)) for name in required])
+    return lines.where(~is_header).select(*_typed(dataset, fields, F.col("modified")))

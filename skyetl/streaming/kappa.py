@@ -182,7 +182,7 @@ class Replay:
         jobs = {"flights": tally_flights, "weather": partial(store, "weather", self.kpi.weather, self.weather)}
         written = run_together(self.spark, {name: jobs[name] for name in topics})
         self._revise(batch_id, frozenset().union(*written.values()))
-        for table in (self.flights, self.weather, self.tallies, self.table):
+        for table in (self.flights, self.weather, self.table):
             table.settle()
 
     def _moves(self, batch_id: int, partitions: Collection[int]) -> DataFrame:
