@@ -82,14 +82,14 @@ def data_catalog(spark: SparkSession, source: Source) -> DataFrame:
 def platform_run_metrics(spark: SparkSession, source: Source) -> DataFrame:
     """Run the flight and station loads and both streams, and return the metrics that they leave."""
     lake = Lake(spark, run_folder(spark, "platform"))
-    metrics = RunMetrics(spark, lake.folder)
-    topics = [FileTopic.replaying(messages, zone_of(spark, source).folder) for messages in (AIRCRAFT_MESSAGES, WEATHER_MESSAGES)]
+    metrics, raw_folder = RunMetrics(spark, lake.folder), zone_of(spark, source).folder
+    topics = [FileTopic.replaying(messages, raw_folder) for messages in (AIRCRAFT_MESSAGES, WEATHER_MESSAGES)]
 
     def catch_up() -> None:
         wait_for(*start_live_ingest(spark, *topics, lake, f"{lake.folder}/_state", CATCH_UP, metrics.record_batch))
 
     loads = {
-        load.table.name: partial(load.upsert, load.dataset.read(spark, zone_of(spark, source).folder), lake, metrics.record_load)
+        load.table.name: partial(load.upsert, load.dataset.read(spark, raw_folder), lake, metrics.record_load)
         for load in (FLIGHT_LOAD, STATION_LOAD)
     }
     run_together(spark, {**loads, "streams": catch_up})

@@ -109,13 +109,14 @@ class RunMetrics:
         extent = named(size=F.count("*"), end=F.max("msg_offset"), newest=F.max(F.unix_millis("received_at")))
         partitions = batch.messages.groupBy("topic_partition").agg(*extent).collect()
         offsets = {row.topic_partition: row.end for row in partitions}
+        newest = max(row.newest for row in partitions)
         self._record_micro_batch(
             Attempt(batch.checkpoint, batch.number, batch.messages, batch.seconds),
             messages=sum(row.size for row in partitions),
             rows_read=batch.report.rows_read,
             last_offset=max(offsets.values()),
-            lag_messages=batch.topic.count_after(self.spark, offsets),
-            lag_seconds=time.time() - max(row.newest for row in partitions) / 1000,
+            lag_messages=batch.topic.count_after(self.spark, offsets, newest),
+            lag_seconds=time.time() - newest / 1000,
             **_outcome_of(batch.report),
         )
 

@@ -10,6 +10,7 @@ import json
 import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field, replace
+from datetime import UTC, datetime, timedelta
 from typing import Literal, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,8 +45,8 @@ class Topic(Protocol):
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic holds."""
 
-    def count_after(self, spark: SparkSession, offsets: Mapping[int, int]) -> int:
-        """How many messages follow the given offset of each given topic partition."""
+    def count_after(self, spark: SparkSession, offsets: Mapping[int | None, int], received_ms: int) -> int:
+        """How many messages follow the given offset of each given topic partition, reached at ``received_ms``."""
 
     def publish(self, messages: DataFrame, sequence: int) -> None:
         """Append ``key`` and ``value`` rows. ``sequence`` must rise from call to call."""
@@ -86,17 +87,18 @@ class FileTopic:
             path = f"{folder}{slash}{{{name}}}"
         return spark.readStream.schema(f"{self.columns}, {TOPIC_PARTITION}").options(**self._settings()).parquet(path)
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, **options: str) -> DataFrame:
         """All messages in the folder; none if nothing has been published yet."""
         columns = f"{self.columns}, {TOPIC_PARTITION}"
         if not files.exists(spark, self.path):
             return empty_frame(spark, columns)
-        return spark.read.schema(columns).parquet(self.path, recursiveFileLookup=True)
+        return spark.read.schema(columns).parquet(self.path, recursiveFileLookup=True, **options)
 
-    def count_after(self, spark: SparkSession, offsets: Mapping[int, int]) -> int:
-        """Count the later messages; Parquet statistics skip the segments before them."""
+    def count_after(self, spark: SparkSession, offsets: Mapping[int | None, int], received_ms: int) -> int:
+        """Count the later messages. Segments that were written over a day earlier are not opened."""
+        since = f"{datetime.fromtimestamp(received_ms / 1000, UTC) - timedelta(days=1):%Y-%m-%dT%H:%M:%S}"
         reached = [F.when(F.col("topic_partition").eqNullSafe(number), offset) for number, offset in offsets.items()]
-        recent = self.read(spark).where(F.col("msg_offset") > min(offsets.values()))
+        recent = self.read(spark, modifiedAfter=since).where(F.col("msg_offset") > min(offsets.values()))
         return recent.where(F.col("msg_offset") > F.coalesce(*reached)).count()
 
     def publish(self, messages: DataFrame, sequence: int) -> None:
@@ -157,7 +159,8 @@ class KafkaTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """Follow the topic. Kafka applies ``start`` only while there is no checkpoint."""
-        reader = spark.readStream.format("kafka").option("maxOffsetsPerTrigger", BATCH_MESSAGES).options(**self._settings())
+        settings = {"maxOffsetsPerTrigger": str(BATCH_MESSAGES), **self._settings()}
+        reader = spark.readStream.format("kafka").options(**settings)
         return from_kafka_records(reader.load(subscribe=self.name, startingOffsets=self.start))
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -165,7 +168,7 @@ class KafkaTopic:
         reader = spark.read.format("kafka").options(**self._settings())
         return from_kafka_records(reader.load(subscribe=self.name))
 
-    def count_after(self, spark: SparkSession, offsets: Mapping[int, int]) -> int:
+    def count_after(self, spark: SparkSession, offsets: Mapping[int | None, int], received_ms: int) -> int:
         """Count the later messages, fetching only those."""
         following = {self.name: {partition: offset + 1 for partition, offset in offsets.items()}}
         reader = spark.read.format("kafka").options(**self._settings())

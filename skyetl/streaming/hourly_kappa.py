@@ -118,7 +118,7 @@ HOURLY_KPI = LiveView(
         Input(LOGGED_DAYS, back=DAY - 1),
     ),
     per="airport_code",
-    reference=lambda zone, _span: zone.airports,
+    lookup=lambda zone, _span: zone.airports,
 )
 
 HOURLY_KAPPA_TABLES = (

@@ -28,7 +28,7 @@ from skyetl.sinks.spec import TableSpec
 
 # The first and last microsecond of the rows that are being built; None for all.
 Span = tuple[int, int] | None
-# The partitions that a batch may have written, by table; None for any.
+# The partitions that a batch may have written, for each table that it has written; None for any.
 _Written = Mapping[str, Collection[int] | None]
 
 
@@ -51,14 +51,14 @@ class LiveView:
     """A table, partitioned by time, that ``build`` computes from its ``inputs``.
 
     A row depends only on input rows with its own value in the column ``per``, if one is named.
-    ``reference`` reads a further, static argument for ``build`` from the raw zone.
+    ``lookup`` reads a further, static argument for ``build`` from the raw zone.
     """
 
     table: TableSpec
     build: Callable[..., DataFrame]
     inputs: tuple[Input, ...]
     per: str | None
-    reference: Callable[[RawZone, Span], DataFrame] | None = None
+    lookup: Callable[[RawZone, Span], DataFrame] | None = None
 
     @property
     def parents(self) -> list[LiveView]:
@@ -113,7 +113,7 @@ class _Scope:
 class ViewKeeper:
     """Keeps tables of events, and ``views`` over them, under ``folder``.
 
-    References are read anew from ``zone`` in every batch, so a running stream picks up their updates.
+    Lookups are read anew from ``zone`` in every batch, so a running stream picks up their updates.
     """
 
     def __init__(
@@ -126,7 +126,7 @@ class ViewKeeper:
     ) -> None:
         self.spark, self.folder, self.zone = spark, folder, zone
         self.views, self.listeners = with_ancestors(views), listeners or {}
-        if zone is None and (needy := [view.table.name for view in self.views if view.reference]):
+        if zone is None and (needy := [view.table.name for view in self.views if view.lookup]):
             raise ValueError(f"{needy[0]} needs the timetable or airports of a raw zone.")
 
     def table(self, spec: TableSpec) -> DeltaTable:
@@ -141,10 +141,11 @@ class ViewKeeper:
             for spec, rows in events.items()
         }
         reports = run_together(self.spark, stores)
-        written = {name: report.partitions for name, report in reports.items()}
+        written = {name: report.partitions for name, report in reports.items() if report.partitions}
         for _, level in groupby(self.views, attrgetter("depth")):
             refreshes = {view.table.name: partial(self._refresh, view, written, batch_id) for view in level}
-            written |= run_together(self.spark, refreshes)
+            revised = run_together(self.spark, refreshes)
+            written |= {name: partitions for name, partitions in revised.items() if partitions is None or partitions}
         for spec in (*events, *[view.table for view in self.views]):
             self.table(spec).settle()
         return reports
@@ -159,7 +160,7 @@ class ViewKeeper:
             files.write_text(self.spark, f"{table.path}/_built", "")
             return None
 
-        touched = [each for each in view.inputs if written.get(each.table.name, ()) not in ((), frozenset())]
+        touched = [each for each in view.inputs if each.table.name in written]
         if not touched:
             return ()
         stretches, measures = measured(
@@ -178,7 +179,7 @@ class ViewKeeper:
         return scope.partitions
 
     def _build(self, view: LiveView, inputs: Sequence[DataFrame], span: Span) -> DataFrame:
-        return view.build(*inputs, *([view.reference(self.zone, span)] if view.reference else []))
+        return view.build(*inputs, *([view.lookup(self.zone, span)] if view.lookup else []))
 
     def _stretches(self, view: LiveView, touched: Sequence[Input], written: _Written, batch_id: int) -> DataFrame:
         """Per value of ``per`` and partition of the view, the first and last time that the batch affects."""

@@ -129,7 +129,7 @@ DELAY_ESTIMATES = LiveView(
     traffic.delay_estimates,
     inputs=(Input(MOVEMENTS),),
     per="icao24",
-    reference=_legs_around,
+    lookup=_legs_around,
 )
 
 AIRPORT_KPI = LiveView(

@@ -59,8 +59,8 @@ def test_a_correction_needs_only_its_own_bucket_and_rewrites_nothing(spark, tmp_
     feed = Feed(tmp_path / "flights", columns=FLIGHT_SAMPLE.columns)
     replay = kappa.Replay(spark, str(tmp_path / "v1"), kappa.ROUTE_WEATHER_KPI)
     month = [
-        FLIGHT | {"flight_id": f"F{number}", "dest_airport": f"D{number % 10}", "flight_date": date(2023, 1, 1 + number % 28)}
-        for number in range(1000)
+        FLIGHT | {"flight_id": f"F{n}", "dest_airport": f"D{n % 10}", "flight_date": date(2023, 1, 1 + n % 28)}
+        for n in range(1000)
     ]
     *history, correction = numbered([*month, month[0] | {"arrival_delay_min": 0}])
     feed.deliver(arrow_table(FLIGHT_SAMPLE.columns, history))

@@ -20,7 +20,9 @@ JAN, FEB, MAR = (date(2023, month, 1) for month in (1, 2, 3))
 DAILY = TableSpec("daily", "For tests", "id string, day date, value int", by_month("day"), ("id", "day"), ("seq_no",))
 MOVING = replace(DAILY, key=("id",), keys_move=True)
 LIVE = replace(DAILY, deltas=True)
-DERIVED = derived_table(name="derived", description="", columns=DAILY.columns, partitioning=by_month("day"), key=DAILY.key)
+DERIVED = derived_table(
+    name="derived", description="For tests", columns=DAILY.columns, partitioning=DAILY.partitioning, key=DAILY.key
+)
 
 
 @pytest.fixture

@@ -47,14 +47,16 @@ def test_a_storm_system_reaches_through_its_neighbours(report):
 def test_a_punctual_takeoff_ends_a_chain_of_delays(report):
     delays = {0: 15, 500: 40, 1000: 20, 1500: 14, 2000: 60}
     timetable = [(due, "ZZZ1", "HUB", "TWN", instant(due), None) for due in delays]
-    vectors = [vector("abc", due + late - step, on_ground=bool(step)) for due, late in delays.items() for step in (5, 0)]
-    assert report("knock_on_delay_chains", timetable=timetable, aircraft_messages=topic(aircraft_message(*vectors))) == [
+    takeoffs = [due + late for due, late in delays.items()]
+    messages = [aircraft_message(vector("abc", time - 5, on_ground=True), vector("abc", time)) for time in takeoffs]
+    assert report("knock_on_delay_chains", timetable=timetable, aircraft_messages=topic(*messages)) == [
         ("abc", instant(15), instant(1020), "HUB", "HUB", 3, 900, 3600)
     ]
 
 
 def test_flights_count_during_an_episode_and_for_three_hours_after(report):
-    snow = numbered(STATION | {"date": f"2023-01-09T{hour}:00:00", "hourly_present_weather_type": "SN"} for hour in (10, 12))
+    snowing = STATION | {"hourly_present_weather_type": "SN"}
+    snow = numbered(snowing | {"date": f"2023-01-09T{hour}:00:00"} for hour in (10, 12))
     delays = {(9, 59): 99, (10, 0): 30, (12, 0): 10, (12, 1): None, (15, 0): 15, (15, 1): 99}
     sample = flights(
         "origin_airport scheduled_departure departure_delay_min",
@@ -99,9 +101,11 @@ def test_resilience_compares_airlines_at_the_same_airport_and_day(report):
 def test_features_see_neither_the_future_nor_the_flight_itself(report):
     known = january(9, 10)
     departures = [(known + timedelta(hours=2), known - timedelta(minutes=1), -100)]
-    departures += [(None, known - timedelta(seconds=ago), delay) for ago, delay in ((0, 99), (1, 10), (21_600, 20), (21_601, 99))]
+    delays = {0: 99, 1: 10, 6 * 3600: 20, 6 * 3600 + 1: 99}
+    departures += [(None, known - timedelta(seconds=ago), delay) for ago, delay in delays.items()]
     columns = "origin_airport scheduled_departure actual_departure departure_delay_min"
-    (features,) = report("predeparture_features", flight_sample=flights(columns, *[("HUB", *each) for each in departures]))
+    sample = flights(columns, *[("HUB", *each) for each in departures])
+    (features,) = report("predeparture_features", flight_sample=sample)
     assert features[1].isoformat() == "2023-01-09T16:00:00+00:00" and features[2:] == (2, 15.0, 0, None, 0, None)
 
 
