@@ -7,12 +7,17 @@ repeated rows fare as the operators say, and an empty table passes every stage.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyetl.llm import decontamination, mixing, recipe, sharding, simhash, toxicity
 from skyetl.llm.columns import all_columns
-from skyetl.runtime import materialize
+from skyetl.runtime import build_session, materialize, own_scratch, run_folder
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def _beside_whole_row(docs: DataFrame, *inputs: str) -> DataFrame:
@@ -51,7 +56,7 @@ def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return sharding.assign_shards(docs, recipe.SHARDS)
 
 
-STAGES = [
+STAGES: list[tuple[str, Stage]] = [
     ("toxicity", drop_toxic),
     ("near_duplicates", drop_near_duplicates),
     ("decontamination", drop_contaminated),
@@ -60,9 +65,30 @@ STAGES = [
 ]
 
 
+def _stored_result(spark: SparkSession, stages: Sequence[tuple[str, Stage]], sf_dir: str) -> DataFrame:
+    """What the last of the stages returns. Its input and working tables are removed once that is written."""
+    *earlier, (name, stage) = stages
+    path = run_folder(spark, name)
+    with own_scratch(spark):
+        docs = _stored_result(spark, earlier, sf_dir) if earlier else recipe.read_table(spark, sf_dir, "documents")
+        return materialize(stage(spark, docs, sf_dir), path)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each reads the one before it from Parquet in the shared folder."""
-    docs = recipe.read_table(spark, sf_dir, "documents")
-    for number, (_, stage) in enumerate(STAGES):
-        docs = stage(spark, materialize(docs) if number else docs, sf_dir)
-    return docs
+    """Apply all stages to the folder's documents. Each is written as Parquet to the shared folder and reread."""
+    return _stored_result(spark, STAGES, sf_dir)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write one folder per shard."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--input", required=True, help="folder with documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the shards")
+    args = parser.parse_args(argv)
+    spark = build_session("corpus-pipeline")
+    with own_scratch(spark):
+        sharding.write_shards(run(spark, args.input), args.output)
+
+
+if __name__ == "__main__":
+    main()
