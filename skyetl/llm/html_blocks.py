@@ -23,14 +23,15 @@ _CONTROL_TAGS = frozenset("audio button canvas datalist object select video".spl
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
-# Words by which a class, id or role calls an element something other than the article.
-_FURNITURE_NAMES = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
-    commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer disqus footer
-    gdpr login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related
-    replies reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar
-    widget""".split()
+# Words by which a class, id or role says what an element is.
+_ADVERT_NAMES = frozenset("ad ads advert advertisement advertising adverts sponsor sponsored".split())
+_FURNITURE_NAMES = _ADVERT_NAMES.union(
+    """alert aside banner breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo
+    cookie cookies copyright dialog disclaimer footer gdpr login masthead menu modal nav navbar navigation newsletter
+    notice pager pagination popup promo related replies reply search share sharing sidebar signup social subscribe
+    toolbar topbar widget""".split()
 )
+_CONTENT_NAMES = frozenset("article content entry main post story".split())
 
 _MARKUP = re.compile(
     r"""<(?: !(?=--).*?(?:-->|\Z)
@@ -49,6 +50,7 @@ class Role(Enum):
 
     ARTICLE = auto()
     MAIN = auto()
+    CONTENT = auto()
     HEADER = auto()
     FURNITURE = auto()
     HIDDEN = auto()
@@ -80,11 +82,15 @@ def _role_of(tag: str, attribute_text: str) -> Role | None:
     names = {part.lower() for part in _NAME_PART.findall(labels)}
     if tag == "article" or attributes.get("itemprop") == "articleBody":
         return Role.FURNITURE if "comment" in names else Role.ARTICLE
-    if tag not in _BLOCK_TAGS or tag == "body" or tag in _HEADINGS:
+    if tag in ("html", "body", *_HEADINGS):
         return None
+    if tag not in _BLOCK_TAGS:
+        return Role.HIDDEN if names & _ADVERT_NAMES else None
     if tag in _FURNITURE_TAGS or names & _FURNITURE_NAMES:
         return Role.FURNITURE
-    return Role.HEADER if tag == "header" or "header" in names else None
+    if tag == "header" or "header" in names:
+        return Role.HEADER
+    return Role.CONTENT if names & _CONTENT_NAMES else None
 
 
 class _Cutter:

@@ -120,11 +120,17 @@ def _candidates(blocks: list[Block], regions: list[Region]) -> tuple[list[Block]
         has_headline = headlines[region.end] > headlines[region.start]
         return has_headline and 2 * (chars[region.end] - chars[region.start]) > chars[-1]
 
+    def with_headline(region: Region) -> Region:
+        """A headline right before the article belongs to it, unless it is that of the site."""
+        before = region.start - 1
+        is_its_own = 0 < region.start < region.end and blocks[before].heading == "h1" and not headers[before]
+        return region._replace(start=before) if is_its_own else region
+
     parts = [region for region in regions if not wraps_page(region)]
     furniture, headers = (_covered(len(blocks), parts, role) for role in (Role.FURNITURE, Role.HEADER))
     unclaimed = [block for number, block in enumerate(blocks) if not (furniture[number] or headers[number])]
-    for role in (Role.ARTICLE, Role.MAIN):
-        inside = _covered(len(blocks), regions, role)
+    for role in (Role.ARTICLE, Role.MAIN, Role.CONTENT):
+        inside = _covered(len(blocks), map(with_headline, regions), role)
         article = [
             block
             for number, block in enumerate(blocks)
@@ -144,6 +150,10 @@ def main_text(page: str, rules: BlockRules) -> str:
     """The good blocks of one page, in order, a line each."""
     blocks, in_article = _candidates(*cut_into_blocks(page))
     labels = [_judge_alone(block, in_article, rules) for block in blocks]
+    if _Label.GOOD not in labels and _Label.NEAR_GOOD in labels:
+        # A short article has no long block; its longest near-good one is decided instead.
+        lengths = [len(block.text) * (label is _Label.NEAR_GOOD) for block, label in zip(blocks, labels, strict=True)]
+        labels[lengths.index(max(lengths))] = _Label.GOOD
     kept = _judge_by_neighbours(blocks, labels, _Label.GOOD if in_article else _Label.BAD)
     return "\n".join(block.text for block in compress(blocks, kept))
 

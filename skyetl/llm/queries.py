@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyetl.files import work_folder
 from skyetl.functions import named
 from skyetl.llm import (
     decontamination,
@@ -22,7 +23,7 @@ from skyetl.llm import (
 )
 from skyetl.llm.columns import utf8
 from skyetl.llm.recipe import read_table
-from skyetl.runtime import run_folder
+from skyetl.runtime import run_folder, shared_folder
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,11 +61,12 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Archive the pages as whole-file gzip streams, normalise those, and read every page back by the index."""
-    work = run_folder(spark, "warc")
+    archives = run_folder(spark, "warc")
     records = warc_records.page_records(read_table(spark, folder, "pages"), recipe.REVISIT_FROM_BYTES)
-    warc_records.write_whole_file_archives(records, f"{work}/whole")
-    warc_files.normalise_archives(spark, f"{work}/whole", f"{work}/normalised")
-    return warc_records.archived_pages(warc_files.fetch_records(warc_files.read_index(spark, f"{work}/normalised")))
+    with work_folder(spark, shared_folder(spark)) as work:
+        warc_records.write_whole_file_archives(records, f"{work}/whole")
+        warc_files.normalise_archives(spark, f"{work}/whole", archives)
+    return warc_records.archived_pages(warc_files.fetch_records(warc_files.read_index(spark, archives)))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

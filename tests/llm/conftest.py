@@ -27,9 +27,11 @@ def _odd_tables() -> dict[str, list[tuple]]:
     """Made-up rows with nulls, blanks, repeats and copies."""
     rng = random.Random(1)
     passage, question, page = prose(rng, 70), prose(rng, 14), f"<p>{prose(rng, 40)}</p>"
-    texts = [None, "", " \t\n", passage, passage, f"Ä {passage.upper()}", f"x {passage} y", f"so: {question}!", "Short, one"]
+    texts = [None, "", " \t\n", passage, passage, f"Ä {passage.upper()}", f"x {passage} y"]
+    texts += [f"so: {question}!", "Short, one"]
     documents = [(number, text, None, [None, "b", "a"][number % 3], None) for number, text in enumerate(texts)]
-    urls = [None, "", "example.org/es/", "HTTP://A.Example.ORG/es/1?q", "x://example.org", "x://a.com/de/\r\nb", "://org/#"]
+    urls = [None, "", "example.org/es/", "HTTP://A.Example.ORG/es/1?q", "x://example.org"]
+    urls += ["x://a.com/de/\r\nb", "://org/#"]
     htmls = [None, "", page, page, "<p>short</p>", "<p>short</p>", page]
     pages = [(number, url, html) for number, (url, html) in enumerate(zip(urls, htmls, strict=True))]
     vectors = [[1.0, 0.0], None, [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [1.0, 0.0], [0.0, 2.0], [], [1.0]]

@@ -35,6 +35,7 @@ def paragraphs(*texts: str) -> str:
         ([GOOD, "Short", NEAR_GOOD, "Last", LINKS], [GOOD, "Short", NEAR_GOOD]),
         ([LINKS, NEAR_GOOD, LINKS, GOOD], [GOOD]),
         ([LINKS, "<h1>Title</h1>", GOOD, "<h2>More</h2>", LINKS], ["Title", GOOD]),
+        ([LINKS, NEAR_GOOD, f"{NEAR_GOOD}.", LINKS, NEAR_GOOD], [NEAR_GOOD, f"{NEAR_GOOD}."]),
         ([f'<a href="/x">{GOOD}</a>', "Short"], []),
     ],
 )
@@ -52,7 +53,14 @@ def test_furniture_in_and_around_an_article_goes():
         <form><p>{GOOD}</p></form><p>Read next</p>{LINKS}
         <section id="comments"><article><p>{GOOD}</p></article></section></article>
         <p>{GOOD}</p></main><aside>{GOOD}</aside><footer>{GOOD}"""
-    assert lines_of(page) == ["Headline", "Fish & chips €5, said one of them.", KEYWORDS, "One", "Two", "Above", "Below it."]
+    first = "Fish & chips €5, said one of them."
+    assert lines_of(page) == ["Headline", first, KEYWORDS, "One", "Two", "Above", "Below it."]
+
+
+def test_class_names_can_stand_in_for_tags():
+    body = f'<div class="postBody"><p>{KEYWORDS}</p><p>End <span class="ad">Buy</span></p></div>'
+    page = f'<div id="header"><h1>Site</h1></div><h1>Title</h1>{body}<div class="post-comments">{GOOD}</div>'
+    assert lines_of(page) == ["Title", KEYWORDS, "End"]
 
 
 def test_wrappers_and_teasers_do_not_hide_the_text():
@@ -60,13 +68,13 @@ def test_wrappers_and_teasers_do_not_hide_the_text():
     assert lines_of(page) == ["Title", GOOD]
 
 
-@given(st.lists(st.sampled_from([*"<>/\"'=&#;!- \n", "<p", "<a href", "<article>", "<script", "<!--", "</p>", "x", "1"])))
+@given(st.lists(st.sampled_from([*"<>/\"'=&#;!- \nx1", "<p", "<a href", "<article>", "<script", "<!--", "</p>"])))
 @settings(deadline=None, database=None)
 def test_any_markup_gives_trimmed_lines(parts):
     assert all(line and line == " ".join(line.split()) for line in lines_of("".join(parts)))
 
 
-@pytest.mark.parametrize("unit", ["<", "<a ", "<!--", '<a b="', "<div>x", "<b></i>", "<nav><article>x", "<script>", "9"])
+@pytest.mark.parametrize("unit", ["<", "<a ", "<!--", '<a b="', "<div>x", "<b></i>", "<nav>x", "<script>", "9"])
 def test_hostile_pages_take_linear_time(unit):
     started = time.process_time()
     lines_of("&#" + unit * 50_000)
@@ -83,7 +91,7 @@ def test_sample_pages_give_their_articles(spark, sample_corpus):
 
 
 def test_odd_rows(spark, empty_corpus):
-    rows = [(None, None), (1, ""), (2, "<article>😀</article>"), (2, "<article>😀</article>"), (3, paragraphs(GOOD) * 5000)]
+    rows = [(None, None), (1, ""), *[(2, "<article>😀</article>")] * 2, (3, paragraphs(GOOD) * 5000)]
     extracted = extract_main_text(with_clashing_columns(frame(spark, rows, "n_chars long, html string")))
     long = "\n".join([GOOD] * 5000)
     found = sorted((row.n_chars, row.text) for row in extracted.collect())

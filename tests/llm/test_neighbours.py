@@ -19,7 +19,7 @@ def recall(found: list, vectors: dict[int, list[float]], asked: list[int]) -> fl
     for query in asked:
         exact = {key: math.dist(vectors[query], vector) for key, vector in vectors.items() if key != query}
         rows = sorted((row.score, row.vec_id, row.rank) for row in found if row.query_id == query)
-        assert rows == [(pytest.approx(exact[row[1]], rel=1e-12), row[1], rank) for rank, row in enumerate(rows, start=1)]
+        assert rows == [(pytest.approx(exact[row[1]], rel=1e-12), row[1], rank) for rank, row in enumerate(rows, 1)]
         assert len(rows) == 10
         hits += len({row[1] for row in rows} & set(sorted(exact, key=lambda key: (exact[key], key))[:10]))
     return hits / 10 / len(asked)

@@ -12,27 +12,31 @@ from tests.llm.test_simhash import plain_fingerprint, plain_groups
 
 
 def test_each_stage_works_on_what_the_one_before_kept(spark, sample_corpus):
-    docs = given = with_clashing_columns(spark.read.parquet(f"{sample_corpus}/documents.parquet")).withColumn("row", F.lit(1))
+    documents = spark.read.parquet(f"{sample_corpus}/documents.parquet")
+    docs = given = with_clashing_columns(documents).withColumn("row", F.lit(1))
     originals, kept = {row.doc_id: row for row in given.collect()}, {}
     for name, stage in corpus_pipeline.STAGES:
         docs = materialize(stage(spark, docs, sample_corpus))
         rows = docs.collect()
         kept[name] = Counter(row.doc_id for row in rows)
-        assert name == "sharding" or (docs.columns == given.columns and all(row == originals[row.doc_id] for row in rows))
+        if name != "sharding":
+            assert docs.columns == given.columns and all(row == originals[row.doc_id] for row in rows)
 
     def ids(query, condition: str) -> set[int]:
         return {row.doc_id for row in query(spark, sample_corpus).where(condition).collect()}
 
     assert kept["toxicity"] == Counter(ids(queries.toxicity_scores, "predicted = 0"))
     first_with = {plain_fingerprint(originals[key].text): key for key in sorted(kept["toxicity"], reverse=True)}
-    assert kept["near_duplicates"] == Counter(min(map(first_with.get, group)) for group in plain_groups({*first_with}, 2))
-    assert kept["decontamination"] == Counter({*kept["near_duplicates"]} - ids(queries.benchmark_overlap, "contaminated"))
+    groups, contaminated = plain_groups({*first_with}, 2), ids(queries.benchmark_overlap, "contaminated")
+    assert kept["near_duplicates"] == Counter(min(map(first_with.get, group)) for group in groups)
+    assert kept["decontamination"] == Counter({*kept["near_duplicates"]} - contaminated)
     assert len(originals) > len(kept["toxicity"]) > len(kept["near_duplicates"]) > len(kept["decontamination"])
     assert {*kept["mixing"]} < {*kept["decontamination"]} and {*kept["mixing"].values()} == {1, 2}
     assert kept["sharding"] == kept["mixing"]
 
 
-def test_odd_and_empty_tables_pass_through(spark, odd_corpus, empty_corpus):
-    rows = corpus_pipeline.run(spark, odd_corpus).collect()
+def test_odd_and_empty_tables_pass_through(spark, odd_corpus, empty_corpus, tmp_path):
+    corpus_pipeline.main(["--input", odd_corpus, "--output", str(tmp_path / "shards")])
+    rows = spark.read.parquet(str(tmp_path / "shards")).collect()
     assert rows and sorted((row.slot, row.shard) for row in rows) == [divmod(place, 24) for place in range(len(rows))]
     assert corpus_pipeline.run(spark, empty_corpus).isEmpty()

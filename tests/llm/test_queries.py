@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from skyetl.llm import queries
+from skyetl.llm.__main__ import main
 from skyetl.llm.statements import statement
 from tests.llm.conftest import SCHEMAS
 from tests.support.comparison import assert_same_rows, rows_of
@@ -21,3 +22,9 @@ def test_query_matches_its_sql(spark, corpus, query):
     actual = query(spark, corpus).toArrow()
     assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(rows_of(actual), rows_of(expected))
+
+
+def test_the_command_line_writes_a_query(spark, odd_corpus, tmp_path):
+    main(["page_texts", "--input", odd_corpus, "--output", str(tmp_path / "texts")])
+    written = spark.read.parquet(str(tmp_path / "texts"))
+    assert_same_rows(rows_of(written), rows_of(queries.page_texts(spark, odd_corpus)))

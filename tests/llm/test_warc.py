@@ -81,4 +81,5 @@ def test_pages_survive_the_round_trip_and_copies_are_stored_once(spark, tmp_path
     assert payloads == {key: (html or "") if key <= 5 else "" for key, _, html in rows}
     assert (stored[1].target_uri, stored[5].target_uri) == ("about:blank", "http://example.org/a%20b%0D%0AX:%201")
     revisits = archived_pages(records).where("record_type = 'revisit'").collect()
-    assert sorted((row.page_id, row.refers_to, row.payload_bytes) for row in revisits) == [(n, 5, 100) for n in range(6, 305)]
+    resolved = sorted((row.page_id, row.refers_to, row.payload_bytes) for row in revisits)
+    assert resolved == [(number, 5, 100) for number in range(6, 305)]
