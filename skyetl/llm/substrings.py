@@ -107,12 +107,13 @@ class _Portion:
         firsts, group = np.flatnonzero(new_words), np.cumsum(new_words) - 1
         rows = self._rows.select(_ROW).take(self.row[starts])
         ids = rows["doc_id"].to_numpy()
+        repeats = ids > np.minimum.reduceat(ids, firsts)[group]
         columns = {
             **{name: rows[name] for name in _ROW},
-            "repeats": ids > np.minimum.reduceat(ids, firsts)[group],
+            "repeats": repeats,
             "is_repeated": ids < np.maximum.reduceat(ids, firsts)[group],
             "position": self.position[starts],
-            **dict(zip(_HALVES, hashes, strict=False)),
+            **dict(zip(_HALVES, np.where(repeats, 0, hashes), strict=False)),
         }
         # In the order of the texts, the rows compress better in the shuffle.
         return pa.record_batch(columns).take(np.argsort(starts))
@@ -195,11 +196,11 @@ def _marks(texts: DataFrame, sight: Callable, hashes: Sequence[str], chosen: Col
     """Per document, the positions of the sightings that are ``chosen``, as bit sets of 64 positions.
 
     Sightings that their own portion knows as repeats have nothing to learn from others or to tell
-    them. They stay away from their hash's group, which keeps the groups of common passages small.
+    them. They travel without their hash, which keeps the groups of common passages small.
     """
     schema = "doc_id long, version int, repeats boolean, is_repeated boolean, position long"
     sightings = texts.mapInArrow(sight, ", ".join([schema, *[f"{name} long" for name in hashes]]))
-    same_words = Window.partitionBy(*hashes, F.when(F.col("repeats"), F.col("doc_id")))
+    same_words = Window.partitionBy(*hashes, F.when(F.col("repeats"), F.col("doc_id").bitwiseXOR(F.col("version"))))
     compared = sightings.withColumns(
         {
             "has_earlier": F.col("repeats") | (F.min("doc_id").over(same_words) < F.col("doc_id")),
@@ -231,7 +232,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, cover: Differenc
     search = _Search(window, cover or DifferenceCover())
     if search.cover.period > window:
         raise ValueError(f"A window of {window} words needs a cover with a period of at most {window}.")
-    texts = docs.select(*named(doc_id=F.col("doc_id").cast("long"), version=F.hash(utf8("text")), text=utf8("text")))
+    version = F.lit(0) if docs.groupBy("doc_id").count().where("count > 1").isEmpty() else F.hash(utf8("text"))
+    texts = docs.select(*named(doc_id=F.col("doc_id").cast("long"), version=version, text=utf8("text")))
     texts = _with_copies_marked(texts)
 
     # Both joins keep all texts, so that they read one and the same shuffle of them.
