@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyetl.runtime import materialize
+
 
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name like ``name`` that no column of ``rows`` has."""
@@ -40,6 +43,10 @@ class Worksheet:
         self.rows = self.rows.withColumn(name, value)
         return F.col(name)
 
+    def stored(self, columns: Sequence[str]) -> Worksheet:
+        """A written copy with the working columns and only these of the caller's."""
+        return Worksheet(materialize(self.rows.select(*columns, *self._working)), self._working)
+
     def look_up(self, table: DataFrame, /, **keys: Column) -> Column:
         """The row of ``table`` whose columns equal ``keys``, as a struct of its other columns, or null.
 

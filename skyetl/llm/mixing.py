@@ -172,6 +172,7 @@ def mix_sources(
     max_copies: int = 2,
     prefer: Callable[[Column], Column] = prefer_substantial,
     seed: int = 0,
+    only: Sequence[str] | None = None,
 ) -> DataFrame:
     """Decide how often the mix holds each row of ``docs`` (doc_id, text, source).
 
@@ -180,7 +181,8 @@ def mix_sources(
     any of its columns, into a preference from 0 to 1 that makes it likelier to be sampled.
 
     Adds ``size`` and ``source_size`` in words, the source's ``target``, ``copies``, and ``taken``,
-    which is their words. The same rows and seed give the same mix.
+    which is their words. The same rows and seed give the same mix. If ``only`` some short columns
+    of the input are wanted back, naming them saves the second pass over the texts.
 
     A null source is a source like any other, and a null or negative weight is 0. Null and blank
     texts have size 0; a source of nothing else gets no copies. Long texts are never cut. Ids may be
@@ -192,11 +194,14 @@ def mix_sources(
     sheet = Worksheet(docs)
     size = sheet.keep(F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long"))
     preference = F.least(F.greatest(prefer(size), F.lit(0.0)), F.lit(1.0))
-    liking = F.round(preference * _PREFERENCE_STEPS).cast("long")
-    draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12) + 0.5) / 2.0**52
-    stratum = {"source": F.col("source"), "length_class": F.when(size > 0, F.length(F.bin(size))).otherwise(0)}
-
-    profiles = materialize(sheet.rows.select(*named(**stratum, size=size, liking=liking, draw=draw)))
+    liking = sheet.keep(F.round(preference * _PREFERENCE_STEPS).cast("long"))
+    draw = sheet.keep((F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12) + 0.5) / 2.0**52)
+    length_class = F.when(size > 0, F.length(F.bin(size))).otherwise(0)
+    stratum = {"source": sheet.keep(F.col("source")), "length_class": length_class}
+
+    stored = sheet.stored(only or ())
+    sheet = sheet if only is None else stored
+    profiles = stored.rows.select(*named(**stratum, size=size, liking=liking, draw=draw))
     sources = materialize(weigh(_source_table(profiles)))
     plans = materialize(_sample_plan(_with_targets(sources, share, max_copies)))
     plan = sheet.look_up(materialize(_with_cutoffs(plans, profiles)), **stratum)

@@ -29,7 +29,9 @@ from skyetl.runtime import run_folder, shared_folder
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the training mix takes, beside its source's size and target."""
     docs = read_table(spark, folder, "documents")
-    mixed = mixing.mix_sources(docs, recipe.SOURCE_WEIGHTS, recipe.MIX_SHARE, recipe.MAX_COPIES)
+    mixed = mixing.mix_sources(
+        docs, recipe.SOURCE_WEIGHTS, recipe.MIX_SHARE, recipe.MAX_COPIES, only=["doc_id", "source"]
+    )
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
