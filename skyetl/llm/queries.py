@@ -23,7 +23,7 @@ from skyetl.llm import (
 )
 from skyetl.llm.columns import utf8
 from skyetl.llm.recipe import read_table
-from skyetl.runtime import run_folder, shared_folder
+from skyetl.runtime import materialize, run_folder, shared_folder
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,7 +94,7 @@ def shard_layout(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id",
         *named(size=F.length(utf8("text")).cast("long") + recipe.RECORD_HEADER_BYTES, text_crc32=F.crc32(utf8("text"))),
     )
-    return sharding.assign_shards(records, recipe.SHARDS).select(
+    return sharding.assign_shards(materialize(records), recipe.SHARDS).select(
         *records.columns, F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
 
