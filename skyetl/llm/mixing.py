@@ -135,6 +135,13 @@ def _pareto_rank(plan: Column, draw: Column, liking: Column) -> Column:
     return F.try_divide(_odds(draw), _odds(_inclusion(plan, F.lit(1), liking / _PREFERENCE_STEPS)))
 
 
+def _where_samples_end(ranked: DataFrame, order: str) -> DataFrame:
+    """Per stratum, the value of ``order`` at its last ``wanted`` document, and how many with that value are wanted."""
+    counts = ranked.where(F.col("wanted") > 0).groupBy(*_STRATUM, "wanted", order).count()
+    earlier = F.sum("count").over(Window.partitionBy(*_STRATUM).orderBy(order)) - F.col("count")
+    return counts.withColumn("wanted", F.col("wanted") - earlier).where(F.col("wanted").between(1, F.col("count")))
+
+
 def _with_cutoffs(plans: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add ``cutoff``, the rank of the last document of each stratum's sample.
 
@@ -147,20 +154,10 @@ def _with_cutoffs(plans: DataFrame, profiles: DataFrame) -> DataFrame:
     rank = sheet.keep(_pareto_rank(plan, F.col("draw"), F.col("liking")))
     evenly_spread = 1 - 1 / (1 + rank * _odds(plan["fraction"]))
     ranked = sheet.finish(rank=rank, bin=F.floor(evenly_spread * F.sqrt(plan["docs"])), wanted=plan["sample_size"])
-    ranked = ranked.where(F.col("wanted") > 0)
-
-    bins = ranked.groupBy(*_STRATUM, "wanted", "bin").count()
-    in_earlier_bins = F.sum("count").over(Window.partitionBy(*_STRATUM).orderBy("bin")) - F.col("count")
-    last_bins = bins.withColumn("left", F.col("wanted") - in_earlier_bins)
-    last_bins = materialize(last_bins.where(F.col("left").between(1, F.col("count"))))
 
     sheet = Worksheet(ranked)
-    in_last_bins = sheet.finish(left=sheet.look_up(last_bins, **stratum, bin=F.col("bin"))["left"])
-    cutoffs = (
-        in_last_bins.where(F.col("left").isNotNull())
-        .withColumn("place", F.row_number().over(Window.partitionBy(*_STRATUM).orderBy("rank")))
-        .where(F.col("place") == F.col("left"))
-    )
+    last_bin = sheet.look_up(materialize(_where_samples_end(ranked, "bin")), **stratum, bin=F.col("bin"))
+    cutoffs = _where_samples_end(sheet.finish(wanted=last_bin["wanted"]), "rank")
     sheet = Worksheet(plans)
     return sheet.finish(cutoff=sheet.look_up(cutoffs, **stratum)["rank"])
 

@@ -139,9 +139,14 @@ def _with_copies_marked(texts: DataFrame) -> DataFrame:
 
 
 def _searched_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[_Portion]:
-    """The documents that are no copies and have an id and, once they are joined with them, marks."""
+    """The documents that are no copies and have an id and, once they are joined with them, marks.
+
+    Repeated rows share their marks, so one of each is enough.
+    """
     for batch in batches:
         batch = batch.filter(pc.invert(batch["is_copy"])).drop_null()
+        _, distinct = np.unique([batch[name].to_numpy() for name in _ROW], axis=1, return_index=True)
+        batch = batch if len(distinct) == len(batch) else batch.take(distinct)
         for rows, texts in in_portions(batch["text"], _PORTION_BYTES):
             yield _Portion(batch[rows], texts)
 
