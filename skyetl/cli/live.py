@@ -183,16 +183,16 @@ def enrich(spark: SparkSession, args: Namespace) -> None:
     RAW,
     path("--output", "folder of this version; a new one replays from the first record"),
     argument("--delayed-from", "minutes from which airports count a delay", type=int, default=DELAYED_FROM_MIN),
+    argument("--buckets", "parts in which a new version keeps its flights", type=int, default=kappa.USUAL_BUCKETS),
     *_PACE,
 )
 def replay(spark: SparkSession, args: Namespace) -> None:
     """Compute a historic KPI on the streaming path, from the raw zone's flights and daily weather."""
     flights, weather = (FileTopic.replaying(dataset, args.raw) for dataset in (FLIGHT_SAMPLE, WEATHER_DAILY))
-    if args.kpi == "routes":
-        wait_for(kappa.Replay(spark, args.output, kappa.ROUTE_WEATHER_KPI).start(flights, weather, _pace(args)))
-    else:
-        kpi = kappa.airport_delay_kpi(args.delayed_from)
-        wait_for(kappa.Replay(spark, args.output, kpi).start(flights, pace=_pace(args)))
+    kpi = kappa.ROUTE_WEATHER_KPI
+    if args.kpi == "airports":
+        kpi, weather = kappa.airport_delay_kpi(args.delayed_from), None
+    wait_for(kappa.Replay(spark, args.output, kpi, args.buckets).start(flights, weather, _pace(args)))
 
 
 @commands.add(RAW, LAKE)

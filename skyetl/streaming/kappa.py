@@ -9,13 +9,14 @@ folder, so a changed rule is rolled out by replaying into a new folder while the
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from skyetl import files
 from skyetl.cleaning.daily_weather import DAILY_KEY
 from skyetl.functions import holds, named, present
 from skyetl.functions.delays import is_delayed, mean_of_tallies, summed_tallies
@@ -26,6 +27,7 @@ from skyetl.sinks.spec import TableSpec, by_bucket, by_month, derived_table, run
 from skyetl.sources.topics import Topic
 from skyetl.streaming.runner import CATCH_UP, Pace, follow, of_topic
 
+USUAL_BUCKETS = 32
 DELAY_TALLIES = "flights bigint, delayed_flights bigint, delay_sum bigint, delay_count bigint"
 
 REPLAYED_FLIGHTS = TableSpec(
@@ -35,7 +37,7 @@ REPLAYED_FLIGHTS = TableSpec(
         flight_id string, origin_airport string, dest_airport string, flight_date date,
         arrival_delay_min int
     """,
-    partitioning=by_bucket("flight_id", 32),
+    partitioning=by_bucket("flight_id", USUAL_BUCKETS),
     key=("flight_id",),
     version=("seq_no", "batch_id"),
     deltas=True,
@@ -151,18 +153,27 @@ def airport_delay_kpi(delayed_from_min: int) -> TalliedKpi:
 
 
 class Replay:
-    """One version of a KPI, with its state and progress, under ``folder``."""
+    """One version of a KPI, with its state and progress, under ``folder``.
 
-    def __init__(self, spark: SparkSession, folder: str, kpi: TalliedKpi) -> None:
-        self.spark, self.kpi = spark, kpi
-        self.flights = DeltaTable(spark, folder, kpi.flights.table)
+    A batch scans the ``buckets`` that its flights fall into, so a long history wants many. A replay
+    that has been started keeps the number that it started with.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, kpi: TalliedKpi, buckets: int = USUAL_BUCKETS) -> None:
+        self.spark, self.kpi, self._state = spark, kpi, f"{folder}/_replay"
+        self._buckets = int(files.read_text(spark, f"{self._state}/buckets") or buckets)
+        flights = kpi.flights.table
+        if flights is REPLAYED_FLIGHTS:
+            flights = replace(flights, partitioning=by_bucket("flight_id", self._buckets))
+        self.flights = DeltaTable(spark, folder, flights)
         self.weather = DeltaTable(spark, folder, kpi.weather.table)
         self.tallies = RunningTotals(spark, folder, kpi.tallies)
         self.table = DeltaTable(spark, folder, kpi.table)
-        self._state = f"{folder}/_replay"
 
     def start(self, flights: Topic, weather: Topic | None = None, pace: Pace = CATCH_UP) -> StreamingQuery:
         """Start or resume on the logs that the KPI is made for."""
+        if not self.flights.exists():
+            files.write_text(self.spark, f"{self._state}/buckets", str(self._buckets))
         topics = {"flights": flights, **({"weather": weather} if weather else {})}
         return follow(self.spark, topics, partial(self._apply, topics), self._state, pace)
 

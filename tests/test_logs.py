@@ -57,7 +57,7 @@ def test_a_flight_leaves_its_old_month_even_if_the_batch_dies_halfway(spark, tmp
 
 def test_a_correction_needs_only_its_own_bucket_and_rewrites_nothing(spark, tmp_path):
     feed = Feed(tmp_path / "flights", columns=FLIGHT_SAMPLE.columns)
-    replay = kappa.Replay(spark, str(tmp_path / "v1"), kappa.ROUTE_WEATHER_KPI)
+    replay = kappa.Replay(spark, str(tmp_path / "v1"), kappa.ROUTE_WEATHER_KPI, buckets=11)
     month = [
         FLIGHT | {"flight_id": f"F{n}", "dest_airport": f"D{n % 10}", "flight_date": date(2023, 1, 1 + n % 28)}
         for n in range(1000)
@@ -72,6 +72,7 @@ def test_a_correction_needs_only_its_own_bucket_and_rewrites_nothing(spark, tmp_
         file.write_text("not Parquet")
     before = set((tmp_path / "v1").rglob("*.parquet"))
     feed.deliver(arrow_table(FLIGHT_SAMPLE.columns, [correction]))
+    replay = kappa.Replay(spark, str(tmp_path / "v1"), kappa.ROUTE_WEATHER_KPI)
     wait_for(replay.start(feed.topic, pace=Pace(attempts=1)))
     after = set((tmp_path / "v1").rglob("*.parquet"))
     assert before < after and rows_in(after - before) == 3
