@@ -8,6 +8,7 @@ visit every shard in blocks, and the best of all shards are merged.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +23,13 @@ from skyetl.runtime import materialize
 _INDEX = """
     dimension int, shard long, node int, ids array<long>, vector array<double>, edges array<int>, is_entry boolean
 """
+_BLOCK_ROWS = 8192
 _FOUND = "query_id long, vec_id long, score double"
 _MEETING = ["dimension", "shard", "block"]
 
+# Gives, for a batch of query vectors, some nodes of a shard among which their nearest are.
+_Finder = Callable[[PrunedGraph, np.ndarray], np.ndarray]
+
 
 def _usable(embeddings: DataFrame) -> DataFrame:
     vector = F.col("embedding").cast("array<double>")
@@ -79,7 +84,7 @@ def build_index(embeddings: DataFrame, shape: GraphShape | None = None, shard_ro
     return materialize(by_shard.applyInArrow(lambda rows: _index_shard(rows, shape or GraphShape()), _INDEX))
 
 
-def _search_shard(nodes: pa.Table, queries: pa.Table, count: int, beam: int) -> pa.Table:
+def _search_shard(nodes: pa.Table, queries: pa.Table, count: int, find: _Finder) -> pa.Table:
     """Each query's ``count`` nearest other ids in one shard, with their exact distances."""
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if len(nodes) and len(queries):
@@ -87,13 +92,13 @@ def _search_shard(nodes: pa.Table, queries: pa.Table, count: int, beam: int) ->
         graph = PrunedGraph(_matrix(nodes["vector"]), _matrix(nodes["edges"]), np.flatnonzero(nodes["is_entry"]))
         ids = nodes["ids"].combine_chunks()
         for first in range(0, len(queries), graph.batch_size):
-            found.append(_search_batch(graph, ids, queries.slice(first, graph.batch_size), count, beam))
+            found.append(_search_batch(graph, ids, queries.slice(first, graph.batch_size), count, find))
     return pa.table([np.concatenate(parts) for parts in zip(*found, strict=True)], ["query_id", "vec_id", "score"])
 
 
-def _search_batch(graph: PrunedGraph, ids: pa.ListArray, queries: pa.Table, count: int, beam: int) -> tuple:
+def _search_batch(graph: PrunedGraph, ids: pa.ListArray, queries: pa.Table, count: int, find: _Finder) -> tuple:
     vectors, own_ids = _matrix(queries["vector"]), queries["id"].to_numpy()
-    nearest, _ = graph.search(vectors, max(beam, count + 1))
+    nearest = find(graph, vectors)
     query, node = np.nonzero(nearest != NO_NODE)[0], nearest[nearest != NO_NODE]
     score = np.sqrt(np.square(graph.vectors[node] - vectors[query]).cumsum(axis=1)[:, -1])
 
@@ -109,27 +114,48 @@ def _search_batch(graph: PrunedGraph, ids: pa.ListArray, queries: pa.Table, coun
     return own_ids[query[order]], vec_id[order], score[order]
 
 
-def nearest_neighbours(
-    index: DataFrame, queries: DataFrame, count: int = 10, beam: int = 160, block_rows: int = 8192
-) -> DataFrame:
-    """For each row of ``queries`` (vec_id, embedding), the ``count`` nearest that a beam search of ``index`` finds.
-
-    Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact distance in double
-    precision. Ties go to the smaller id. Candidates are the rows with another id and a vector of the
-    same length; if there are fewer than ``count``, all are returned. Unusable queries, as
-    ``build_index`` defines them, have no rows, and neither has an empty table. An id with several
-    vectors is one query or neighbour, at the nearest of them.
-    """
+def _best_of_all_shards(index: DataFrame, queries: DataFrame, count: int, find: _Finder, block_rows: int) -> DataFrame:
     usable = _usable(queries)
     shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
     blocks = max(math.ceil(usable.count() / block_rows), 1)
     asking = usable.distinct().withColumn("block", _part_of(blocks)).withColumn("shard", _each_of(shards))
     meetings = index.withColumn("block", _each_of(blocks)).groupBy(_MEETING).cogroup(asking.groupBy(_MEETING))
     return (
-        meetings.applyInArrow(lambda nodes, asked: _search_shard(nodes, asked, count, beam), _FOUND)
+        meetings.applyInArrow(lambda nodes, asked: _search_shard(nodes, asked, count, find), _FOUND)
         .groupBy("query_id", "vec_id")
         .agg(F.min("score").alias("score"))
         .withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id")))
         .where(F.col("rank") <= count)
         .select("query_id", "rank", "vec_id", "score")
     )
+
+
+def nearest_neighbours(
+    index: DataFrame, queries: DataFrame, count: int = 10, beam: int = 160, block_rows: int = _BLOCK_ROWS
+) -> DataFrame:
+    """For each row of ``queries`` (vec_id, embedding), the ``count`` nearest that a beam search of ``index`` finds.
+
+    Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact distance in double
+    precision. Ties go to the smaller id. Candidates are the rows with another id and a vector of the
+    same length; if there are fewer than ``count``, all are returned. Unusable queries, as
+    ``build_index`` defines them, have no rows, and neither has an empty table. An id with several
+    vectors is one query or neighbour, at the nearest of them.
+    """
+
+    def beam_search(graph: PrunedGraph, vectors: np.ndarray) -> np.ndarray:
+        return graph.search(vectors, max(beam, count + 1))[0]
+
+    return _best_of_all_shards(index, queries, count, beam_search, block_rows)
+
+
+def measure_recall(index: DataFrame, queries: DataFrame, count: int = 10, beam: int = 160) -> float:
+    """The share of the queries' true nearest neighbours, by brute force, that a search finds; 1 if there are none."""
+
+    def brute_force(graph: PrunedGraph, vectors: np.ndarray) -> np.ndarray:
+        distances = [np.square(graph.vectors - vector).sum(axis=1) for vector in vectors]
+        return np.argsort(distances, axis=1)[:, : max(beam, count + 1)]
+
+    found = nearest_neighbours(index, queries, count, beam).select("query_id", "vec_id", F.lit(1).alias("hit"))
+    true = _best_of_all_shards(index, queries, count, brute_force, _BLOCK_ROWS)
+    share = true.join(found, ["query_id", "vec_id"], "left").agg(F.try_divide(F.count("hit"), F.count("*"))).first()[0]
+    return 1.0 if share is None else share

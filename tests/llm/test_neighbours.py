@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from skyetl.llm import queries
-from skyetl.llm.neighbours import build_index, nearest_neighbours
+from skyetl.llm.neighbours import build_index, measure_recall, nearest_neighbours
 from skyetl.llm.pruned_graph import NO_NODE, GraphShape, PrunedGraph
 from tests.llm.corpus import frame, with_clashing_columns
 
@@ -51,6 +51,14 @@ def test_recall_over_shards_and_blocks_with_a_dense_cluster_and_copies(spark):
     assert recall(found, vectors, list(range(0, 4500, 50))) >= 0.97
 
 
+def test_measured_recall_shows_what_a_poor_index_loses(spark):
+    vectors = dict(enumerate(np.random.default_rng(3).normal(size=(900, 32)).tolist()))
+    embeddings = frame(spark, vectors.items(), EMBEDDINGS)
+    index, asked = build_index(embeddings, GraphShape(degree=3, build_beam=4)), embeddings.where("vec_id < 40")
+    expected = recall(nearest_neighbours(index, asked, beam=12).collect(), vectors, list(range(40)))
+    assert measure_recall(index, asked, beam=12) == pytest.approx(expected) and expected < 0.9
+
+
 def test_recall_on_the_sample(spark, sample_corpus):
     vectors = {row.vec_id: row.embedding for row in spark.read.parquet(f"{sample_corpus}/embeddings.parquet").collect()}
     found = queries.embedding_neighbours(spark, sample_corpus).collect()
