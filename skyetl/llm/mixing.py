@@ -24,6 +24,7 @@ Weighing = Callable[[DataFrame], DataFrame]
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _STRATUM = ("source", "length_class")
+_STRATA_PER_DOUBLING = 2
 # Preferences are whole steps, so that their sums do not depend on the order of the rows.
 _PREFERENCE_STEPS = 1000
 
@@ -51,7 +52,7 @@ def prefer_substantial(size: Column) -> Column:
 
 
 def _source_table(profiles: DataFrame) -> DataFrame:
-    """One row per source with its strata, of which there are at most 64, longest documents first."""
+    """One row per source with its strata, of which there are under a hundred, longest documents first."""
     strata = profiles.groupBy(*_STRATUM).agg(
         *named(
             docs=F.count("*"),
@@ -193,7 +194,7 @@ def mix_sources(
     preference = F.least(F.greatest(prefer(size), F.lit(0.0)), F.lit(1.0))
     liking = sheet.keep(F.round(preference * _PREFERENCE_STEPS).cast("long"))
     draw = sheet.keep((F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12) + 0.5) / 2.0**52)
-    length_class = F.when(size > 0, F.length(F.bin(size))).otherwise(0)
+    length_class = F.ceil(_STRATA_PER_DOUBLING * F.log2(size + 1))
     stratum = {"source": sheet.keep(F.col("source")), "length_class": length_class}
 
     stored = sheet.stored(only or ())
