@@ -60,18 +60,16 @@ def last_writes(rows: DataFrame, spec: TableSpec) -> DataFrame:
     are reduced like the others, so that they can still be counted.
     """
     values = F.struct(*[name for name in spec.stored_names if name not in spec.key])
-    last = F.max_by(values, F.struct(*spec.version, "_arrival"))
+    measures = named(_last=F.max_by(values, F.struct(*spec.version, "_arrival")), _rows=F.count("*"))
+    last, unnumbered = F.col("_last"), F.col("_unnumbered")
     if spec.delivered_at:
         if spec.delivered_at not in rows.columns:
             rows = rows.withColumn(spec.delivered_at, F.unix_micros(F.current_timestamp()))
-        unnumbered = F.max_by(values, F.when(~present(*spec.version), F.struct(spec.delivered_at, "_arrival")))
+        by_delivery = F.when(~present(*spec.version), F.struct(spec.delivered_at, "_arrival"))
+        measures += named(_unnumbered=F.max_by(values, by_delivery))
         last = F.when(_supersedes(unnumbered, last, spec), unnumbered).otherwise(last)
-    return (
-        rows.withColumn("_arrival", F.monotonically_increasing_id())
-        .groupBy(*spec.key)
-        .agg(last.alias("_last"), F.count("*").alias("_rows"))
-        .select(*spec.key, "_last.*", "_rows")
-    )
+    writes = rows.withColumn("_arrival", F.monotonically_increasing_id()).groupBy(*spec.key).agg(*measures)
+    return writes.withColumn("_last", last).select(*spec.key, "_last.*", "_rows")
 
 
 def keep_full_keys(writes: DataFrame, spec: TableSpec) -> tuple[DataFrame, Callable[[], UpsertReport]]:
