@@ -124,16 +124,18 @@ def _vector_field(vector: ColumnLike, name: str) -> Column:
 def _states_with_times_as_written() -> Column:
     """The JSON reader respells numbers that are no integers, so ``1.7e9`` looks like ``1700000000.0``.
 
-    The few messages with such a time are parsed again, in a way that tells the two apart.
+    The few messages with such a time are parsed again, in a way that tells the two apart. That
+    fails for a message with a repeated key, whose times then get the benefit of the doubt.
     """
     place = _VECTOR_PLACES["time_position"]
 
     def restored(vector: Column, original: Column) -> Column:
-        time = plain_spelling(original, f"$[{place}]")
+        respelled = finite_number(F.get(vector, place)).try_cast("bigint").cast("string")
+        time = F.when(original.isNull(), respelled).otherwise(plain_spelling(original, f"$[{place}]"))
         return F.transform(vector, lambda entry, index: F.when(index == place, time).otherwise(entry))
 
     in_doubt = F.exists("states", lambda vector: F.get(vector, place).contains("."))
-    originals = salvaged_list("value", "states", "variant")
+    originals = F.coalesce(salvaged_list("value", "states", "variant"), F.array())
     return F.when(in_doubt, F.zip_with("states", originals, restored)).otherwise(F.col("states"))
 
 

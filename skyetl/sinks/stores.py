@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,10 @@ class DerivedTarget(UpsertTarget, Protocol):
 class Store(Protocol):
     """A home for keyed tables."""
 
+    @property
+    def address(self) -> str:
+        """What tells this store from others."""
+
     def table(self, spec: TableSpec) -> UpsertTarget | DerivedTarget:
         """The table of that spec."""
 
@@ -49,6 +54,11 @@ class Lake:
     spark: SparkSession
     folder: str
 
+    @property
+    def address(self) -> str:
+        """The folder."""
+        return self.folder
+
     def table(self, spec: TableSpec) -> KeyedTable | DeltaTable:
         """The table of that spec."""
         return (DeltaTable if spec.deltas else KeyedTable)(self.spark, self.folder, spec)
@@ -68,6 +78,11 @@ class Connector:
     format: str
     options: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def address(self) -> str:
+        """The format and a checksum of the options, which may hold passwords."""
+        return f"{self.format}:{crc32(repr(sorted(self.options.items())).encode()):08x}"
+
     def table(self, spec: TableSpec) -> ConnectorTable:
         """The table of that spec."""
         options = {name: value.replace("{table}", spec.name) for name, value in self.options.items()}
@@ -91,7 +106,7 @@ class ConnectorTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make the table hold exactly these rows."""
-        self._send(rows.select(*self.spec.names), "overwrite")
+        self._send(rows.select(*(self.spec.stored_names if self.spec.is_derived else self.spec.names)), "overwrite")
 
     def apply(self, changes: DataFrame, number: int) -> None:
         """Send changed and withdrawn rows. A database has no null keys, so a total's code is the empty text."""

@@ -144,12 +144,12 @@ def start_hourly_kpi(
     flights: Topic, weather: Topic, zone: RawZone, folder: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Start or resume keeping ``HOURLY_KPI`` under ``folder``. Of the zone, only timetable and airports are read."""
-    keeper = ViewKeeper(zone.spark, folder, [HOURLY_KPI], zone)
+    keeper = ViewKeeper(zone.spark, folder, f"{folder}/_hourly_kappa", [HOURLY_KPI], zone)
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
         keeper.take_in(_events(batch), batch_id)
 
-    return follow(zone.spark, {"flights": flights, "weather": weather}, take_in, f"{folder}/_hourly_kappa", pace)
+    return follow(zone.spark, {"flights": flights, "weather": weather}, take_in, keeper.state_folder, pace)
 
 
 def compare_paths(lambda_store: Store, kappa_store: Store) -> DataFrame:

@@ -111,7 +111,7 @@ class _Scope:
 
 
 class ViewKeeper:
-    """Keeps tables of events, and ``views`` over them, under ``folder``.
+    """Keeps tables of events, and ``views`` over them, under ``folder``, and its own notes in ``state_folder``.
 
     Lookups are read anew from ``zone`` in every batch, so a running stream picks up their updates.
     """
@@ -120,11 +120,12 @@ class ViewKeeper:
         self,
         spark: SparkSession,
         folder: str,
+        state_folder: str,
         views: Iterable[LiveView],
         zone: RawZone | None = None,
         listeners: Mapping[LiveView, Sequence[ChangeListener]] | None = None,
     ) -> None:
-        self.spark, self.folder, self.zone = spark, folder, zone
+        self.spark, self.folder, self.state_folder, self.zone = spark, folder, state_folder, zone
         self.views, self.listeners = with_ancestors(views), listeners or {}
         if zone is None and (needy := [view.table.name for view in self.views if view.lookup]):
             raise ValueError(f"{needy[0]} needs the timetable or airports of a raw zone.")
@@ -134,7 +135,15 @@ class ViewKeeper:
         return DeltaTable(self.spark, self.folder, spec)
 
     def take_in(self, events: Mapping[TableSpec, DataFrame], batch_id: int) -> dict[str, UpsertReport]:
-        """Store a batch of events and bring all views up to date; reports by table. Safe to repeat."""
+        """Store a batch of events and bring all views up to date; reports by table. Safe to repeat.
+
+        A view that is new, or has missed a batch, is built from all stored events. Others are only revised.
+        """
+        note, kept = f"{self.state_folder}/current_views", {view.table.name for view in self.views}
+        current = set((files.read_text(self.spark, note) or "").split())
+        if current - kept:
+            files.write_text(self.spark, note, " ".join(sorted(current & kept)))
+
         number = F.lit(batch_id).cast("bigint")
         stores = {
             spec.name: partial(self.table(spec).add_versions, rows.withColumn("batch_id", number))
@@ -143,23 +152,27 @@ class ViewKeeper:
         reports = run_together(self.spark, stores)
         written = {name: report.partitions for name, report in reports.items() if report.partitions}
         for _, level in groupby(self.views, attrgetter("depth")):
-            refreshes = {view.table.name: partial(self._refresh, view, written, batch_id) for view in level}
+            refreshes = {}
+            for view in level:
+                refresh = partial(self._revise, written=written) if view.table.name in current else self._rebuild
+                refreshes[view.table.name] = partial(refresh, view, batch_id)
             revised = run_together(self.spark, refreshes)
             written |= {name: partitions for name, partitions in revised.items() if partitions is None or partitions}
+        if kept - current:
+            files.write_text(self.spark, note, " ".join(sorted(kept)))
         for spec in (*events, *[view.table for view in self.views]):
             self.table(spec).settle()
         return reports
 
-    def _refresh(self, view: LiveView, written: _Written, batch_id: int) -> Collection[int] | None:
-        """A view that is new is built from all stored events, and after that only revised."""
+    def _rebuild(self, view: LiveView, batch_id: int) -> None:
         table = self.table(view.table)
         table.recover()
-        if not files.exists(self.spark, f"{table.path}/_built"):
-            rows = self._build(view, [self.table(each.table).read() for each in view.inputs], None)
-            table.apply(table.changes(rows, table.read()), batch_id, self.listeners.get(view, ()))
-            files.write_text(self.spark, f"{table.path}/_built", "")
-            return None
+        rows = self._build(view, [self.table(each.table).read() for each in view.inputs], None)
+        table.apply(table.changes(rows, table.read()), batch_id, self.listeners.get(view, ()))
 
+    def _revise(self, view: LiveView, batch_id: int, written: _Written) -> Collection[int]:
+        table = self.table(view.table)
+        table.recover()
         touched = [each for each in view.inputs if each.table.name in written]
         if not touched:
             return ()

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from skyetl import files
 from skyetl.cleaning.messages import aircraft_events, weather_events
 from skyetl.cleaning.zone import RawZone
 from skyetl.plans.traffic import locate_positions, locate_reports
@@ -52,7 +53,8 @@ class SpeedLayer:
         told = {view: [store.table(view.table).apply] if store else [] for view in views}
         for view, listener in self.listeners.items():
             told.setdefault(view, []).append(listener)
-        self._keeper = ViewKeeper(spark, folder, told, zone, told)
+        self._keeper = ViewKeeper(spark, folder, f"{folder}/_speed_layer", told, zone, told)
+        self._store, self._served = store, [view.table for view in views] if store else []
         self.positions = self._keeper.table(LOCATED_POSITIONS)
         self.event_counts = RunningTotals(spark, folder, EVENT_COUNTS)
 
@@ -63,12 +65,25 @@ class SpeedLayer:
         topics = {name: topic for name, topic in (("aircraft", aircraft), ("weather", weather)) if topic}
         if not topics:
             raise ValueError("The speed layer needs at least one topic.")
-        return follow(self.spark, topics, partial(self._apply, topics), f"{self.folder}/_speed_layer", pace)
+        self._fill_store()
+        return follow(self.spark, topics, partial(self._apply, topics), self._keeper.state_folder, pace)
 
     def read(self, view: LiveView) -> DataFrame:
         """The view as stored."""
         return self._keeper.table(view.table).read()
 
+    def _fill_store(self) -> None:
+        """Batches send only changes, so a table that the last run did not serve to this store is copied whole."""
+        note = f"{self._keeper.state_folder}/served"
+        in_step = (files.read_text(self.spark, note) or "").splitlines()
+        served = {f"{self._store.address} {spec.name}": self._keeper.table(spec) for spec in self._served}
+        for target, table in served.items():
+            table.recover()
+            if target not in in_step and table.exists():
+                self._store.table(table.spec).overwrite(table.read_versioned())
+        if in_step != list(served):
+            files.write_text(self.spark, note, "\n".join(served))
+
     def _located(self, topic: str, batch: DataFrame) -> DataFrame:
         airports = self.zone.airports if self.zone else empty_frame(self.spark, AIRPORTS.columns)
         if topic == "aircraft":

@@ -29,6 +29,11 @@ def test_the_fraction_of_an_unquoted_time_is_dropped(spark):
     assert values_of(events, "icao24", "time_position") == {("abc", instant(0)), ("def", instant(1))}
 
 
+def test_a_repeated_key_does_not_cost_a_message_its_fractional_times(spark):
+    message = '{"time": 0, ' + aircraft_message(vector("abc", 0.0125))[1:]
+    assert values_of(aircraft_events(messages(spark, message)), "time_position") == {(instant(0),)}
+
+
 def test_a_time_is_a_plain_decimal_however_the_reader_respells_it(spark):
     seconds = {
         '"1.7E9"': None,

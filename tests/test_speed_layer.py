@@ -10,6 +10,7 @@ import pytest
 from skyetl.cleaning.zone import RawZone
 from skyetl.plans.loads import land
 from skyetl.plans.traffic import flight_legs, join_tracks
+from skyetl.sinks.stores import Connector
 from skyetl.sources.raw import AIRCRAFT_MESSAGES, AIRPORTS, TIMETABLE, WEATHER_MESSAGES
 from skyetl.sources.topics import KEYED_MESSAGE_COLUMNS, FileTopic
 from skyetl.streaming import views
@@ -153,6 +154,18 @@ def test_a_small_batch_writes_as_little_into_a_full_hour_as_into_a_quiet_one(spa
     assert rows_written(50) == rows_written(500) < 50
 
 
+def test_a_view_and_a_store_that_missed_batches_catch_up(spark, zones, tmp_path):
+    feed, store = Feed(tmp_path / "aircraft"), Connector(spark, "parquet", {"path": f"{tmp_path}/store/{{table}}"})
+    both = [views.MOVEMENTS, views.TRACK_PIECES]
+    for icao24, kept, served in (("first", both, store), ("missed", both[:1], None), ("last", both, store)):
+        feed.send(aircraft_message(vector(icao24, 0, on_ground=True), vector(icao24, 5)))
+        layer = SpeedLayer(spark, str(tmp_path / "lake"), kept, RawZone(spark, zones["odd"]), store=served)
+        wait_for(layer.start(feed.topic))
+    for view in both:
+        for rows in (layer.read(view), store.table(view.table).read()):
+            assert values_of(rows, "icao24") == {("first",), ("missed",), ("last",)}
+
+
 def test_a_running_stream_picks_up_a_new_timetable(spark, zones, tmp_path):
     zone = RawZone(spark, str(tmp_path / "raw"))
     land(AIRPORTS.read(spark, zones["odd"]), AIRPORTS, zone.folder)
