@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -197,8 +197,8 @@ class _Search:
         return dict(zip(_RESULT.names, (doc_id, count, count - len(words), spans, b" ".join(words)), strict=True))
 
 
-def _marks(texts: DataFrame, sight: Callable, hashes: Sequence[str], chosen: Column) -> DataFrame:
-    """Per document, the positions of the sightings that are ``chosen``, as bit sets of 64 positions.
+def _marks(texts: DataFrame, sight: Callable, hashes: Sequence[str], chosen: str) -> DataFrame:
+    """Per document, the positions of the sightings for which ``chosen`` holds, as bit sets of 64 positions.
 
     Sightings that their own portion knows as repeats have nothing to learn from others or to tell
     them. They travel without their hash, which keeps the groups of common passages small.
@@ -206,10 +206,11 @@ def _marks(texts: DataFrame, sight: Callable, hashes: Sequence[str], chosen: Col
     schema = "doc_id long, version int, repeats boolean, is_repeated boolean, position long"
     sightings = texts.mapInArrow(sight, ", ".join([schema, *[f"{name} long" for name in hashes]]))
     same_words = Window.partitionBy(*hashes, F.when(F.col("repeats"), F.col("doc_id").bitwiseXOR(F.col("version"))))
+    earliest, latest = F.min("doc_id").over(same_words), F.max("doc_id").over(same_words)
     compared = sightings.withColumns(
         {
-            "has_earlier": F.col("repeats") | (F.min("doc_id").over(same_words) < F.col("doc_id")),
-            "has_later": F.col("is_repeated") | (F.max("doc_id").over(same_words) > F.col("doc_id")),
+            "has_earlier": F.col("repeats") | (earliest < F.col("doc_id")),
+            "is_shared": F.col("repeats") | (earliest < latest) | F.bool_or("is_repeated").over(same_words),
         }
     )
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("position") % 64).cast("int"))
@@ -242,7 +243,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, cover: Differenc
     texts = _with_copies_marked(texts)
 
     # Both joins keep all texts, so that they read one and the same shuffle of them.
-    shared = _marks(texts, search.anchors, _HALVES[:1], F.col("has_earlier") | F.col("has_later"))
-    repeated = _marks(texts.join(shared, _ROW, "left"), search.extensions, _HALVES, F.col("has_earlier"))
+    shared = _marks(texts, search.anchors, _HALVES[:1], "is_shared")
+    repeated = _marks(texts.join(shared, _ROW, "left"), search.extensions, _HALVES, "has_earlier")
     results = texts.join(repeated, _ROW, "left").mapInArrow(search.removals, from_arrow_schema(_RESULT))
     return results.withColumn("kept_text", F.col("kept_text").cast("string"))

@@ -66,3 +66,8 @@ def test_passages_are_cut_out_and_nothing_spans_two_documents(spark):
     assert {row.text: row.clean_text for row in rows} == expected
     assert all(row.contaminated == (row.text != row.clean_text) for row in rows)
     assert_keeps_other_columns(found, "n_words", "spans")
+
+
+def test_an_empty_benchmark_hits_nothing(spark):
+    found = find_contamination(frame(spark, [(1, "two words")]), frame(spark, [], ITEMS))
+    assert found.select("n_words", "n_hit", "item_ids", "contaminated").collect() == [(2, 0, [], False)]

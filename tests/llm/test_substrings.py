@@ -51,6 +51,14 @@ def test_many_overlapping_matches_with_odd_ids(spark, window, cover):
     assert removal(with_clashing_columns(frame(spark, rows)), window, cover) == plain_removal(rows, window)
 
 
+def test_a_text_is_a_witness_although_another_with_its_id_shares_the_anchors(spark, tmp_path):
+    passage = prose(random.Random(9), 50)
+    here, elsewhere = [(5, f"{passage} more")], [(5, passage.rpartition(" ")[0] + " differs"), (9, passage)]
+    for rows in (here, elsewhere):
+        frame(spark, rows, partitions=1).write.mode("append").parquet(str(tmp_path))
+    assert removal(spark.read.parquet(str(tmp_path))) == plain_removal(here + elsewhere, 50)
+
+
 def test_the_texts_are_shuffled_once(spark, sample_corpus):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         cut = remove_repeated_passages(spark.read.parquet(f"{sample_corpus}/documents.parquet"))
