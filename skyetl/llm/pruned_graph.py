@@ -14,7 +14,11 @@ NO_NODE = -1
 
 _ENTRY_POINTS = 32
 _EXPANDED_PER_STEP = 4
-_COMPONENTS_PER_BATCH = 1 << 13
+_COMPONENTS_PER_BATCH = 1 << 14
+_COMPONENTS_IN_CACHE = 1 << 15
+_SINGLE_RANGE = 1e9
+_EXPANDED = 1
+_VACANT = np.iinfo(np.int64).max
 
 
 @dataclass(frozen=True)
@@ -26,9 +30,39 @@ class GraphShape:
     relaxation: float = 1.2
 
 
-def _distinct(nodes: np.ndarray) -> np.ndarray:
-    nodes = np.sort(nodes, axis=1)
-    nodes[:, 1:][nodes[:, 1:] == nodes[:, :-1]] = NO_NODE
+def _narrowed(vectors: np.ndarray) -> np.ndarray:
+    """The vectors in single precision, which halves the memory traffic, if that holds them and their squares."""
+    sizes = np.abs(vectors).max(axis=1)
+    if 1 / _SINGLE_RANGE < sizes.min() and sizes.max() < _SINGLE_RANGE:
+        single = vectors.astype(np.float32)
+        return single if np.array_equal(single, vectors) else vectors
+    return vectors
+
+
+def _places_among_equals(values: np.ndarray) -> np.ndarray:
+    """For sorted small numbers, how many equal ones come before each."""
+    counts = np.bincount(values)
+    return np.arange(len(values)) - (counts.cumsum() - counts)[values]
+
+
+def _beam_entries(distances: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """Integers that sort by distance: its leading 32 bits, the node, and a last bit for ``_EXPANDED``."""
+    return distances.astype(np.float64).view(np.int64) >> 32 << 32 | nodes << 1
+
+
+def _nodes_of(entries: np.ndarray) -> np.ndarray:
+    """The nodes of beam entries; ``NO_NODE`` for a vacant one."""
+    return entries.astype(np.int32) >> 1
+
+
+def _expand_nearest(beam: np.ndarray) -> np.ndarray:
+    """Mark the nearest unexpanded entries of each query's beam, and return their nodes."""
+    askers, slots = np.nonzero(beam & _EXPANDED == 0)
+    places = _places_among_equals(askers)
+    askers, slots, places = (values[places < _EXPANDED_PER_STEP] for values in (askers, slots, places))
+    beam[askers, slots] |= _EXPANDED
+    nodes = np.full((len(beam), _EXPANDED_PER_STEP), NO_NODE, np.int32)
+    nodes[askers, places] = _nodes_of(beam[askers, slots])
     return nodes
 
 
@@ -47,7 +81,7 @@ class PrunedGraph:
         central = np.square(vectors - vectors.mean(axis=0)).sum(axis=1).argmin()
         order = np.append(central, order[order != central])
         # Nodes may gather twice their degree before they are pruned again.
-        graph = cls(vectors, np.full((len(vectors), 2 * shape.degree), NO_NODE, np.int32), order[:1])
+        graph = cls(_narrowed(vectors), np.full((len(vectors), 2 * shape.degree), NO_NODE, np.int32), order[:1])
         inserted = 1
         while inserted < len(order):
             nodes = order[inserted : inserted + min(1 + inserted // 8, graph.batch_size)]
@@ -55,7 +89,7 @@ class PrunedGraph:
             inserted += len(nodes)
             graph.entries = order[: min(inserted, _ENTRY_POINTS)]
         graph._prune_again(np.flatnonzero(graph.edges[:, shape.degree] != NO_NODE), shape)
-        graph.edges = graph.edges[:, : shape.degree]
+        graph.vectors, graph.edges = vectors, graph.edges[:, : shape.degree]
         graph._enter_unreachable()
         return graph
 
@@ -66,47 +100,57 @@ class PrunedGraph:
 
     def search(self, queries: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Beam search: per query the ``width`` nearest nodes found, nearest first, and the nodes expanded."""
-        count = len(queries)
-        # The extra column is that of NO_NODE, which counts as seen.
-        seen = np.zeros((count, len(self.vectors) + 1), bool)
-        seen[:, NO_NODE] = True
-        beam, distances = np.full((count, width), NO_NODE, np.int32), np.full((count, width), np.inf)
-        unexpanded, trail = np.zeros((count, width), bool), []
+        count, size = len(queries), len(self.vectors) + 1
+        # A visit is a query and a node in one number. Each query's first is that of NO_NODE.
+        unseen = np.ones(count * size, bool)
+        unseen[::size] = False
+        beam, trail = np.full((count, width), _VACANT), []
         active, proposed = np.arange(count), np.tile(self.entries, (count, 1))
         while len(active):
-            fresh = ~seen[active[:, None], proposed]
-            askers, nodes = np.repeat(active, fresh.sum(axis=1)), proposed[fresh]
-            seen[askers, nodes] = True
-            offsets = self.vectors.take(nodes, axis=0)
-            offsets -= queries.take(askers, axis=0)
-            measured = np.full(proposed.shape, np.inf)
-            measured[fresh] = np.einsum("ij,ij->i", offsets, offsets)
-
-            nearest = np.argsort(np.hstack([distances[active], measured]), axis=1)[:, :width]
-            proposed[~fresh] = NO_NODE
-            for state, added in ((distances, measured), (beam, proposed), (unexpanded, fresh)):
-                state[active] = np.take_along_axis(np.hstack([state[active], added]), nearest, axis=1)
-
-            active = active[unexpanded[active].any(axis=1)]
-            places = active[:, None], np.argsort(~unexpanded[active], axis=1, kind="stable")[:, :_EXPANDED_PER_STEP]
-            expanded = np.where(unexpanded[places], beam[places], NO_NODE)
-            unexpanded[places] = False
-            trail.append(np.full((count, expanded.shape[1]), NO_NODE, np.int32))
-            trail[-1][active] = expanded
-            neighbours = [np.where(nodes[:, None] == NO_NODE, NO_NODE, self.edges[nodes]) for nodes in expanded.T]
-            proposed = _distinct(np.hstack(neighbours))
-        return beam, np.hstack(trail)
+            visits = (proposed + (active * size - NO_NODE)[:, None]).ravel()
+            visits = np.sort(visits.compress(unseen.take(visits)))
+            visits = visits.compress(np.diff(visits, prepend=-1) != 0)
+            unseen[visits] = False
+            askers = visits // size
+            nodes = visits - askers * size + NO_NODE
+
+            places = _places_among_equals(askers)
+            added = np.full((count, places.max(initial=0) + 1), _VACANT)
+            added[askers, places] = _beam_entries(self._distances(queries, askers, nodes), nodes)
+            beam[active] = np.sort(np.hstack([beam[active], added[active]]), axis=1)[:, :width]
+
+            expanded = _expand_nearest(beam)
+            trail.append(expanded)
+            active = np.flatnonzero(expanded[:, 0] != NO_NODE)
+            proposed = self.edges[expanded[active]]
+            proposed[expanded[active] == NO_NODE] = NO_NODE
+            proposed = proposed.reshape(len(active), _EXPANDED_PER_STEP * self.edges.shape[1])
+        return _nodes_of(beam), np.hstack(trail)
+
+    def _distances(self, queries: np.ndarray, askers: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """From each asking query to its node, in portions that stay in the processor's cache."""
+        distances, step = np.empty(len(nodes)), max(_COMPONENTS_IN_CACHE // queries.shape[1], 1)
+        for first in range(0, len(nodes), step):
+            portion = slice(first, first + step)
+            offsets = self.vectors.take(nodes[portion], axis=0)
+            offsets -= queries.take(askers[portion], axis=0)
+            distances[portion] = np.einsum("ij,ij->i", offsets, offsets)
+        return distances
 
     def _insert(self, nodes: np.ndarray, shape: GraphShape) -> None:
         self._prune(nodes, self.search(self.vectors[nodes], shape.build_beam)[1], shape)
         rows, slots = np.nonzero(self.edges[nodes] != NO_NODE)
-        sources, targets = self.edges[nodes[rows], slots], nodes[rows]
+        sources = self.edges[nodes[rows], slots]
+        by_source = np.argsort(sources, kind="stable")
+        sources, targets = sources[by_source], nodes[rows[by_source]]
         while len(sources):
-            # Every edge gets a way back; each node takes one of them at a time.
-            takers, firsts = np.unique(sources, return_index=True)
-            self._prune_again(takers[self.edges[takers, -1] != NO_NODE], shape)
-            self.edges[takers, (self.edges[takers] != NO_NODE).sum(axis=1)] = targets[firsts]
-            sources, targets = np.delete(sources, firsts), np.delete(targets, firsts)
+            # Every edge gets a way back. A node takes as many at a time as pruning it makes room for.
+            places = _places_among_equals(sources)
+            now = places < shape.degree
+            takers, places = sources[now], places[now]
+            self._prune_again(np.unique(takers[self.edges[takers, -1 - places] != NO_NODE]), shape)
+            self.edges[takers, (self.edges[takers] != NO_NODE).sum(axis=1) + places] = targets[now]
+            sources, targets = sources[~now], targets[~now]
 
     def _prune_again(self, nodes: np.ndarray, shape: GraphShape) -> None:
         for first in range(0, len(nodes), self.batch_size):
@@ -119,20 +163,26 @@ class PrunedGraph:
         Edges that survive strict pruning are chosen first, so that a dense cluster cannot use up the
         degree; the relaxed rule fills what is left.
         """
-        offsets = self.vectors[candidates] - self.vectors[nodes, None]
-        lengths = np.einsum("ijk,ijk->ij", offsets, offsets)
+        rows = np.arange(len(nodes))
+        lengths = self._distances(self.vectors, nodes.repeat(candidates.shape[1]), candidates.ravel())
+        lengths = lengths.reshape(candidates.shape).astype(self.vectors.dtype)
+        nearest_first = rows[:, None], np.argsort(lengths, axis=1)
+        candidates, lengths = candidates[nearest_first], lengths[nearest_first]
+        offsets = self.vectors.take(candidates, axis=0)
+        offsets -= self.vectors[nodes, None]
         products = offsets @ offsets.transpose(0, 2, 1)
-        rows, free = np.arange(len(nodes)), candidates != NO_NODE
-        to_chosen = np.full(candidates.shape, np.inf)
-        self.edges[nodes] = NO_NODE
+
+        strict, relaxed = candidates != NO_NODE, candidates != NO_NODE
+        chosen = np.full((len(nodes), self.edges.shape[1]), NO_NODE, np.int32)
         for slot in range(shape.degree):
-            strict = free & (to_chosen > lengths)
-            relaxed = free & (to_chosen * shape.relaxation**2 > lengths)
-            eligible = np.where(strict.any(axis=1, keepdims=True), strict, relaxed)
-            pick = np.where(eligible, lengths, np.inf).argmin(axis=1)
-            self.edges[nodes, slot] = np.where(eligible[rows, pick], candidates[rows, pick], NO_NODE)
-            free[rows, pick] = False
-            np.minimum(to_chosen, lengths + lengths[rows, pick, None] - 2 * products[rows, pick], out=to_chosen)
+            pick = strict.argmax(axis=1)
+            pick = np.where(strict[rows, pick], pick, relaxed.argmax(axis=1))
+            chosen[:, slot] = np.where(relaxed[rows, pick], candidates[rows, pick], NO_NODE)
+            strict[rows, pick] = relaxed[rows, pick] = False
+            to_chosen = lengths + lengths[rows, pick, None] - 2 * products[rows, pick]
+            strict &= to_chosen > lengths
+            relaxed &= to_chosen * shape.relaxation**2 > lengths
+        self.edges[nodes] = chosen
 
     def _enter_unreachable(self) -> None:
         """Pruning can take a node's last incoming edge; searches then start at it too."""

@@ -77,3 +77,22 @@ def test_repeated_ids_count_once(spark):
     embeddings = frame(spark, rows, EMBEDDINGS)
     found = nearest_neighbours(build_index(embeddings), embeddings.where("vec_id IN (1, 5)")).collect()
     assert sorted(map(tuple, found)) == [(1, 1, 2, 2.0), (1, 2, 4, 1e30)]
+
+
+@pytest.mark.parametrize("scale", [2.0**-100, 1.0, 2.0**100])
+@pytest.mark.parametrize("offset", [0.0, 2.0**28])
+def test_recall_does_not_depend_on_what_single_precision_can_hold(scale, offset):
+    spread = np.random.default_rng(4).normal(size=(600, 8)).astype(np.float32).astype(np.float64)
+    vectors = (spread + offset) * scale
+    graph = PrunedGraph.build(vectors, GraphShape())
+    assert len(graph.entries) < 40
+    assert graph.search(vectors, 16)[0][:, 0].tolist() == list(range(600))
+
+
+def test_a_hub_takes_more_ways_back_than_it_has_room_for():
+    star = np.vstack([np.zeros(400), np.eye(400)]) + 1
+    graph = PrunedGraph.build(star, GraphShape(degree=4, build_beam=8))
+    for node, edges in enumerate(graph.edges):
+        targets = edges[edges != NO_NODE].tolist()
+        assert targets and node not in targets and len({*targets}) == len(targets)
+    assert sorted(graph.search(star[:1], 401)[0][0]) == list(range(401))
