@@ -7,8 +7,8 @@ about every fifth word, and still every repeated window holds an anchor that its
 
 Shared anchors are then extended to both sides, to the windows that contain them, and a window is
 removed if an earlier document has it. Extensions meet by their 128-bit hash and not pair by pair,
-so a passage in a million documents costs a million rows, and a task sends each hash on only once
-per portion of texts. Of equal texts only the earliest is searched; the others lose all their windows.
+so a passage in a million documents costs a million rows, of which each task sends only a few to the
+passage's group. Of equal texts only the earliest is searched; the others lose all their windows.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ from skyetl.runtime import materialize
 _MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4D)
 _HALVES = ("high", "low")
 _PORTION_BYTES = 2 << 20
+_REMEMBERED_RUNS = 1 << 19
 # A document is its id and, should ids repeat, a hash of its text.
 _ROW = ["doc_id", "version"]
 _RESULT = pa.schema(
@@ -71,6 +72,27 @@ class _Runs(NamedTuple):
     """Whether it is the first with them in its document."""
 
 
+class _CommonRuns:
+    """Runs that a task has sent on as repeated, each with the id of the document that it sent.
+
+    The table has a fixed size. A run that loses its slot is merely sent on again.
+    """
+
+    def __init__(self, halves: int) -> None:
+        self._hashes = np.zeros((halves, _REMEMBERED_RUNS), np.int64)
+        self._ids = np.full(_REMEMBERED_RUNS, np.iinfo(np.int64).max)
+
+    def remember(self, hashes: np.ndarray, ids: np.ndarray) -> None:
+        """Note that these ids have these runs."""
+        slots, taken = np.unique(hashes[0] % _REMEMBERED_RUNS, return_index=True)
+        self._hashes[:, slots], self._ids[slots] = hashes[:, taken], ids[taken]
+
+    def has_earlier(self, hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """Whether each run is remembered with a smaller id."""
+        slots = hashes[0] % _REMEMBERED_RUNS
+        return (self._ids[slots] < ids) & (self._hashes[:, slots] == hashes).all(axis=0)
+
+
 class _Portion:
     """The words of some documents, laid end to end. A start is a word's place among all of them."""
 
@@ -101,17 +123,19 @@ class _Portion:
         new_words[1:] = (hashes[:, 1:] != hashes[:, :-1]).any(axis=0)
         return _Runs(starts, hashes, new_words, new_words | (np.diff(self.row[starts], prepend=-1) != 0))
 
-    def sightings(self, runs: _Runs) -> pa.RecordBatch:
-        """Each document's distinct runs, and whether a lower or a higher id in this portion has them too."""
+    def sightings(self, runs: _Runs, common: _CommonRuns) -> pa.RecordBatch:
+        """Each document's distinct runs, and whether the task knows of a lower or a higher id that has them too."""
         starts, hashes, new_words = (values[..., runs.new_in_document] for values in runs[:3])
         firsts, group = np.flatnonzero(new_words), np.cumsum(new_words) - 1
         rows = self._rows.select(_ROW).take(self.row[starts])
         ids = rows["doc_id"].to_numpy()
-        repeats = ids > np.minimum.reduceat(ids, firsts)[group]
+        repeats = (ids > np.minimum.reduceat(ids, firsts)[group]) | common.has_earlier(hashes, ids)
+        is_repeated = ids < np.maximum.reduceat(ids, firsts)[group]
+        common.remember(hashes[:, is_repeated & ~repeats], ids[is_repeated & ~repeats])
         columns = {
             **{name: rows[name] for name in _ROW},
             "repeats": repeats,
-            "is_repeated": ids < np.maximum.reduceat(ids, firsts)[group],
+            "is_repeated": is_repeated,
             "position": self.position[starts],
             **dict(zip(_HALVES, np.where(repeats, 0, hashes), strict=False)),
         }
@@ -165,16 +189,17 @@ class _Search:
 
     def anchors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sightings of the anchors at all cover positions."""
+        common = _CommonRuns(halves=1)
         for portion in _searched_portions(batches):
-            yield portion.sightings(self._anchors_of(portion))
+            yield portion.sightings(self._anchors_of(portion), common)
 
     def extensions(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sightings of the windows that contain a marked anchor."""
-        period = self.cover.period
+        period, common = self.cover.period, _CommonRuns(halves=2)
         for portion in _searched_portions(batches):
             marked_before = offsets_of(np.pad(portion.marked(self._anchors_of(portion)), (0, period - 1)))
             holds_anchor = marked_before[period:] > marked_before[:-period]
-            yield portion.sightings(portion.runs(holds_anchor, self.window, halves=2))
+            yield portion.sightings(portion.runs(holds_anchor, self.window, halves=2), common)
 
     def removals(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Every document without its marked windows, and every copy without any window."""
@@ -200,8 +225,9 @@ class _Search:
 def _marks(texts: DataFrame, sight: Callable, hashes: Sequence[str], chosen: str) -> DataFrame:
     """Per document, the positions of the sightings for which ``chosen`` holds, as bit sets of 64 positions.
 
-    Sightings that their own portion knows as repeats have nothing to learn from others or to tell
-    them. They travel without their hash, which keeps the groups of common passages small.
+    Sightings that their own task knows as repeats have nothing to learn from others or to tell
+    them. They travel without their hash, which keeps the groups of common passages small. Where a
+    sighting goes thus depends on the order of ``texts``, which a repeated task must reproduce.
     """
     schema = "doc_id long, version int, repeats boolean, is_repeated boolean, position long"
     sightings = texts.mapInArrow(sight, ", ".join([schema, *[f"{name} long" for name in hashes]]))
@@ -244,6 +270,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, cover: Differenc
 
     # Both joins keep all texts, so that they read one and the same shuffle of them.
     shared = _marks(texts, search.anchors, _HALVES[:1], "is_shared")
-    repeated = _marks(texts.join(shared, _ROW, "left"), search.extensions, _HALVES, "has_earlier")
+    # A merge join hands them on sorted, however the shuffle's blocks arrive.
+    repeated = _marks(texts.join(shared.hint("merge"), _ROW, "left"), search.extensions, _HALVES, "has_earlier")
     results = texts.join(repeated, _ROW, "left").mapInArrow(search.removals, from_arrow_schema(_RESULT))
     return results.withColumn("kept_text", F.col("kept_text").cast("string"))

@@ -3,8 +3,10 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
+from skyetl.llm import substrings
 from skyetl.llm.substrings import DifferenceCover, remove_repeated_passages
 from skyetl.runtime import session_settings
 from tests.llm.corpus import frame, prose, with_clashing_columns
@@ -59,6 +61,26 @@ def test_a_text_is_a_witness_although_another_with_its_id_shares_the_anchors(spa
     assert removal(spark.read.parquet(str(tmp_path))) == plain_removal(here + elsewhere, 50)
 
 
+@pytest.mark.parametrize("remembered", [1, 7, 1 << 12])
+def test_what_tasks_remember_between_portions_does_not_change_the_result(spark, monkeypatch, remembered):
+    monkeypatch.setattr(substrings, "_PORTION_BYTES", 900)
+    monkeypatch.setattr(substrings, "_REMEMBERED_RUNS", remembered)
+    rng = random.Random(10)
+    passages = [prose(rng, 12) for _ in range(9)]
+    texts = [f"{prose(rng, rng.randrange(20))} {rng.choice(passages)} {prose(rng, 20, 2)}" for _ in range(300)]
+    rows = [(rng.randrange(-100, 100), text) for text in texts]
+    assert removal(frame(spark, rows), 9, DifferenceCover(7, (0, 1, 3))) == plain_removal(rows, 9)
+
+
+def test_a_task_sends_a_common_passage_to_its_group_once(monkeypatch):
+    monkeypatch.setattr(substrings, "_PORTION_BYTES", 2000)
+    passage = prose(random.Random(11), 50).encode()
+    rows = [{"doc_id": key, "version": 0, "text": passage, "is_copy": False} for key in range(500)]
+    portions = list(substrings._Search(50, DifferenceCover()).anchors(iter([pa.RecordBatch.from_pylist(rows)])))
+    assert len(portions) > 50
+    assert {row["doc_id"] for portion in portions for row in portion.to_pylist() if not row["repeats"]} == {0}
+
+
 def test_the_texts_are_shuffled_once(spark, sample_corpus):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         cut = remove_repeated_passages(spark.read.parquet(f"{sample_corpus}/documents.parquet"))
