@@ -102,3 +102,12 @@ def work_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     system.mkdirs(location)
     yield path
     system.delete(location, True)
+
+
+def folder_until_exit(spark: SparkSession, parent: str) -> str:
+    """Make a new folder under ``parent`` that its file system removes when the process ends."""
+    path = f"{parent}/{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return path

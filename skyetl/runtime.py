@@ -13,7 +13,7 @@ from typing import Any, TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from skyetl.files import work_folder
+from skyetl.files import folder_until_exit, work_folder
 from skyetl.functions import named
 
 Result = TypeVar("Result")
@@ -33,6 +33,8 @@ SESSION_DEFAULTS = {
 }
 
 _SCRATCH_SETTING = "skyetl.scratch.dir"
+# For each shared folder, this process's own folder in it.
+_process_folders: dict[str, str] = {}
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -92,9 +94,16 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _process_folder(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    if shared not in _process_folders:
+        _process_folders[shared] = folder_until_exit(spark, shared)
+    return _process_folders[shared]
+
+
 def run_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    scratch = spark.conf.get(_SCRATCH_SETTING, None) or f"{shared_folder(spark)}/skyetl"
+    """An unused path in the shared folder. It lasts until its ``own_scratch`` block, or else the process, ends."""
+    scratch = spark.conf.get(_SCRATCH_SETTING, None) or _process_folder(spark)
     return f"{scratch}/{label}-{uuid.uuid4().hex}"
 
 

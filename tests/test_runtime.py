@@ -1,5 +1,7 @@
 """The shared folder for intermediate tables, and jobs that run together."""
 
+import subprocess
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -30,6 +32,20 @@ def test_a_block_removes_its_own_tables_and_no_others(spark):
     assert earlier.exists() and not any(file.exists() for file in own)
 
 
+def test_a_process_removes_its_own_tables_and_no_others(tmp_path):
+    theirs = tmp_path / "theirs"
+    theirs.touch()
+    job = f"""
+from skyetl.runtime import build_session, local_settings, materialize
+spark = build_session("short", local_settings(1) | {{"spark.checkpoint.dir": {str(tmp_path)!r}}})
+print(materialize(spark.range(3)).inputFiles())
+"""
+    # The JVM shares the captured output, so this also waits for its end.
+    done = subprocess.run([sys.executable, "-c", job], cwd=Path(__file__).parents[1], capture_output=True, timeout=300)
+    assert str(tmp_path) in done.stdout.decode(), done.stderr.decode()
+    assert [path for path in tmp_path.rglob("*") if path.is_file()] == [theirs]
+
+
 def test_a_failing_job_lets_the_others_finish(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
