@@ -67,11 +67,6 @@ def by_bucket(key: str, buckets: int) -> Partitioning:
     return Partitioning("part_bucket", lambda: F.pmod(F.xxhash64(key), F.lit(buckets)))
 
 
-def by_batch() -> Partitioning:
-    """One partition per micro-batch, from the column ``batch_id``."""
-    return Partitioning("part_batch", lambda: F.col("batch_id"))
-
-
 @dataclass(frozen=True)
 class TableSpec:
     """A table's schema, key and layout.

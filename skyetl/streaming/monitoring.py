@@ -20,9 +20,8 @@ from skyetl.functions.clock import HOUR, MINUTE, SECOND, floor_instant
 from skyetl.functions.geo import on_globe
 from skyetl.operators.timeline import with_earlier_max
 from skyetl.runtime import run_together, staged
-from skyetl.sinks.deltas import RunningTotals
-from skyetl.sinks.partitioned import PartitionedTable
-from skyetl.sinks.spec import TableSpec, by_batch, by_day, running_table, unpartitioned
+from skyetl.sinks.deltas import DeltaTable, RunningTotals
+from skyetl.sinks.spec import by_day, running_table, unpartitioned
 from skyetl.sources.topics import Topic
 from skyetl.streaming.runner import CATCH_UP, Pace, follow, of_topic
 
@@ -33,14 +32,16 @@ CELL_DEGREES = 5
 # Offsets are unique, so no block of the prefix scan holds more than about a million messages.
 _OFFSET_BLOCKS = (2**20, 2**20)
 
-REJECTED_EVENTS = TableSpec(
+REJECTED_EVENTS = running_table(
     name="quarantine_events",
     description="Live events that could not be stored, with the reason",
     columns="""
         topic string, topic_partition int, msg_offset bigint, event_index bigint, reason string,
-        payload string, batch_id bigint
+        payload string, received_at timestamp, batch_id bigint
     """,
-    partitioning=by_batch(),
+    partitioning=by_day("received_at"),
+    # Offsets start again when a topic is made anew; batch numbers never do.
+    key=("batch_id", "topic", "topic_partition", "msg_offset", "event_index"),
 )
 
 EVENT_OUTCOMES = running_table(
@@ -106,25 +107,25 @@ def _events(batch: DataFrame, *columns: str) -> DataFrame:
 
 
 class RejectMonitor:
-    """Counts events by outcome and keeps the rejected ones in a quarantine."""
+    """Counts events by outcome and keeps the rejected ones in a quarantine, by day of arrival."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.quarantine = PartitionedTable(spark, folder, REJECTED_EVENTS)
+        self.quarantine = DeltaTable(spark, folder, REJECTED_EVENTS)
         self.totals = RunningTotals(spark, folder, EVENT_OUTCOMES)
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
         """Decode the batch once; accepted events collapse to a count before anything is kept."""
         rejected = F.col("outcome") != ACCEPTED
-        details = ("topic_partition", "msg_offset", "event_index", "payload")
+        details = ("topic_partition", "msg_offset", "event_index", "payload", "received_at")
         tallied = (
             _events(batch, "topic", "outcome", *details)
             .groupBy("topic", "outcome", *[F.when(rejected, F.col(name)).alias(name) for name in details])
             .agg(F.count("*").alias("events"))
         )
         with staged(tallied) as events:
-            labels = {"reason": F.col("outcome"), "batch_id": F.lit(batch_id).cast("bigint")}
-            self.quarantine.replace(events.where(rejected).withColumns(labels), [batch_id])
+            self.quarantine.apply(events.where(rejected).withColumnRenamed("outcome", "reason"), batch_id)
             self.totals.add(events.groupBy("topic", "outcome").agg(F.sum("events").alias("events")), batch_id)
+        self.quarantine.settle()
 
     def read(self) -> DataFrame:
         """Events per topic and outcome."""

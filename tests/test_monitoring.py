@@ -2,6 +2,7 @@
 
 import pytest
 
+from skyetl.sinks import deltas
 from skyetl.sources.raw import AIRCRAFT_MESSAGES, WEATHER_MESSAGES
 from skyetl.sources.topics import FileTopic, in_offset_order
 from skyetl.streaming import monitoring
@@ -56,6 +57,17 @@ def test_a_new_checkpoint_adds_to_the_totals_and_the_quarantine_of_an_old_lake(s
     assert values_of(monitor.quarantine.read(), "payload") == {("first broken message",), ("second broken message",)}
 
 
+def test_the_rejects_of_many_batches_end_up_in_one_file_per_day(spark, lake, tmp_path, monkeypatch):
+    monkeypatch.setattr(deltas, "SETTLE_AFTER_BATCHES", 3)
+    monitor, feed = monitoring.RejectMonitor(spark, lake.folder), Feed(tmp_path / "weather")
+    for minutes in (0, 1, 2, 24 * 60):
+        feed.send("broken message", minutes=minutes)
+    wait_for(monitoring.start_monitors(spark, {"weather": feed.topic}, [monitor], str(tmp_path / "state")))
+    quarantined = monitor.quarantine.read()
+    assert sorted(row.msg_offset for row in quarantined.collect()) == [0, 1, 2, 3]
+    assert len(monitor.quarantine.stored_partitions()) == len(quarantined.inputFiles()) == 2
+
+
 def test_disorder_is_the_same_when_unordered_files_take_several_batches(spark, zones, lake, tmp_path):
     monitor, topics, steps = monitoring.LatencyMonitor(spark, lake.folder), {}, 0
     for name, dataset in (("aircraft", AIRCRAFT_MESSAGES), ("weather", WEATHER_MESSAGES)):
