@@ -1,8 +1,8 @@
 """From a folder's ``documents`` to training shards: filter, deduplicate, decontaminate, mix and shuffle.
 
 A stage takes the session, what the stage before it kept, and the folder, which also holds ``labels``
-and ``benchmark``. All but the last return the columns that they were given. Null, empty, long and
-repeated rows fare as the operators say, and an empty table passes every stage.
+and ``benchmark``. All but the last return the columns that they were given, unchanged and whatever their
+names. Every stage reads long texts to their end, and turns an empty table into an empty table.
 """
 
 from __future__ import annotations
@@ -26,33 +26,52 @@ def _beside_whole_row(docs: DataFrame, *inputs: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that a model of the training labels does not call toxic."""
+    """Keep the documents that a model of the training labels does not call toxic.
+
+    Only the text decides, so repeated rows stay or go together, and nulls in other columns do not
+    matter. Null and empty texts stay, and so does everything if no toxic label has a document.
+    """
     model = toxicity.fit_toxicity(docs, recipe.training_labels(spark, sf_dir))
     scored = toxicity.score_toxicity(_beside_whole_row(docs, "text"), model)
     return scored.where(F.col("score") < recipe.TOXIC_FROM).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep, of each group of near duplicates, the document with the smallest id."""
+    """Keep, of each group of near duplicates, the document with the smallest id.
+
+    Null and blank texts are one group. A null id counts as largest. Of rows that tie for the
+    smallest id, repeated rows among them, one stays.
+    """
     return simhash.drop_near_duplicates(docs, recipe.SHINGLE_WORDS, recipe.MAX_BIT_DISTANCE)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents without a benchmark passage; the text around one tends to give its answer away."""
+    """Keep the documents without a benchmark passage; the text around one tends to give its answer away.
+
+    Only the text decides, so repeated rows stay or go together, and nulls in other columns do not
+    matter. Null and empty texts stay, and so does everything if the benchmark has no words.
+    """
     benchmark = recipe.read_table(spark, sf_dir, "benchmark")
     searched = decontamination.find_contamination(_beside_whole_row(docs, "text"), benchmark, recipe.BENCHMARK_WINDOW)
     return searched.where(~F.col("contaminated")).select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights: a document is left out, kept, or repeated under its id."""
+    """Bring the sources to their weights: a document is left out, kept, or repeated under its id.
+
+    Null is a source and an id like any other. Null and blank texts have no words and are sampled at about
+    their source's rate; a source of nothing else is left out. Repeated rows each get the same copies.
+    """
     inputs = _beside_whole_row(docs, "doc_id", "text", "source")
     mixed = mixing.mix_sources(inputs, recipe.SOURCE_WEIGHTS, recipe.MIX_SHARE, recipe.MAX_COPIES)
     return mixing.repeat_copies(mixed).select("row.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's ``row_number``, ``shard`` and ``slot``; copies of a document get slots of their own."""
+    """Add each row's ``row_number``, ``shard`` and ``slot``; they replace input columns of those names.
+
+    Every row gets a slot of its own, whatever is null or empty in it, and so does each copy of a row.
+    """
     return sharding.assign_shards(docs, recipe.SHARDS)
 
 
