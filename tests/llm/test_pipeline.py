@@ -1,15 +1,26 @@
 """Each stage's decisions take effect, and the whole runs on sample, odd and empty tables."""
 
+import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from skyetl.llm import queries
 from skyetl.runtime import materialize
-from tests.llm.corpus import with_clashing_columns
+from tests.llm.corpus import assert_keeps_other_columns, frame, prose, with_clashing_columns
 from tests.llm.test_simhash import plain_fingerprint, plain_groups
 
+SOURCED = "doc_id long, text string, source string"
+
+
+def kept_by(stage, spark, rows: list[tuple], folder: str) -> Counter:
+    given = materialize(with_clashing_columns(frame(spark, rows, SOURCED)))
+    kept = materialize(stage(spark, given, folder))
+    assert_keeps_other_columns(kept, *(("row_number", "shard", "slot") if stage is corpus_pipeline.shard else ()))
+    return Counter(map(tuple, kept.select("doc_id", "text", "source").collect()))
+
 
 def test_each_stage_works_on_what_the_one_before_kept(spark, sample_corpus):
     documents = spark.read.parquet(f"{sample_corpus}/documents.parquet")
@@ -40,3 +51,47 @@ def test_odd_and_empty_tables_pass_through(spark, odd_corpus, empty_corpus, tmp_
     rows = spark.read.parquet(str(tmp_path / "shards")).collect()
     assert rows and sorted((row.slot, row.shard) for row in rows) == [divmod(place, 24) for place in range(len(rows))]
     assert corpus_pipeline.run(spark, empty_corpus).isEmpty()
+
+
+@pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES])
+def test_a_stage_takes_an_empty_table_beside_filled_ones(spark, sample_corpus, name):
+    assert dict(corpus_pipeline.STAGES)[name](spark, frame(spark, [], SOURCED), sample_corpus).isEmpty()
+
+
+def test_toxicity_drops_a_passage_at_the_end_of_a_long_text_and_keeps_blanks(spark, tmp_path):
+    # The insults are nonsense words made up for this test.
+    rng, insults = random.Random(12), "grubnik slorfish snargle"
+    labelled = [(key, prose(rng, 40, 50) + f" {insults}" * (key < 40), "a") for key in range(200)]
+    labels = frame(spark, [(key, int(key < 40)) for key in range(200)], "doc_id long, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    long = prose(rng, 30_000, 50)
+    clean = [*labelled[40:], (300, None, None), (None, "", "a"), *[(301, long, None)] * 2]
+    toxic = [*labelled[:40], (None, insults, None), *[(302, long + f" {insults}" * 3, "a")] * 2]
+    assert kept_by(corpus_pipeline.drop_toxic, spark, clean + toxic, str(tmp_path)) == Counter(clean)
+
+
+def test_deduplication_keeps_one_row_of_blanks_repeats_and_ties(spark, empty_corpus):
+    rng = random.Random(13)
+    long, short = prose(rng, 30_000), prose(rng, 60)
+    first = [(1, None, None), (4, long, "a"), (None, short, None)]
+    later = [(2, "", "a"), (None, " ", "a"), (None, long, "b"), (5, long.upper(), "a"), *first]
+    assert kept_by(corpus_pipeline.drop_near_duplicates, spark, first + later, empty_corpus) == Counter(first)
+
+
+def test_decontamination_drops_a_passage_at_the_end_of_a_long_text_and_keeps_blanks(spark, odd_corpus):
+    long = prose(random.Random(14), 30_000)
+    clean = [(1, None, None), (None, "", "a"), *[(2, long, None)] * 2]
+    leaking = [(None, "Short one", None), *[(2, f"{long} short, one", "a")] * 2]
+    assert kept_by(corpus_pipeline.drop_contaminated, spark, clean + leaking, odd_corpus) == Counter(clean)
+
+
+def test_mixing_treats_null_as_a_source_and_leaves_out_one_without_words(spark, empty_corpus):
+    # Source a has half the words and reaches its limit of two copies, which leaves one copy for null.
+    twice = [(None, "w " * 15_000, "a"), (None, "w " * 15_000, "a"), (1, None, "a")]
+    once, never = [(1, "v " * 30_000, None), (2, "", None)], [(3, " ", "b")]
+    assert kept_by(corpus_pipeline.mix, spark, twice + once + never, empty_corpus) == Counter(2 * twice + once)
+
+
+def test_sharding_keeps_every_row(spark, empty_corpus):
+    rows = [*[(None, None, None)] * 3, (1, "", "a"), *[(1, "w " * 30_000, None)] * 2]
+    assert kept_by(corpus_pipeline.shard, spark, rows, empty_corpus) == Counter(rows)
