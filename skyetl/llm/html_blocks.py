@@ -9,6 +9,7 @@ import html
 import re
 from collections import Counter
 from enum import Enum, auto
+from itertools import count
 from typing import NamedTuple
 
 # HTML elements by what they mean for the text.
@@ -22,6 +23,7 @@ _UNRENDERED_TAGS = "iframe noembed noframes noscript script style svg template t
 _CONTROL_TAGS = frozenset("audio button canvas datalist object select video".split())
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+_CONTAINER_TAGS = frozenset("article aside center div footer form header main nav section td".split())
 
 # Words by which a class, id or role says what an element is.
 _ADVERT_NAMES = frozenset("ad ads advert advertisement advertising adverts sponsor sponsored".split())
@@ -57,11 +59,15 @@ class Role(Enum):
 
 
 class Block(NamedTuple):
-    """Text between two block boundaries. ``heading`` is its heading element, if it is in one."""
+    """Text between two block boundaries.
+
+    ``heading`` is its heading element, and ``container`` the number of the innermost division around it, if any.
+    """
 
     text: str
     link_density: float
     heading: str | None
+    container: int | None
 
 
 class Region(NamedTuple):
@@ -99,6 +105,8 @@ class _Cutter:
         self.regions: list[Region] = []
         self._stack: list[tuple[str, Role | None, int]] = []
         self._depth: Counter[str | Role | None] = Counter()
+        self._containers: list[int | None] = [None]
+        self._container_numbers = count()
         self._pieces: list[str] = []
         self._linked = 0
         self._after_line_break = False
@@ -127,6 +135,8 @@ class _Cutter:
             self._stack.append((tag, role, len(self.blocks)))
             self._depth[tag] += 1
             self._depth[role] += 1
+            if tag in _CONTAINER_TAGS:
+                self._containers.append(next(self._container_numbers))
 
     def close(self, tag: str) -> None:
         if tag in _BLOCK_TAGS:
@@ -144,6 +154,8 @@ class _Cutter:
         tag, role, start = self._stack.pop()
         self._depth[tag] -= 1
         self._depth[role] -= 1
+        if tag in _CONTAINER_TAGS:
+            self._containers.pop()
         if role:
             self.regions.append(Region(role, start, len(self.blocks)))
         return tag
@@ -158,7 +170,7 @@ class _Cutter:
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             heading = next(filter(self._depth.get, _HEADINGS), None)
-            self.blocks.append(Block(text, self._linked / len(text), heading))
+            self.blocks.append(Block(text, self._linked / len(text), heading, self._containers[-1]))
         self._pieces, self._linked = [], 0
 
 

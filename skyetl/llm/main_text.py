@@ -5,11 +5,13 @@ the clear cases and leaves short and doubtful blocks open. In the second, those
 nearest decided blocks on both sides.
 
 Markup counts as evidence where a page has it: what it calls a menu, advert or comment is set aside,
-and the edges of what it calls the article count as good neighbours.
+and the edges of what it calls the article count as good neighbours. Where it names nothing, blocks that
+share their division with a good one get the benefit of the doubt, and the article starts at its headline.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
@@ -38,6 +40,8 @@ STOP_WORDS = frozenset(
     """.split()
 )
 
+_WORD = re.compile(r"\w+")
+
 
 class _Label(Enum):
     GOOD = auto()
@@ -58,21 +62,33 @@ class BlockRules:
     stop_words: frozenset[str] = STOP_WORDS
 
 
-def _judge_alone(block: Block, in_article: bool, rules: BlockRules) -> _Label:
+def _judge_alone(block: Block, in_article: bool, rules: BlockRules, among_good: bool = False) -> _Label:
     if block.link_density > rules.max_link_density and not (in_article and block.heading == "h1"):
         return _Label.BAD
     if not in_article and "©" in block.text:
         return _Label.BAD
+    trusted = in_article or among_good
     if len(block.text) < rules.short_below:
-        if in_article:
+        if trusted:
             return _Label.NEAR_GOOD if block.heading == "h1" or block.text[-1] in ".!?" else _Label.SHORT
         return _Label.BAD if block.link_density else _Label.SHORT
 
-    words = block.text.lower().split(" ")
-    density = sum(map(rules.stop_words.__contains__, words)) / len(words)
+    words = _WORD.findall(block.text.lower())
+    density = sum(map(rules.stop_words.__contains__, words)) / max(len(words), 1)
     if density >= rules.many_stop_words and len(block.text) >= rules.long_from:
         return _Label.GOOD
-    return _Label.NEAR_GOOD if density >= rules.few_stop_words or in_article else _Label.BAD
+    return _Label.NEAR_GOOD if density >= rules.few_stop_words or trusted else _Label.BAD
+
+
+def _without_markup(blocks: Sequence[Block], labels: Sequence[_Label], rules: BlockRules) -> list[_Label]:
+    """The labels of a page that names no article, given where its good blocks lie."""
+    good = {block.container for block, label in zip(blocks, labels, strict=True) if label is _Label.GOOD} - {None}
+    leading = enumerate(blocks[: labels.index(_Label.GOOD)])
+    headline = max((number for number, block in leading if block.heading == "h1"), default=0)
+    return [_Label.BAD] * headline + [
+        label if label is _Label.GOOD else _judge_alone(block, False, rules, among_good=block.container in good)
+        for block, label in zip(blocks[headline:], labels[headline:], strict=True)
+    ]
 
 
 def _nearest_before(labels: Sequence[_Label], edge: _Label) -> list[tuple[_Label, _Label]]:
@@ -154,6 +170,8 @@ def main_text(page: str, rules: BlockRules) -> str:
         # A short article has no long block; its longest near-good one is decided instead.
         lengths = [len(block.text) * (label is _Label.NEAR_GOOD) for block, label in zip(blocks, labels, strict=True)]
         labels[lengths.index(max(lengths))] = _Label.GOOD
+    if _Label.GOOD in labels and not in_article:
+        labels = _without_markup(blocks, labels, rules)
     kept = _judge_by_neighbours(blocks, labels, _Label.GOOD if in_article else _Label.BAD)
     return "\n".join(block.text for block in compress(blocks, kept))
 

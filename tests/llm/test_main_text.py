@@ -3,7 +3,9 @@
 import html
 import re
 import time
+from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -43,6 +45,21 @@ def test_without_telling_markup_the_two_passes_decide(blocks, kept):
     assert lines_of(paragraphs(*blocks)) == kept
 
 
+def test_an_unnamed_article_runs_from_its_headline_to_the_end_of_its_division():
+    article = f"<h1>Title</h1><p>{KEYWORDS}<p>{GOOD}<p>That was all.<p>© The writer."
+    page = paragraphs(LINKS, NEAR_GOOD, article, "Nice post!", KEYWORDS)
+    assert lines_of(page) == ["Title", KEYWORDS, GOOD, "That was all."]
+
+
+def test_sample_pages_give_nearly_the_same_text_without_telling_markup(sample_corpus):
+    shared = wanted = found = 0
+    for page in pq.read_table(f"{sample_corpus}/pages.parquet")["html"].to_pylist():
+        bare = re.sub(r"<(/?)(?:article|aside|div|footer|header|main|nav)\b[^>]*", r"<\1div", page)
+        article, kept = (Counter(" ".join(lines_of(each)).split()) for each in (page, bare))
+        shared, wanted, found = shared + (article & kept).total(), wanted + article.total(), found + kept.total()
+    assert shared / wanted > 0.97 and shared / found > 0.99
+
+
 def test_furniture_in_and_around_an_article_goes():
     page = f"""<!DOCTYPE html><html><head><title>Title</title><style>p > b {{}}</style></head>
         <body class="has-sidebar"><header><h1>Site</h1></header><div id="cookieNotice">{GOOD}</div>
