@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -32,6 +33,9 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# A scan with more partitions per core than this keeps the cores busy even if many are empty.
+_AMPLE_PARTITIONS_PER_CORE = 4
+
 _SCRATCH_SETTING = "skyetl.scratch.dir"
 # For each shared folder, this process's own folder in it.
 _process_folders: dict[str, str] = {}
@@ -159,12 +163,14 @@ def spread(rows: DataFrame, column: str) -> DataFrame:
     """Spread a scan over all cores, by a well-distributed column, before costly work per row.
 
     A topic with one partition or a file with one row group is otherwise parsed by a single
-    task. Inputs with more partitions than there are cores are left alone.
+    task. Nor does a partition per core mean work for each: splits without a row group are empty, and
+    so are the partitions of a batch's other topics. Only inputs with several per core are left alone.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() > cores:
+    if rows.isStreaming:
         return rows
-    return rows.repartition(cores, column)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    per_core = max(1, math.ceil(rows.rdd.getNumPartitions() / cores))
+    return rows if per_core > _AMPLE_PARTITIONS_PER_CORE else rows.repartition(per_core * cores, column)
 
 
 def run_together(spark: SparkSession, jobs: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:

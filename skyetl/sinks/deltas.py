@@ -40,8 +40,7 @@ class DeltaTable(MergedTable):
     def read_versioned(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The newest version of each key that has not been withdrawn."""
         rows = self._scan(partitions)
-        unsettled = [number for number in self._ages() if partitions is None or number in partitions]
-        if unsettled:
+        if unsettled := self.unsettled(partitions):
             has_deltas = F.col(self._partition).isin(unsettled)
             newest = latest_per_key(rows.where(has_deltas), self.spec.key, self.spec.version)
             rows = rows.where(~has_deltas).unionByName(newest)
@@ -51,6 +50,10 @@ class DeltaTable(MergedTable):
         """The rows as they lie in the files."""
         return super().read_versioned(partitions)
 
+    def unsettled(self, partitions: Collection[int] | None = None) -> list[int]:
+        """Those of the partitions that have deltas. The files of all others hold each key once."""
+        return [number for number in self._ages() if partitions is None or number in partitions]
+
     def touched_by(self, batch_id: int, partitions: Collection[int] | None, columns: Sequence[str]) -> DataFrame:
         """The ``columns`` of all versions, old and new, of the keys that a batch wrote to these partitions.
 
@@ -58,7 +61,7 @@ class DeltaTable(MergedTable):
         """
         versions = self.read_all_versions(partitions)
         written = versions.where(F.col("batch_id") == batch_id)
-        if not set(columns) <= set(self.spec.key):
+        if not set(columns) <= set(self.spec.key) and self.unsettled(partitions):
             written = with_keys_of(versions, written, self.spec.key)
         return written.select(*columns)
 

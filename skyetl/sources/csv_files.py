@@ -17,14 +17,14 @@ from functools import reduce
 from operator import and_
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyetl import files
 from skyetl.functions import holds, named
 from skyetl.functions.clock import utc_date
 from skyetl.functions.parsing import whole_number
-from skyetl.runtime import materialize_measured, run_folder
+from skyetl.runtime import materialize_measured, run_folder, session_settings
 from skyetl.sources.raw import RawDataset
 from skyetl.task_files import with_first_lines
 
@@ -34,6 +34,7 @@ CSV_DIALECT = {"header": "true", "escape": '"'}
 _NOT_PART_OF_A_NAME = "[^a-z0-9]"
 _DELIVERY_COLUMNS = ("seq_no", "delivered_on")
 _ABSENT = "absent"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class MissingInput(FileNotFoundError):
@@ -63,9 +64,14 @@ def _is_title(text: Column, name: str) -> Column:
     return text.rlike(f"{_NOT_PART_OF_A_NAME}*".join([r"(?i)\A", *_plain(name), r"\z"]))
 
 
-def _reader(spark: SparkSession, file_names: str | None) -> DataFrameReader:
+def _load(spark: SparkSession, path: str, file_names: str | None, kind: str, **options: str | bool) -> DataFrame:
+    """The files as a frame. Unless the session says otherwise, they are listed by a task per core, not per folder."""
     reader = spark.read.options(**CSV_DIALECT)
-    return reader.options(pathGlobFilter=file_names, recursiveFileLookup=True) if file_names else reader
+    if not file_names:
+        return reader.load(path, kind, **options)
+    tasks = spark.conf.get(_LISTING_TASKS, str(spark.sparkContext.defaultParallelism))
+    with session_settings(spark, {_LISTING_TASKS: tasks}):
+        return reader.load(path, kind, pathGlobFilter=file_names, recursiveFileLookup=True, **options)
 
 
 def _typed(dataset: RawDataset, fields: Mapping[str, Column], modified: Column) -> list[Column]:
@@ -104,7 +110,7 @@ def read_csv(
     """
     require_input(spark, path, dataset.source)
     try:
-        text = _reader(spark, file_names).option("enforceSchema", False).csv(path)
+        text = _load(spark, path, file_names, "csv", enforceSchema=False)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
@@ -122,6 +128,7 @@ def _file_layouts(listing: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per ``file`` that is not blank, the ``places`` of ``names`` in its header, from 1; 0 where one is absent."""
     headers = (
         listing.select("path", F.col("_metadata.file_path").alias("file"))
+        .coalesce(listing.sparkSession.sparkContext.defaultParallelism)
         .mapInArrow(with_first_lines, "path string, file string, first_line string")
         .dropna()
     )
@@ -148,7 +155,7 @@ def read_csv_with_mixed_headers(
     names = list(dataset.types)
     lacks_required = F.array_contains(F.array(*[F.col("places")[names.index(name)] for name in required]), 0)
     layouts, found = materialize_measured(
-        _file_layouts(_reader(spark, file_names).load(path, "binaryFile"), names),
+        _file_layouts(_load(spark, path, file_names, "binaryFile"), names),
         run_folder(spark, "csv-layouts"),
         width=F.max("width"),
         layouts=F.collect_set("places"),
@@ -169,7 +176,7 @@ def read_csv_with_mixed_headers(
             fields[name] = F.coalesce(*columns.values())
 
     by_position = ", ".join(f"field_{place} string" for place in range(1, found["width"] + 1))
-    lines = _reader(spark, file_names).csv(path, by_position, header=False)
+    lines = _load(spark, path, file_names, "csv", schema=by_position, header=False)
     lines = lines.select("*", *named(file="_metadata.file_path", modified="_metadata.file_modification_time"))
     if len(found["layouts"]) > 1:
         lines = lines.join(layouts, "file", "left")

@@ -199,11 +199,14 @@ class Replay:
     def _moves(self, batch_id: int, partitions: Collection[int]) -> DataFrame:
         """The batch's flights as they now are, with ``sign`` 1, and as they were before it, with -1."""
         spec = self.flights.spec
+        touched = self.flights.touched_by(batch_id, partitions, spec.stored_names)
+        if not self.flights.unsettled(partitions):
+            # No flight has another version, as in the first batch, which may be the whole log.
+            return touched.select(F.lit(1).alias("sign"), *spec.names)
         flight, version = F.struct(*spec.names), F.struct(*spec.version)
         now, before = F.max_by(flight, version), F.max_by(flight, F.when(F.col("batch_id") < batch_id, version))
         return (
-            self.flights.touched_by(batch_id, partitions, spec.stored_names)
-            .groupBy(*spec.key)
+            touched.groupBy(*spec.key)
             .agg(F.create_map(F.lit(1), now, F.lit(-1), before).alias("versions"))
             .select(F.explode("versions").alias("sign", "flight"))
             .where(present("flight"))

@@ -113,6 +113,24 @@ def test_each_station_file_is_read_by_its_own_header_even_when_it_is_split(spark
         }
 
 
+def test_many_folders_are_listed_and_their_headers_read_by_a_task_per_core(spark, tmp_path):
+    for number in range(40):
+        write_csv(tmp_path / f"S{number}" / "LCD_2023.csv", REPORT, [REPORT | {"STATION": f"S{number}"}])
+    session, context = spark.newSession(), spark.sparkContext
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", "32")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    settings, tracker = session.conf.getAll, context.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", tmp_path.name)
+    try:
+        reports = loads.read_station_files(session, str(tmp_path))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert values_of(reports, "station") == {(f"S{number}",) for number in range(40)}
+    stages = [stage for job in tracker.getJobIdsForGroup(tmp_path.name) for stage in tracker.getJobInfo(job).stageIds]
+    assert max(tracker.getStageInfo(stage).numTasks for stage in stages) <= context.defaultParallelism
+    assert session.conf.getAll == settings
+
+
 def test_headers_that_were_promised_to_agree_must_agree(spark, tmp_path):
     write_csv(tmp_path / "LCD_S1_2022.csv", REPORT, [REPORT])
     write_csv(tmp_path / "LCD_S1_2023.csv", reversed(REPORT), [REPORT])

@@ -55,6 +55,25 @@ def test_a_flight_leaves_its_old_month_even_if_the_batch_dies_halfway(spark, tmp
     assert rows_of(replay.read()) == [("HUB", "TWN", date(2023, 2, 1), 1, 1, 20.0, 0, 0)]
 
 
+def test_earlier_versions_are_looked_up_only_once_there_can_be_any(spark, tmp_path, monkeypatch, capsys):
+    flights = Feed(tmp_path / "flights", columns=FLIGHT_SAMPLE.columns)
+    for corrections in ([(1, 0), (2, 20)], [(3, 0)]):
+        versions = [FLIGHT | {"seq_no": number, "arrival_delay_min": delay} for number, delay in corrections]
+        flights.deliver(arrow_table(FLIGHT_SAMPLE.columns, versions))
+    replay, seen = kappa.Replay(spark, str(tmp_path / "v1"), kappa.airport_delay_kpi(15)), []
+    add = replay.tallies.add
+
+    def watched(sums, batch_id):
+        sums.explain()
+        seen.append(("Join" in capsys.readouterr().out, rows_of(sums)))
+        return add(sums, batch_id)
+
+    monkeypatch.setattr(replay.tallies, "add", watched)
+    wait_for(replay.start(flights.topic))
+    assert seen == [(False, [("HUB", 1, 1)]), (True, [("HUB", 0, -1)])]
+    assert rows_of(replay.read()) == [("HUB", 1, 0)]
+
+
 def test_a_correction_needs_only_its_own_bucket_and_rewrites_nothing(spark, tmp_path):
     feed = Feed(tmp_path / "flights", columns=FLIGHT_SAMPLE.columns)
     replay = kappa.Replay(spark, str(tmp_path / "v1"), kappa.ROUTE_WEATHER_KPI, buckets=11)

@@ -6,8 +6,9 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from skyetl.runtime import materialize, own_scratch, run_together, shared_folder, staged
+from skyetl.runtime import materialize, own_scratch, run_together, shared_folder, spread, staged
 
 
 def stored_at(rows):
@@ -46,6 +47,18 @@ print(materialize(spark.range(3)).inputFiles())
     assert [path for path in tmp_path.rglob("*") if path.is_file()] == [theirs]
 
 
+def test_a_scan_is_spread_although_empty_partitions_outnumber_the_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    in_one_partition = spark.range(0, 2 * cores * 1000, 1, 2 * cores).where("id < 1000")
+    shares = [row["count"] for row in spread(in_one_partition, "id").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 1000 and max(shares) <= 1000 / cores
+
+
+def test_a_scan_of_many_partitions_is_not_shuffled(spark):
+    rows = spark.range(0, 1000, 1, 20 * spark.sparkContext.defaultParallelism)
+    assert spread(rows, "id") is rows
+
+
 def test_a_failing_job_lets_the_others_finish(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
